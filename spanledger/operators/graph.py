@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.operators.skew import LookupJoin, join_lookup
-from spanledger.session import materialize, materialize_counted, materialize_observed
+from spanledger.session import (
+    materialize,
+    materialize_as_table,
+    materialize_counted,
+    materialize_observed,
+)
 
 # Steps of the random walk between two extrapolations.
 _WALK_STEPS = 8
@@ -35,9 +40,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     nodes, node_count = materialize_counted(nodes)
     labels = nodes.withColumn("label", F.col("node"))
-    edges, edge_count = materialize_counted(_undirected(edges))
+    edges = materialize_as_table(_undirected(edges))
     for seed in itertools.count():
-        if not edge_count:
+        if edges.isEmpty():
             break
         ends = ("source", "target")
         best_end = F.least(*(_priority(end, seed) for end in ends))
@@ -48,7 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         for end in ends:
             edges = _relabel(edges, end, leaders, leader_count)
-        edges, edge_count = materialize_counted(_undirected(edges))
+        edges = materialize_as_table(_undirected(edges))
         labels = materialize(_relabel(labels, "label", leaders, leader_count))
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return join_lookup(labels, components, ["label"], max_lookup_rows=node_count).drop("label")

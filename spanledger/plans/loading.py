@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from spanledger.sources.landing import LandingArea
 from spanledger.sources.quarantine import Quarantine
 from spanledger.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 DATED_EVENT = f"{EVENT}, copies bigint, event_date date"
 
 
@@ -50,6 +53,7 @@ def load_manifests(
         landing.fetch(manifest_entries(manifests)), failures=F.count_if(is_fatal)
     )
     if seen["failures"]:
+        logger.warning("load %r: %d mandatory entries cannot be read", label, seen["failures"])
         cause = F.when(present("url"), F.col("problem")).otherwise("unreadable_manifest")
         failures = files.where(is_fatal).select("manifest_key", "url", cause.alias("cause"))
         warehouse.load_failures.append(failures.hint("rebalance"), label)

@@ -16,7 +16,6 @@ from spanledger.sources.batches import Batch
 from spanledger.sources.quarantine import Quarantine
 from spanledger.sources.tables import HistoryTable, StagingTable
 from spanledger.sources.warehouse import STAGING_ORDER
-from spanledger.spec import HistorySpec
 
 
 def merge_staging(
@@ -50,10 +49,10 @@ def merge_staging(
         staging.clear(opened)
 
 
-def flag_loaded(staging: StagingTable, history: DataFrame, spec: HistorySpec) -> None:
+def flag_loaded(staging: StagingTable, history: HistoryTable) -> None:
     """Flag the open staged rows that already start a version, so that no merge repeats them."""
     opened = staging.open_commits()
-    staging.rewrite(opened, mark_processed(staging.read_open(opened), history, spec))
+    staging.rewrite(opened, mark_processed(staging.read_open(opened), history.read(), history.spec))
 
 
 def merge_loads(loads: Iterable[Batch], history: HistoryTable, delivery: str = "load") -> None:

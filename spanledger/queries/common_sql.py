@@ -23,20 +23,20 @@ members AS (
 ),
 typed AS (
     SELECT *,
-        CASE WHEN raw[1] ~ '-?\d{{1,18}}' THEN try_cast(raw[1] AS BIGINT) END AS v1,
+        CASE WHEN raw[1] SIMILAR TO '-?\d{{1,18}}' THEN try_cast(raw[1] AS BIGINT) END AS v1,
         CASE
             WHEN regexp_matches(raw[2], '[ T]2[4-9]:') THEN NULL
-            WHEN raw[2] ~ '\d\d/\d\d/\d{{4}} \d\d:\d\d:\d\d'
+            WHEN raw[2] SIMILAR TO '\d\d/\d\d/\d{{4}} \d\d:\d\d:\d\d'
                 THEN try_strptime(raw[2], '%m/%d/%Y %H:%M:%S')
-            WHEN raw[2] ~ '\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?'
+            WHEN raw[2] SIMILAR TO '\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?'
                 THEN make_timestamp(epoch_us(try_cast(
                     raw[2] || if(regexp_matches(raw[2], '(Z|[+-]\d\d:\d\d)$'), '', 'Z')
                     AS TIMESTAMPTZ)))
         END AS v2,
         CASE WHEN length(raw[3]) <= 6 THEN raw[3] END AS v3,
-        CASE WHEN raw[4] ~ '-?\d{{1,18}}' THEN try_cast(raw[4] AS BIGINT) END AS v4,
-        CASE WHEN raw[5] ~ '[-+.eE\d]+' THEN try_cast(raw[5] AS DECIMAL(10, 8)) END AS v5,
-        CASE WHEN raw[6] ~ '[-+.eE\d]+' THEN try_cast(raw[6] AS DECIMAL(11, 8)) END AS v6,
+        CASE WHEN raw[4] SIMILAR TO '-?\d{{1,18}}' THEN try_cast(raw[4] AS BIGINT) END AS v4,
+        CASE WHEN raw[5] SIMILAR TO '[-+.eE\d]+' THEN try_cast(raw[5] AS DECIMAL(10, 8)) END AS v5,
+        CASE WHEN raw[6] SIMILAR TO '[-+.eE\d]+' THEN try_cast(raw[6] AS DECIMAL(11, 8)) END AS v6,
         CASE WHEN length(raw[7]) <= 64 THEN raw[7] END AS v7
     FROM members
 ),

@@ -24,7 +24,7 @@ WITH lines AS (
         if(is_object, line_text, '{}') ->> 'bikeid' AS raw
     FROM archive_lines
 )
-SELECT object_key, line_no, CASE WHEN raw ~ '-?\d{1,18}' THEN try_cast(raw AS BIGINT) END AS bikeid,
+SELECT object_key, line_no, CASE WHEN raw SIMILAR TO '-?\d{1,18}' THEN try_cast(raw AS BIGINT) END AS bikeid,
     CASE WHEN NOT is_object THEN 'malformed' WHEN raw IS NULL THEN 'no_key'
          WHEN bikeid IS NULL THEN 'bad_key' END AS reject_reason
 FROM lines
@@ -52,7 +52,7 @@ FROM (
 NOTIFICATION_PATHS = f"""
 WITH {ANNOUNCED}
 SELECT message_id, record_no, url,
-    CASE WHEN object_key ~ '([^%]|%[0-9A-Fa-f][0-9A-Fa-f])*'
+    CASE WHEN object_key SIMILAR TO '([^%]|%[0-9A-Fa-f][0-9A-Fa-f])*'
          THEN bucket_url || url_decode(replace(object_key, '+', ' ')) END AS decoded_url
 FROM announced
 """

@@ -47,6 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, whose true size Spark can see.
+
+    A checkpoint inherits the size estimate of its plan. In a loop that joins a result with data
+    derived from itself, the digits of that estimate multiply with every pass until planning stalls.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and take some aggregates over the rows in the same pass."""
     seen = Observation()

@@ -8,6 +8,7 @@ retried batch is recognised.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from spanledger.sources.filesystem import Location
 
+logger = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed to the table while this one was writing."""
@@ -83,6 +86,7 @@ class CommitLog:
         commit = Commit(len(after), kind, row_count, folder, label)
         (self._markers / commit.marker).touch()
         self._written_here.add(commit)
+        logger.info("%s: %s %r with %d rows", self._markers.uri, kind, label, row_count)
 
     def path(self, folder: str) -> str:
         """Where the files of a commit's folder lie."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from datetime import timedelta
 
 from spanledger.sources.filesystem import Location
 
+logger = logging.getLogger(__name__)
+
 
 @contextmanager
 def run_lease(folder: Location, lifetime: timedelta = timedelta(minutes=2)) -> Iterator[bool]:
@@ -33,7 +36,10 @@ def run_lease(folder: Location, lifetime: timedelta = timedelta(minutes=2)) -> I
     try:
         claims = folder.listing()
         stale_before = claims.pop(name) - lifetime.total_seconds()
-        yield all(renewed < stale_before for renewed in claims.values())
+        rivals = [rival for rival, renewed in claims.items() if renewed >= stale_before]
+        if rivals:
+            logger.warning("doing nothing: %s holds the active claims %s", folder.uri, rivals)
+        yield not rivals
     finally:
         finished.set()
         heartbeat.join()
