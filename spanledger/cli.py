@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanledger import queries, schemas
+from spanledger import schemas
 from spanledger.operators.lookup import state_as_of
 from spanledger.operators.maintenance import audit_history
 from spanledger.plans import archive, loading, maintenance, merging
+from spanledger.queries.catalog import ready_made_queries
 from spanledger.session import build_session
 from spanledger.sources.landing import LandingArea
 from spanledger.sources.manifests import ManifestFolder
@@ -29,17 +28,6 @@ Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of ``(spark, data_dir)`` in :mod:`spanledger.queries`, by name."""
-    found = {}
-    for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-            returns_rows = function.__annotations__.get("return") == "DataFrame"
-            if returns_rows and "data_dir" in function.__annotations__ and not name.startswith("_"):
-                found[name] = function
-    return found
-
-
 def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 

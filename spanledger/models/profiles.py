@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spanledger.analytics.rides import distinct_trips
 from spanledger.functions.text import present
 from spanledger.models.features import HOURS, feature_vector
-from spanledger.session import materialize_counted
+from spanledger.session import materialize
 
 # K-means can settle on a poor split, so the best of a few starts is taken.
 _SEEDS = (0, 1, 2)
@@ -20,14 +20,16 @@ def cluster_stations(trips: DataFrame, clusters: int = 3, min_arrivals: int = 20
     """Group the stations with enough arrivals by their 24 shares of arrivals per hour of day."""
     arrival = ("stop_station_id", "stop_timestamp")
     shares = (F.count_if(F.col("hour") == hour) / F.count("*") for hour in HOURS)
-    profiles, station_count = materialize_counted(
+    profiles = materialize(
         distinct_trips(trips.where(present(*arrival)), *arrival)
         .select(F.col("stop_station_id").alias("station_id"), F.hour("stop_timestamp").alias("hour"))
         .groupBy("station_id")
         .agg(F.count("*").alias("arrivals"), feature_vector(*shares).alias("features"))
         .where(F.col("arrivals") >= min_arrivals)
     )
-    if not station_count:
+    # Spark's K-means fails if it is asked for more clusters than there are distinct points.
+    clusters = profiles.select("features").distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.select("station_id", "arrivals", F.lit(0).alias("cluster_no"))
     k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-6, predictionCol="cluster_no")
     fits = (k_means.setSeed(seed).fit(profiles) for seed in _SEEDS)

@@ -79,10 +79,12 @@ class LandingArea:
                 try:
                     with system.open_input_stream(f"{folder}/{path}", compression=None) as file:
                         return gzip.decompress(file.read()).decode(errors="replace"), None
-                except (FileNotFoundError, NotADirectoryError):
-                    return None, "missing_file"
                 except (gzip.BadGzipFile, EOFError, zlib.error):
                     return None, "corrupt_file"
+                except OSError:
+                    if system.get_file_info(f"{folder}/{path}").is_file:
+                        raise
+                    return None, "missing_file"
 
             with ThreadPoolExecutor(_PARALLEL_FETCHES) as pool:
                 for batch in batches:

@@ -21,7 +21,7 @@ from spanledger.schemas import BIKES, EVENT, EVENT_COLUMNS
 from spanledger.session import materialize
 from spanledger.sources.batches import split_batches
 from spanledger.sources.tables import AppendTable, KeyedTable
-from spanledger.streaming.runner import keep_updated, run
+from spanledger.streaming.runner import keep_updated, run, run_updates
 
 
 def distinct_events(records: DataFrame, root: str, every: timedelta | None = None) -> DataFrame:
@@ -42,12 +42,7 @@ def distinct_events(records: DataFrame, root: str, every: timedelta | None = Non
         )
         .where("is_new")
     )
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, f"batch-{batch_id}")
-
-    writer = first_sightings.writeStream.outputMode("update").foreachBatch(append)
-    run(writer, f"{root}/checkpoint", every)
+    run_updates(first_sightings, table.append, root, every)
     return table.read()
 
 
@@ -135,23 +130,22 @@ def shard_throughput(records: DataFrame, root: str, every: timedelta | None = No
     )
     standing = F.when(present("top_key"), F.struct(-F.col("top_key_records"), "top_key"))
 
-    def store(changed: DataFrame, batch_id: int) -> None:
+    def summarise(changed: DataFrame, stored: DataFrame) -> DataFrame:
         changed = materialize(changed)
-
-        def summarise(stored: DataFrame) -> DataFrame:
-            return (
-                stored.join(changed.where(~present("top_key")), minute, "left_semi")
-                .unionByName(changed)
-                .groupBy(*minute)
-                .agg(
-                    F.max("records").alias("records"),
-                    F.max("payload_bytes").alias("payload_bytes"),
-                    F.min_by("top_key", standing).alias("top_key"),
-                    F.min_by("top_key_records", standing).alias("top_key_records"),
-                )
+        return (
+            stored.join(changed.where(~present("top_key")), minute, "left_semi")
+            .unionByName(changed)
+            .groupBy(*minute)
+            .agg(
+                F.max("records").alias("records"),
+                F.max("payload_bytes").alias("payload_bytes"),
+                F.min_by("top_key", standing).alias("top_key"),
+                F.min_by("top_key_records", standing).alias("top_key_records"),
             )
+        )
 
-        table.update(summarise, f"batch-{batch_id}")
+    def store(changed: DataFrame, label: str) -> bool:
+        return table.update(lambda stored: summarise(changed, stored), label)
 
-    run(totals.writeStream.outputMode("update").foreachBatch(store), f"{root}/checkpoint", every)
+    run_updates(totals, store, root, every)
     return table.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -40,14 +40,28 @@ def run(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> N
         query.awaitTermination()
 
 
+def run_updates(
+    aggregate: DataFrame, store: Callable[[DataFrame, str], bool], root: str, every: timedelta | None
+) -> None:
+    """Hand the groups that each batch changes in a streaming aggregate to ``store``, with a label.
+
+    Args:
+        store: Returns false if it has that label already and has therefore not read the rows.
+    """
+
+    def store_batch(changed: DataFrame, batch_id: int) -> None:
+        if not store(changed, f"batch-{batch_id}"):
+            # Spark moves the state forward only as the batch is computed, also on a retry.
+            changed.write.format("noop").mode("append").save()
+
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(store_batch)
+    run(writer, f"{root}/checkpoint", every)
+
+
 def keep_updated(
     aggregate: DataFrame, key: Sequence[str], root: str, every: timedelta | None
 ) -> KeyedTable:
-    """Mirror a streaming aggregate in a table under ``root``, writing only the groups that change."""
+    """Mirror a streaming aggregate in a table under ``root``, writing only what changes."""
     table = KeyedTable(aggregate.sparkSession, root, aggregate.schema, key)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, f"batch-{batch_id}")
-
-    run(aggregate.writeStream.outputMode("update").foreachBatch(store), f"{root}/checkpoint", every)
+    run_updates(aggregate, table.upsert, root, every)
     return table

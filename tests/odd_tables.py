@@ -8,22 +8,10 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
 from spanledger.functions.times import OPEN_END
 from spanledger.schemas import EVENT_COLUMNS
 from spanledger.sources.datasets import SCHEMAS
-
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "boolean": pa.bool_(),
-    "timestamp_ntz": pa.timestamp("us"),
-    "decimal(10,8)": pa.decimal128(10, 8),
-    "decimal(11,8)": pa.decimal128(11, 8),
-}
+from tests.support import write_rows
 
 BIKES = [7] * 8 + [1, 1, 2, 2, 3, 0, -5, 2**63 - 1, None]
 STATUSES = ["start"] * 4 + ["stop"] * 4 + ["STOP", " start", "repair", "", None]
@@ -48,14 +36,6 @@ _OFFSETS = [timedelta(), timedelta(microseconds=1), timedelta(microseconds=-1),
 TIMES = sorted(landmark + offset for landmark in _LANDMARKS for offset in _OFFSETS)
 
 
-def write_rows(path: Path, schema: str, rows: list[tuple]) -> None:
-    """Write one Parquet file with a schema given as Spark DDL."""
-    fields = [field.split(" ") for field in schema.split(", ")]
-    columns = {name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)}
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path)
-
-
 def notification(*keys: str) -> str:
     """The body of a message that announces files of the bucket ``b``."""
     return json.dumps({"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": key}}} for key in keys]})

@@ -2,18 +2,50 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from spanledger.sources.datasets import SCHEMAS
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(10,8)": pa.decimal128(10, 8),
+    "decimal(11,8)": pa.decimal128(11, 8),
+}
+
+
+def _arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    names, kinds = zip(*(field.split(" ") for field in schema.split(", ")))
+    columns = [pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, kind in enumerate(kinds)]
+    return pa.table(columns, names=names)
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the rows, with a schema given as DDL."""
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def write_rows(path: Path, schema: str, rows: list[tuple]) -> None:
+    """Write the rows as one Parquet file, which appears only when it is whole."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft = path.with_name(f"_{path.name}")
+    pq.write_table(_arrow_table(rows, schema), draft)
+    draft.rename(path)
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
@@ -52,6 +84,13 @@ def bag(result: DataFrame) -> Counter:
     return Counter(rows_of(result))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     floats = [value for value in row if isinstance(value, float)]
     return repr([value for value in row if not isinstance(value, float)]), floats
