@@ -7,13 +7,14 @@ first object, and they pass numbers through binary floating point.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 # Patterns follow objects to this depth. Deeper ones take a slower path with the same result.
@@ -22,13 +23,18 @@ _PATTERN_DEPTH = 8
 
 def _object_pattern(depth: int) -> str:
     inner = f"|{_object_pattern(depth - 1)}" if depth > 1 else ""
-    return rf'\{{(?:[^{{}}"]++|{_STRING}{inner})*+\}}'
+    return rf'\{{[^{{}}"]*+(?:(?:{_STRING}{inner})[^{{}}"]*+)*+\}}'
 
 
 _OBJECT = _object_pattern(_PATTERN_DEPTH)
 
 
-def parse_object(text: Column, members: str) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a costly value once for an expression that uses it several times."""
+    return F.transform(F.array(value), use)[0]
+
+
+def parse_object(text: Column, members: str, exact_numbers: bool = False) -> Column:
     """Parse text that is exactly one JSON object into a struct; anything else gives null.
 
     The text is parsed as the first element of an array whose second element holds the text's own
@@ -36,20 +42,15 @@ def parse_object(text: Column, members: str) -> Column:
 
     Args:
         members: The members to read, as a DDL list of ``string`` or ``variant`` fields.
+        exact_numbers: Read members' numbers as strings of their digits, just as they were written.
     """
     seal = F.xxhash64(text).cast("string")
+    if exact_numbers:
+        # A quote between a letter and a colon can only be the end of a member's name.
+        text = F.regexp_replace(text, rf'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+({_NUMBER})', '":"$1"')
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     elements = F.from_json(sealed, f"array<struct<{members}, _seal string>>", _STRICT)
-    checked = F.transform(
-        F.array(elements), lambda pair: F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0))
-    )
-    return checked[0]
-
-
-def quote_numbers(text: Column) -> Column:
-    """Put quotes around members' numbers, so that parsing keeps their digits as written."""
-    up_to_number = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+[-\d]))*+:\s*+)({_NUMBER})'
-    return F.regexp_replace(text, up_to_number, '$1"$2"')
+    return _let(elements, lambda pair: F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0)))
 
 
 def set_integer_member(text: Column, name: str, value: Column) -> Column:
@@ -81,7 +82,7 @@ def split_objects(body: Column) -> Column:
         rest = F.coalesce(F.try_element_at(pieces, F.lit(-1)), F.lit(""))
         return F.concat(F.transform(leading, lambda text: _found(text, True)), _walk_braces(rest))
 
-    return F.transform(F.array(matches), finish)[0]
+    return _let(matches, finish)
 
 
 def _found(text: Column, is_complete: bool) -> Column:

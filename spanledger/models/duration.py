@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.analytics.rides import ROUTE, distinct_trips, timed_trips
 from spanledger.functions.geo import kilometres_between
 from spanledger.functions.times import instant, seconds_between
-from spanledger.models.features import clock_features, feature_vector
+from spanledger.models.features import fit_linear
 from spanledger.session import materialize
 
 _COORDINATES = [f"{end}_station_{axis}" for end in ("start", "stop") for axis in ("latitude", "longitude")]
@@ -22,15 +21,13 @@ _LONGEST_RIDE_KM = 100
 _SECONDS_WITHOUT_TRAINING = 600.0
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     start_lat, start_lon, stop_lat, stop_lon = map(F.col, _COORDINATES)
     distance = kilometres_between((start_lat, start_lon), (stop_lat, stop_lon))
     is_loop = F.coalesce(F.col(ROUTE[0]) == F.col(ROUTE[1]), distance == 0, F.lit(False))
     log_distance = F.log(F.when(~is_loop & (distance < _LONGEST_RIDE_KM), distance))
     known = F.coalesce(log_distance, F.lit(0.0))
-    return feature_vector(
-        known, known**2, is_loop, log_distance.isNull(), *clock_features("start_timestamp")
-    )
+    return [known, known**2, is_loop, log_distance.isNull()]
 
 
 def predict_durations(trips: DataFrame, split: datetime) -> DataFrame:
@@ -41,18 +38,15 @@ def predict_durations(trips: DataFrame, split: datetime) -> DataFrame:
     """
     rides = materialize(
         distinct_trips(timed_trips(trips), *ROUTE, *_COORDINATES, "start_timestamp", "stop_timestamp")
-    ).withColumns(
-        {"actual_seconds": seconds_between("start_timestamp", "stop_timestamp"), "features": _features()}
-    )
+    ).withColumn("actual_seconds", seconds_between("start_timestamp", "stop_timestamp"))
     is_past = F.col("start_timestamp") < instant(split)
     past, future = rides.where(is_past), rides.where(~is_past)
     plausible = past.approxQuantile("actual_seconds", _PLAUSIBLE, 1e-4)
     if plausible:
         shortest, longest = plausible
         training = past.where(F.col("actual_seconds").between(shortest, longest))
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        future = regression.fit(training.withColumn("label", F.log("actual_seconds"))).transform(future)
-        seconds = F.least(F.greatest(F.exp("prediction"), F.lit(shortest)), F.lit(longest))
+        log_seconds = fit_linear(training, F.log("actual_seconds"), _features(), "start_timestamp", "gaussian")
+        seconds = F.least(F.greatest(F.exp(log_seconds), F.lit(shortest)), F.lit(longest))
     else:
         seconds = F.lit(_SECONDS_WITHOUT_TRAINING)
     return future.select("trip_id", "actual_seconds", seconds.alias("predicted_seconds"))

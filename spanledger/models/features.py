@@ -1,29 +1,53 @@
-"""Features that several models share."""
+"""What several models share."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanledger.session import materialize
+
 HOURS = range(24)
 
+# Training rows whose features agree to within this much are pooled.
+_FEATURE_RESOLUTION = 0.1
+
 
 def is_weekend(time: Column | str) -> Column:
     """Whether a time falls on a Saturday or Sunday."""
     return F.weekday(time) >= 5
 
 
-def clock_features(time: str) -> list[Column]:
-    """Indicators for the weekend and for each hour of the day."""
-    return [is_weekend(time), *(F.hour(time) == hour for hour in HOURS)]
-
-
-def feature_vector(*features: Column) -> Column:
-    """The features, none of which may be null, as the vector that Spark ML takes."""
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-
-
 def smoothed(hits: Column, trials: Column, prior: Column | float, prior_trials: float) -> Column:
     """A rate that stays near ``prior`` until it has clearly more than ``prior_trials`` behind it."""
     return (hits + prior_trials * prior) / (trials + prior_trials)
+
+
+def fit_linear(
+    training: DataFrame, label: Column, features: Sequence[Column], time: str, family: str
+) -> Column:
+    """Fit a generalised linear model on ``features``, the hour of ``time`` and its kind of day.
+
+    Like rows are pooled and weighted first. The fit's passes then run over a table whose size
+    follows from the ranges of the features and not from the number of rows.
+
+    Returns:
+        The linear predictor, as an expression on any rows that have the same columns.
+    """
+    features = [feature.cast("double") for feature in (*features, is_weekend(time))]
+    cells = [F.rint(feature / _FEATURE_RESOLUTION) * _FEATURE_RESOLUTION for feature in features]
+    hour_flags = F.transform(F.lit(list(HOURS)), lambda hour: (hour == F.col("hour")).cast("double"))
+    pooled = materialize(
+        training.groupBy(F.array(*cells).alias("cell"), F.hour(time).alias("hour"))
+        .agg(F.avg(label).alias("label"), F.count("*").alias("rows"))
+        .withColumn("features", array_to_vector(F.concat("cell", hour_flags)))
+    )
+    regression = GeneralizedLinearRegression(family=family, weightCol="rows", regParam=1e-4, tol=1e-3)
+    model = regression.fit(pooled)
+    weights = model.coefficients.toArray().tolist()
+    hour_effect = F.lit(weights[len(features) :])[F.hour(time)]
+    return sum((w * feature for w, feature in zip(weights, features)), hour_effect + model.intercept)

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.functions.text import normal_status, present
 from spanledger.functions.times import instant
-from spanledger.models.features import clock_features, feature_vector, smoothed
+from spanledger.models.features import fit_linear, smoothed
 from spanledger.operators.history import link_events
-from spanledger.operators.skew import join_lookup
+from spanledger.operators.skew import join_summary
 from spanledger.operators.timeline import NEXT
 from spanledger.schemas import BIKES
-from spanledger.session import materialize, materialize_counted, materialize_observed
+from spanledger.session import materialize_observed
 
 # A bike's or station's own share of long stays outweighs the fleet's after this many stays.
 _PRIOR_STAYS = 20
@@ -25,8 +24,8 @@ _HABITS = ("bikeid", "station_id")
 def _log_odds(owner: str, base_rate: float) -> Column:
     """The log-odds of a long stay for this bike or station, leaving out the stay's own outcome."""
     own = F.col("trains").cast("int")
-    hits = F.coalesce(f"{owner}_long", F.lit(0)) - own * F.col("label")
-    rate = smoothed(hits, F.coalesce(f"{owner}_stays", F.lit(0)) - own, base_rate, _PRIOR_STAYS)
+    hits, trials = F.col(f"{owner}_long") - own * F.col("label"), F.col(f"{owner}_stays") - own
+    rate = F.coalesce(smoothed(hits, trials, base_rate, _PRIOR_STAYS), F.lit(base_rate))
     return F.log(rate / (1 - rate))
 
 
@@ -55,26 +54,22 @@ def predict_long_stays(
 
     described = stays
     for owner in _HABITS:
-        habits, habit_count = materialize_counted(
+        habits = (
             stays.where("trains")
             .groupBy(owner)
             .agg(F.sum("label").alias(f"{owner}_long"), F.count("*").alias(f"{owner}_stays"))
         )
-        described = join_lookup(described, habits, [owner], "left", habit_count)
-    odds = (_log_odds(owner, base_rate) for owner in _HABITS)
-    described = materialize(described).withColumn(
-        "features", feature_vector(*odds, *clock_features("stop_timestamp"))
-    )
+        described = join_summary(described, habits, [owner], "left")
 
-    future = described.where(F.col("stop_timestamp") >= instant(split))
+    probability = F.lit(base_rate)
     if 0 < seen["long"] < seen["stays"]:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
-        future = regression.fit(described.where("trains")).transform(future)
-    else:
-        future = future.withColumn("prediction", F.lit(base_rate))
-    return future.select(
+        features = [_log_odds(owner, base_rate) for owner in _HABITS]
+        training = described.where("trains")
+        log_odds = fit_linear(training, F.col("label"), features, "stop_timestamp", "binomial")
+        probability = 1 / (1 + F.exp(-log_odds))
+    return described.where(F.col("stop_timestamp") >= instant(split)).select(
         "bikeid",
         "stop_timestamp",
         F.col("label").cast("boolean").alias("is_long"),
-        F.col("prediction").alias("long_probability"),
+        probability.alias("long_probability"),
     )

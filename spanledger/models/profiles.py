@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.analytics.rides import distinct_trips
 from spanledger.functions.text import present
-from spanledger.models.features import HOURS, feature_vector
+from spanledger.models.features import HOURS
 from spanledger.session import materialize
 
 # K-means can settle on a poor split, so the best of a few starts is taken.
@@ -19,12 +20,12 @@ _MAX_ITERATIONS = 100
 def cluster_stations(trips: DataFrame, clusters: int = 3, min_arrivals: int = 20) -> DataFrame:
     """Group the stations with enough arrivals by their 24 shares of arrivals per hour of day."""
     arrival = ("stop_station_id", "stop_timestamp")
-    shares = (F.count_if(F.col("hour") == hour) / F.count("*") for hour in HOURS)
+    shares = F.array(*(F.expr(f"count_if(hour = {hour}) / count(*)") for hour in HOURS))
     profiles = materialize(
         distinct_trips(trips.where(present(*arrival)), *arrival)
         .select(F.col("stop_station_id").alias("station_id"), F.hour("stop_timestamp").alias("hour"))
         .groupBy("station_id")
-        .agg(F.count("*").alias("arrivals"), feature_vector(*shares).alias("features"))
+        .agg(F.count("*").alias("arrivals"), array_to_vector(shares).alias("features"))
         .where(F.col("arrivals") >= min_arrivals)
     )
     # Spark's K-means fails if it is asked for more clusters than there are distinct points.

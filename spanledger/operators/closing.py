@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from spanledger.operators.intervals import covers
 from spanledger.operators.merge import CUTOFF, cutoffs
-from spanledger.operators.skew import join_lookup
+from spanledger.operators.skew import join_summary
 from spanledger.spec import END, HistorySpec
 
 
 def closing_rows(history: DataFrame, events: DataFrame, spec: HistorySpec) -> DataFrame:
     """The stored rows in force at their key's first event, ended there, with their ``old_end``."""
     return (
-        join_lookup(history, cutoffs(events, spec), spec.key, max_lookup_rows=events.count())
+        join_summary(history, cutoffs(events, spec), spec.key)
         .where(covers(F.col(CUTOFF)))
         .withColumns({"old_end": F.col(END), END: F.col(CUTOFF)})
         .select(*spec.history_columns, "old_end")
@@ -30,7 +30,7 @@ def close_versions(history: DataFrame, events: DataFrame, spec: HistorySpec) ->
     """The whole history, with the rows in force at their key's first event ended there."""
     end = F.when(covers(F.col(CUTOFF)), F.col(CUTOFF)).otherwise(F.col(END))
     return (
-        join_lookup(history, cutoffs(events, spec), spec.key, "left", events.count())
+        join_summary(history, cutoffs(events, spec), spec.key, "left")
         .withColumn(END, end)
         .select(*spec.history_columns)
     )
@@ -39,7 +39,7 @@ def close_versions(history: DataFrame, events: DataFrame, spec: HistorySpec) ->
 def drop_superseded(history: DataFrame, closing: DataFrame, spec: HistorySpec) -> DataFrame:
     """The history without the rows that share a key and start with a closing row."""
     starts = closing.select(*spec.version_key).distinct()
-    return join_lookup(history, starts, spec.version_key, "left_anti").select(*spec.history_columns)
+    return join_summary(history, starts, spec.version_key, "left_anti").select(*spec.history_columns)
 
 
 def union_versions(first: DataFrame, second: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanledger.functions.json_text import parse_object, quote_numbers, split_objects
+from spanledger.functions.json_text import parse_object, split_objects
 from spanledger.functions.text import present
 from spanledger.functions.times import parse_time
 from spanledger.schemas import REJECT_REASON
@@ -63,23 +64,30 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(present(REJECT_REASON))
 
 
-def conform_events(rows: DataFrame, text: str) -> DataFrame:
-    """Add the typed event columns and a reject reason, read from the JSON in column ``text``.
-
-    The reason is ``malformed`` unless the text is one JSON object, else the name of the first
-    column that is required but absent or whose value does not fit. Rejects have null event columns.
-    """
+@cache
+def _conforming_steps(text: str) -> tuple[Column, Column, Column]:
+    """The raw members, their typed values and the reject reason. Built once for all mini-batches."""
     members = ", ".join(f"{name} string" for name in _EVENT_READERS)
     raw, typed = F.col("_raw"), F.col("_typed")
     values = F.struct(*(read(raw[name]).alias(name) for name, read in _EVENT_READERS.items()))
-    parsed = with_computed(rows, "_raw", parse_object(quote_numbers(F.col(text)), members))
     reason = F.when(raw.isNull(), "malformed")
     for name in _EVENT_READERS:
         is_expected = F.lit(True) if name in _REQUIRED else raw[name].isNotNull()
         reason = reason.when(is_expected & typed[name].isNull(), name)
+    return parse_object(F.col(text), members, exact_numbers=True), values, reason
+
+
+def conform_events(rows: DataFrame, text: str) -> DataFrame:
+    """Add the typed event columns and a reject reason, read from the JSON in column ``text``.
+
+    The reason is ``malformed`` unless the text is one JSON object, else the name of the first
+    column that is required but absent or whose value does not fit. Rejects have null event columns.
+    """
+    members, values, reason = _conforming_steps(text)
     return (
-        with_computed(parsed, "_typed", values)
-        .withColumns({REJECT_REASON: reason, "_typed": F.when(reason.isNull(), typed)})
+        with_computed(with_computed(rows, "_raw", members), "_typed", values)
+        .withColumn(REJECT_REASON, reason)
+        .withColumn("_typed", F.when(F.col(REJECT_REASON).isNull(), F.col("_typed")))
         .select(*rows.columns, "_typed.*", REJECT_REASON)
     )
 
@@ -90,7 +98,7 @@ def check_keys(rows: DataFrame, text: str, key: str = "bikeid") -> DataFrame:
     The reasons are ``malformed``, ``no_key`` and ``bad_key``. Other members are not judged.
     """
     raw = F.col("_raw")
-    parsed = with_computed(rows, "_raw", parse_object(quote_numbers(F.col(text)), f"{key} string"))
+    parsed = with_computed(rows, "_raw", parse_object(F.col(text), f"{key} string"))
     reason = (
         F.when(raw.isNull(), "malformed")
         .when(raw[key].isNull(), "no_key")
@@ -112,10 +120,15 @@ def read_times(rows: DataFrame, text: str, member: str = "activity_timestamp") -
     )
 
 
+@cache
+def _objects_in_body() -> Column:
+    return split_objects(F.col("body"))
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by its objects: ``object_no``, ``object_text``, ``is_complete``."""
     others = [name for name in files.columns if name != "body"]
-    objects = files.select(*others, F.posexplode(split_objects(F.col("body"))).alias("place", "object"))
+    objects = files.select(*others, F.posexplode(_objects_in_body()).alias("place", "object"))
     return objects.select(*others, (F.col("place") + 1).cast("bigint").alias("object_no"), "object.*")
 
 

@@ -11,10 +11,10 @@ from spanledger.functions.text import all_of, present
 from spanledger.functions.times import open_end
 from spanledger.operators.history import next_or_open
 from spanledger.operators.intervals import merge_periods, proper_periods
-from spanledger.operators.skew import join_lookup
+from spanledger.operators.skew import join_summary, keep_first
 from spanledger.operators.timeline import Timeline
 from spanledger.schemas import REJECT_REASON
-from spanledger.session import materialize_counted
+from spanledger.session import materialize
 from spanledger.spec import END, START, HistorySpec
 
 _FAULTS = ("null_bounds", "empty_rows", "repeated_starts", "overlap_rows", "gaps")
@@ -75,13 +75,16 @@ def _chain_faults(periods: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def _greatest_first(columns: Sequence[str]) -> list[Column]:
+    return [F.desc_nulls_last(name) for name in (END, *columns)]
+
+
 def link_versions(
     history: DataFrame, key: Sequence[str], columns: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per key and start, the greatest by end and ``columns``, linked to the next start."""
     rows = history.where(present(*key, START)).select(*key, START, END, *columns)
-    greatest_first = [F.col(name).desc_nulls_last() for name in (END, *columns)]
-    return Timeline.measure(rows, key, START).link(rows, carry, greatest_first)
+    return Timeline.measure(rows, key, START).link(rows, carry, _greatest_first(columns))
 
 
 def repair_history(history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -92,25 +95,22 @@ def repair_history(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def dropped_by_repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """The distinct rows that :func:`repair_history` leaves out, with a reason and ``copies``."""
-    values = F.struct(END, *spec.stored_attributes)
-    contested = (
-        history.where(present(*spec.version_key))
-        .groupBy(*spec.version_key)
-        .agg(F.max(values).alias("kept"), F.count("*").alias("rows"))
-        .where(F.col("rows") > 1)
+    has_start = present(*spec.version_key)
+    repeated = history.groupBy(*spec.version_key).agg(F.count("*").alias("rows")).where("rows > 1")
+    suspects = materialize(
+        join_summary(history, repeated, spec.version_key, "left")
+        .where(~has_start | present("rows"))
+        .groupBy(*spec.history_columns)
+        .agg(F.count("*").alias("copies"))
     )
+    kept = keep_first(suspects.where(has_start), spec.version_key, _greatest_first(spec.stored_attributes))
     reason = (
-        F.when(~present(*spec.key), "no_key")
-        .when(~present(START), "no_start")
-        .when(present("kept"), "repeated_start")
+        F.when(has_start, "repeated_start").when(present(*spec.key), "no_start").otherwise("no_key")
     )
-    copies = F.count("*") - F.max(values.eqNullSafe(F.col("kept")).cast("int"))
     return (
-        join_lookup(history, contested, spec.version_key, "left")
-        .withColumn(REJECT_REASON, reason)
-        .where(present(REJECT_REASON))
-        .groupBy(*spec.history_columns, REJECT_REASON)
-        .agg(copies.alias("copies"))
+        suspects.unionByName(kept.withColumn("copies", F.lit(-1)))
+        .groupBy(*spec.history_columns)
+        .agg(reason.alias(REJECT_REASON), F.sum("copies").alias("copies"))
         .where(F.col("copies") > 0)
     )
 
@@ -129,7 +129,7 @@ def unswap_columns(rows: DataFrame, owner: str, first: str, second: str) -> Data
     is_ascending = F.col(first) < F.col(second)
     pair = {"low": F.least(first, second), "high": F.greatest(first, second)}
     paired = rows.withColumns({**pair, "ascending": is_ascending})
-    minorities, minority_count = materialize_counted(
+    minorities = (
         paired.where(present(owner, "ascending"))
         .groupBy(owner, *pair)
         .agg(F.count_if("ascending").alias("up"), F.count_if(~F.col("ascending")).alias("down"))
@@ -143,7 +143,7 @@ def unswap_columns(rows: DataFrame, owner: str, first: str, second: str) -> Data
         return value.cast(rows.schema[own].dataType)
 
     return (
-        join_lookup(paired, minorities, [owner, *pair], "left", minority_count)
+        join_summary(paired, minorities, [owner, *pair], "left")
         .withColumns({first: restored(first, second), second: restored(second, first)})
         .select(*rows.columns, was_swapped.alias("was_swapped"))
     )

@@ -1,8 +1,4 @@
-"""Merge a batch of events into an existing history.
-
-A merge is planned first and applied second. :func:`plan_changes` looks only at keys and bounds, and
-its result is about as large as the batch. :func:`apply_changes` lays that over the history. A stored
-table keeps the planned changes and so never has to rewrite the versions that a batch leaves alone.
+"""Merge batches of events into an existing history.
 
 The rules are:
 
@@ -12,6 +8,12 @@ The rules are:
 * All other rows stay as they are, however damaged.
 
 Events may therefore be of any age, and merging the same batch again changes nothing.
+
+A batch is first built into a history of its own and laid beside the stored rows, with ``BATCH``
+telling them apart. Most of its versions are right already. :func:`plan_patches` then finds, from
+keys and bounds alone, the starts where the two do not fit together, and :func:`apply_patches` mends
+those. There are about as many patches as keys and late events, so they are cheap to store and can
+usually be broadcast. Several batches can be patched in one go, with the same result as one by one.
 """
 
 from __future__ import annotations
@@ -21,14 +23,18 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.text import present
 from spanledger.operators.history import build_history, next_or_open, usable_events
-from spanledger.operators.skew import join_lookup
+from spanledger.operators.skew import LookupJoin, join_lookup, join_summary
 from spanledger.operators.timeline import Timeline
-from spanledger.session import materialize_counted
+from spanledger.session import materialize, materialize_counted
 from spanledger.spec import END, START, HistorySpec
 
+BATCH = "batch_no"
 CUTOFF = "cutoff"
-IS_NEW = "is_new"
 NEW_END = "new_end"
+NEWEST = "newest_batch_no"
+
+# What a patch holds besides its key and start.
+PATCH_COLUMNS = f"{NEWEST} int, {NEW_END} timestamp_ntz, {CUTOFF} timestamp_ntz"
 
 
 def cutoffs(events: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -36,130 +42,124 @@ def cutoffs(events: DataFrame, spec: HistorySpec) -> DataFrame:
     return usable_events(events, spec).groupBy(*spec.key).agg(F.min(spec.time).alias(CUTOFF))
 
 
-def _outlasts_cutoff() -> Column:
-    return (F.col(END) > F.col(START)) & (F.col(END) > F.col(CUTOFF))
+def _outlasts_cutoff(end: str = END) -> Column:
+    return (F.col(end) > F.col(START)) & (F.col(end) > F.col(CUTOFF))
 
 
-def _tails(history: DataFrame, events: DataFrame, spec: HistorySpec, max_events: int) -> DataFrame:
-    """The bounds of each key's stored rows from the first one that the batch can reach.
+def _rechain(stored: DataFrame, fresh: DataFrame, spec: HistorySpec, *totals: Column) -> DataFrame:
+    """One row per start that the ``fresh`` rows can affect, with ``totals`` and its ``NEW_END``.
 
-    For events that arrive in order this is just the open version, so the rest of the history is
-    dropped where it is scanned.
+    Of a key's stored rows, only those from the first that outlasts the cutoff take part. For events
+    in order that is just the open version, so the rest is dropped where it is scanned.
     """
-    bounds = history.select(*spec.version_key, END).where(present(*spec.version_key))
+    earliest, key_count = materialize_counted(
+        fresh.groupBy(*spec.key).agg(F.min(START).alias(CUTOFF))
+    )
+    join_stored = LookupJoin(stored.where(present(*spec.version_key)), spec.key)
     horizons = (
-        join_lookup(bounds, cutoffs(events, spec), spec.key, max_lookup_rows=max_events)
+        join_stored(earliest, max_lookup_rows=key_count)
         .where((F.col(END) > F.col(CUTOFF)) | (F.col(START) >= F.col(CUTOFF)))
         .groupBy(*spec.key, CUTOFF)
         .agg(F.min(START).alias("horizon"))
     )
-    reached = join_lookup(bounds, horizons, spec.key, max_lookup_rows=max_events)
-    return reached.where(F.col(START) >= F.col("horizon")).drop("horizon")
-
-
-def _rechain(history: DataFrame, events: DataFrame, spec: HistorySpec, max_events: int) -> DataFrame:
-    """One row per start that the batch adds, replaces or gives another end."""
-    arriving = usable_events(events, spec).select(*spec.key, F.col(spec.time).alias(START))
-    is_stored = F.col(CUTOFF).isNotNull()
-    movable_end = F.when(_outlasts_cutoff(), F.col(END))
     starts, start_count = materialize_counted(
-        _tails(history, events, spec, max_events)
-        .unionByName(arriving, allowMissingColumns=True)
+        join_stored(horizons, max_lookup_rows=key_count)
+        .where(F.col(START) >= F.col("horizon"))
+        .unionByName(fresh, allowMissingColumns=True)
+        .withColumn(CUTOFF, F.coalesce(CUTOFF, START))
         .groupBy(*spec.version_key)
-        .agg(
-            F.bool_or(~is_stored).alias(IS_NEW),
-            F.max(CUTOFF).alias(CUTOFF),
-            F.max(END).alias("old_end"),
-            F.min(movable_end).alias("least_movable"),
-            F.max(movable_end).alias("greatest_movable"),
-        )
-    )
-    chained = Timeline.measure(starts, spec.key, START, start_count).link(starts)
-    moves = (F.col("least_movable") != F.col(NEW_END)) | (F.col("greatest_movable") != F.col(NEW_END))
-    return chained.withColumn(NEW_END, next_or_open(START)).where(F.col(IS_NEW) | moves)
-
-
-def change_feed(history: DataFrame, events: DataFrame, spec: HistorySpec) -> DataFrame:
-    """What a merge would do to each start: ``insert``, ``replace`` or ``move_end``.
-
-    ``old_end`` is the greatest end stored at that start, and ``new_end`` the end after the merge.
-    """
-    change_type = (
-        F.when(~F.col(IS_NEW), "move_end")
-        .when(F.col(CUTOFF).isNull(), "insert")
-        .otherwise("replace")
-    )
-    return (
-        _rechain(history, events, spec, events.count())
-        .where(F.col(IS_NEW) | (F.col("old_end") != F.col(NEW_END)))
-        .select(*spec.version_key, change_type.alias("change_type"), "old_end", NEW_END)
+        .agg(F.min(CUTOFF).alias(CUTOFF), *totals)
     )
+    linked = Timeline.measure(starts, spec.key, START, start_count).link(starts)
+    return linked.withColumn(NEW_END, next_or_open(START))
 
 
-def plan_changes(
-    history: DataFrame, events: DataFrame, spec: HistorySpec, max_events: int | None = None
-) -> DataFrame:
-    """Everything needed to carry out a merge, in one row per changed start.
+def plan_patches(stored: DataFrame, fresh: DataFrame, spec: HistorySpec) -> DataFrame:
+    """One row per start at which ``fresh`` versions replace a row or some row needs another end.
 
     Args:
-        max_events: A bound on the number of events, if one is known. It saves counting them.
+        stored: The history so far, with ``BATCH``.
+        fresh: The separately built histories of one or more batches, each with a higher ``BATCH``.
 
     Returns:
-        The key and start, ``IS_NEW``, ``NEW_END``, ``CUTOFF`` and, for new versions, the attributes.
+        The key and start, the ``NEWEST`` batch that has a row there, ``NEW_END`` and ``CUTOFF``.
     """
-    max_events = events.count() if max_events is None else max_events
-    versions = build_history(events, spec, max_events).drop(END)
-    return (
-        _rechain(history, events, spec, max_events)
-        .select(*spec.version_key, IS_NEW, NEW_END, CUTOFF)
-        .join(versions, spec.version_key, "left")
+    movable_end = F.when(_outlasts_cutoff(), F.col(END))
+    starts = _rechain(
+        stored,
+        fresh,
+        spec,
+        F.min(BATCH).alias("oldest"),
+        F.max(BATCH).alias(NEWEST),
+        F.min(movable_end).alias("least_end"),
+        F.max(movable_end).alias("greatest_end"),
     )
+    replaces = F.col("oldest") < F.col(NEWEST)
+    moves = (F.col("least_end") != F.col(NEW_END)) | (F.col("greatest_end") != F.col(NEW_END))
+    return starts.where(replaces | moves).select(*spec.version_key, NEWEST, NEW_END, CUTOFF)
 
 
-def apply_changes(
-    history: DataFrame, changes: DataFrame, spec: HistorySpec, max_changes: int | None = None
+def apply_patches(
+    rows: DataFrame, patches: DataFrame, spec: HistorySpec, max_patches: int | None = None
 ) -> DataFrame:
-    """The history after the planned ``changes``. It is not shuffled if they are few."""
-    marks = changes.select(*spec.version_key, IS_NEW, NEW_END, CUTOFF)
-    kept = (
-        join_lookup(history, marks, spec.version_key, "left", max_changes)
-        .where(~F.col(IS_NEW).eqNullSafe(True))
+    """Stored and fresh rows as one history. They are not shuffled if the patches are few."""
+    return (
+        join_lookup(rows, patches, spec.version_key, "left", max_patches)
+        .where(F.col(NEWEST).isNull() | (F.col(BATCH) >= F.col(NEWEST)))
         .withColumn(END, F.when(_outlasts_cutoff(), F.col(NEW_END)).otherwise(F.col(END)))
+        .select(*rows.columns)
     )
-    added = changes.where(IS_NEW).withColumn(END, F.col(NEW_END))
-    return kept.select(*spec.history_columns).unionByName(added.select(*spec.history_columns))
 
 
-def combine_changes(changes: DataFrame, spec: HistorySpec, order: str) -> DataFrame:
-    """Fold the changes of successive merges, numbered by ``order``, into one set.
+def combine_patches(patches: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Fold the patches of successive merges into one set.
 
-    Merges only ever add starts, so an end can only move earlier: the least is the latest. A stored
-    row has moved as soon as it outlasted any cutoff, so the least cutoff decides.
+    Merges only ever add starts, so an end can only move earlier: the least is the latest. A row
+    has moved as soon as it outlasted any cutoff, so the least cutoff decides.
     """
-    newest = F.max_by(F.struct(*spec.stored_attributes), F.when(F.col(IS_NEW), F.col(order)))
-    return (
-        changes.groupBy(*spec.version_key)
-        .agg(
-            F.bool_or(IS_NEW).alias(IS_NEW),
-            F.min(NEW_END).alias(NEW_END),
-            F.min(CUTOFF).alias(CUTOFF),
-            newest.alias("newest"),
-        )
-        .select(*spec.version_key, IS_NEW, NEW_END, CUTOFF, "newest.*")
+    return patches.groupBy(*spec.version_key).agg(
+        F.max(NEWEST).alias(NEWEST), F.min(NEW_END).alias(NEW_END), F.min(CUTOFF).alias(CUTOFF)
     )
 
 
 def merge_history(history: DataFrame, events: DataFrame, spec: HistorySpec) -> DataFrame:
     """The whole history after merging ``events`` as one batch."""
-    changes, change_count = materialize_counted(plan_changes(history, events, spec))
-    return apply_changes(history, changes, spec, change_count)
+    stored = history.select(*spec.history_columns, F.lit(0).alias(BATCH))
+    fresh = materialize(build_history(events, spec)).withColumn(BATCH, F.lit(1))
+    patches, patch_count = materialize_counted(plan_patches(stored, fresh, spec))
+    return apply_patches(stored.unionByName(fresh), patches, spec, patch_count).drop(BATCH)
+
+
+def change_feed(history: DataFrame, events: DataFrame, spec: HistorySpec) -> DataFrame:
+    """What a merge would do to each start: ``insert``, ``replace`` or ``move_end``.
+
+    ``old_end`` is the greatest end stored at that start, and ``new_end`` the end after the merge.
+    """
+    pending = usable_events(events, spec).select(
+        *spec.key, F.col(spec.time).alias(START), F.lit(True).alias("is_pending")
+    )
+    starts = _rechain(
+        history.withColumn("is_pending", F.lit(False)),
+        pending,
+        spec,
+        F.bool_and("is_pending").alias("inserts"),
+        F.bool_or("is_pending").alias("replaces"),
+        F.max(END).alias("old_end"),
+    )
+    change_type = (
+        F.when(F.col("inserts"), "insert")
+        .when(F.col("replaces"), "replace")
+        .when(_outlasts_cutoff("old_end") & (F.col("old_end") != F.col(NEW_END)), "move_end")
+    )
+    feed = starts.select(*spec.version_key, change_type.alias("change_type"), "old_end", NEW_END)
+    return feed.where(present("change_type"))
 
 
 def late_events(events: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """The events that do not come after their key's latest stored start."""
     latest = history.groupBy(*spec.key).agg(F.max(START).alias("latest_start"))
     return (
-        join_lookup(usable_events(events, spec), latest, spec.key)
+        join_summary(usable_events(events, spec), latest, spec.key)
         .where(F.col(spec.time) <= F.col("latest_start"))
         .select(*events.columns)
     )

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanledger.session import materialize_counted
+
 MIN_SLICE_ROWS = "spark.spanledger.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.spanledger.maxBroadcastBytes"
 _DEFAULTS = {MIN_SLICE_ROWS: 50_000, MAX_BROADCAST_BYTES: 64 << 20}
@@ -131,6 +133,14 @@ def join_lookup(
     return LookupJoin(rows, on)(lookup, how, max_lookup_rows)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A lookup join to an aggregate that is probably small. It is computed first, to find out."""
+    summary, summary_rows = materialize_counted(summary)
+    return join_lookup(rows, summary, on, how, summary_rows)
+
+
 def join_salted(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side, or both, may have heavy keys."""
     left_salts, right_salts = heavy_key_salts(left, on), heavy_key_salts(right, on)

@@ -64,8 +64,10 @@ def merge_loads(loads: Iterable[Batch], history: HistoryTable, delivery: str = "
     Args:
         delivery: Tells apart deliveries that carry different rows of the same load.
     """
-    for load in loads:
-        history.merge(load.rows, f"{delivery}-{load.start.isoformat()}", max_events=load.row_count)
+    with history.backlog():
+        for load in loads:
+            label = f"{delivery}-{load.start.isoformat()}"
+            history.merge(load.rows, label, max_events=load.row_count)
 
 
 def merge_late(staged: DataFrame, history: HistoryTable, label: str) -> DataFrame:

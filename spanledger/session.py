@@ -4,22 +4,49 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def build_session(master: str | None = None, **settings: object) -> SparkSession:
-    """Start a session in UTC. Leave ``master`` out to take it from ``spark-submit``."""
+
+def build_session(master: str | None = None, **overrides: object) -> SparkSession:
+    """Start a session fit for long-running jobs. Without ``master``, ``spark-submit`` decides.
+
+    Stream state is kept on disk, checkpoints are dropped once nothing uses them, and PySpark does
+    not record a call site for every column expression, which would slow down each mini-batch.
+    """
     builder = (
         SparkSession.builder.appName("spanledger")
         .config("spark.sql.session.timeZone", "UTC")
-        .config(map=settings)
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=overrides)
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings while the block lasts."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanledger.functions.text import all_of
 from spanledger.operators import merge
+from spanledger.operators.history import build_history
+from spanledger.operators.merge import BATCH
 from spanledger.operators.skew import fits_broadcast, keep_first
+from spanledger.session import materialize_counted
 from spanledger.sources.commits import Commit, CommitLog
-from spanledger.spec import END, HistorySpec
+from spanledger.spec import HistorySpec
 
 _APPEND, _REWRITE, _SETTLE = "append", "rewrite", "settle"
-_SNAPSHOT, _DELTA, _FOLD = "snapshot", "delta", "fold"
-_COMMIT = "_commit"
+_SNAPSHOT, _LAYER, _FOLD = "snapshot", "layer", "fold"
 
 
 def _after_last(kind: str, commits: Sequence[Commit], inclusive: bool = False) -> list[Commit]:
@@ -29,6 +33,10 @@ def _row_count(commits: Sequence[Commit]) -> int:
     return sum(commit.rows for commit in commits)
 
 
+def _with_batch(schema: StructType) -> StructType:
+    return StructType(list(schema)).add(BATCH, "integer")
+
+
 class Table:
     """What all stored tables share: a declared schema and a log of commits."""
 
@@ -115,9 +123,8 @@ class StagingTable(AppendTable):
 class LayeredTable(Table, ABC):
     """A snapshot and the changes made since, which are laid over it when the table is read.
 
-    A batch writes only its own changes. After ``max_layers`` batches they are folded into one
-    layer, or into a new snapshot once they are a fair share of the old one. Either way the cost of
-    rewriting stays proportional to what was added.
+    A batch writes only its own changes. After ``max_layers`` of those they are folded into one
+    layer, or into a new snapshot once they are a fair share of the old one.
     """
 
     max_layers = 12
@@ -126,74 +133,51 @@ class LayeredTable(Table, ABC):
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         label = label or f"{_SNAPSHOT}-{len(self.log.commits())}"
-        return self._commit_once(label, _SNAPSHOT, lambda _: self._arrange(self._conform(rows)))
+        return self._commit_once(label, _SNAPSHOT, lambda _: self._conform(rows))
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._read(self.log.commits())
 
+    def compact(self) -> None:
+        """Rewrite the table as a single snapshot, which is the fastest to read."""
+        commits = self.log.commits()
+        self.log.commit(self._read(commits), _SNAPSHOT, f"{_SNAPSHOT}-{len(commits)}", commits)
+
     def superseded_paths(self) -> list[str]:
         """The folders that only earlier states of the table need, for a retention job."""
         commits = self.log.commits()
-        live = {commit for layer in self._layers(commits) for commit in layer}
+        live = {*self._row_commits(commits), *self._layer_commits(commits)}
         return [self.log.path(commit.folder) for commit in commits if commit not in live]
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        snapshot, deltas = self._layers(commits)
-        rows = self.log.read(snapshot, self.schema)
-        change_count = _row_count(deltas)
-        return self._apply(rows, self._changes(deltas), change_count) if change_count else rows
-
-    def _add_layer(self, label: str, changes_to: Callable[[DataFrame], DataFrame]) -> bool:
-        def prepare(commits: list[Commit]) -> DataFrame:
-            return self._stamp(changes_to(self._read(commits)), commits)
+    @staticmethod
+    def _row_commits(commits: Sequence[Commit]) -> list[Commit]:
+        since = _after_last(_SNAPSHOT, commits, inclusive=True)
+        return [commit for commit in since if commit.kind in (_SNAPSHOT, _APPEND)]
 
-        is_new = self._commit_once(label, _DELTA, prepare)
-        if is_new:
-            self._compact_if_due()
-        return is_new
+    @staticmethod
+    def _layer_commits(commits: Sequence[Commit]) -> list[Commit]:
+        since = _after_last(_FOLD, _after_last(_SNAPSHOT, commits), inclusive=True)
+        return [commit for commit in since if commit.kind in (_FOLD, _LAYER)]
 
     def _compact_if_due(self) -> None:
         commits = self.log.commits()
-        snapshot, deltas = self._layers(commits)
-        if len(deltas) < self.max_layers:
+        layers = self._layer_commits(commits)
+        if len(layers) < self.max_layers:
             return
-        if _row_count(deltas) > self.snapshot_share * _row_count(snapshot):
-            kind, rows = _SNAPSHOT, self._arrange(self._read(commits))
-        else:
-            kind, rows = _FOLD, self._stamp(self._changes(deltas), commits)
-        self.log.commit(rows, kind, f"{kind}-{len(commits)}", commits)
-
-    @staticmethod
-    def _layers(commits: Sequence[Commit]) -> tuple[list[Commit], list[Commit]]:
         snapshot = [commit for commit in commits if commit.kind == _SNAPSHOT][-1:]
-        return snapshot, _after_last(_FOLD, _after_last(_SNAPSHOT, commits), inclusive=True)
-
-    def _stamp(self, changes: DataFrame, commits: Sequence[Commit]) -> DataFrame:
-        return changes.withColumn(_COMMIT, F.lit(len(commits))).to(self._layer_schema())
-
-    def _layer_schema(self) -> StructType:
-        return StructType(list(self._change_schema())).add(_COMMIT, "integer")
-
-    def _changes(self, deltas: Sequence[Commit]) -> DataFrame:
-        layers = self.log.read(deltas, self._layer_schema())
-        return (self._combine(layers) if len(deltas) > 1 else layers).drop(_COMMIT)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Order a snapshot's rows within its files."""
-        return rows
-
-    @abstractmethod
-    def _change_schema(self) -> StructType:
-        """The columns of a change."""
+        if _row_count(layers) > self.snapshot_share * _row_count(snapshot):
+            self.compact()
+        else:
+            self.log.commit(self._changes(layers), _FOLD, f"{_FOLD}-{len(commits)}", commits)
 
     @abstractmethod
-    def _combine(self, layers: DataFrame) -> DataFrame:
-        """Fold the changes of several commits into one set."""
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of the table after these commits."""
 
     @abstractmethod
-    def _apply(self, snapshot: DataFrame, changes: DataFrame, max_changes: int) -> DataFrame:
-        """Lay one set of changes over the snapshot."""
+    def _changes(self, layers: Sequence[Commit]) -> DataFrame:
+        """The changes of these layers, folded into one."""
 
 
 class KeyedTable(LayeredTable):
@@ -207,32 +191,49 @@ class KeyedTable(LayeredTable):
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Insert or replace ``rows``, which must be unique per key."""
-        return self._add_layer(label, lambda _: rows)
+        return self.update(lambda _: rows, label)
 
     def update(self, changed_rows: Callable[[DataFrame], DataFrame], label: str) -> bool:
         """Upsert the rows that a function derives from the current ones."""
-        return self._add_layer(label, changed_rows)
 
-    def _change_schema(self) -> StructType:
-        return self.schema
+        def prepare(commits: list[Commit]) -> DataFrame:
+            rows = self._conform(changed_rows(self._read(commits)))
+            return rows.withColumn(BATCH, F.lit(len(commits)))
 
-    def _combine(self, layers: DataFrame) -> DataFrame:
-        return keep_first(layers, self.key, [F.desc(_COMMIT)])
+        is_new = self._commit_once(label, _LAYER, prepare)
+        self._compact_if_due()
+        return is_new
+
+    def _changes(self, layers: Sequence[Commit]) -> DataFrame:
+        rows = self.log.read(layers, _with_batch(self.schema))
+        return keep_first(rows, self.key, [F.desc(BATCH)]) if len(layers) > 1 else rows
 
-    def _apply(self, snapshot: DataFrame, changes: DataFrame, max_changes: int) -> DataFrame:
-        changed = changes.select(*(F.col(name).alias(f"changed_{name}") for name in self.key))
-        if fits_broadcast(changed, max_changes):
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        snapshot = self.log.read(self._row_commits(commits), self.schema)
+        layers = self._layer_commits(commits)
+        if not layers:
+            return snapshot
+        changes = self._changes(layers).drop(BATCH)
+        changed = self.log.read(layers, self.schema).select(
+            *(F.col(name).alias(f"changed_{name}") for name in self.key)
+        )
+        if fits_broadcast(changed, _row_count(layers)):
             changed = F.broadcast(changed)
-        is_same: Column = all_of(F.col(c).eqNullSafe(F.col(f"changed_{c}")) for c in self.key)
+        is_same = all_of(F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in self.key)
         return snapshot.join(changed, is_same, "left_anti").unionByName(changes)
 
 
 class HistoryTable(LayeredTable):
-    """A Type-2 history whose layers are the planned changes of each merge."""
+    """A Type-2 history. Each batch's versions are written once, and patches fit them together.
+
+    A batch is part of the history as soon as its versions are committed. Storing its patches is a
+    second commit, which only spares readers the work of planning them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, spec: HistorySpec) -> None:
         super().__init__(spark, root, schema)
         self.spec = spec
+        self._in_backlog = False
 
     def merge(
         self,
@@ -248,22 +249,56 @@ class HistoryTable(LayeredTable):
             max_events: A bound on the number of events, if one is known. It saves counting them.
         """
         spec = self.spec if precedence is None else self.spec.decided_by(*precedence)
-        return self._add_layer(label, lambda rows: merge.plan_changes(rows, events, spec, max_events))
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Sorted by end, Parquet statistics let questions about recent times skip old versions.
-        return rows.sortWithinPartitions(END, *self.spec.version_key)
-
-    def _change_schema(self) -> StructType:
-        return (
-            StructType([field for field in self.schema if field.name != END])
-            .add(merge.IS_NEW, "boolean")
-            .add(merge.NEW_END, "timestamp_ntz")
-            .add(merge.CUTOFF, "timestamp_ntz")
-        )
 
-    def _combine(self, layers: DataFrame) -> DataFrame:
-        return merge.combine_changes(layers, self.spec, _COMMIT)
+        def versions(commits: list[Commit]) -> DataFrame:
+            built = self._conform(build_history(events, spec, max_events))
+            return built.withColumn(BATCH, F.lit(len(commits)))
+
+        with self.backlog():
+            return self._commit_once(label, _APPEND, versions)
+
+    @contextmanager
+    def backlog(self) -> Iterator[None]:
+        """Let all merges within the block share one pass over the stored rows, at its end."""
+        was_in_backlog, self._in_backlog = self._in_backlog, True
+        try:
+            yield
+        finally:
+            self._in_backlog = was_in_backlog
+        commits = self.log.commits()
+        if not was_in_backlog and self._unpatched(commits):
+            self.log.commit(self._plan(commits), _LAYER, f"patches-{len(commits)}", commits)
+            self._compact_if_due()
+
+    @staticmethod
+    def _unpatched(commits: Sequence[Commit]) -> list[Commit]:
+        latest = takewhile(lambda commit: commit.kind == _APPEND, reversed(commits))
+        return sorted(commit for commit in latest if commit.rows)
+
+    def _versions(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows as written. Those of a snapshot have no batch number and count as the oldest."""
+        return self.log.read(commits, _with_batch(self.schema)).fillna({BATCH: -1})
+
+    def _changes(self, layers: Sequence[Commit]) -> DataFrame:
+        fields = [field for field in self.schema if field.name in self.spec.version_key]
+        schema = StructType([*fields, *StructType.fromDDL(merge.PATCH_COLUMNS)])
+        patches = self.log.read(layers, schema)
+        return merge.combine_patches(patches, self.spec) if len(layers) > 1 else patches
+
+    def _patched(self, commits: Sequence[Commit]) -> DataFrame:
+        rows, layers = self._versions(self._row_commits(commits)), self._layer_commits(commits)
+        if not _row_count(layers):
+            return rows
+        return merge.apply_patches(rows, self._changes(layers), self.spec, _row_count(layers))
+
+    def _plan(self, commits: Sequence[Commit]) -> DataFrame:
+        fresh = self._unpatched(commits)
+        stored = self._patched(commits[: fresh[0].number])
+        return merge.plan_patches(stored, self._versions(fresh), self.spec)
 
-    def _apply(self, snapshot: DataFrame, changes: DataFrame, max_changes: int) -> DataFrame:
-        return merge.apply_changes(snapshot, changes, self.spec, max_changes)
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._patched(commits)
+        if self._unpatched(commits):
+            patches, patch_count = materialize_counted(self._plan(commits))
+            rows = merge.apply_patches(rows, patches, self.spec, patch_count)
+        return rows.drop(BATCH)

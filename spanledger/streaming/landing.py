@@ -13,13 +13,16 @@ from spanledger.functions.times import instant
 from spanledger.operators.records import JSON_OPTIONS
 from spanledger.plans.loading import valid_events
 from spanledger.schemas import EVENT, STREAM_RECORD
+from spanledger.session import settings
 from spanledger.sources.landing import LandingArea
 from spanledger.sources.quarantine import Quarantine
 from spanledger.sources.tables import AppendTable
 from spanledger.streaming.runner import run
 
 # A gzipped file is read by a single task, so none should be much larger than a task likes.
-_MAX_RECORDS_PER_FILE = 250_000
+_MAX_RECORDS_PER_FILE = 100_000
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _deliver(records: DataFrame, line: Column, root: str) -> DataStreamWriter:
@@ -80,4 +83,7 @@ class NewFiles:
             events = valid_events(files, self._quarantine).withColumn("run_start", instant(run_start))
             self.events.append(events, f"batch-{batch_id}")
 
-        run(self._files.writeStream.foreachBatch(append), f"{self.events.root}/checkpoint", every=None)
+        # Spark would otherwise start one task for each new file, just to look up its size.
+        spark = self.events.spark
+        with settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            run(self._files.writeStream.foreachBatch(append), f"{self.events.root}/checkpoint", every=None)

@@ -95,14 +95,18 @@ def load_and_merge(
     """
     manifests = ManifestFolder(warehouse.spark, warehouse.path("manifests"))
 
+    def run_window(name: str) -> None:
+        if manifests.has(name):
+            load_manifests(manifests.read(name), landing, warehouse, name, _run_start(name))
+        merge_staging(warehouse.staging, warehouse.history, warehouse.quarantine, keep_staged)
+
     def run_windows(batch: DataFrame, batch_id: int) -> None:
         run_name = _run_name(interval, batch_id)
         _store_manifests(batch, run_name, manifests, decode_keys)
         names = [name for (name,) in batch.select(run_name).distinct().collect()]
-        for name in sorted(names, key=_run_start):
-            if manifests.has(name):
-                load_manifests(manifests.read(name), landing, warehouse, name, _run_start(name))
-            merge_staging(warehouse.staging, warehouse.history, warehouse.quarantine, keep_staged)
+        with warehouse.history.backlog():
+            for name in sorted(names, key=_run_start):
+                run_window(name)
 
     with warehouse.lease() as is_alone:
         if is_alone:

@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spanledger.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
-from spanledger.session import build_session
+from spanledger.session import build_session, settings
 from spanledger.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

@@ -9,11 +9,12 @@ import pytest
 
 from spanledger.plans.archive import Published, backfill_history, prepare_archive, publish_archive
 from spanledger.schemas import TRIP
+from spanledger.session import settings
 from spanledger.sources.archive import read_archive, read_archive_lines
 from tests import brute_force
 from tests.odd_tables import odd_tables
 from tests.scenes import as_json, event
-from tests.support import bag, frame, rows_of, settings
+from tests.support import bag, frame, rows_of
 
 EVENTS = [event("08:00", "start", None), event("09:00", "stop", 20), event("09:00", "stop", 21)]
 WANTED_FILES = {

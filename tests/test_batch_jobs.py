@@ -8,12 +8,13 @@ from spanledger.plans.maintenance import cluster_by_bike, store_repaired
 from spanledger.plans.merging import flag_loaded, merge_late, merge_loads, merge_staging
 from spanledger.plans.serving import CurrentState
 from spanledger.schemas import HISTORY, STAGED_EVENT
+from spanledger.session import settings
 from spanledger.sources.batches import Batch
 from spanledger.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.odd_tables import LOADS, odd_tables
 from tests.scenes import at, event, run_with_crashes, staged, version
-from tests.support import bag, frame, plan_of, rows_of, settings
+from tests.support import bag, frame, plan_of, rows_of
 
 TABLES = odd_tables(seed=2)
 STORED = [version("08:00", "09:00", "start", 10), version("09:00", "open", "stop", 20)]

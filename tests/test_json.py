@@ -15,9 +15,10 @@ from spanledger.operators.ingest import conform_events
 from spanledger.operators.notifications import announced_files, manifest_entries
 from spanledger.queries.ingest import keyed_json_records
 from spanledger.schemas import EVENT_COLUMNS, QUEUE_MESSAGE
+from spanledger.session import settings
 from tests import brute_force
 from tests.scenes import LOADED_AT
-from tests.support import bag, connect, frame, rows_of, settings
+from tests.support import bag, connect, frame, rows_of
 
 
 def evaluate(spark, function, texts):

@@ -16,7 +16,8 @@ from spanledger.operators.skew import (
     join_salted,
 )
 from spanledger.operators.timeline import NEXT, SLICE, Timeline
-from tests.support import bag, frame, rows_of, settings
+from spanledger.session import settings
+from tests.support import bag, frame, rows_of
 
 ROWS = 300_000
 
