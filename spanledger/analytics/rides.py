@@ -25,7 +25,7 @@ def timed_trips(trips: DataFrame) -> DataFrame:
 
 
 def route_counts(trips: DataFrame) -> DataFrame:
-    """The number of ``trips`` from each station to each station, round trips included."""
+    """The number of ``trips`` from each station to each station, itself included."""
     routed = distinct_trips(trips.where(present(*ROUTE)), *ROUTE)
     return routed.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
 

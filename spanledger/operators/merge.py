@@ -18,23 +18,27 @@ usually be broadcast. Several batches can be patched in one go, with the same re
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.functions.text import present
+from spanledger.functions.times import add_micros, open_end
 from spanledger.operators.history import build_history, next_or_open, usable_events
-from spanledger.operators.skew import LookupJoin, join_lookup, join_summary
+from spanledger.operators.skew import LookupJoin, fits_broadcast, join_lookup, join_summary
 from spanledger.operators.timeline import Timeline
-from spanledger.session import materialize, materialize_counted
+from spanledger.session import materialize, materialize_counted, materialize_observed
 from spanledger.spec import END, START, HistorySpec
 
 BATCH = "batch_no"
 CUTOFF = "cutoff"
 NEW_END = "new_end"
 NEWEST = "newest_batch_no"
+ON_CLOSED = "on_closed_row"
 
 # What a patch holds besides its key and start.
-PATCH_COLUMNS = f"{NEWEST} int, {NEW_END} timestamp_ntz, {CUTOFF} timestamp_ntz"
+PATCH_COLUMNS = f"{NEWEST} int, {NEW_END} timestamp_ntz, {CUTOFF} timestamp_ntz, {ON_CLOSED} boolean"
 
 
 def cutoffs(events: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -46,25 +50,51 @@ def _outlasts_cutoff(end: str = END) -> Column:
     return (F.col(end) > F.col(START)) & (F.col(end) > F.col(CUTOFF))
 
 
-def _rechain(stored: DataFrame, fresh: DataFrame, spec: HistorySpec, *totals: Column) -> DataFrame:
-    """One row per start that the ``fresh`` rows can affect, with ``totals`` and its ``NEW_END``.
+def _is_open() -> Column:
+    return F.col(END).eqNullSafe(open_end())
 
-    Of a key's stored rows, only those from the first that outlasts the cutoff take part. For events
-    in order that is just the open version, so the rest is dropped where it is scanned.
-    """
-    earliest, key_count = materialize_counted(
-        fresh.groupBy(*spec.key).agg(F.min(START).alias(CUTOFF))
-    )
-    join_stored = LookupJoin(stored.where(present(*spec.version_key)), spec.key)
+
+def _search_tails(stored: DataFrame, earliest: DataFrame, key: Sequence[str], max_keys: int) -> DataFrame:
+    """The rows of each key in ``earliest``, from the first one that reaches its cutoff."""
+    join_stored = LookupJoin(stored, key)
     horizons = (
-        join_stored(earliest, max_lookup_rows=key_count)
+        join_stored(earliest, max_lookup_rows=max_keys)
         .where((F.col(END) > F.col(CUTOFF)) | (F.col(START) >= F.col(CUTOFF)))
-        .groupBy(*spec.key, CUTOFF)
+        .groupBy(*key, CUTOFF)
         .agg(F.min(START).alias("horizon"))
     )
+    reached = join_stored(horizons, max_lookup_rows=max_keys)
+    return reached.where(F.col(START) >= F.col("horizon")).drop("horizon")
+
+
+def _tails(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that ``fresh`` can affect, with their ``CUTOFF``.
+
+    All other rows are dropped where they are scanned, by broadcasting the batch's keys. If those
+    are too many, the keys whose events simply follow their history need only the open rows, and
+    just the late or damaged ones are searched for.
+    """
+    stored = stored.where(present(*key, START))
+    earliest, key_count = materialize_counted(fresh.groupBy(*key).agg(F.min(START).alias(CUTOFF)))
+    if fits_broadcast(earliest.withColumn("horizon", F.col(CUTOFF)), key_count):
+        return _search_tails(stored, earliest, key, key_count)
+
+    extents = stored.groupBy(*key).agg(
+        F.max(F.when(~_is_open(), F.greatest(END, add_micros(START, F.lit(1))))).alias("closed_until"),
+        F.min(F.when(_is_open(), F.col(START))).alias("open_since"),
+    )
+    needs_search = (F.col("closed_until") > F.least(CUTOFF, "open_since")).eqNullSafe(True)
+    keys, seen = materialize_observed(earliest.join(extents, list(key)), searched=F.count_if(needs_search))
+    following, searched = (keys.where(test).select(*key, CUTOFF) for test in (~needs_search, needs_search))
+    return join_lookup(stored.where(_is_open()), following, key).unionByName(
+        _search_tails(stored, searched, key, seen["searched"])
+    )
+
+
+def _rechain(stored: DataFrame, fresh: DataFrame, spec: HistorySpec, *totals: Column) -> DataFrame:
+    """One row per start that the ``fresh`` rows can affect, with ``totals`` and its ``NEW_END``."""
     starts, start_count = materialize_counted(
-        join_stored(horizons, max_lookup_rows=key_count)
-        .where(F.col(START) >= F.col("horizon"))
+        _tails(stored, fresh, spec.key)
         .unionByName(fresh, allowMissingColumns=True)
         .withColumn(CUTOFF, F.coalesce(CUTOFF, START))
         .groupBy(*spec.version_key)
@@ -82,7 +112,8 @@ def plan_patches(stored: DataFrame, fresh: DataFrame, spec: HistorySpec) -> Data
         fresh: The separately built histories of one or more batches, each with a higher ``BATCH``.
 
     Returns:
-        The key and start, the ``NEWEST`` batch that has a row there, ``NEW_END`` and ``CUTOFF``.
+        The key and start, the ``NEWEST`` batch that has a row there, ``NEW_END``, ``CUTOFF``,
+        and whether any row there is closed.
     """
     movable_end = F.when(_outlasts_cutoff(), F.col(END))
     starts = _rechain(
@@ -91,21 +122,32 @@ def plan_patches(stored: DataFrame, fresh: DataFrame, spec: HistorySpec) -> Data
         spec,
         F.min(BATCH).alias("oldest"),
         F.max(BATCH).alias(NEWEST),
+        F.bool_or(~_is_open()).alias(ON_CLOSED),
         F.min(movable_end).alias("least_end"),
         F.max(movable_end).alias("greatest_end"),
     )
     replaces = F.col("oldest") < F.col(NEWEST)
     moves = (F.col("least_end") != F.col(NEW_END)) | (F.col("greatest_end") != F.col(NEW_END))
-    return starts.where(replaces | moves).select(*spec.version_key, NEWEST, NEW_END, CUTOFF)
+    return starts.where(replaces | moves).select(*spec.version_key, NEWEST, NEW_END, CUTOFF, ON_CLOSED)
 
 
 def apply_patches(
-    rows: DataFrame, patches: DataFrame, spec: HistorySpec, max_patches: int | None = None
+    rows: DataFrame, patches: DataFrame, spec: HistorySpec, max_patches: int
 ) -> DataFrame:
-    """Stored and fresh rows as one history. They are not shuffled if the patches are few."""
+    """Stored and fresh rows as one history.
+
+    No row is shuffled while the patches can be broadcast. Beyond that, most patches just close an
+    open row, so only the open rows are shuffled and the other patches may still be broadcast.
+    """
+    key = spec.version_key
+    if fits_broadcast(patches, max_patches):
+        joined = join_lookup(rows, patches, key, "left", max_patches)
+    else:
+        joined = join_lookup(rows.where(_is_open()), patches, key, "left").unionByName(
+            join_summary(rows.where(~_is_open()), patches.where(ON_CLOSED), key, "left")
+        )
     return (
-        join_lookup(rows, patches, spec.version_key, "left", max_patches)
-        .where(F.col(NEWEST).isNull() | (F.col(BATCH) >= F.col(NEWEST)))
+        joined.where(F.col(NEWEST).isNull() | (F.col(BATCH) >= F.col(NEWEST)))
         .withColumn(END, F.when(_outlasts_cutoff(), F.col(NEW_END)).otherwise(F.col(END)))
         .select(*rows.columns)
     )
@@ -118,7 +160,7 @@ def combine_patches(patches: DataFrame, spec: HistorySpec) -> DataFrame:
     has moved as soon as it outlasted any cutoff, so the least cutoff decides.
     """
     return patches.groupBy(*spec.version_key).agg(
-        F.max(NEWEST).alias(NEWEST), F.min(NEW_END).alias(NEW_END), F.min(CUTOFF).alias(CUTOFF)
+        F.max(NEWEST).alias(NEWEST), F.min(NEW_END).alias(NEW_END), F.min(CUTOFF).alias(CUTOFF), F.bool_or(ON_CLOSED).alias(ON_CLOSED)
     )
 
 

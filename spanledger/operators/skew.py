@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -76,7 +76,11 @@ def heavy_key_salts(rows: DataFrame, key: Sequence[str]) -> Column | None:
     cuts = Counter(hashed for hashed, _ in find_cuts(rows, key, F.lit(0), rows.count()))
     if not cuts:
         return None
-    return F.when(key_hash(key).isin(*cuts), max(cuts.values()) + 1).otherwise(1)
+    # Powers of two keep this to a few set lookups per row, however many keys are heavy.
+    tiers = defaultdict(list)
+    for hashed, count in cuts.items():
+        tiers[1 << count.bit_length()].append(hashed)
+    return F.coalesce(*(F.when(key_hash(key).isin(keys), n) for n, keys in tiers.items()), F.lit(1))
 
 
 def input_salt(salts: Column) -> Column:

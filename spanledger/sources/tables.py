@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from spanledger.operators import merge
 from spanledger.operators.history import build_history
 from spanledger.operators.merge import BATCH
 from spanledger.operators.skew import fits_broadcast, keep_first
-from spanledger.session import materialize_counted
+from spanledger.session import materialize, materialize_counted
 from spanledger.sources.commits import Commit, CommitLog
 from spanledger.spec import HistorySpec
 
@@ -130,6 +130,12 @@ class LayeredTable(Table, ABC):
     max_layers = 12
     snapshot_share = 0.25
 
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str]
+    ) -> None:
+        super().__init__(spark, root, schema)
+        self.key = list(key)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         label = label or f"{_SNAPSHOT}-{len(self.log.commits())}"
@@ -140,9 +146,10 @@ class LayeredTable(Table, ABC):
         return self._read(self.log.commits())
 
     def compact(self) -> None:
-        """Rewrite the table as a single snapshot, which is the fastest to read."""
+        """Rewrite the table as a single snapshot in key order, which is the fastest to read."""
         commits = self.log.commits()
-        self.log.commit(self._read(commits), _SNAPSHOT, f"{_SNAPSHOT}-{len(commits)}", commits)
+        rows = self._read(commits).orderBy(*self.key)
+        self.log.commit(rows, _SNAPSHOT, f"{_SNAPSHOT}-{len(commits)}", commits)
 
     def superseded_paths(self) -> list[str]:
         """The folders that only earlier states of the table need, for a retention job."""
@@ -183,16 +190,20 @@ class LayeredTable(Table, ABC):
 class KeyedTable(LayeredTable):
     """One row per key. In a key, null equals null."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str]
-    ) -> None:
-        super().__init__(spark, root, schema)
-        self.key = list(key)
-
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Insert or replace ``rows``, which must be unique per key."""
         return self.update(lambda _: rows, label)
 
+    def combine(self, rows: DataFrame, totals: Sequence[Column], label: str) -> bool:
+        """For each key in ``rows``, store the ``totals`` over those rows and the stored one."""
+
+        def combined(stored: DataFrame) -> DataFrame:
+            new = materialize(rows)
+            touched = stored.join(*self._keys_of(new), "left_semi")
+            return touched.unionByName(new).groupBy(*self.key).agg(*totals)
+
+        return self.update(combined, label)
+
     def update(self, changed_rows: Callable[[DataFrame], DataFrame], label: str) -> bool:
         """Upsert the rows that a function derives from the current ones."""
 
@@ -213,14 +224,16 @@ class KeyedTable(LayeredTable):
         layers = self._layer_commits(commits)
         if not layers:
             return snapshot
-        changes = self._changes(layers).drop(BATCH)
-        changed = self.log.read(layers, self.schema).select(
-            *(F.col(name).alias(f"changed_{name}") for name in self.key)
-        )
+        changed, is_same = self._keys_of(self.log.read(layers, self.schema))
         if fits_broadcast(changed, _row_count(layers)):
             changed = F.broadcast(changed)
-        is_same = all_of(F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in self.key)
-        return snapshot.join(changed, is_same, "left_anti").unionByName(changes)
+        kept = snapshot.join(changed, is_same, "left_anti")
+        return kept.unionByName(self._changes(layers).drop(BATCH))
+
+    def _keys_of(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """The keys of ``rows`` under other names, and the condition that joins the table to them."""
+        keys = rows.select(*(F.col(name).alias(f"other_{name}") for name in self.key))
+        return keys, all_of(F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.key)
 
 
 class HistoryTable(LayeredTable):
@@ -231,7 +244,7 @@ class HistoryTable(LayeredTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, spec: HistorySpec) -> None:
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, spec.version_key)
         self.spec = spec
         self._in_backlog = False
 

@@ -7,9 +7,10 @@ grows with the stream, and long-lived ones should run with Spark's RocksDB state
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.functions.text import normal_status, present
@@ -18,31 +19,37 @@ from spanledger.operators.history import usable_events
 from spanledger.operators.ingest import accepted, conform_events
 from spanledger.plans.serving import CurrentState
 from spanledger.schemas import BIKES, EVENT, EVENT_COLUMNS
-from spanledger.session import materialize
 from spanledger.sources.batches import split_batches
 from spanledger.sources.tables import AppendTable, KeyedTable
-from spanledger.streaming.runner import keep_updated, run, run_updates
+from spanledger.streaming.runner import run, run_updates
+
+
+def _first_sightings(rows: DataFrame, identity: Sequence[str], *totals: Column) -> DataFrame:
+    """A streaming aggregate that gives each distinct ``identity`` only in the batch that first saw it.
+
+    ``dropDuplicates`` would keep an arbitrary copy, and would send all copies to one task instead
+    of combining them before the shuffle. In a stream, the current time is that of the batch, also
+    when the batch is retried.
+    """
+    return (
+        rows.withColumn("batch", F.current_timestamp())
+        .groupBy(*identity)
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"), *totals)
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def distinct_events(records: DataFrame, root: str, every: timedelta | None = None) -> DataFrame:
     """Pass on each valid event once, with the first ``sequence_no`` that carried it.
 
     Events are compared by their typed values, so a correction is a new event and a mere change of
-    spelling is not. ``dropDuplicates`` would keep an arbitrary copy. Instead the state remembers
-    the batch that first saw each event, and only that batch passes it on.
+    spelling is not.
     """
     table = AppendTable(records.sparkSession, root, f"sequence_no bigint, {EVENT}")
-    # In a stream, the current time is that of the batch, also when the batch is retried.
-    events = accepted(conform_events(records, "payload")).withColumn("batch", F.current_timestamp())
-    first_sightings = (
-        events.groupBy(*EVENT_COLUMNS)
-        .agg(
-            F.min("sequence_no").alias("sequence_no"),
-            (F.min("batch") == F.max("batch")).alias("is_new"),
-        )
-        .where("is_new")
-    )
-    run_updates(first_sightings, table.append, root, every)
+    events = accepted(conform_events(records, "payload"))
+    new_events = _first_sightings(events, EVENT_COLUMNS, F.min("sequence_no").alias("sequence_no"))
+    run_updates(new_events, table.append, root, every)
     return table.read()
 
 
@@ -67,26 +74,31 @@ def latest_states(events: DataFrame, root: str, every: timedelta | None = None)
             "events_seen",
         )
     )
-    return keep_updated(states, ["bikeid"], root, every).read()
+    table = KeyedTable(events.sparkSession, root, states.schema, ["bikeid"])
+    run_updates(states, table.upsert, root, every)
+    return table.read()
 
 
 def station_activity(events: DataFrame, root: str, every: timedelta | None = None) -> DataFrame:
     """Departures, arrivals and net flow per station and hour, counting a repeated event once."""
-    moves = (
-        events.select("bikeid", "activity_timestamp", "station_id", normal_status("activity_type").alias("type"))
-        .where(present("bikeid", "activity_timestamp", "station_id") & F.col("type").isin("start", "stop"))
-        .dropDuplicates()
-    )
-    hour_start = window_start("activity_timestamp", timedelta(hours=1)).alias("hour_start")
-    hourly = (
-        moves.groupBy("station_id", hour_start)
-        .agg(
-            F.count_if(F.col("type") == "start").alias("departures"),
-            F.count_if(F.col("type") == "stop").alias("arrivals"),
+    counts = ("departures", "arrivals", "net_flow")
+    schema = "station_id bigint, hour_start timestamp_ntz, " + ", ".join(f"{c} bigint" for c in counts)
+    table = KeyedTable(events.sparkSession, root, schema, ["station_id", "hour_start"])
+    flow = F.when(normal_status("activity_type") == "start", -1).when(normal_status("activity_type") == "stop", 1)
+    move = ("bikeid", "activity_timestamp", "station_id", "net_flow")
+    moves = events.withColumn("net_flow", flow).where(present(*move))
+
+    def add_up(new_moves: DataFrame, label: str) -> bool:
+        hour_start = window_start("activity_timestamp", timedelta(hours=1)).alias("hour_start")
+        hourly = new_moves.groupBy("station_id", hour_start).agg(
+            F.count_if(F.col("net_flow") < 0).alias("departures"),
+            F.count_if(F.col("net_flow") > 0).alias("arrivals"),
+            F.sum("net_flow").alias("net_flow"),
         )
-        .withColumn("net_flow", F.col("arrivals") - F.col("departures"))
-    )
-    return keep_updated(hourly, ["station_id", "hour_start"], root, every).read()
+        return table.combine(hourly, [F.sum(name).alias(name) for name in counts], label)
+
+    run_updates(_first_sightings(moves, move), add_up, root, every)
+    return table.read()
 
 
 def station_occupancy(events: DataFrame, root: str, every: timedelta | None = None) -> DataFrame:
@@ -129,23 +141,11 @@ def shard_throughput(records: DataFrame, root: str, every: timedelta | None = No
         .withColumn("top_key_records", F.col("records"))
     )
     standing = F.when(present("top_key"), F.struct(-F.col("top_key_records"), "top_key"))
-
-    def summarise(changed: DataFrame, stored: DataFrame) -> DataFrame:
-        changed = materialize(changed)
-        return (
-            stored.join(changed.where(~present("top_key")), minute, "left_semi")
-            .unionByName(changed)
-            .groupBy(*minute)
-            .agg(
-                F.max("records").alias("records"),
-                F.max("payload_bytes").alias("payload_bytes"),
-                F.min_by("top_key", standing).alias("top_key"),
-                F.min_by("top_key_records", standing).alias("top_key_records"),
-            )
-        )
-
-    def store(changed: DataFrame, label: str) -> bool:
-        return table.update(lambda stored: summarise(changed, stored), label)
-
-    run_updates(totals, store, root, every)
+    summary = [
+        F.max("records").alias("records"),
+        F.max("payload_bytes").alias("payload_bytes"),
+        F.min_by("top_key", standing).alias("top_key"),
+        F.min_by("top_key_records", standing).alias("top_key_records"),
+    ]
+    run_updates(totals, lambda changed, label: table.combine(changed, summary, label), root, every)
     return table.read()

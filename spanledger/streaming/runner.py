@@ -1,16 +1,14 @@
-"""Start streaming queries, and keep their output in tables."""
+"""Start streaming queries and wait for them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spanledger.sources.tables import KeyedTable
-
 LOAD_INTERVAL = timedelta(minutes=5)
 
 
@@ -56,12 +54,3 @@ def run_updates(
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store_batch)
     run(writer, f"{root}/checkpoint", every)
-
-
-def keep_updated(
-    aggregate: DataFrame, key: Sequence[str], root: str, every: timedelta | None
-) -> KeyedTable:
-    """Mirror a streaming aggregate in a table under ``root``, writing only what changes."""
-    table = KeyedTable(aggregate.sparkSession, root, aggregate.schema, key)
-    run_updates(aggregate, table.upsert, root, every)
-    return table

@@ -129,6 +129,28 @@ def test_a_stored_table_follows_the_rules_through_folds_and_snapshots(spark, war
     assert {"fold", "snapshot"} <= {commit.kind for commit in table.log.commits()[1:]}
 
 
+def test_many_short_histories_follow_the_rules_within_and_after_a_backlog(spark, warehouse, any_size):
+    draw, clocks = OddRows(3), [f"0{hour}:00" for hour in range(7)]
+
+    def some(make):
+        return [make(bike) for bike in range(600) for _ in range(draw.randrange(4))]
+
+    def damaged_version(bike):
+        start, end = draw.choice([*clocks, None]), draw.choice([*clocks, "open", "open", "open", None])
+        return version(start, end, "stop", 1, bike)
+
+    expected, table = some(damaged_version), warehouse.history
+    table.replace(frame(spark, expected, HISTORY))
+    for labels in (["first"], ["second", "third"]):
+        with table.backlog():
+            for label in labels:
+                batch = some(lambda bike: event(draw.choice(clocks), "start", draw.choice([2, 3, None]), bike))
+                expected = brute_force.merge(expected, batch)
+                table.merge(staged(spark, batch), label)
+            assert bag(table.read()) == Counter(expected)
+    assert bag(table.read()) == Counter(expected)
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 20), st.integers(0, 2)), min_size=20))
 def test_any_split_into_batches_gives_the_same_sound_history(spark, arrivals):
