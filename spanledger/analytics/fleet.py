@@ -53,13 +53,17 @@ def daily_status_time(history: DataFrame, first: datetime, until: datetime) -> D
         F.least(END, F.date_add(day, 1).cast("timestamp_ntz")),
     )
     return (
-        disjoint.withColumn("day_no", F.explode(F.sequence(F.lit(0), F.datediff(last_day, first_day))))
+        disjoint.withColumn(
+            "day_no", F.explode(F.sequence(F.lit(0), F.datediff(last_day, first_day)))
+        )
         .groupBy("bikeid", day.alias("status_date"), "status")
         .agg((F.sum(in_day) / 1e6).alias("status_seconds"))
     )
 
 
-def idle_bikes(history: DataFrame, now: datetime, idle_for: timedelta = timedelta(days=7)) -> DataFrame:
+def idle_bikes(
+    history: DataFrame, now: datetime, idle_for: timedelta = timedelta(days=7)
+) -> DataFrame:
     """The bikes on which no ride has started for a while, with where each was last seen."""
     at_station = F.when(present("station_id"), F.struct(START, "station_id"))
     return (
@@ -78,7 +82,7 @@ def steps(history: DataFrame) -> DataFrame:
     """Each pair of consecutive versions of a bike, going by their starts and not the stored ends.
 
     Returns:
-        ``bikeid``, and the ``timestamp``, ``status`` and ``station_id`` under ``from_`` and ``to_``.
+        ``bikeid``, then ``timestamp``, ``status`` and ``station_id`` under ``from_`` and ``to_``.
     """
     state = ["status", "station_id"]
     return (

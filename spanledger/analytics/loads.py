@@ -15,13 +15,14 @@ from spanledger.schemas import STATION_FIELDS
 from spanledger.session import materialize_counted
 from spanledger.spec import START
 
-# Counters per reportable key. With this many, a count is off by under 6% of the reporting threshold.
+# Counters per reportable key. With this many, a count is off by under 3% of the share asked for.
 _COUNTERS_PER_KEY = 64
 
 
 def bike_summary(staged: DataFrame, history: DataFrame) -> DataFrame:
     """Each bike's staged and stored rows side by side. Rows without a bike form one group."""
-    sides = staged.select("bikeid", "activity_timestamp", "processed", F.lit(True).alias("is_staged")).unionByName(
+    events = staged.select("bikeid", "activity_timestamp", "processed")
+    sides = events.withColumn("is_staged", F.lit(True)).unionByName(
         history.select("bikeid", START, F.lit(False).alias("is_staged")), allowMissingColumns=True
     )
     return sides.groupBy("bikeid").agg(
@@ -42,7 +43,9 @@ def quality_report(staged: DataFrame) -> DataFrame:
     """
     time = F.col("activity_timestamp")
     is_usable = present("bikeid", "activity_timestamp")
-    earlier_loads = Window.partitionBy("bikeid").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_loads = (
+        Window.partitionBy("bikeid").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    )
     bike_loads, bike_load_count = materialize_counted(
         staged.where(is_usable)
         .groupBy("bikeid", "loaded_at")

@@ -28,12 +28,14 @@ _SKETCH_BITS = 13
 
 
 def station_history(events: DataFrame) -> DataFrame:
-    """Renames and moves of stations as a Type-2 history, from the events that describe one fully."""
+    """Renames and moves of stations as a Type-2 history, from events that describe one fully."""
     return build_change_history(events.where(present(*STATION_FIELDS)), STATIONS)
 
 
 def _parked(history: DataFrame) -> DataFrame:
-    stops = proper_periods(history, ["bikeid", "station_id"]).where(normal_status("status") == "stop")
+    stops = proper_periods(history, ["bikeid", "station_id"]).where(
+        normal_status("status") == "stop"
+    )
     return stops.select("bikeid", "station_id", START, END)
 
 
@@ -94,7 +96,9 @@ def weekly_distinct_bikes(events: DataFrame) -> DataFrame:
     weekly = (
         events.where(present("bikeid", "activity_timestamp", "station_id"))
         .groupBy("station_id", F.trunc(day, "week").alias("week_start"))
-        .agg(F.count("*").alias("event_rows"), F.hll_sketch_agg("bikeid", _SKETCH_BITS).alias("seen"))
+        .agg(
+            F.count("*").alias("event_rows"), F.hll_sketch_agg("bikeid", _SKETCH_BITS).alias("seen")
+        )
     )
     so_far = Window.partitionBy("station_id").orderBy("week_start")
     return weekly.select(

@@ -97,7 +97,9 @@ def prepare_archive(spark: SparkSession, options: Options) -> None:
 @_command("--archive", "--target", "--scale")
 def publish_archive(spark: SparkSession, options: Options) -> None:
     """Replay the archive into a folder of stream records."""
-    logger.info("%s", archive.publish_archive(spark, options.archive, options.target, options.scale))
+    logger.info(
+        "%s", archive.publish_archive(spark, options.archive, options.target, options.scale)
+    )
 
 
 @_command("--source", "--target", "--warehouse", "--interval", "--continuous")
@@ -108,7 +110,16 @@ def land(spark: SparkSession, options: Options) -> None:
     landing.land_payloads(records, options.target, checkpoint, _every(options))
 
 
-@_command("--source", "--landing", "--url-prefix", "--warehouse", "--interval", "--continuous", "--keep-staged", "--decode-keys")
+@_command(
+    "--source",
+    "--landing",
+    "--url-prefix",
+    "--warehouse",
+    "--interval",
+    "--continuous",
+    "--keep-staged",
+    "--decode-keys",
+)
 def load_and_merge(spark: SparkSession, options: Options) -> None:
     """Load the files that a folder of queue messages announces, and merge them into the history."""
     scheduled.load_and_merge(
@@ -127,7 +138,9 @@ def stream(spark: SparkSession, options: Options) -> None:
     """Land a folder of stream records and merge their events into the history."""
     records = spark.readStream.schema(schemas.STREAM_RECORD).parquet(options.source)
     warehouse = Warehouse(spark, options.warehouse)
-    history.records_to_history(records, options.landing, warehouse, options.interval, _every(options))
+    history.records_to_history(
+        records, options.landing, warehouse, options.interval, _every(options)
+    )
 
 
 @_command("--manifests", "--landing", "--url-prefix", "--warehouse", "--label")
@@ -157,7 +170,9 @@ def flag_loaded(spark: SparkSession, options: Options) -> None:
 def merge(spark: SparkSession, options: Options) -> None:
     """Merge the unprocessed staged rows into the history."""
     with _sole_writer(spark, options) as warehouse:
-        merging.merge_staging(warehouse.staging, warehouse.history, warehouse.quarantine, options.keep_staged)
+        merging.merge_staging(
+            warehouse.staging, warehouse.history, warehouse.quarantine, options.keep_staged
+        )
 
 
 @_command("--source", "--warehouse")
@@ -178,7 +193,9 @@ def backfill(spark: SparkSession, options: Options) -> None:
 def repair(spark: SparkSession, options: Options) -> None:
     """Make the history one unbroken chain per bike."""
     with _sole_writer(spark, options) as warehouse:
-        maintenance.store_repaired(warehouse.history.read(), warehouse.history, warehouse.quarantine)
+        maintenance.store_repaired(
+            warehouse.history.read(), warehouse.history, warehouse.quarantine
+        )
 
 
 @_command("--landing", "--url-prefix", "--target", "--warehouse")
@@ -214,7 +231,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, names in _COMMANDS:
         summary = inspect.getdoc(function)
-        command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
+        command = commands.add_parser(
+            function.__name__.replace("_", "-"), help=summary, description=summary
+        )
         command.set_defaults(run=function)
         for name in names:
             command.add_argument(name, **_OPTIONS[name])

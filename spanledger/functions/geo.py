@@ -15,7 +15,8 @@ def kilometres_between(origin: Place, target: Place) -> Column:
     """The great-circle distance. Null if a place is unknown, as one at exactly 0, 0 is."""
     lat_a, lon_a, lat_b, lon_b = (F.radians(value.cast("double")) for value in (*origin, *target))
     haversine = (
-        F.sin((lat_b - lat_a) / 2) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin((lon_b - lon_a) / 2) ** 2
+        F.sin((lat_b - lat_a) / 2) ** 2
+        + F.cos(lat_a) * F.cos(lat_b) * F.sin((lon_b - lon_a) / 2) ** 2
     )
     is_known = (F.hypot(lat_a, lon_a) > 0) & (F.hypot(lat_b, lon_b) > 0)
     half_chord = F.least(F.sqrt(F.abs(haversine)), F.lit(1.0))

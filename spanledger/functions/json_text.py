@@ -103,7 +103,9 @@ def _walk_braces(text: Column) -> Column:
         closes = inside & ~quoted & (token == "}")
         depth = state["depth"] + opens.cast("int") - closes.cast("int")
         so_far = F.concat(state["open"], token)
-        closed = F.when(closes & (depth == 0), F.array_append(state["closed"], _found(so_far, True)))
+        closed = F.when(
+            closes & (depth == 0), F.array_append(state["closed"], _found(so_far, True))
+        )
         return F.struct(
             depth.alias("depth"),
             (quoted != (inside & ~escaped & (token == '"'))).alias("quoted"),

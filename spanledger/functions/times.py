@@ -85,4 +85,6 @@ def parse_time(text: Column) -> Column:
     )
     us = F.regexp_replace(text, _US_TIME, "$3-$1-$2 $4").try_cast("timestamp_ntz")
     in_year_zero = text.startswith("0000") | text.contains("/0000")
-    return F.when(in_year_zero, None).when(text.rlike(_ISO_TIME), iso).when(text.rlike(_US_TIME), us)
+    return (
+        F.when(in_year_zero, None).when(text.rlike(_ISO_TIME), iso).when(text.rlike(_US_TIME), us)
+    )

@@ -33,7 +33,9 @@ def forecast_departures(trips: DataFrame, split: datetime, weeks: int = 3) -> Da
     """
     time = F.col("start_timestamp")
     departures = distinct_trips(
-        trips.where(present("start_timestamp", "start_station_id")), "start_timestamp", "start_station_id"
+        trips.where(present("start_timestamp", "start_station_id")),
+        "start_timestamp",
+        "start_station_id",
     ).withColumnRenamed("start_station_id", "station_id")
 
     slots = [f"slot_{number}" for number in range(2 * len(HOURS))]
@@ -56,7 +58,11 @@ def forecast_departures(trips: DataFrame, split: datetime, weeks: int = 3) -> Da
     forecasts = (
         patterns.select("station_id", "recent", F.array(*slots).alias("pattern"))
         .withColumn("hour_no", F.explode(F.sequence(F.lit(0), F.lit(_WEEK // _HOUR - 1))))
-        .select("station_id", hour_start.alias("hour_start"), (recent * share / days_observed).alias("forecast_departures"))
+        .select(
+            "station_id",
+            hour_start.alias("hour_start"),
+            (recent * share / days_observed).alias("forecast_departures"),
+        )
     )
     actuals = (
         departures.where((time >= instant(split)) & (time < instant(split + _WEEK)))

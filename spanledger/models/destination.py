@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from spanledger.analytics.rides import ROUTE, distinct_trips
 from spanledger.functions.text import present
 from spanledger.functions.times import instant
-from spanledger.operators.skew import join_lookup
-from spanledger.session import materialize, materialize_counted
+from spanledger.operators.skew import join_summary
+from spanledger.session import materialize
 
 # The hours at which morning, midday, evening and night begin. Night runs on past midnight.
 _DAY_PARTS = (5, 11, 16, 20)
@@ -35,7 +35,9 @@ def predict_destinations(trips: DataFrame, split: datetime) -> DataFrame:
     favourite destination per part of the day. A station never seen gets the fleet's favourite.
     """
     started = trips.where(present("start_timestamp", "start_station_id"))
-    rides = distinct_trips(started, *ROUTE, "start_timestamp").withColumn("part", _day_part("start_timestamp"))
+    rides = distinct_trips(started, *ROUTE, "start_timestamp").withColumn(
+        "part", _day_part("start_timestamp")
+    )
     is_past = F.col("start_timestamp") < instant(split)
     parts = [f"part_{number}" for number in range(len(_DAY_PARTS))]
     routes = materialize(
@@ -46,15 +48,13 @@ def predict_destinations(trips: DataFrame, split: datetime) -> DataFrame:
             *(F.count_if(F.col("part") == number).alias(name) for number, name in enumerate(parts)),
         )
     )
-    favourites, station_count = materialize_counted(
-        routes.groupBy("start_station_id").agg(
-            *(_most(F.col(name) + _OTHER_PART_WEIGHT * F.col("trips")).alias(name) for name in parts)
-        )
+    favourites = routes.groupBy("start_station_id").agg(
+        *(_most(F.col(name) + _OTHER_PART_WEIGHT * F.col("trips")).alias(name) for name in parts)
     )
     arrivals = routes.groupBy("stop_station_id").agg(F.sum("trips").alias("trips"))
     (fleet_favourite,) = arrivals.agg(_most(F.col("trips"))).first()
     predicted = F.coalesce(F.array(*parts)[F.col("part")], F.lit(fleet_favourite).cast("bigint"))
-    return join_lookup(rides.where(~is_past), favourites, ["start_station_id"], "left", station_count).select(
+    return join_summary(rides.where(~is_past), favourites, ["start_station_id"], "left").select(
         "trip_id",
         F.col("stop_station_id").alias("actual_station_id"),
         predicted.alias("predicted_station_id"),

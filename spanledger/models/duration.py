@@ -13,7 +13,9 @@ from spanledger.functions.times import instant, seconds_between
 from spanledger.models.features import fit_linear
 from spanledger.session import materialize
 
-_COORDINATES = [f"{end}_station_{axis}" for end in ("start", "stop") for axis in ("latitude", "longitude")]
+_COORDINATES = [
+    f"{end}_station_{axis}" for end in ("start", "stop") for axis in ("latitude", "longitude")
+]
 
 # Rides outside these quantiles are false starts and forgotten bikes, and are not learned from.
 _PLAUSIBLE = [0.01, 0.99]
@@ -37,7 +39,9 @@ def predict_durations(trips: DataFrame, split: datetime) -> DataFrame:
     stations, whether the ride returns to its start, and the hour and kind of day.
     """
     rides = materialize(
-        distinct_trips(timed_trips(trips), *ROUTE, *_COORDINATES, "start_timestamp", "stop_timestamp")
+        distinct_trips(
+            timed_trips(trips), *ROUTE, *_COORDINATES, "start_timestamp", "stop_timestamp"
+        )
     ).withColumn("actual_seconds", seconds_between("start_timestamp", "stop_timestamp"))
     is_past = F.col("start_timestamp") < instant(split)
     past, future = rides.where(is_past), rides.where(~is_past)
@@ -45,7 +49,9 @@ def predict_durations(trips: DataFrame, split: datetime) -> DataFrame:
     if plausible:
         shortest, longest = plausible
         training = past.where(F.col("actual_seconds").between(shortest, longest))
-        log_seconds = fit_linear(training, F.log("actual_seconds"), _features(), "start_timestamp", "gaussian")
+        log_seconds = fit_linear(
+            training, F.log("actual_seconds"), _features(), "start_timestamp", "gaussian"
+        )
         seconds = F.least(F.greatest(F.exp(log_seconds), F.lit(shortest)), F.lit(longest))
     else:
         seconds = F.lit(_SECONDS_WITHOUT_TRAINING)

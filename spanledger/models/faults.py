@@ -33,7 +33,10 @@ def _symptoms() -> dict[str, tuple[Column, Column]]:
     distance = kilometres_between(tuple(map(F.col, axes)), tuple(following[axis] for axis in axes))
     has_moved = F.col("station_id") != following["station_id"]
     return {
-        "aborted_rides": ((status == "start") & (next_status == "stop"), seconds < _ABORTED_RIDE_SECONDS),
+        "aborted_rides": (
+            (status == "start") & (next_status == "stop"),
+            seconds < _ABORTED_RIDE_SECONDS,
+        ),
         "lost_stops": (status == "start", next_status == "start"),
         "jumps": ((status == "stop") & has_moved.isNotNull(), has_moved),
         "impossible_moves": (distance.isNotNull(), distance * 3600 > _TOP_SPEED_KMH * seconds),
@@ -50,13 +53,17 @@ def _excesses(bikes: DataFrame, names: list[str]) -> dict[str, Column]:
     hits = {name: F.col(name) for name in names}
     chances = {name: F.col(f"{name}_chances").cast("double") for name in names}
     rates = {name: F.try_divide(hits[name], chances[name]) for name in names}
-    limits = bikes.agg(*(F.percentile_approx(rates[n], _NORMAL_QUANTILE).alias(n) for n in names)).first()
+    limits = bikes.agg(
+        *(F.percentile_approx(rates[n], _NORMAL_QUANTILE).alias(n) for n in names)
+    ).first()
 
     def describe_normal(name: str) -> Column:
         def of_normal(value: Column) -> Column:
             return F.when(rates[name] <= limits[name], value)
 
-        rate = F.coalesce((F.sum(of_normal(hits[name])) + 1) / (F.sum(of_normal(chances[name])) + 2), F.lit(0.5))
+        rate = F.coalesce(
+            (F.sum(of_normal(hits[name])) + 1) / (F.sum(of_normal(chances[name])) + 2), F.lit(0.5)
+        )
         by_chance = rate * (1 - rate) * F.avg(of_normal(F.try_divide(F.lit(1), chances[name])))
         spread = F.greatest(F.var_pop(of_normal(rates[name])) - by_chance, F.lit(0.0))
         return F.struct(rate, spread).alias(name)
@@ -64,7 +71,9 @@ def _excesses(bikes: DataFrame, names: list[str]) -> dict[str, Column]:
     excesses = {}
     for name, (rate, spread) in bikes.agg(*map(describe_normal, names)).first().asDict().items():
         variance = 1 + chances[name] * rate * (1 - rate) + chances[name] ** 2 * spread
-        excesses[name] = F.greatest((hits[name] - chances[name] * rate) / F.sqrt(variance), F.lit(0.0))
+        excesses[name] = F.greatest(
+            (hits[name] - chances[name] * rate) / F.sqrt(variance), F.lit(0.0)
+        )
     return excesses
 
 
@@ -90,7 +99,9 @@ def rank_faulty_bikes(history: DataFrame, staged: DataFrame) -> DataFrame:
     )
     excesses = _excesses(bikes, list(symptoms))
     score = F.sqrt(sum(excess**2 for excess in excesses.values()))
-    worst = F.greatest(*(F.struct(e.alias("excess"), F.lit(n).alias("name")) for n, e in excesses.items()))
+    worst = F.greatest(
+        *(F.struct(e.alias("excess"), F.lit(n).alias("name")) for n, e in excesses.items())
+    )
     scored = bikes.select(
         "bikeid",
         score.alias("score"),
@@ -99,4 +110,6 @@ def rank_faulty_bikes(history: DataFrame, staged: DataFrame) -> DataFrame:
         "events",
         *symptoms,
     )
-    return rank_descending(scored, "score", "bikeid", "fault_rank").select("fault_rank", *scored.columns)
+    return rank_descending(scored, "score", "bikeid", "fault_rank").select(
+        "fault_rank", *scored.columns
+    )

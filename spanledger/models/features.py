@@ -23,7 +23,7 @@ def is_weekend(time: Column | str) -> Column:
 
 
 def smoothed(hits: Column, trials: Column, prior: Column | float, prior_trials: float) -> Column:
-    """A rate that stays near ``prior`` until it has clearly more than ``prior_trials`` behind it."""
+    """A rate that stays near ``prior`` until it has more than ``prior_trials`` behind it."""
     return (hits + prior_trials * prior) / (trials + prior_trials)
 
 
@@ -40,14 +40,20 @@ def fit_linear(
     """
     features = [feature.cast("double") for feature in (*features, is_weekend(time))]
     cells = [F.rint(feature / _FEATURE_RESOLUTION) * _FEATURE_RESOLUTION for feature in features]
-    hour_flags = F.transform(F.lit(list(HOURS)), lambda hour: (hour == F.col("hour")).cast("double"))
+    hour_flags = F.transform(
+        F.lit(list(HOURS)), lambda hour: (hour == F.col("hour")).cast("double")
+    )
     pooled = materialize(
         training.groupBy(F.array(*cells).alias("cell"), F.hour(time).alias("hour"))
         .agg(F.avg(label).alias("label"), F.count("*").alias("rows"))
         .withColumn("features", array_to_vector(F.concat("cell", hour_flags)))
     )
-    regression = GeneralizedLinearRegression(family=family, weightCol="rows", regParam=1e-4, tol=1e-3)
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="rows", regParam=1e-4, tol=1e-3
+    )
     model = regression.fit(pooled)
     weights = model.coefficients.toArray().tolist()
     hour_effect = F.lit(weights[len(features) :])[F.hour(time)]
-    return sum((w * feature for w, feature in zip(weights, features)), hour_effect + model.intercept)
+    return sum(
+        (w * feature for w, feature in zip(weights, features)), hour_effect + model.intercept
+    )

@@ -23,7 +23,9 @@ def cluster_stations(trips: DataFrame, clusters: int = 3, min_arrivals: int = 20
     shares = F.array(*(F.expr(f"count_if(hour = {hour}) / count(*)") for hour in HOURS))
     profiles = materialize(
         distinct_trips(trips.where(present(*arrival)), *arrival)
-        .select(F.col("stop_station_id").alias("station_id"), F.hour("stop_timestamp").alias("hour"))
+        .select(
+            F.col("stop_station_id").alias("station_id"), F.hour("stop_timestamp").alias("hour")
+        )
         .groupBy("station_id")
         .agg(F.count("*").alias("arrivals"), array_to_vector(shares).alias("features"))
         .where(F.col("arrivals") >= min_arrivals)

@@ -55,14 +55,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             edges = _relabel(edges, end, leaders, leader_count)
         edges = materialize_as_table(_undirected(edges))
         labels = materialize(_relabel(labels, "label", leaders, leader_count))
-    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    components = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return join_lookup(labels, components, ["label"], max_lookup_rows=node_count).drop("label")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     links = edges.where(F.col("source") != F.col("target"))
-    return links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    return links.select(
+        F.least(*ends).alias("source"), F.greatest(*ends).alias("target")
+    ).distinct()
 
 
 def _priority(node: str, seed: int) -> Column:
@@ -76,7 +80,7 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame, leader_count: int
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each reachable ``node``'s least total ``cost`` from any origin, and the fewest ``hops`` for it.
+    """Each reachable ``node``'s least total ``cost`` from any origin, in the fewest ``hops``.
 
     Costs must be positive. Only nodes that improved in one pass are followed in the next.
     """
@@ -84,7 +88,9 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     from_node = LookupJoin(edges, ["node"])
     zero = F.lit(0).cast("bigint")
     best, improved = materialize_counted(
-        origins.select("node", zero.alias("cost"), zero.alias("hops"), F.lit(True).alias("improved"))
+        origins.select(
+            "node", zero.alias("cost"), zero.alias("hops"), F.lit(True).alias("improved")
+        )
     )
     while improved:
         offers = from_node(best.where("improved"), max_lookup_rows=improved).select(
@@ -118,16 +124,22 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     scores, node_count = materialize_counted(nodes_of(edges).withColumn("score", F.lit(1.0)))
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     shares = join_lookup(edges, outflow, ["source"], max_lookup_rows=node_count).select(
-        F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
+        F.col("source").alias("node"),
+        "target",
+        (damping * F.col("weight") / F.col("outflow")).alias("share"),
     )
     from_node = LookupJoin(materialize(shares), ["node"])
 
     def push(mass: DataFrame) -> DataFrame:
         sent = from_node(mass, max_lookup_rows=node_count)
-        return sent.select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score"))
+        return sent.select(
+            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
+        )
 
     def total(*parts: DataFrame) -> DataFrame:
-        return materialize(reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("score").alias("score")))
+        return materialize(
+            reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("score").alias("score"))
+        )
 
     def scaled(mass: DataFrame, factor: float) -> DataFrame:
         return mass.withColumn("score", F.col("score") * factor)
@@ -150,9 +162,14 @@ def _extrapolation_weights(changes: list[DataFrame]) -> list[float]:
     size = len(changes)
     numbered = (change.withColumn("step", F.lit(step)) for step, change in enumerate(changes))
     by_node = reduce(DataFrame.unionByName, numbered).groupBy("node").agg(
-        *(F.sum(F.when(F.col("step") == i, F.col("score")).otherwise(0.0)).alias(f"step_{i}") for i in range(size))
+        *(
+            F.sum(F.when(F.col("step") == i, F.col("score")).otherwise(0.0)).alias(f"step_{i}")
+            for i in range(size)
+        )
+    )
+    products = by_node.selectExpr(
+        *(f"sum(step_{i} * step_{j})" for i in range(size) for j in range(size))
     )
-    products = by_node.selectExpr(*(f"sum(step_{i} * step_{j})" for i in range(size) for j in range(size)))
     gram = np.array(products.first()).reshape(size, size)
     norms = np.sqrt(np.diag(gram))
     if not norms.all():

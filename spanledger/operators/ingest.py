@@ -66,7 +66,7 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 @cache
 def _conforming_steps(text: str) -> tuple[Column, Column, Column]:
-    """The raw members, their typed values and the reject reason. Built once for all mini-batches."""
+    """The raw members, their typed values and the reject reason. Built once for all batches."""
     members = ", ".join(f"{name} string" for name in _EVENT_READERS)
     raw, typed = F.col("_raw"), F.col("_typed")
     values = F.struct(*(read(raw[name]).alias(name) for name, read in _EVENT_READERS.items()))
@@ -126,10 +126,12 @@ def _objects_in_body() -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace each file's ``body`` by its objects: ``object_no``, ``object_text``, ``is_complete``."""
+    """Replace each file's ``body`` by rows of ``object_no``, ``object_text``, ``is_complete``."""
     others = [name for name in files.columns if name != "body"]
     objects = files.select(*others, F.posexplode(_objects_in_body()).alias("place", "object"))
-    return objects.select(*others, (F.col("place") + 1).cast("bigint").alias("object_no"), "object.*")
+    return objects.select(
+        *others, (F.col("place") + 1).cast("bigint").alias("object_no"), "object.*"
+    )
 
 
 def judge_files(files: DataFrame) -> DataFrame:
@@ -140,4 +142,6 @@ def judge_files(files: DataFrame) -> DataFrame:
     """
     objects = split_files(files).repartition("url", "object_no")
     reason = F.when(~F.col("is_complete"), "unfinished").otherwise(F.col(REJECT_REASON))
-    return conform_events(objects, "object_text").withColumn(REJECT_REASON, reason).drop("is_complete")
+    return (
+        conform_events(objects, "object_text").withColumn(REJECT_REASON, reason).drop("is_complete")
+    )

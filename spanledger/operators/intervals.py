@@ -161,7 +161,9 @@ class Ticks:
         """The periods that hold some tick, with ``from_tick`` and the exclusive ``until_tick``."""
         return (
             periods.where((F.col(START) < instant(self.until)) & (F.col(END) > instant(self.first)))
-            .withColumns({"from_tick": self.number_from(START), "until_tick": self.number_from(END)})
+            .withColumns(
+                {"from_tick": self.number_from(START), "until_tick": self.number_from(END)}
+            )
             .where(F.col("from_tick") < F.col("until_tick"))
         )
 
@@ -183,7 +185,9 @@ def count_present(
     )
     stays = remove_overlaps(in_ticks, Timeline((*entity, *group), START))
     steps = (
-        stays.select(*group, F.stack(F.lit(2), START, F.lit(1), END, F.lit(-1)).alias("tick", "step"))
+        stays.select(
+            *group, F.stack(F.lit(2), START, F.lit(1), END, F.lit(-1)).alias("tick", "step")
+        )
         .groupBy(*group, "tick")
         .agg(F.sum("step").alias("step"))
     )

@@ -103,7 +103,9 @@ def dropped_by_repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
         .groupBy(*spec.history_columns)
         .agg(F.count("*").alias("copies"))
     )
-    kept = keep_first(suspects.where(has_start), spec.version_key, _greatest_first(spec.stored_attributes))
+    kept = keep_first(
+        suspects.where(has_start), spec.version_key, _greatest_first(spec.stored_attributes)
+    )
     reason = (
         F.when(has_start, "repeated_start").when(present(*spec.key), "no_start").otherwise("no_key")
     )

@@ -38,7 +38,9 @@ NEWEST = "newest_batch_no"
 ON_CLOSED = "on_closed_row"
 
 # What a patch holds besides its key and start.
-PATCH_COLUMNS = f"{NEWEST} int, {NEW_END} timestamp_ntz, {CUTOFF} timestamp_ntz, {ON_CLOSED} boolean"
+PATCH_COLUMNS = (
+    f"{NEWEST} int, {NEW_END} timestamp_ntz, {CUTOFF} timestamp_ntz, {ON_CLOSED} boolean"
+)
 
 
 def cutoffs(events: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -54,7 +56,9 @@ def _is_open() -> Column:
     return F.col(END).eqNullSafe(open_end())
 
 
-def _search_tails(stored: DataFrame, earliest: DataFrame, key: Sequence[str], max_keys: int) -> DataFrame:
+def _search_tails(
+    stored: DataFrame, earliest: DataFrame, key: Sequence[str], max_keys: int
+) -> DataFrame:
     """The rows of each key in ``earliest``, from the first one that reaches its cutoff."""
     join_stored = LookupJoin(stored, key)
     horizons = (
@@ -80,12 +84,18 @@ def _tails(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame
         return _search_tails(stored, earliest, key, key_count)
 
     extents = stored.groupBy(*key).agg(
-        F.max(F.when(~_is_open(), F.greatest(END, add_micros(START, F.lit(1))))).alias("closed_until"),
+        F.max(F.when(~_is_open(), F.greatest(END, add_micros(START, F.lit(1))))).alias(
+            "closed_until"
+        ),
         F.min(F.when(_is_open(), F.col(START))).alias("open_since"),
     )
     needs_search = (F.col("closed_until") > F.least(CUTOFF, "open_since")).eqNullSafe(True)
-    keys, seen = materialize_observed(earliest.join(extents, list(key)), searched=F.count_if(needs_search))
-    following, searched = (keys.where(test).select(*key, CUTOFF) for test in (~needs_search, needs_search))
+    keys, seen = materialize_observed(
+        earliest.join(extents, list(key)), searched=F.count_if(needs_search)
+    )
+    following, searched = (
+        keys.where(test).select(*key, CUTOFF) for test in (~needs_search, needs_search)
+    )
     return join_lookup(stored.where(_is_open()), following, key).unionByName(
         _search_tails(stored, searched, key, seen["searched"])
     )
@@ -128,7 +138,9 @@ def plan_patches(stored: DataFrame, fresh: DataFrame, spec: HistorySpec) -> Data
     )
     replaces = F.col("oldest") < F.col(NEWEST)
     moves = (F.col("least_end") != F.col(NEW_END)) | (F.col("greatest_end") != F.col(NEW_END))
-    return starts.where(replaces | moves).select(*spec.version_key, NEWEST, NEW_END, CUTOFF, ON_CLOSED)
+    return starts.where(replaces | moves).select(
+        *spec.version_key, NEWEST, NEW_END, CUTOFF, ON_CLOSED
+    )
 
 
 def apply_patches(
@@ -160,7 +172,10 @@ def combine_patches(patches: DataFrame, spec: HistorySpec) -> DataFrame:
     has moved as soon as it outlasted any cutoff, so the least cutoff decides.
     """
     return patches.groupBy(*spec.version_key).agg(
-        F.max(NEWEST).alias(NEWEST), F.min(NEW_END).alias(NEW_END), F.min(CUTOFF).alias(CUTOFF), F.bool_or(ON_CLOSED).alias(ON_CLOSED)
+        F.max(NEWEST).alias(NEWEST),
+        F.min(NEW_END).alias(NEW_END),
+        F.min(CUTOFF).alias(CUTOFF),
+        F.bool_or(ON_CLOSED).alias(ON_CLOSED),
     )
 
 

@@ -70,7 +70,10 @@ def reconcile_files(files: DataFrame, messages: DataFrame) -> DataFrame:
     announcements = (
         announced_files(messages)
         .groupBy("url")
-        .agg(F.count_distinct("message_id").alias("messages"), F.min("sent_at").alias("first_sent_at"))
+        .agg(
+            F.count_distinct("message_id").alias("messages"),
+            F.min("sent_at").alias("first_sent_at"),
+        )
     )
     finding = (
         F.when(F.col("landed_at").isNull(), "missing")

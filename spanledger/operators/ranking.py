@@ -22,7 +22,9 @@ def exact_quantiles(
     ranked = timeline.accumulate(upward, {"from_here": (F.sum, F.col("rows"))}, backward=True)
     total = F.col("up_to") + F.col("from_here") - F.col("rows")
     picks = (
-        F.min(F.when(F.col("up_to") * q.denominator >= total * q.numerator, F.col(value))).alias(name)
+        F.min(F.when(F.col("up_to") * q.denominator >= total * q.numerator, F.col(value))).alias(
+            name
+        )
         for name, q in quantiles.items()
     )
     mean = F.sum(F.col(value) * F.col("rows")) / F.sum("rows")

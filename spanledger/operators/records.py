@@ -45,7 +45,9 @@ def event_payload() -> Column:
     """The event columns as one line of JSON, with microseconds and all decimals."""
     coordinates = ("station_latitude", "station_longitude")
     # Spark would write a zero decimal as 0E-8, so coordinates go in as text and lose their quotes.
-    members = [F.col(c).try_cast("string").alias(c) if c in coordinates else c for c in EVENT_COLUMNS]
+    members = [
+        F.col(c).try_cast("string").alias(c) if c in coordinates else c for c in EVENT_COLUMNS
+    ]
     quoted = F.to_json(F.struct(*members), JSON_OPTIONS)
     return F.regexp_replace(quoted, rf'("(?:{"|".join(coordinates)})":)"([^"]*)"', "$1$2")
 

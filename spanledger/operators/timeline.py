@@ -77,7 +77,9 @@ class Timeline:
             return rows.withColumn(SLICE, F.lit(None).cast("int"))
         search = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol="_position", outputCol=SLICE)
         placed = rows.withColumn("_position", F.when(self._is_heavy, _position(rows, self.time)))
-        return search.transform(placed).withColumn(SLICE, F.col(SLICE).cast("int")).drop("_position")
+        return (
+            search.transform(placed).withColumn(SLICE, F.col(SLICE).cast("int")).drop("_position")
+        )
 
     def link(
         self,

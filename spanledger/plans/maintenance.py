@@ -34,6 +34,8 @@ def cluster_by_bike(
     """
     buckets = buckets or int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     staging_table, history_table = f"{name}_staging", f"{name}_history"
-    write_clustered(staged, staging_table, f"{root}/staging", "bikeid", ["activity_timestamp"], buckets)
+    write_clustered(
+        staged, staging_table, f"{root}/staging", "bikeid", ["activity_timestamp"], buckets
+    )
     write_clustered(history, history_table, f"{root}/history", "bikeid", [END, START], buckets)
     return staging_table, history_table

@@ -39,7 +39,9 @@ def merge_staging(
     staged = staging.read_open(opened)
     staged_count = sum(commit.rows for commit in opened)
     if staged_count:
-        history.merge(unprocessed(staged), f"staged-{opened[-1].folder}", STAGING_ORDER, staged_count)
+        history.merge(
+            unprocessed(staged), f"staged-{opened[-1].folder}", STAGING_ORDER, staged_count
+        )
 
     if keep_staged:
         # Every usable row that was not flagged now starts a version, so no join is needed.

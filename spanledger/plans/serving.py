@@ -13,7 +13,9 @@ from spanledger.sources.batches import split_batches
 from spanledger.sources.tables import KeyedTable
 from spanledger.spec import END, START
 
-_STATE = "bikeid bigint, since_timestamp timestamp_ntz, status string, station_id bigint, seq bigint"
+_STATE = (
+    "bikeid bigint, since_timestamp timestamp_ntz, status string, station_id bigint, seq bigint"
+)
 
 
 class CurrentState(KeyedTable):
@@ -31,14 +33,17 @@ class CurrentState(KeyedTable):
     def apply_events(self, events: DataFrame, label: str) -> bool:
         """Upsert each bike's latest event of one batch, unless its stored state is newer."""
         latest_first = [F.desc("activity_timestamp"), F.desc("seq")]
-        latest = keep_first(usable_events(events, BIKES), self.key, latest_first).withColumnsRenamed(
-            {"activity_timestamp": "since_timestamp", "activity_type": "status"}
-        )
+        as_state = {"activity_timestamp": "since_timestamp", "activity_type": "status"}
+        latest = keep_first(usable_events(events, BIKES), self.key, latest_first)
 
         def not_outdated(stored: DataFrame) -> DataFrame:
             known = stored.select("bikeid", F.col("since_timestamp").alias("known_since"))
-            is_current = F.col("known_since").isNull() | (F.col("known_since") <= F.col("since_timestamp"))
-            return latest.join(known, "bikeid", "left").where(is_current)
+            is_current = (
+                F.col("known_since").isNull() | (F.col("known_since") <= F.col("since_timestamp"))
+            )
+            return (
+                latest.withColumnsRenamed(as_state).join(known, "bikeid", "left").where(is_current)
+            )
 
         return self.update(not_outdated, label)
 

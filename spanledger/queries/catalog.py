@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +20,21 @@ from spanledger.queries import (
     streams,
 )
 
-_MODULES = (ingest, staging, histories, merging, lookups, maintenance, reports, streams, predictions)
+Query = Callable[[SparkSession, str], DataFrame]
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules, all of which take ``(spark, data_dir)``."""
+def public_functions(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def ready_made_queries() -> dict[str, Query]:
+    """All ready-made queries, by name."""
+    return public_functions(
+        ingest, staging, histories, merging, lookups, maintenance, reports, streams, predictions
+    )

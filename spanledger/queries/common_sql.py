@@ -1,4 +1,4 @@
-"""Common table expressions that several SQL statements share. Each names the relations it expects."""
+"""Common table expressions that several statements share. Each names the relations it expects."""
 
 OPEN = "TIMESTAMP '9999-12-31 23:59:59'"
 TIME_FORMAT = "'%Y-%m-%d %H:%M:%S.%f'"
@@ -28,7 +28,8 @@ typed AS (
             WHEN regexp_matches(raw[2], '[ T]2[4-9]:') THEN NULL
             WHEN raw[2] SIMILAR TO '\d\d/\d\d/\d{{4}} \d\d:\d\d:\d\d'
                 THEN try_strptime(raw[2], '%m/%d/%Y %H:%M:%S')
-            WHEN raw[2] SIMILAR TO '\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?'
+            WHEN raw[2] SIMILAR TO
+                '\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?'
                 THEN make_timestamp(epoch_us(try_cast(
                     raw[2] || if(regexp_matches(raw[2], '(Z|[+-]\d\d:\d\d)$'), '', 'Z')
                     AS TIMESTAMPTZ)))
@@ -65,7 +66,7 @@ judged AS (
     FROM reasoned
 )"""
 
-# From ``stored`` (a history) and ``incoming`` (events with ``batch`` and ``arrival``) to ``merged``.
+# From ``stored`` (a history) and ``incoming`` (events, ``batch`` and ``arrival``) to ``merged``.
 MERGED = f"""
 survivors AS (
     SELECT * FROM incoming

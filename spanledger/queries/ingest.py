@@ -41,8 +41,14 @@ def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct stream record as a typed event, or with the reason it went to quarantine."""
     quarantine = Warehouse.in_scratch(spark).quarantine
-    distinct = read_table(spark, data_dir, "stream_records").select("shard", "sequence_no", "payload").distinct()
-    events, _ = quarantine.sift(ingest.conform_events(distinct, "payload"), "shard", "sequence_no", "payload")
+    distinct = (
+        read_table(spark, data_dir, "stream_records")
+        .select("shard", "sequence_no", "payload")
+        .distinct()
+    )
+    events, _ = quarantine.sift(
+        ingest.conform_events(distinct, "payload"), "shard", "sequence_no", "payload"
+    )
     rejects = quarantine.read().withColumnRenamed("position", "sequence_no")
     verdicts = events.unionByName(rejects, allowMissingColumns=True)
     return verdicts.select("sequence_no", *EVENT_COLUMNS, REJECT_REASON)
@@ -50,13 +56,17 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event time of every archive line that has one, as written and in UTC."""
-    return ingest.read_times(read_table(spark, data_dir, "archive_lines"), "line_text").drop("line_text")
+    return ingest.read_times(read_table(spark, data_dir, "archive_lines"), "line_text").drop(
+        "line_text"
+    )
 
 
 def keyed_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged events as stream records keyed by bike, each beside what its payload reads back as."""
     keyed = records.keyed_records(read_table(spark, data_dir, "staged_events"))
-    return keyed.select("seq", "record_key", "payload", F.inline(F.array(records.read_payload("payload"))))
+    return keyed.select(
+        "seq", "record_key", "payload", F.inline(F.array(records.read_payload("payload")))
+    )
 
 
 def scale_out_keys(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFrame:
@@ -67,14 +77,18 @@ def scale_out_keys(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFr
 
 def notification_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """One URL per announced file, both as written and decoded."""
-    return notifications.announced_files(read_table(spark, data_dir, "queue_messages")).drop("sent_at")
+    return notifications.announced_files(read_table(spark, data_dir, "queue_messages")).drop(
+        "sent_at"
+    )
 
 
 def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the queue into one stored manifest per five minutes, and list what they hold."""
     warehouse = Warehouse.in_scratch(spark)
     manifests = ManifestFolder(spark, warehouse.path("manifests"))
-    drain_queue(stream_table(spark, data_dir, "queue_messages"), manifests, warehouse.checkpoint("queue"))
+    drain_queue(
+        stream_table(spark, data_dir, "queue_messages"), manifests, warehouse.checkpoint("queue")
+    )
     return drained_files(manifests)
 
 

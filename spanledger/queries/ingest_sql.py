@@ -24,7 +24,8 @@ WITH lines AS (
         if(is_object, line_text, '{}') ->> 'bikeid' AS raw
     FROM archive_lines
 )
-SELECT object_key, line_no, CASE WHEN raw SIMILAR TO '-?\d{1,18}' THEN try_cast(raw AS BIGINT) END AS bikeid,
+SELECT object_key, line_no,
+    CASE WHEN raw SIMILAR TO '-?\d{1,18}' THEN try_cast(raw AS BIGINT) END AS bikeid,
     CASE WHEN NOT is_object THEN 'malformed' WHEN raw IS NULL THEN 'no_key'
          WHEN bikeid IS NULL THEN 'bad_key' END AS reject_reason
 FROM lines

@@ -22,9 +22,13 @@ def _states(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bike_history").select("bikeid", START, END, *_STATE)
 
 
-def state_as_of(spark: SparkSession, data_dir: str, at: datetime = datetime(2024, 1, 15)) -> DataFrame:
+def state_as_of(
+    spark: SparkSession, data_dir: str, at: datetime = datetime(2024, 1, 15)
+) -> DataFrame:
     """Every bike's status and station at one instant."""
-    return bounds_as_text(lookup.state_as_of(read_table(spark, data_dir, "bike_history"), BIKES.key, at))
+    return bounds_as_text(
+        lookup.state_as_of(read_table(spark, data_dir, "bike_history"), BIKES.key, at)
+    )
 
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +39,17 @@ def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def covering_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged event beside each stored version that was in force at its time."""
     events = read_table(spark, data_dir, "staged_events").select("seq", "bikeid", BIKES.time)
-    return bounds_as_text(lookup.covering_versions(events, _states(spark, data_dir), BIKES.key, BIKES.time, "seq"))
+    return bounds_as_text(
+        lookup.covering_versions(events, _states(spark, data_dir), BIKES.key, BIKES.time, "seq")
+    )
 
 
 def lookup_status_at_instants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one answer to each question about a bike at an instant."""
     questions = read_table(spark, data_dir, "status_lookups").drop("until_timestamp")
-    answers = lookup.lookup_versions(questions, _states(spark, data_dir), BIKES.key, "lookup_timestamp", _STATE)
+    answers = lookup.lookup_versions(
+        questions, _states(spark, data_dir), BIKES.key, "lookup_timestamp", _STATE
+    )
     found = present(lookup.VERSION).alias("found")
     return answers.select(*questions.columns, found, f"{lookup.VERSION}.*").drop(END)
 
@@ -63,8 +71,12 @@ def daily_snapshots(
     spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = REPORT_MONTH
 ) -> DataFrame:
     """Every bike's state at each midnight, so that no snapshot table has to be kept."""
-    states = lookup.snapshots(_states(spark, data_dir), BIKES.key, Ticks(*period, timedelta(days=1)), _STATE)
-    return states.select(F.col("at_timestamp").cast("date").alias("snapshot_date"), "bikeid", START, *_STATE)
+    states = lookup.snapshots(
+        _states(spark, data_dir), BIKES.key, Ticks(*period, timedelta(days=1)), _STATE
+    )
+    return states.select(
+        F.col("at_timestamp").cast("date").alias("snapshot_date"), "bikeid", START, *_STATE
+    )
 
 
 def snapshot_diff(

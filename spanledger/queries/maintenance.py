@@ -20,16 +20,22 @@ def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as one unbroken chain per bike, and read it back."""
     warehouse = Warehouse.in_scratch(spark)
-    store_repaired(read_table(spark, data_dir, "bike_history"), warehouse.history, warehouse.quarantine)
+    store_repaired(
+        read_table(spark, data_dir, "bike_history"), warehouse.history, warehouse.quarantine
+    )
     return bounds_as_text(warehouse.history.read())
 
 
 def repair_swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with latitude and longitude put back where a station's other rows have them."""
     history = read_table(spark, data_dir, "bike_history")
-    return bounds_as_text(maintenance.unswap_columns(history, "station_id", "station_latitude", "station_longitude"))
+    return bounds_as_text(
+        maintenance.unswap_columns(history, "station_id", "station_latitude", "station_longitude")
+    )
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with neighbouring versions joined where nothing changed."""
-    return bounds_as_text(maintenance.compact_history(read_table(spark, data_dir, "bike_history"), BIKES))
+    return bounds_as_text(
+        maintenance.compact_history(read_table(spark, data_dir, "bike_history"), BIKES)
+    )

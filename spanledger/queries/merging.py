@@ -26,7 +26,9 @@ def _stored_and_pending(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def closing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions that each bike's first unprocessed event cuts short."""
-    return bounds_as_text(closing.closing_rows(*_stored_and_pending(spark, data_dir), BIKES), "old_end")
+    return bounds_as_text(
+        closing.closing_rows(*_stored_and_pending(spark, data_dir), BIKES), "old_end"
+    )
 
 
 def close_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,22 +18,30 @@ TRIP_SPLIT = datetime(2024, 4, 22)
 STAY_SPLIT = datetime(2024, 2, 26)
 
 
-def predict_ride_duration(spark: SparkSession, data_dir: str, split: datetime = TRIP_SPLIT) -> DataFrame:
+def predict_ride_duration(
+    spark: SparkSession, data_dir: str, split: datetime = TRIP_SPLIT
+) -> DataFrame:
     """The actual and the predicted length of each later trip."""
     return predict_durations(read_table(spark, data_dir, "bike_trips"), split)
 
 
-def predict_ride_destination(spark: SparkSession, data_dir: str, split: datetime = TRIP_SPLIT) -> DataFrame:
+def predict_ride_destination(
+    spark: SparkSession, data_dir: str, split: datetime = TRIP_SPLIT
+) -> DataFrame:
     """The actual and the predicted stop station of each later trip."""
     return predict_destinations(read_table(spark, data_dir, "bike_trips"), split)
 
 
-def forecast_station_departures(spark: SparkSession, data_dir: str, split: datetime = TRIP_SPLIT) -> DataFrame:
+def forecast_station_departures(
+    spark: SparkSession, data_dir: str, split: datetime = TRIP_SPLIT
+) -> DataFrame:
     """The actual and the forecast departures of each station in each hour of the next week."""
     return forecast_departures(read_table(spark, data_dir, "bike_trips"), split)
 
 
-def predict_long_stay(spark: SparkSession, data_dir: str, split: datetime = STAY_SPLIT) -> DataFrame:
+def predict_long_stay(
+    spark: SparkSession, data_dir: str, split: datetime = STAY_SPLIT
+) -> DataFrame:
     """For each later stay, how likely it was to last over six hours, and whether it did."""
     return predict_long_stays(read_table(spark, data_dir, "staged_events"), split)
 
@@ -45,4 +53,6 @@ def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_faulty_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bikes, ranked by how strongly their events suggest a fault or a shared id."""
-    return rank_faulty_bikes(read_table(spark, data_dir, "bike_history"), read_table(spark, data_dir, "staged_events"))
+    return rank_faulty_bikes(
+        read_table(spark, data_dir, "bike_history"), read_table(spark, data_dir, "staged_events")
+    )

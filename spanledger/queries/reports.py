@@ -14,18 +14,24 @@ from spanledger.sources.datasets import read_table
 Period = tuple[datetime, datetime]
 
 
-def fleet_status_timeline(spark: SparkSession, data_dir: str, period: Period = REPORT_MONTH) -> DataFrame:
+def fleet_status_timeline(
+    spark: SparkSession, data_dir: str, period: Period = REPORT_MONTH
+) -> DataFrame:
     """The number of bikes in each status, every five minutes."""
     ticks = Ticks(*period, timedelta(minutes=5))
     return fleet.status_timeline(read_table(spark, data_dir, "bike_history"), ticks)
 
 
-def bike_daily_status_time(spark: SparkSession, data_dir: str, period: Period = REPORT_MONTH) -> DataFrame:
+def bike_daily_status_time(
+    spark: SparkSession, data_dir: str, period: Period = REPORT_MONTH
+) -> DataFrame:
     """How long each bike spent in each status on each day."""
     return fleet.daily_status_time(read_table(spark, data_dir, "bike_history"), *period)
 
 
-def idle_bikes(spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 1, 29)) -> DataFrame:
+def idle_bikes(
+    spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 1, 29)
+) -> DataFrame:
     """The bikes that nobody has ridden for a week, with where each was last seen."""
     return fleet.idle_bikes(read_table(spark, data_dir, "bike_history"), now)
 
@@ -40,7 +46,9 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.duration_quantiles(read_table(spark, data_dir, "bike_history"))
 
 
-def station_occupancy_hourly(spark: SparkSession, data_dir: str, period: Period = REPORT_MONTH) -> DataFrame:
+def station_occupancy_hourly(
+    spark: SparkSession, data_dir: str, period: Period = REPORT_MONTH
+) -> DataFrame:
     """The number of bikes parked at each station on every full hour."""
     ticks = Ticks(*period, timedelta(hours=1))
     return stations.occupancy(read_table(spark, data_dir, "bike_history"), ticks)

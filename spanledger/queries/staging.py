@@ -65,7 +65,9 @@ def dedupe_key_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event beside the same bike's nearest later one."""
-    linked = history.link_events(_staged(spark, data_dir), BIKES, ["seq", "activity_type", "station_id"])
+    linked = history.link_events(
+        _staged(spark, data_dir), BIKES, ["seq", "activity_type", "station_id"]
+    )
     return linked.select(
         "bikeid",
         "activity_timestamp",
@@ -80,7 +82,9 @@ def next_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_from_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose missing station fields come from the bike's next event in the same load."""
     within_load = replace(BIKES, key=("loaded_at", "bikeid"))
-    return history.fill_events(_staged(spark, data_dir), within_load).select("loaded_at", *EVENT_COLUMNS)
+    return history.fill_events(_staged(spark, data_dir), within_load).select(
+        "loaded_at", *EVENT_COLUMNS
+    )
 
 
 def loaded_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +95,9 @@ def loaded_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staging with a flag on every row that already starts a version, and read the flags."""
-    marked = staging.mark_processed(_staged(spark, data_dir), read_table(spark, data_dir, "bike_history"), BIKES)
+    marked = staging.mark_processed(
+        _staged(spark, data_dir), read_table(spark, data_dir, "bike_history"), BIKES
+    )
     table = StagingTable(spark, scratch_folder(spark, "staging"), marked.schema)
     table.append(marked, "marked")
     return table.read().select(*_IDENTITY, "in_history", "processed")
@@ -107,10 +113,15 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staging and history bucketed by bike, and summarise each bike's rows in both."""
     root = scratch_folder(spark, "clustered")
     tables = cluster_by_bike(
-        _staged(spark, data_dir), read_table(spark, data_dir, "bike_history"), root, f"bikes_{uuid.uuid4().hex}"
+        _staged(spark, data_dir),
+        read_table(spark, data_dir, "bike_history"),
+        root,
+        f"bikes_{uuid.uuid4().hex}",
     )
     summary = loads.bike_summary(*(read_unbucketed(spark, table) for table in tables))
-    return summary.select("bikeid", "staged_rows", "history_rows", "first_event", "last_event", "latest_start")
+    return summary.select(
+        "bikeid", "staged_rows", "history_rows", "first_event", "last_event", "latest_start"
+    )
 
 
 def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

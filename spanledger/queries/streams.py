@@ -1,4 +1,4 @@
-"""Queries that read a table as a stream, run until they have caught up, and return what they kept."""
+"""Queries that read a table as a stream, catch up with it, and return what they kept."""
 
 from __future__ import annotations
 
@@ -73,6 +73,8 @@ def stream_ride_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.matched_rides(_events(spark, data_dir), scratch_folder(spark, "rides"))
 
 
-def stream_silent_bikes(spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 3, 11)) -> DataFrame:
+def stream_silent_bikes(
+    spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 3, 11)
+) -> DataFrame:
     """Every stretch of more than two days in which a bike sent no event."""
     return sequences.silences(_events(spark, data_dir), scratch_folder(spark, "silences"), now)

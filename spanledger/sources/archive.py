@@ -31,7 +31,7 @@ def write_archive(events: DataFrame, root: str) -> None:
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The events that :func:`write_archive` stored. Filters on ``event_date`` skip whole folders."""
+    """The events that :func:`write_archive` stored. Filters on ``event_date`` skip folders."""
     reader = spark.read.schema(f"{EVENT}, event_date date").options(mode="FAILFAST", **JSON_OPTIONS)
     return reader.json(root, pathGlobFilter=f"*{SUFFIX}").select("event_date", *EVENT_COLUMNS)
 
@@ -56,7 +56,9 @@ def read_archive_lines(spark: SparkSession, root: str, suffix: str = SUFFIX) ->
     reader = spark.read.format("text").option("lineSep", "\n")
     lines = _in_folders(reader, Location(spark, root), suffix)
     return lines.select(
-        "object_key", _count_within(F.xxhash64("object_key")).alias("line_no"), F.col("value").alias("line_text")
+        "object_key",
+        _count_within(F.xxhash64("object_key")).alias("line_no"),
+        F.col("value").alias("line_text"),
     ).repartition("object_key", "line_no")
 
 

@@ -67,7 +67,9 @@ class CommitLog:
         """Whether a batch of this label was committed, by this run or an earlier one."""
         return any(commit.label == label for commit in self.commits())
 
-    def commit(self, rows: DataFrame | None, kind: str, label: str, after: Sequence[Commit]) -> None:
+    def commit(
+        self, rows: DataFrame | None, kind: str, label: str, after: Sequence[Commit]
+    ) -> None:
         """Write ``rows``, if any, and make them visible.
 
         Args:

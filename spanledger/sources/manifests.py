@@ -20,9 +20,9 @@ class ManifestFolder:
     def store(self, files: DataFrame) -> None:
         """Store one manifest per ``name`` that lists each of its ``url`` values as mandatory.
 
-        Names may hold letters, digits, ``-``, ``.`` and ``_``. A manifest that exists already is kept, so
-        a retry gives no second one. Entries are written one per line as they stream by, and a
-        document is put in its place only when it is whole.
+        Names may hold letters, digits, ``-``, ``.`` and ``_``. A manifest that exists already is
+        kept, so a retry gives no second one. Entries are written one per line as they stream by,
+        and a document is put in its place only when it is whole.
         """
         in_order = Window.partitionBy("name").orderBy("url")
         line = F.concat(

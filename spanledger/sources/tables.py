@@ -231,7 +231,7 @@ class KeyedTable(LayeredTable):
         return kept.unionByName(self._changes(layers).drop(BATCH))
 
     def _keys_of(self, rows: DataFrame) -> tuple[DataFrame, Column]:
-        """The keys of ``rows`` under other names, and the condition that joins the table to them."""
+        """The keys of ``rows`` under other names, and the condition to join them on."""
         keys = rows.select(*(F.col(name).alias(f"other_{name}") for name in self.key))
         return keys, all_of(F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.key)
 

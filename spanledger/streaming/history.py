@@ -23,7 +23,9 @@ from spanledger.streaming.runner import LOAD_INTERVAL, run, running
 _POLL_SECONDS = 1
 
 
-def events_to_history(events: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> bool:
+def events_to_history(
+    events: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+) -> bool:
     """Merge a stream of typed events with ``seq`` and ``loaded_at``, committing load by load.
 
     Returns:
@@ -31,7 +33,9 @@ def events_to_history(events: DataFrame, warehouse: Warehouse, every: timedelta
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        warehouse.quarantine.keep_rows(unusable_events(batch, warehouse.history.spec), "events", "seq")
+        warehouse.quarantine.keep_rows(
+            unusable_events(batch, warehouse.history.spec), "events", "seq"
+        )
         with split_batches(batch, F.col("loaded_at")) as loads:
             merge_loads(loads, warehouse.history, f"events-{batch_id}")
 
@@ -71,7 +75,9 @@ def records_to_history(
         with running(land, warehouse.checkpoint("landing"), every) as landing:
             if every is None:
                 landing.awaitTermination()
-            load = stream_landed_records(warehouse.spark, landing_root).writeStream.foreachBatch(merge)
+            load = stream_landed_records(warehouse.spark, landing_root).writeStream.foreachBatch(
+                merge
+            )
             with running(load, warehouse.checkpoint("records"), every) as loading:
                 while not loading.awaitTermination(_POLL_SECONDS):
                     if landing.exception():

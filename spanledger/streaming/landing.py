@@ -54,7 +54,9 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def record_writer(records: DataFrame, root: str) -> DataStreamWriter:
     """A writer that lands whole records, for readers that need their arrival time and order."""
-    return _deliver(records, F.to_json(F.struct(*records.columns), JSON_OPTIONS).alias("line"), root)
+    return _deliver(
+        records, F.to_json(F.struct(*records.columns), JSON_OPTIONS).alias("line"), root
+    )
 
 
 def stream_landed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +66,7 @@ def stream_landed_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 class NewFiles:
-    """Watches a landing area in place of a queue, and keeps its events in a table under ``root``."""
+    """Watches a landing area in place of a queue, and keeps its events under ``root``."""
 
     def __init__(self, landing: LandingArea, root: str, quarantine: Quarantine) -> None:
         schema = f"run_start timestamp_ntz, url string, object_no bigint, {EVENT}"
@@ -76,14 +78,20 @@ class NewFiles:
         """Append the valid events of the files that no earlier run has read, and stop.
 
         Args:
-            run_start: The start of the schedule's window that this run closes, stored with each row.
+            run_start: The start of the window that this run closes, stored with each row.
         """
 
         def append(files: DataFrame, batch_id: int) -> None:
-            events = valid_events(files, self._quarantine).withColumn("run_start", instant(run_start))
+            events = valid_events(files, self._quarantine).withColumn(
+                "run_start", instant(run_start)
+            )
             self.events.append(events, f"batch-{batch_id}")
 
         # Spark would otherwise start one task for each new file, just to look up its size.
         spark = self.events.spark
         with settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-            run(self._files.writeStream.foreachBatch(append), f"{self.events.root}/checkpoint", every=None)
+            run(
+                self._files.writeStream.foreachBatch(append),
+                f"{self.events.root}/checkpoint",
+                every=None,
+            )

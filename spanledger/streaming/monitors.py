@@ -25,7 +25,7 @@ from spanledger.streaming.runner import run, run_updates
 
 
 def _first_sightings(rows: DataFrame, identity: Sequence[str], *totals: Column) -> DataFrame:
-    """A streaming aggregate that gives each distinct ``identity`` only in the batch that first saw it.
+    """A streaming aggregate that gives each ``identity`` only in the batch that first saw it.
 
     ``dropDuplicates`` would keep an arbitrary copy, and would send all copies to one task instead
     of combining them before the shuffle. In a stream, the current time is that of the batch, also
@@ -82,9 +82,13 @@ def latest_states(events: DataFrame, root: str, every: timedelta | None = None)
 def station_activity(events: DataFrame, root: str, every: timedelta | None = None) -> DataFrame:
     """Departures, arrivals and net flow per station and hour, counting a repeated event once."""
     counts = ("departures", "arrivals", "net_flow")
-    schema = "station_id bigint, hour_start timestamp_ntz, " + ", ".join(f"{c} bigint" for c in counts)
+    schema = (
+        "station_id bigint, hour_start timestamp_ntz, " + ", ".join(f"{c} bigint" for c in counts)
+    )
     table = KeyedTable(events.sparkSession, root, schema, ["station_id", "hour_start"])
-    flow = F.when(normal_status("activity_type") == "start", -1).when(normal_status("activity_type") == "stop", 1)
+    flow = F.when(normal_status("activity_type") == "start", -1).when(
+        normal_status("activity_type") == "stop", 1
+    )
     move = ("bikeid", "activity_timestamp", "station_id", "net_flow")
     moves = events.withColumn("net_flow", flow).where(present(*move))
 
@@ -112,11 +116,15 @@ def station_occupancy(events: DataFrame, root: str, every: timedelta | None = No
             for load in loads:
                 label = f"batch-{batch_id}-{load.start.isoformat()}"
                 states.apply_events(load.rows, label)
-                parked = states.read().where(present("station_id") & (normal_status("status") == "stop"))
+                parked = states.read().where(
+                    present("station_id") & (normal_status("status") == "stop")
+                )
                 standing = parked.groupBy("station_id").agg(F.count("*").alias("bikes"))
                 counts.append(standing.withColumn("loaded_at", instant(load.start)), label)
 
-    needed = events.select("seq", "loaded_at", "bikeid", "activity_timestamp", "activity_type", "station_id")
+    needed = events.select(
+        "seq", "loaded_at", "bikeid", "activity_timestamp", "activity_type", "station_id"
+    )
     run(needed.writeStream.foreachBatch(publish), f"{root}/checkpoint", every)
     return counts.read()
 

@@ -39,7 +39,10 @@ def run(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> N
 
 
 def run_updates(
-    aggregate: DataFrame, store: Callable[[DataFrame, str], bool], root: str, every: timedelta | None
+    aggregate: DataFrame,
+    store: Callable[[DataFrame, str], bool],
+    root: str,
+    every: timedelta | None,
 ) -> None:
     """Hand the groups that each batch changes in a streaming aggregate to ``store``, with a label.
 

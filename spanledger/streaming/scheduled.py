@@ -23,7 +23,7 @@ from spanledger.streaming.runner import LOAD_INTERVAL, run
 
 
 def _run_name(interval: timedelta, batch_id: int) -> Column:
-    """Such as ``2024-05-06T093000_000007``. Messages that miss their window get a run of their own."""
+    """Such as ``2024-05-06T093000_000007``. Messages that come late get a run of their own."""
     start = F.translate(window_start("sent_at", interval).cast("string"), " :", "T")
     return F.concat(start, F.lit(f"_{batch_id:06d}"))
 
@@ -61,7 +61,7 @@ def drain_queue(
 
 
 def drained_files(manifests: ManifestFolder) -> DataFrame:
-    """What :func:`drain_queue` stored: ``batch_start``, ``url``, ``mandatory``, ``manifest_uri``."""
+    """The entries that :func:`drain_queue` stored, with their window and their manifest's URI."""
     start = F.regexp_replace("manifest_key", r"T(\d\d)(\d\d)([\d.]+)_.*", " $1:$2:$3")
     return manifest_entries(manifests.read()).select(
         start.cast("timestamp_ntz").alias("batch_start"),
@@ -86,7 +86,7 @@ def load_and_merge(
     nothing and is reported in ``warehouse.load_failures``; later runs go on.
 
     Args:
-        every: Keep running, with this time between looks at the queue. By default, catch up and end.
+        every: Keep running and look at the queue this often. By default, catch up and end.
         keep_staged: Flag merged rows and keep them, instead of emptying staging.
         decode_keys: Undo the URL encoding of object keys, for stores that announce them encoded.
 
@@ -110,5 +110,7 @@ def load_and_merge(
 
     with warehouse.lease() as is_alone:
         if is_alone:
-            run(messages.writeStream.foreachBatch(run_windows), warehouse.checkpoint("queue"), every)
+            run(
+                messages.writeStream.foreachBatch(run_windows), warehouse.checkpoint("queue"), every
+            )
         return is_alone

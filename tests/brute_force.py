@@ -66,7 +66,9 @@ def page_rank(trips: list[tuple[int, int]], damping: float = 0.85) -> dict[int,
     return dict(zip(nodes, np.linalg.solve(system, np.full(size, (1 - damping) / size))))
 
 
-def shortest_paths(edges: list[tuple[int, int, int]], origins: list[int]) -> dict[int, tuple[int, int]]:
+def shortest_paths(
+    edges: list[tuple[int, int, int]], origins: list[int]
+) -> dict[int, tuple[int, int]]:
     """The least cost and, for it, the fewest hops to each reachable node."""
     leaving = defaultdict(list)
     for source, target, cost in edges:

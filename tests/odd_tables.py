@@ -32,13 +32,20 @@ _LANDMARKS = [
     datetime(2024, 3, 10, 2, 30),
     datetime(2024, 3, 11),
 ]
-_OFFSETS = [timedelta(), timedelta(microseconds=1), timedelta(microseconds=-1), timedelta(minutes=95)]
+_OFFSETS = [
+    timedelta(),
+    timedelta(microseconds=1),
+    timedelta(microseconds=-1),
+    timedelta(minutes=95),
+]
 TIMES = sorted(landmark + offset for landmark in _LANDMARKS for offset in _OFFSETS)
 
 
 def notification(*keys: str) -> str:
     """The body of a message that announces files of the bucket ``b``."""
-    return json.dumps({"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": key}}} for key in keys]})
+    return json.dumps(
+        {"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": key}}} for key in keys]}
+    )
 
 
 class OddRows(random.Random):
@@ -70,7 +77,16 @@ class OddRows(random.Random):
         start, stop = self.period()
         town = self.choice([0, 0, 0, 100, 200])
         origin, target = (self.choice([None, *range(town, town + 9)]) for _ in range(2))
-        return trip_id, self.choice(BIKES), start, origin, *self.station()[1:], stop, target, *self.station()[1:]
+        return (
+            trip_id,
+            self.choice(BIKES),
+            start,
+            origin,
+            *self.station()[1:],
+            stop,
+            target,
+            *self.station()[1:],
+        )
 
     def payload(self) -> str:
         members = dict(zip(EVENT_COLUMNS, self.event()))
@@ -107,9 +123,13 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for seq, event in enumerate(events)
         ],
         "bike_history": draw.with_copies(versions),
-        "status_lookups": [(number, *row) for number, row in enumerate(draw.with_copies(questions))],
+        "status_lookups": [
+            (number, *row) for number, row in enumerate(draw.with_copies(questions))
+        ],
         "bike_trips": draw.with_copies([draw.trip(number) for number in range(250)]),
-        "archive_lines": [(f"archive/d/{n % 3}.json.snappy", n // 3 + 1, text) for n, text in enumerate(payloads)],
+        "archive_lines": [
+            (f"archive/d/{n % 3}.json.snappy", n // 3 + 1, text) for n, text in enumerate(payloads)
+        ],
         "stream_records": draw.with_copies(
             [
                 (n, draw.choice("ab"), arrival(), draw.choice(["7", "10", "é"]), text)
@@ -117,18 +137,31 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             ]
         ),
         "landed_files": [(f"s3://b/{key}", arrival(), "") for key in [*keys[:-1], "quiet.gz"]],
-        "queue_messages": draw.with_copies([(f"m{n}", arrival(), body) for n, body in enumerate(bodies)]),
+        "queue_messages": draw.with_copies(
+            [(f"m{n}", arrival(), body) for n, body in enumerate(bodies)]
+        ),
         "load_manifests": [],
         "events": draw.with_copies(
             [
-                (draw.randrange(9), draw.time(), draw.choice(BIKES), draw.choice(STATUSES), draw.choice(NAMES))
+                (
+                    draw.randrange(9),
+                    draw.time(),
+                    draw.choice(BIKES),
+                    draw.choice(STATUSES),
+                    draw.choice(NAMES),
+                )
                 for _ in range(300)
             ]
         ),
         "orders": [(n, draw.choice(BIKES), draw.time(), draw.choice(STATUSES)) for n in range(80)],
         "lineitem": draw.with_copies(
             [
-                (draw.randrange(90), *draw.choices(STATIONS, k=2), *draw.choices(numbers, k=2), draw.time())
+                (
+                    draw.randrange(90),
+                    *draw.choices(STATIONS, k=2),
+                    *draw.choices(numbers, k=2),
+                    draw.time(),
+                )
                 for _ in range(500)
             ]
         ),

@@ -30,7 +30,11 @@ def at(clock: str | None) -> datetime | None:
 
 def station(number: int | None) -> tuple:
     """The four station fields."""
-    return (None,) * 4 if number is None else (number, Decimal("40.71"), Decimal("-174.01"), f"Station {number}")
+    return (
+        (None,) * 4
+        if number is None
+        else (number, Decimal("40.71"), Decimal("-174.01"), f"Station {number}")
+    )
 
 
 def event(clock: str | None, status: str, place: int | None, bike: int | None = 1) -> tuple:
@@ -38,7 +42,9 @@ def event(clock: str | None, status: str, place: int | None, bike: int | None =
     return bike, at(clock), status, *station(place)
 
 
-def version(start: str | None, end: str | None, status: str, place: int | None, bike: int | None = 1) -> tuple:
+def version(
+    start: str | None, end: str | None, status: str, place: int | None, bike: int | None = 1
+) -> tuple:
     """The eight history columns."""
     return bike, at(start), at(end), status, *station(place)
 

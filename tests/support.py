@@ -29,7 +29,9 @@ _ARROW_TYPES = {
 
 def _arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     names, kinds = zip(*(field.split(" ") for field in schema.split(", ")))
-    columns = [pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, kind in enumerate(kinds)]
+    columns = [
+        pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, kind in enumerate(kinds)
+    ]
     return pa.table(columns, names=names)
 
 

@@ -18,7 +18,12 @@ from tests.support import bag, frame, rows_of
 
 EVENTS = [event("08:00", "start", None), event("09:00", "stop", 20), event("09:00", "stop", 21)]
 WANTED_FILES = {
-    "archive/2024-01-01/a.json.snappy": [as_json(EVENTS[0]), "", '{"bikeid": "5", "x": 1.50}\r', as_json(EVENTS[1])],
+    "archive/2024-01-01/a.json.snappy": [
+        as_json(EVENTS[0]),
+        "",
+        '{"bikeid": "5", "x": 1.50}\r',
+        as_json(EVENTS[1]),
+    ],
     "archive/2024-01-02/re run=1/b+é%41.json.snappy": ['{"bikeid": 1, "act', as_json(EVENTS[2])],
 }
 OTHER_FILES = [
@@ -40,7 +45,9 @@ def write_snappy(path, lines):
 
 @pytest.fixture
 def archive(tmp_path):
-    for key, lines in (WANTED_FILES | dict.fromkeys(OTHER_FILES, [as_json(event("07:00", "stop", 1))])).items():
+    for key, lines in (
+        WANTED_FILES | dict.fromkeys(OTHER_FILES, [as_json(event("07:00", "stop", 1))])
+    ).items():
         write_snappy(tmp_path / "a store" / key, lines)
     return str(tmp_path / "a store" / "archive")
 
@@ -52,12 +59,16 @@ def test_lines_are_numbered_across_batches_and_files(spark, archive):
     }
     with settings(spark, one_task_in_small_steps):
         lines = bag(read_archive_lines(spark, archive))
-    assert lines == Counter((key, *line) for key, texts in WANTED_FILES.items() for line in enumerate(texts, 1))
+    assert lines == Counter(
+        (key, *line) for key, texts in WANTED_FILES.items() for line in enumerate(texts, 1)
+    )
 
 
 def test_publishing_shifts_only_the_bike(spark, archive, tmp_path):
     target = str(tmp_path / "records")
-    assert publish_archive(spark, archive, target, scale=2) == Published(records=12, skipped_lines=2)
+    assert (
+        publish_archive(spark, archive, target, scale=2) == Published(records=12, skipped_lines=2)
+    )
     records = spark.read.parquet(target).orderBy("sequence_no").collect()
     origins = [(row.object_key, row.line_no, row.copy_no) for row in records]
     assert origins == sorted(set(origins)) and len(origins) == 12

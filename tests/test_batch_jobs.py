@@ -33,7 +33,9 @@ def test_merging_staging_is_all_or_nothing(spark, warehouse):
     assert run_with_crashes(job) == 6
     assert run_with_crashes(job) == 0
     pending = [row for row in rows if not row[-1]]
-    assert bag(warehouse.history.read()) == Counter(brute_force.merge(stored, [row[2:9] for row in pending]))
+    assert bag(warehouse.history.read()) == Counter(
+        brute_force.merge(stored, [row[2:9] for row in pending])
+    )
     flagged = [row if None in row[2:4] else (*row[:-1], True) for row in rows]
     assert bag(warehouse.staging.read().select(*events.columns)) == Counter(flagged)
     rejects = [row[:1] for row in pending if None in row[2:4]]
@@ -46,14 +48,21 @@ def test_flagged_rows_are_not_merged_again(spark, warehouse):
     warehouse.staging.append(staged(spark, batch), "all")
     for _ in range(2):
         flag_loaded(warehouse.staging, warehouse.history)
-        assert bag(warehouse.staging.read().select("seq", "processed")) == {(0, True): 1, (1, None): 1}
+        assert (
+            bag(warehouse.staging.read().select("seq", "processed")) == {(0, True): 1, (1, None): 1}
+        )
     merge_staging(warehouse.staging, warehouse.history, warehouse.quarantine)
     assert bag(warehouse.history.read()) == Counter(brute_force.merge(STORED, batch[1:]))
 
 
 def test_a_redelivered_load_does_not_undo_a_correction(spark, warehouse):
-    loads = [Batch(start, staged(spark, [event("08:00", "stop", place)]), 1) for start, place in zip(LOADS, (10, 11))]
-    assert run_with_crashes(lambda: merge_loads(loads, Warehouse(spark, warehouse.root).history)) == 4
+    loads = [
+        Batch(start, staged(spark, [event("08:00", "stop", place)]), 1)
+        for start, place in zip(LOADS, (10, 11))
+    ]
+    assert (
+        run_with_crashes(lambda: merge_loads(loads, Warehouse(spark, warehouse.root).history)) == 4
+    )
     merge_loads(loads[:1], warehouse.history)
     assert rows_of(warehouse.history.read()) == [version("08:00", "open", "stop", 11)]
 
@@ -61,7 +70,11 @@ def test_a_redelivered_load_does_not_undo_a_correction(spark, warehouse):
 def test_splicing_late_events_leaves_other_bikes_and_newer_events_alone(spark, warehouse):
     stored = [*STORED, version("07:00", "open", "stop", 5, bike=2)]
     warehouse.history.replace(frame(spark, stored, HISTORY))
-    batch = [event("08:30", "stop", 15), event("10:00", "start", 20), event("08:30", "start", 5, bike=2)]
+    batch = [
+        event("08:30", "stop", 15),
+        event("10:00", "start", 20),
+        event("08:30", "start", 5, bike=2),
+    ]
     assert rows_of(merge_late(staged(spark, batch), warehouse.history, "late")) == [(1,)]
     assert bag(warehouse.history.read()) == Counter(brute_force.merge(stored, batch[:1]))
 
@@ -77,7 +90,9 @@ def test_repairing_in_place_accounts_for_every_row(spark, warehouse):
     assert bag(history.read()) == repaired
     assert audit_history(history.read(), ["bikeid"]).where("NOT is_sound").isEmpty()
     assert {reason for _, reason in dropped} == {"no_key", "no_start", "repeated_start"}
-    assert repaired.total() + sum(json.loads(row)["copies"] for row, _ in dropped) == len(TABLES["bike_history"])
+    assert repaired.total() + sum(json.loads(row)["copies"] for row, _ in dropped) == len(
+        TABLES["bike_history"]
+    )
 
 
 def test_a_late_event_does_not_overwrite_the_current_state(spark, tmp_path):
@@ -90,8 +105,13 @@ def test_a_late_event_does_not_overwrite_the_current_state(spark, tmp_path):
 
 
 def test_clustered_tables_are_whole_sorted_and_join_without_a_shuffle(spark, tmp_path):
-    inputs = frame(spark, TABLES["staged_events"], STAGED_EVENT), frame(spark, TABLES["bike_history"], HISTORY)
-    tables = [spark.table(name) for name in cluster_by_bike(*inputs, str(tmp_path), "fleet", buckets=3)]
+    inputs = (
+        frame(spark, TABLES["staged_events"], STAGED_EVENT),
+        frame(spark, TABLES["bike_history"], HISTORY),
+    )
+    tables = [
+        spark.table(name) for name in cluster_by_bike(*inputs, str(tmp_path), "fleet", buckets=3)
+    ]
     orders = ["bikeid", "activity_timestamp"], ["bikeid", "end_timestamp", "eff_timestamp"]
     for rows, table, order in zip(inputs, tables, orders):
         assert bag(table) == bag(rows)

@@ -16,8 +16,15 @@ def run(command, *flags, **options):
 
 
 def test_replaying_the_archive_gives_the_same_history_as_a_backfill(spark, odd_dir, tmp_path):
-    archive, records, streamed, rebuilt = (tmp_path / name for name in ("archive", "records", "streamed", "rebuilt"))
-    run("prepare-archive", source=f"{odd_dir}/bike_trips.parquet", archive=archive, warehouse=rebuilt)
+    archive, records, streamed, rebuilt = (
+        tmp_path / name for name in ("archive", "records", "streamed", "rebuilt")
+    )
+    run(
+        "prepare-archive",
+        source=f"{odd_dir}/bike_trips.parquet",
+        archive=archive,
+        warehouse=rebuilt,
+    )
     run("backfill", archive=archive, warehouse=rebuilt)
     run("publish-archive", archive=archive, target=records, scale=0)
     run("stream", source=records, landing=tmp_path / "landing", warehouse=streamed)
@@ -29,14 +36,31 @@ def test_replaying_the_archive_gives_the_same_history_as_a_backfill(spark, odd_d
 
 
 def test_a_stored_manifest_can_be_loaded_again_elsewhere(spark, tmp_path):
-    land(tmp_path / "landing" / "b" / "1.gz", event("08:00", "start", 10), event("09:00", "stop", 20))
-    write_rows(tmp_path / "queue" / "0.parquet", QUEUE_MESSAGE, [("m", LOADED_AT, notification("1.gz"))])
+    land(
+        tmp_path / "landing" / "b" / "1.gz", event("08:00", "start", 10), event("09:00", "stop", 20)
+    )
+    write_rows(
+        tmp_path / "queue" / "0.parquet", QUEUE_MESSAGE, [("m", LOADED_AT, notification("1.gz"))]
+    )
     files = {"landing": tmp_path / "landing", "url_prefix": "s3://"}
     run("load-and-merge", source=tmp_path / "queue", warehouse=tmp_path / "first", **files)
-    run("load-manifests", manifests=tmp_path / "first" / "manifests", warehouse=tmp_path / "second", label="reload", **files)
+    run(
+        "load-manifests",
+        manifests=tmp_path / "first" / "manifests",
+        warehouse=tmp_path / "second",
+        label="reload",
+        **files,
+    )
     run("merge", warehouse=tmp_path / "second")
-    run("as-of", warehouse=tmp_path / "second", at="2024-01-01T09:30+01:00", output=tmp_path / "answer")
-    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [version("08:00", "09:00", "start", 10)]
+    run(
+        "as-of",
+        warehouse=tmp_path / "second",
+        at="2024-01-01T09:30+01:00",
+        output=tmp_path / "answer",
+    )
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [
+        version("08:00", "09:00", "start", 10)
+    ]
 
 
 def test_a_command_refuses_to_write_beside_an_active_run(warehouse):

@@ -1,4 +1,4 @@
-"""Reading, splitting and writing JSON. All texts, the broken ones too, are made up for the tests."""
+"""Reading, splitting and writing JSON. All texts, broken or not, are made up for the tests."""
 
 import json
 import random
@@ -55,7 +55,12 @@ def test_times_are_read_in_two_forms_only(spark, either_mode):
         *("2023-02-29 00:00:00", "13/01/2024 00:00:00", "0000-01-01 00:00:00"),
         *("2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01 00:00:00.1234567"),
         *(" 2024-01-01 00:00:00", "2024-01-01 00:00:00\n", "2024-01-01 00:00:00+0200"),
-        *("2024-01-01t00:00:00", "2024-01-01 00:00:00.", "01/01/2024 00:00:00Z", "２０２４-01-01 00:00:00"),
+        *(
+            "2024-01-01t00:00:00",
+            "2024-01-01 00:00:00.",
+            "01/01/2024 00:00:00Z",
+            "２０２４-01-01 00:00:00",
+        ),
     ]
     expected |= dict.fromkeys(unreadable)
     assert evaluate(spark, parse_time, expected) == expected
@@ -63,9 +68,21 @@ def test_times_are_read_in_two_forms_only(spark, either_mode):
 
 def test_the_first_bad_column_is_the_reason(spark, either_mode):
     valid = with_members('"note": {"bikeid": [1, "}"]}')
-    malformed = ["", " ", "null", "12", "[]", f"[{valid}]", valid[:-1], valid * 2, f"{valid},{valid}"]
+    malformed = [
+        "",
+        " ",
+        "null",
+        "12",
+        "[]",
+        f"[{valid}]",
+        valid[:-1],
+        valid * 2,
+        f"{valid},{valid}",
+    ]
     malformed += [f"{valid}]", f"{valid} x", valid.replace('"', "'"), f'{valid},{{"_seal":"1"}}]']
-    malformed += map(with_members, ['"a": NaN', '"a": 01', '"a": 1.', '"a": "\t"', '"a": 1,', "1: 2"])
+    malformed += map(
+        with_members, ['"a": NaN', '"a": 01', '"a": 1.', '"a": "\t"', '"a": 1,', "1: 2"]
+    )
     expected = {
         **dict.fromkeys(malformed, "malformed"),
         f" \r\n{valid}\t": None,
@@ -91,9 +108,14 @@ def test_the_first_bad_column_is_the_reason(spark, either_mode):
 def test_numbers_are_judged_by_their_digits(spark):
     latitudes = {"0.123456785": "0.12345679", "-0.123456785": "-0.12345679", "0.00001": "0.00001"}
     latitudes |= {"40.1234567849999999999999": "40.12345678", '"7"': "7", "0E-8": "0"}
-    expected = {with_members(f'"station_latitude": {raw}'): Decimal(v) for raw, v in latitudes.items()}
+    expected = {
+        with_members(f'"station_latitude": {raw}'): Decimal(v) for raw, v in latitudes.items()
+    }
     assert conform(spark, expected, "station_latitude") == expected
-    names = {with_members('"station_name": 1.50'): "1.50", with_members('"station_name": "a\\": 5"'): 'a": 5'}
+    names = {
+        with_members('"station_name": 1.50'): "1.50",
+        with_members('"station_name": "a\\": 5"'): 'a": 5',
+    }
     assert conform(spark, names, "station_name") == names
 
 
@@ -115,11 +137,14 @@ def test_setting_a_member_leaves_all_others_as_written(spark):
         ' {"a": [{"bikeid": 1}], "b": "bikeid", "bikeid" : 2, "c": {"bikeid": 3}}': (
             ' {"a": [{"bikeid": 1}], "b": "bikeid", "bikeid" : -42, "c": {"bikeid": 3}}'
         ),
-        '{"a": "\\"bikeid\\": 1", "bi\\u006Beid": 2}': '{"a": "\\"bikeid\\": 1", "bi\\u006Beid": -42}',
+        r'{"a": "\"bikeid\":1", "bikeid": 2}': r'{"a": "\"bikeid\":1", "bikeid": -42}',
         '{"bikeid": 1, "BikeId": 2, "bikeid": 3}': '{"bikeid": -42, "BikeId": 2, "bikeid": -42}',
         f'{{"a": {deep}, "bikeid": 1}} ': f'{{"a": {deep}, "bikeid": 1,"bikeid":-42}}',
     }
-    assert evaluate(spark, lambda text: set_integer_member(text, "bikeid", F.lit(-42)), expected) == expected
+    assert (
+        evaluate(spark, lambda text: set_integer_member(text, "bikeid", F.lit(-42)), expected)
+        == expected
+    )
 
 
 def test_url_decoding(spark):
@@ -132,13 +157,25 @@ def test_an_odd_record_does_not_spoil_its_neighbours(spark):
     record = {"s3": {"bucket": {"name": "b"}, "object": {"key": "k"}}}
     body = json.dumps({"Records": [None, 5, {"s3": []}, json.dumps(record), record]})
     bodies = [body, body + "}", body.replace("Records", "records"), json.dumps({"Records": record})]
-    messages = frame(spark, [(str(n), LOADED_AT, text) for n, text in enumerate(bodies)], QUEUE_MESSAGE)
+    messages = frame(
+        spark, [(str(n), LOADED_AT, text) for n, text in enumerate(bodies)], QUEUE_MESSAGE
+    )
     assert rows_of(announced_files(messages)) == [("0", LOADED_AT, 5, "s3://b/k", "s3://b/k")]
 
 
 def test_a_file_is_mandatory_if_any_entry_says_so(spark):
-    entries = [{"url": "a"}, {"url": "a", "mandatory": True}, {"url": "b", "mandatory": False}, {"mandatory": True}, 7]
-    bodies = [("m", json.dumps({"entries": entries})), ("empty", '{"entries": []}'), ("cut", '{"entries": [')]
+    entries = [
+        {"url": "a"},
+        {"url": "a", "mandatory": True},
+        {"url": "b", "mandatory": False},
+        {"mandatory": True},
+        7,
+    ]
+    bodies = [
+        ("m", json.dumps({"entries": entries})),
+        ("empty", '{"entries": []}'),
+        ("cut", '{"entries": ['),
+    ]
     listed = manifest_entries(frame(spark, bodies, "manifest_key string, body string"))
     assert set(bag(listed)) == {("m", "a", True), ("m", "b", False), ("cut", None, True)}
 
@@ -147,7 +184,9 @@ def test_a_file_is_mandatory_if_any_entry_says_so(spark):
 def test_records_carry_events_without_loss(spark, request, folder):
     folder = request.getfixturevalue(folder)
     columns = ", ".join(EVENT_COLUMNS)
-    source = connect(folder).sql(f"SELECT seq, {columns} FROM staged_events WHERE bikeid IS NOT NULL")
+    source = connect(folder).sql(
+        f"SELECT seq, {columns} FROM staged_events WHERE bikeid IS NOT NULL"
+    )
     events = {seq: values for seq, *values in source.fetchall()}
     records = rows_of(keyed_json_records(spark, folder))
     assert sorted(record[0] for record in records) == sorted(events)

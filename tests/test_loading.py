@@ -1,4 +1,4 @@
-"""From landed files to staging and on to the history. The broken files are made up for the tests."""
+"""From landed files to the history. The broken files are made up for the tests."""
 
 import json
 from collections import Counter
@@ -22,7 +22,9 @@ from tests.scenes import LOADED_AT, event, land, run_with_crashes, staged, versi
 from tests.support import assert_same_rows, bag, connect, frame, rows_of, write_rows
 
 STORED = [version("07:00", "open", "stop", 5)]
-RIDE, STOP, MOVED = event("08:00", "start", None), event("09:00", "stop", 20), event("09:00", "stop", 21)
+RIDE, STOP, MOVED = (
+    event("08:00", "start", None), event("09:00", "stop", 20), event("09:00", "stop", 21)
+)
 LATE = event("07:30", "repair", None)
 
 
@@ -52,7 +54,9 @@ def messages_in(spark, queue):
 
 
 def manifest(**mandatory_by_key):
-    entries = [{"url": f"s3://b/{key}", "mandatory": flag} for key, flag in mandatory_by_key.items()]
+    entries = [
+        {"url": f"s3://b/{key}", "mandatory": flag} for key, flag in mandatory_by_key.items()
+    ]
     return json.dumps({"entries": entries})
 
 
@@ -71,7 +75,11 @@ def test_a_manifest_loads_wholly_or_not_at_all(spark, landing, warehouse, tmp_pa
     warehouse.staging.append(staged(spark, [LATE]), "earlier")
     run_with_crashes(lambda: load_manifests(documents, landing, warehouse, "reload"))
 
-    loaded = [(key, "s3://b/1.gz", n, *row) for key in ("good", "twice") for n, row in ((1, RIDE), (3, STOP))]
+    loaded = [
+        (key, "s3://b/1.gz", n, *row)
+        for key in ("good", "twice")
+        for n, row in ((1, RIDE), (3, STOP))
+    ]
     staging = warehouse.staging.read().select("manifest_key", "url", "object_no", *EVENT_COLUMNS)
     assert bag(staging) == Counter([(None, None, None, *LATE), *loaded])
     assert sorted(rows_of(warehouse.load_failures.read())) == [
@@ -88,7 +96,9 @@ def test_a_manifest_loads_wholly_or_not_at_all(spark, landing, warehouse, tmp_pa
 
 
 @pytest.mark.parametrize("keep_staged", [False, True])
-def test_the_scheduled_load_survives_a_crash_at_every_commit(spark, landing, warehouse, queue, keep_staged):
+def test_the_scheduled_load_survives_a_crash_at_every_commit(
+    spark, landing, warehouse, queue, keep_staged
+):
     warehouse.history.replace(frame(spark, STORED, HISTORY))
     send(
         queue,
@@ -100,16 +110,25 @@ def test_the_scheduled_load_survives_a_crash_at_every_commit(spark, landing, war
     )
 
     def job():
-        assert load_and_merge(messages_in(spark, queue), landing, Warehouse(spark, warehouse.root), keep_staged=keep_staged)
+        assert load_and_merge(
+            messages_in(spark, queue),
+            landing,
+            Warehouse(spark, warehouse.root),
+            keep_staged=keep_staged,
+        )
 
     crashes = run_with_crashes(job)
     commits_after_the_import = len(list(Path(warehouse.root).glob("*/commits/[0-9]*"))) - 1
     assert crashes == 2 * commits_after_the_import
     runs = [RIDE, STOP, MOVED, MOVED], [LATE]
-    assert bag(warehouse.history.read()) == Counter(brute_force.merge(brute_force.merge(STORED, runs[0]), runs[1]))
+    assert bag(warehouse.history.read()) == Counter(
+        brute_force.merge(brute_force.merge(STORED, runs[0]), runs[1])
+    )
     kept = [(*row, True) for run in runs for row in run] if keep_staged else []
     assert bag(warehouse.staging.read().select(*EVENT_COLUMNS, "processed")) == Counter(kept)
-    assert rows_of(warehouse.load_failures.read()) == [("2024-05-06T090500_000000.json", "s3://b/gone.gz", "missing_file")]
+    assert rows_of(warehouse.load_failures.read()) == [
+        ("2024-05-06T090500_000000.json", "s3://b/gone.gz", "missing_file")
+    ]
     assert warehouse.quarantine.read().count() == 2
 
 
@@ -129,7 +148,8 @@ def test_manifests_are_stored_once_and_late_messages_get_their_own(spark, queue,
         drain_queue(messages_in(spark, queue), manifests, str(tmp_path / checkpoint))
     send(queue, (2, notification("c")))
     drain_queue(messages_in(spark, queue), manifests, str(tmp_path / "kept"))
-    assert {file.name: json.loads(file.read_text()) for file in (tmp_path / "manifests").glob("[!.]*")} == {
+    stored = (tmp_path / "manifests").glob("[!.]*")
+    assert {file.name: json.loads(file.read_text()) for file in stored} == {
         "2024-05-06T090000_000000.json": json.loads(manifest(a=True, b=True)),
         "2024-05-06T090000_000001.json": json.loads(manifest(c=True)),
     }

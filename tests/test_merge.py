@@ -89,12 +89,20 @@ CASES = {
 @pytest.mark.parametrize(("stored", "batch", "expected"), CASES.values(), ids=CASES)
 def test_merge_rules(spark, stored, batch, expected):
     assert Counter(brute_force.merge(stored, batch)) == Counter(expected)
-    assert bag(merge_history(frame(spark, stored, HISTORY), staged(spark, batch), BIKES)) == Counter(expected)
+    assert bag(
+        merge_history(frame(spark, stored, HISTORY), staged(spark, batch), BIKES)
+    ) == Counter(expected)
 
 
 def test_unusable_events_say_why(spark):
-    events = staged(spark, [event(None, "stop", 1, bike=None), event(None, "stop", 1), event("08:00", "stop", 1)])
-    assert rows_of(unusable_events(events, BIKES).select("seq", "reject_reason")) == [(0, "no_key"), (1, "no_time")]
+    events = staged(
+        spark,
+        [event(None, "stop", 1, bike=None), event(None, "stop", 1), event("08:00", "stop", 1)],
+    )
+    assert rows_of(unusable_events(events, BIKES).select("seq", "reject_reason")) == [
+        (0, "no_key"),
+        (1, "no_time"),
+    ]
 
 
 def test_change_feed_names_each_kind_of_change(spark):
@@ -108,10 +116,21 @@ def test_change_feed_names_each_kind_of_change(spark):
 
 def test_close_delete_insert_equals_the_merge_for_events_in_order(spark):
     history = frame(spark, [RIDE, PARKED], HISTORY)
-    batch = staged(spark, [event("10:00", "start", 20), event("11:00", "stop", 30), event("07:00", "stop", 5, bike=2)])
+    batch = staged(
+        spark,
+        [
+            event("10:00", "start", 20),
+            event("11:00", "stop", 30),
+            event("07:00", "stop", 5, bike=2),
+        ],
+    )
     cut, fresh = closing.closing_rows(history, batch, BIKES), build_history(batch, BIKES)
     merged = bag(merge_history(history, batch, BIKES))
-    assert bag(closing.drop_superseded(history, cut, BIKES)) + bag(closing.union_versions(fresh, cut, BIKES)) == merged
+    assert (
+        bag(closing.drop_superseded(history, cut, BIKES))
+        + bag(closing.union_versions(fresh, cut, BIKES))
+        == merged
+    )
     assert bag(closing.close_versions(history, batch, BIKES)) + bag(fresh) == merged
 
 
@@ -129,14 +148,18 @@ def test_a_stored_table_follows_the_rules_through_folds_and_snapshots(spark, war
     assert {"fold", "snapshot"} <= {commit.kind for commit in table.log.commits()[1:]}
 
 
-def test_many_short_histories_follow_the_rules_within_and_after_a_backlog(spark, warehouse, any_size):
+def test_many_short_histories_follow_the_rules_within_and_after_a_backlog(
+    spark, warehouse, any_size
+):
     draw, clocks = OddRows(3), [f"0{hour}:00" for hour in range(7)]
 
     def some(make):
         return [make(bike) for bike in range(600) for _ in range(draw.randrange(4))]
 
     def damaged_version(bike):
-        start, end = draw.choice([*clocks, None]), draw.choice([*clocks, "open", "open", "open", None])
+        start, end = (
+            draw.choice([*clocks, None]), draw.choice([*clocks, "open", "open", "open", None])
+        )
         return version(start, end, "stop", 1, bike)
 
     expected, table = some(damaged_version), warehouse.history
@@ -144,7 +167,11 @@ def test_many_short_histories_follow_the_rules_within_and_after_a_backlog(spark,
     for labels in (["first"], ["second", "third"]):
         with table.backlog():
             for label in labels:
-                batch = some(lambda bike: event(draw.choice(clocks), "start", draw.choice([2, 3, None]), bike))
+                batch = some(
+                    lambda bike: event(
+                        draw.choice(clocks), "start", draw.choice([2, 3, None]), bike
+                    )
+                )
                 expected = brute_force.merge(expected, batch)
                 table.merge(staged(spark, batch), label)
             assert bag(table.read()) == Counter(expected)

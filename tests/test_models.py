@@ -1,4 +1,4 @@
-"""Each model beats a simple rule on rows that it has not seen, and copes with odd or no training."""
+"""Each model beats a simple rule on unseen rows, and copes with odd or no training."""
 
 from datetime import datetime, timedelta
 
@@ -19,7 +19,11 @@ from tests.support import assert_same_rows, connect, rows_of
 
 @pytest.fixture(scope="module")
 def trips(data_dir):
-    return pd.read_parquet(f"{data_dir}/bike_trips.parquet").drop_duplicates("trip_id").set_index("trip_id")
+    return (
+        pd.read_parquet(f"{data_dir}/bike_trips.parquet")
+        .drop_duplicates("trip_id")
+        .set_index("trip_id")
+    )
 
 
 def past_and_future(trips):
@@ -37,7 +41,9 @@ def test_ride_duration_beats_the_median(spark, data_dir, trips):
 
 def test_ride_destination_beats_each_stations_favourite(spark, data_dir, trips):
     past, future = past_and_future(trips.dropna(subset="start_station_id"))
-    favourites = past.groupby("start_station_id").stop_station_id.agg(lambda stops: stops.mode().min())
+    favourites = past.groupby("start_station_id").stop_station_id.agg(
+        lambda stops: stops.mode().min()
+    )
     result = predictions.predict_ride_destination(spark, data_dir).toPandas()
     assert sorted(result.trip_id) == sorted(future.index)
     assert result.predicted_station_id.isin(past.stop_station_id.dropna()).all()
@@ -48,13 +54,23 @@ def test_ride_destination_beats_each_stations_favourite(spark, data_dir, trips):
 def test_the_forecast_beats_each_stations_mean(spark, data_dir, trips):
     past, future = past_and_future(trips.dropna(subset="start_station_id"))
     result = predictions.forecast_station_departures(spark, data_dir).toArrow().to_pandas()
-    assert result.groupby("station_id").hour_start.nunique().to_dict() == dict.fromkeys(past.start_station_id, 168)
-    actual = future.groupby(["start_station_id", future.start_timestamp.dt.floor("h")]).size().to_dict()
-    assert list(result.actual_departures) == [actual.get(key, 0) for key in zip(result.station_id, result.hour_start)]
+    assert (
+        result.groupby("station_id").hour_start.nunique().to_dict()
+        == dict.fromkeys(past.start_station_id, 168)
+    )
+    actual = (
+        future.groupby(["start_station_id", future.start_timestamp.dt.floor("h")]).size().to_dict()
+    )
+    assert list(result.actual_departures) == [
+        actual.get(key, 0) for key in zip(result.station_id, result.hour_start)
+    ]
     recent = past[past.start_timestamp >= TRIP_SPLIT - timedelta(21)]
     mean = result.station_id.map(recent.start_station_id.value_counts() / (21 * 24)).fillna(0)
     assert (result.forecast_departures >= 0).all()
-    assert ((result.forecast_departures - result.actual_departures) ** 2).sum() < 0.95 * ((mean - result.actual_departures) ** 2).sum()
+    assert (
+        ((result.forecast_departures - result.actual_departures) ** 2).sum()
+        < 0.95 * ((mean - result.actual_departures) ** 2).sum()
+    )
 
 
 def test_long_stays_get_higher_probabilities(spark, data_dir):
@@ -68,7 +84,9 @@ def test_long_stays_get_higher_probabilities(spark, data_dir):
     assert_same_rows(result.drop("long_probability"), connect(data_dir), stays)
     rows = result.to_pandas()
     long, short = rows.is_long.sum(), (~rows.is_long).sum()
-    area_under_curve = (rows.long_probability.rank()[rows.is_long].sum() - long * (long + 1) / 2) / (long * short)
+    area_under_curve = (
+        (rows.long_probability.rank()[rows.is_long].sum() - long * (long + 1) / 2) / (long * short)
+    )
     assert rows.long_probability.between(0, 1).all()
     assert area_under_curve > 0.7
 
@@ -76,16 +94,26 @@ def test_long_stays_get_higher_probabilities(spark, data_dir):
 def test_a_stays_prediction_ignores_later_events(spark, data_dir):
     events = read_table(spark, data_dir, "staged_events")
     shortened = events.where(F.col("activity_timestamp").cast("date") < "2024-03-01")
-    whole, early = ({row[:2]: row[3] for row in rows_of(predict_long_stays(e, STAY_SPLIT))} for e in (events, shortened))
+    whole, early = (
+        {row[:2]: row[3] for row in rows_of(predict_long_stays(e, STAY_SPLIT))}
+        for e in (events, shortened)
+    )
     assert early and early == pytest.approx({stay: whole[stay] for stay in early})
 
 
 def test_station_clusters_are_tight(spark, data_dir, trips):
     arrivals = pd.crosstab(trips.stop_station_id, trips.stop_timestamp.dt.hour)
     arrivals = arrivals[arrivals.sum(axis=1) >= 20]
-    result = predictions.cluster_station_profiles(spark, data_dir).toPandas().set_index("station_id").sort_index()
+    result = (
+        predictions.cluster_station_profiles(spark, data_dir)
+        .toPandas()
+        .set_index("station_id")
+        .sort_index()
+    )
     assert result.arrivals.to_dict() == arrivals.sum(axis=1).to_dict()
-    profiles, clusters = arrivals.div(arrivals.sum(axis=1), axis=0).to_numpy(), result.cluster_no.to_numpy()
+    profiles, clusters = (
+        arrivals.div(arrivals.sum(axis=1), axis=0).to_numpy(), result.cluster_no.to_numpy()
+    )
     assert set(clusters) == {0, 1, 2}
     centres = np.array([profiles[clusters == number].mean(axis=0) for number in range(3)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
@@ -96,21 +124,38 @@ def test_station_clusters_are_tight(spark, data_dir, trips):
 def test_a_shared_id_and_a_broken_bike_lead_the_suspects(spark, data_dir):
     # A bike, made up for the test, that every rider returns within seconds.
     attempts = [datetime(2024, 2, 1) + timedelta(hours=hours) for hours in range(60)]
-    broken = [(-1, t + timedelta(seconds=s), kind, *station(1)) for t in attempts for s, kind in ((0, "start"), (20, "stop"))]
+    broken = [
+        (-1, t + timedelta(seconds=s), kind, *station(1))
+        for t in attempts
+        for s, kind in ((0, "start"), (20, "stop"))
+    ]
     events = read_table(spark, data_dir, "staged_events")
     shared_id = events.groupBy("bikeid").count().orderBy(F.desc("count")).first().bikeid
     history = read_table(spark, data_dir, "bike_history")
-    ranked = rank_faulty_bikes(history, events.union(staged(spark, broken))).toPandas().sort_values("fault_rank")
+    ranked = (
+        rank_faulty_bikes(history, events.union(staged(spark, broken)))
+        .toPandas()
+        .sort_values("fault_rank")
+    )
     assert list(ranked.fault_rank) == list(range(1, len(ranked) + 1))
     assert ranked.score.is_monotonic_decreasing
-    assert dict(zip(ranked.bikeid[:2], ranked.main_symptom)) == {-1: "aborted_rides", shared_id: "jumps"}
+    assert dict(zip(ranked.bikeid[:2], ranked.main_symptom)) == {
+        -1: "aborted_rides",
+        shared_id: "jumps",
+    }
     assert ranked.is_suspect.mean() < 0.15
 
 
-@pytest.mark.parametrize("split", [datetime(2024, 1, 22), datetime(1900, 1, 1)], ids=["odd", "none"])
+@pytest.mark.parametrize(
+    "split", [datetime(2024, 1, 22), datetime(1900, 1, 1)], ids=["odd", "none"]
+)
 @pytest.mark.parametrize(
     "model",
-    [predictions.predict_ride_duration, predictions.forecast_station_departures, predictions.predict_long_stay],
+    [
+        predictions.predict_ride_duration,
+        predictions.forecast_station_departures,
+        predictions.predict_long_stay,
+    ],
     ids=lambda model: model.__name__,
 )
 def test_predictions_are_finite_with_odd_or_no_training(spark, odd_dir, model, split):
@@ -120,5 +165,12 @@ def test_predictions_are_finite_with_odd_or_no_training(spark, odd_dir, model, s
 def test_the_other_models_cope_with_odd_rows(spark, odd_dir):
     untrained = predictions.predict_ride_destination(spark, odd_dir, datetime(1900, 1, 1))
     assert {row[-1] for row in rows_of(untrained)} == {None}
-    assert {row[-1] for row in rows_of(predictions.cluster_station_profiles(spark, odd_dir))} <= {0, 1, 2}
-    assert all(0 <= score < np.inf for (score,) in rows_of(predictions.detect_faulty_bikes(spark, odd_dir).select("score")))
+    assert {row[-1] for row in rows_of(predictions.cluster_station_profiles(spark, odd_dir))} <= {
+        0,
+        1,
+        2,
+    }
+    assert all(
+        0 <= score < np.inf
+        for (score,) in rows_of(predictions.detect_faulty_bikes(spark, odd_dir).select("score"))
+    )

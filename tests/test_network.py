@@ -28,7 +28,9 @@ def test_flow_rank_is_the_stationary_distribution(spark, folder):
     routes = [trip[:2] for trip in routed_trips(folder)]
     arrivals = Counter(target for _, target in routes)
     ranked = rows_of(station_flow_rank(spark, folder))
-    assert {station: score for station, score, _ in ranked} == pytest.approx(brute_force.page_rank(routes), rel=1e-8)
+    assert {station: score for station, score, _ in ranked} == pytest.approx(
+        brute_force.page_rank(routes), rel=1e-8
+    )
     assert all(trips_in == arrivals[station] for station, _, trips_in in ranked)
 
 
@@ -51,15 +53,25 @@ def test_travel_times_equal_those_of_dijkstra(spark, folder):
     ]
     stations = {station for leg in legs for station in leg[:2]}
     departures = Counter(leg[0] for leg in legs)
-    hubs = sorted(stations, key=lambda station: (-departures[station], station))[: ceil(len(stations) / 100)]
-    reached = {node: (micros / 1e6, hops) for node, (micros, hops) in brute_force.shortest_paths(legs, hubs).items()}
-    expected = [(station, station in hubs, *reached.get(station, (None, None))) for station in stations]
+    hubs = sorted(stations, key=lambda station: (-departures[station], station))[
+        : ceil(len(stations) / 100)
+    ]
+    reached = {
+        node: (micros / 1e6, hops)
+        for node, (micros, hops) in brute_force.shortest_paths(legs, hubs).items()
+    }
+    expected = [
+        (station, station in hubs, *reached.get(station, (None, None))) for station in stations
+    ]
     assert bag(hub_travel_times(spark, folder)) == Counter(expected)
 
 
 def test_of_equally_cheap_paths_the_one_with_fewer_hops_counts(spark, as_if_huge):
     edges = [(0, 1, 1), (1, 2, 1), (2, 3, 1), (0, 2, 2), (0, 3, 9), (9, 0, 1), (0, 4, 1), (4, 0, 1)]
-    paths = shortest_paths(frame(spark, edges, "source bigint, target bigint, cost bigint"), frame(spark, [(0,)], "node bigint"))
+    paths = shortest_paths(
+        frame(spark, edges, "source bigint, target bigint, cost bigint"),
+        frame(spark, [(0,)], "node bigint"),
+    )
     assert sorted(rows_of(paths)) == [(0, 0, 0), (1, 1, 1), (2, 2, 1), (3, 3, 2), (4, 1, 1)]
 
 

@@ -21,10 +21,21 @@ def crowded_dir(tmp_path_factory):
     bikes = [*[100] * 30_000, *[101] * 1_010, *[102] * 490, *range(1_000, 69_500)]
     draw.shuffle(bikes)
     events = [
-        (1_000 + n, LOADS[0], bike, first + timedelta(draw.randrange(21)), "stop", *station(10), None)
+        (
+            1_000 + n,
+            LOADS[0],
+            bike,
+            first + timedelta(draw.randrange(21)),
+            "stop",
+            *station(10),
+            None,
+        )
         for n, bike in enumerate(bikes)
     ]
-    versions = [(1, first, first + timedelta(seconds=draw.lognormvariate(7, 2)), "stop", *station(10)) for _ in bikes]
+    versions = [
+        (1, first, first + timedelta(seconds=draw.lognormvariate(7, 2)), "stop", *station(10))
+        for _ in bikes
+    ]
     write_rows(folder / "staged_events.parquet" / "more.parquet", STAGED_EVENT, events)
     write_rows(folder / "bike_history.parquet" / "more.parquet", HISTORY, versions)
     return str(folder)
@@ -59,7 +70,9 @@ def test_duration_quantiles(spark, folder):
         assert count == len(lengths) and estimates == sorted(estimates)
         slack = 0.005 * count + 1
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
-            first_place, last_place = bisect_left(lengths, estimate) + 1, bisect_right(lengths, estimate)
+            first_place, last_place = (
+                bisect_left(lengths, estimate) + 1, bisect_right(lengths, estimate)
+            )
             assert first_place <= last_place
             assert first_place - slack <= quantile * count <= last_place + slack
 
@@ -67,7 +80,9 @@ def test_duration_quantiles(spark, folder):
 def test_hot_keys(spark, folder):
     truth = by_first_two(connect(folder).sql(staging_sql.ROWS_PER_LOAD_AND_BIKE).fetchall())
     reported = by_first_two(rows_of(staging.approx_hot_keys(spark, folder)))
-    assert {key for key, (rows, load_rows) in truth.items() if rows >= 0.01 * load_rows} <= reported.keys()
+    assert {
+        key for key, (rows, load_rows) in truth.items() if rows >= 0.01 * load_rows
+    } <= reported.keys()
     for key, (load_rows, estimate) in reported.items():
         rows, true_load_rows = truth[key]
         assert load_rows == true_load_rows

@@ -34,7 +34,9 @@ def a_third_in_one_key(spark):
 @pytest.fixture
 def points(spark):
     draw = random.Random(0)
-    places = {(draw.choice([1, 1, 1, None, None, 2, n]), draw.randrange(-50, 50)) for n in range(300)}
+    places = {
+        (draw.choice([1, 1, 1, None, None, 2, n]), draw.randrange(-50, 50)) for n in range(300)
+    }
     rows = [(*place, draw.choice([None, *range(-3, 9)])) for place in places]
     return frame(spark, rows, "key bigint, at bigint, value bigint")
 
@@ -71,7 +73,9 @@ def test_link_equals_lead(points, as_if_huge):
     following = F.lead(F.struct("at", "value")).over(Window.partitionBy("key").orderBy("at"))
     linked, plain = timeline.link(points, ["value"]), points.withColumn(NEXT, following)
     assert len(timeline.cuts) > 5
-    assert bag(linked.withColumn(NEXT, F.to_json(NEXT))) == bag(plain.withColumn(NEXT, F.to_json(NEXT)))
+    assert bag(linked.withColumn(NEXT, F.to_json(NEXT))) == bag(
+        plain.withColumn(NEXT, F.to_json(NEXT))
+    )
 
 
 @pytest.mark.parametrize("backward", [False, True])
@@ -83,8 +87,12 @@ def test_accumulate_equals_a_running_window(points, as_if_huge, include_current,
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
     totals = {total.__name__: (total, F.col("value")) for total in (F.min, F.max, F.sum)}
-    sliced = Timeline.measure(points, ["key"], "at").accumulate(points, totals, include_current, backward)
-    assert bag(sliced) == bag(points.select("*", *(total(value).over(window) for total, value in totals.values())))
+    sliced = Timeline.measure(points, ["key"], "at").accumulate(
+        points, totals, include_current, backward
+    )
+    assert bag(sliced) == bag(
+        points.select("*", *(total(value).over(window) for total, value in totals.values()))
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

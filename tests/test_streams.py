@@ -60,7 +60,9 @@ def test_restarts_crashes_and_empty_batches_change_nothing(spark, odd_dir, tmp_p
     )
 
     def catch_up():
-        return job(spark.readStream.schema(schema).parquet(str(tmp_path / "in")), str(tmp_path / "out"))
+        return job(
+            spark.readStream.schema(schema).parquet(str(tmp_path / "in")), str(tmp_path / "out")
+        )
 
     for number, rows in enumerate([first, [], second, third]):
         write_rows(tmp_path / "in" / f"{number}.parquet", schema, rows)
@@ -72,7 +74,9 @@ def test_restarts_crashes_and_empty_batches_change_nothing(spark, odd_dir, tmp_p
 
 
 def test_the_continuous_flow_takes_up_records_as_they_arrive(spark, warehouse, tmp_path):
-    batches = [event("08:00", "start", None)], [event("09:00", "stop", 20), event("09:00", "stop", 21)]
+    batches = (
+        [event("08:00", "start", None)], [event("09:00", "stop", 20), event("09:00", "stop", 21)]
+    )
     # Two payloads that are made up to be rejected.
     payloads = [as_json(batches[0][0]), "junk", "{}"], list(map(as_json, batches[1]))
     (tmp_path / "in").mkdir()
@@ -85,10 +89,13 @@ def test_the_continuous_flow_takes_up_records_as_they_arrive(spark, warehouse, t
     flow.start()
     try:
         for number, texts in enumerate(payloads):
-            rows = [(10 * number + n, "a", LOADS[number], "1", text) for n, text in enumerate(texts)]
+            rows = [
+                (10 * number + n, "a", LOADS[number], "1", text) for n, text in enumerate(texts)
+            ]
             write_rows(tmp_path / "in" / f"{number}.parquet", STREAM_RECORD, rows)
             deadline = time.monotonic() + 120
-            while len(warehouse.history.log.commits()) <= number:
+            # Each merge commits its versions and then its patches.
+            while len(warehouse.history.log.commits()) < 2 * (number + 1):
                 assert flow.is_alive() and time.monotonic() < deadline
                 time.sleep(0.1)
     finally:
@@ -99,4 +106,7 @@ def test_the_continuous_flow_takes_up_records_as_they_arrive(spark, warehouse, t
     expected = brute_force.merge(brute_force.merge([], batches[0]), batches[1])
     assert bag(warehouse.history.read()) == Counter(expected)
     assert rows_of(warehouse.quarantine.read()) == [("a", 2, "{}", "bikeid")]
-    assert {file.parent.name for file in (tmp_path / "landing").glob("*/*.gz")} == {"prefix=data", "prefix=error"}
+    assert {file.parent.name for file in (tmp_path / "landing").glob("*/*.gz")} == {
+        "prefix=data",
+        "prefix=error",
+    }

@@ -28,7 +28,9 @@ def test_a_label_is_written_once_even_after_a_restart(spark, tmp_path):
 
 def test_a_write_that_fails_halfway_is_never_seen(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
-    failing = spark.range(100).where((F.col("id") < 99) | F.raise_error("made up for the test").isNull())
+    failing = spark.range(100).where(
+        (F.col("id") < 99) | F.raise_error("made up for the test").isNull()
+    )
     with pytest.raises(PySparkException):
         table.append(failing, "batch")
     assert table.read().isEmpty()
