@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from spanledger.analytics.rides import ROUTE, distinct_trips, route_counts, timed_trips
 from spanledger.functions.text import present
 from spanledger.functions.times import micros_between
-from spanledger.operators.graph import connected_components, nodes_of, page_rank, shortest_paths
+from spanledger.operators.graph import connected_components, nodes_of, shortest_paths
+from spanledger.operators.page_rank import page_rank
 from spanledger.operators.ranking import rank_descending
 from spanledger.session import materialize, materialize_counted
 

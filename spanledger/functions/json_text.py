@@ -41,7 +41,7 @@ def parse_object(text: Column, members: str, exact_numbers: bool = False) -> Col
     hash. That seal is reached, in second place, only if nothing but white space follows the object.
 
     Args:
-        members: The members to read, as a DDL list of ``string`` or ``variant`` fields.
+        members: The members to read, as DDL. ``string`` and ``variant`` take any value.
         exact_numbers: Read members' numbers as strings of their digits, just as they were written.
     """
     seal = F.xxhash64(text).cast("string")

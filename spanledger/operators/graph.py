@@ -8,9 +8,7 @@ many times, so pass stored or materialized ones.
 from __future__ import annotations
 
 import itertools
-from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +20,6 @@ from spanledger.session import (
     materialize_observed,
 )
 
-# Steps of the random walk between two extrapolations.
-_WALK_STEPS = 8
-
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """The distinct ends of the edges, as ``node``."""
@@ -109,70 +104,3 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         )
         improved = seen["improved"]
     return best.drop("improved")
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node``. Edges are unique and have a ``weight``.
-
-    A walk that is stuck jumps just as a bored one does, so losing its mass and scaling the result
-    to 1 is exact, and no step needs a global sum. Every few steps the iterates are extrapolated,
-    which saves more than half of the steps on networks that fall into loosely joined towns.
-
-    Args:
-        tolerance: The mean change per step, relative to the mean score, at which to stop.
-    """
-    scores, node_count = materialize_counted(nodes_of(edges).withColumn("score", F.lit(1.0)))
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = join_lookup(edges, outflow, ["source"], max_lookup_rows=node_count).select(
-        F.col("source").alias("node"),
-        "target",
-        (damping * F.col("weight") / F.col("outflow")).alias("share"),
-    )
-    from_node = LookupJoin(materialize(shares), ["node"])
-
-    def push(mass: DataFrame) -> DataFrame:
-        sent = from_node(mass, max_lookup_rows=node_count)
-        return sent.select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
-        )
-
-    def total(*parts: DataFrame) -> DataFrame:
-        return materialize(
-            reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("score").alias("score"))
-        )
-
-    def scaled(mass: DataFrame, factor: float) -> DataFrame:
-        return mass.withColumn("score", F.col("score") * factor)
-
-    while node_count:
-        changes = [total(push(scores), scores.withColumn("score", 1 - damping - F.col("score")))]
-        if changes[0].agg(F.avg(F.abs("score"))).first()[0] <= tolerance:
-            break
-        for _ in range(_WALK_STEPS):
-            changes.append(total(push(changes[-1])))
-        scores = total(scores, *map(scaled, changes, _extrapolation_weights(changes)))
-    return scaled(scores, 1 / (scores.agg(F.sum("score")).first()[0] or 1))
-
-
-def _extrapolation_weights(changes: list[DataFrame]) -> list[float]:
-    """How much of each successive change to apply so that the change left over is least.
-
-    This is reduced-rank extrapolation. It needs only the inner products of the changes.
-    """
-    size = len(changes)
-    numbered = (change.withColumn("step", F.lit(step)) for step, change in enumerate(changes))
-    by_node = reduce(DataFrame.unionByName, numbered).groupBy("node").agg(
-        *(
-            F.sum(F.when(F.col("step") == i, F.col("score")).otherwise(0.0)).alias(f"step_{i}")
-            for i in range(size)
-        )
-    )
-    products = by_node.selectExpr(
-        *(f"sum(step_{i} * step_{j})" for i in range(size) for j in range(size))
-    )
-    gram = np.array(products.first()).reshape(size, size)
-    norms = np.sqrt(np.diag(gram))
-    if not norms.all():
-        return [1.0] * size
-    mix = np.linalg.solve(gram / np.outer(norms, norms) + 1e-13 * np.eye(size), 1 / norms) / norms
-    return np.cumsum((mix / mix.sum())[::-1])[::-1].tolist()

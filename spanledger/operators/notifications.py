@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.json_text import parse_object
 from spanledger.functions.text import present, url_decode
+from spanledger.operators.ingest import with_computed
+from spanledger.schemas import MANIFEST_ENTRY, NOTIFICATION_RECORD
 
 
-def _elements(member: str) -> Column:
-    """The elements of an array in ``body``, untyped so that an odd one cannot spoil the others."""
-    return parse_object(F.col("body"), f"{member} variant")[member].try_cast("array<variant>")
-
-
-def _text_at(path: str) -> Column:
-    return F.try_variant_get("element", path, "string")
+def _elements(member: str, schema: str) -> Column:
+    """An array in ``body``. Its elements are typed one by one, so an odd one spoils no other."""
+    elements = parse_object(F.col("body"), f"{member} array<variant>")[member]
+    return F.transform(elements, lambda element: element.try_cast(f"struct<{schema}>"))
 
 
 def announced_files(messages: DataFrame) -> DataFrame:
@@ -24,11 +23,10 @@ def announced_files(messages: DataFrame) -> DataFrame:
     Returns:
         ``message_id``, ``sent_at``, ``record_no``, the ``url`` as written and the ``decoded_url``.
     """
-    records = messages.select(
-        "message_id", "sent_at", F.posexplode(_elements("Records")).alias("place", "element")
-    )
-    bucket_url = F.concat(F.lit("s3://"), _text_at("$.s3.bucket.name"), F.lit("/"))
-    key = _text_at("$.s3.object.key")
+    elements = F.posexplode(_elements("Records", NOTIFICATION_RECORD)).alias("place", "record")
+    records = messages.select("message_id", "sent_at", elements)
+    bucket_url = F.concat(F.lit("s3://"), "record.s3.bucket.name", F.lit("/"))
+    key = F.col("record.s3.object.key")
     return records.select(
         "message_id",
         "sent_at",
@@ -44,20 +42,13 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
     A file is mandatory if any of its entries says so. A manifest that cannot be read gives a single
     mandatory entry without a URL, which no load can satisfy.
     """
-    unreadable = F.array(F.lit(None).cast("variant"))
-    elements = manifests.select(
-        "manifest_key", F.inline(F.array(F.struct(_elements("entries").alias("entries"))))
-    ).select(
-        "manifest_key",
-        F.col("entries").isNull().alias("is_unreadable"),
-        F.explode(F.coalesce("entries", unreadable)).alias("element"),
-    )
-    is_mandatory = F.col("is_unreadable") | _text_at("$.mandatory").eqNullSafe("true")
+    documents = with_computed(manifests, "entries", _elements("entries", MANIFEST_ENTRY))
+    is_unreadable = F.col("entries").isNull().alias("is_unreadable")
     return (
-        elements.withColumn("url", _text_at("$.url"))
+        documents.select("manifest_key", is_unreadable, F.inline_outer("entries"))
         .where(present("url") | F.col("is_unreadable"))
         .groupBy("manifest_key", "url")
-        .agg(F.bool_or(is_mandatory).alias("mandatory"))
+        .agg(F.max(F.greatest("mandatory", "is_unreadable")).alias("mandatory"))
     )
 
 

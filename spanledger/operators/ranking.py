@@ -36,8 +36,8 @@ def rank_descending(rows: DataFrame, value: str, row_id: str, name: str) -> Data
 
     A row's rank is the number of rows with a greater value plus its place among its equals.
     """
-    tally = rows.groupBy(value).agg(F.count("*").alias("_equal")).withColumn("_all", F.lit(0))
-    ahead = Timeline.measure(tally, ["_all"], value).accumulate(
+    tally = rows.groupBy(value).agg(F.count("*").alias("_equal"))
+    ahead = Timeline.measure(tally, [], value).accumulate(
         tally, {"_ahead": (F.sum, F.col("_equal"))}, include_current=False, backward=True
     )
     placed = Timeline.measure(rows, [value], row_id).accumulate(

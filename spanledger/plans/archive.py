@@ -15,12 +15,12 @@ from spanledger.operators.records import lines_to_records, trips_to_events
 from spanledger.schemas import BIKES, REJECT_REASON
 from spanledger.session import materialize_observed
 from spanledger.sources.archive import read_archive_lines, write_archive
+from spanledger.sources.history_table import HistoryTable
 from spanledger.sources.quarantine import Quarantine
-from spanledger.sources.tables import HistoryTable
 
 
 def prepare_archive(trips: DataFrame, archive_root: str, quarantine: Quarantine) -> None:
-    """Store the start and stop events of ``trips``, which must hold all events of their dates."""
+    """Archive the start and stop events of ``trips``, quarantining those without bike or time."""
     events = trips_to_events(trips)
     quarantine.keep_rows(unusable_events(events, BIKES), "trips", "trip_id")
     write_archive(usable_events(events, BIKES), archive_root)

@@ -17,12 +17,11 @@ from spanledger.schemas import EVENT, EVENT_COLUMNS
 from spanledger.session import materialize_observed
 from spanledger.sources.landing import LandingArea
 from spanledger.sources.quarantine import Quarantine
+from spanledger.sources.tables import SnapshotTable
 from spanledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-DATED_EVENT = f"{EVENT}, copies bigint, event_date date"
-
 
 def valid_events(files: DataFrame, quarantine: Quarantine) -> DataFrame:
     """The valid events in the files (``url``, ``body``). All other objects are quarantined."""
@@ -64,19 +63,18 @@ def load_manifests(
     warehouse.staging.append(stamped, label)
 
 
-def compact_landing(landing: LandingArea, target: str, quarantine: Quarantine) -> None:
-    """Rewrite all landed files as one Parquet table of distinct events, with a folder per date.
+def compact_landing(landing: LandingArea, root: str, quarantine: Quarantine) -> SnapshotTable:
+    """Rewrite all landed files as one table of distinct events, with a Parquet folder per date.
 
-    ``copies`` says how many objects gave each event. Running it again replaces the same dates.
+    ``copies`` says how many objects gave each event. Running it again replaces the table.
     """
-    (
-        valid_events(landing.read().select("url", "body"), quarantine)
+    schema = f"{EVENT}, copies bigint, event_date date"
+    table = SnapshotTable(landing.spark, root, schema, partition_by=["event_date"])
+    table.replace(
+        valid_events(landing.read(), quarantine)
         .groupBy(*EVENT_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .withColumn("event_date", F.col("activity_timestamp").cast("date"))
         .hint("rebalance", "event_date")
-        .write.partitionBy("event_date")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(target)
     )
+    return table

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from spanledger.operators import maintenance
 from spanledger.sources.clustered import write_clustered
+from spanledger.sources.history_table import HistoryTable
 from spanledger.sources.quarantine import Quarantine
-from spanledger.sources.tables import HistoryTable
 from spanledger.spec import END, START
 
 

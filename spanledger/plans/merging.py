@@ -13,9 +13,10 @@ from spanledger.operators.merge import late_events
 from spanledger.operators.staging import PROCESSED, mark_processed, unprocessed
 from spanledger.session import materialize_counted
 from spanledger.sources.batches import Batch
+from spanledger.sources.commits import row_count
+from spanledger.sources.history_table import HistoryTable
 from spanledger.sources.quarantine import Quarantine
-from spanledger.sources.tables import HistoryTable, StagingTable
-from spanledger.sources.warehouse import STAGING_ORDER
+from spanledger.sources.staging_table import ARRIVAL_ORDER, StagingTable
 
 
 def merge_staging(
@@ -33,15 +34,13 @@ def merge_staging(
     opened = staging.open_commits()
     spec = history.spec
     for commit in opened:
-        rejects = unusable_events(unprocessed(staging.read_open([commit])), spec)
+        rejects = unusable_events(unprocessed(staging.rows_of([commit])), spec)
         quarantine.keep_rows(rejects, "staging", "seq")
 
-    staged = staging.read_open(opened)
-    staged_count = sum(commit.rows for commit in opened)
-    if staged_count:
-        history.merge(
-            unprocessed(staged), f"staged-{opened[-1].folder}", STAGING_ORDER, staged_count
-        )
+    staged = staging.rows_of(opened)
+    if row_count(opened):
+        label = f"staged-{opened[-1].folder}"
+        history.merge(unprocessed(staged), label, ARRIVAL_ORDER, row_count(opened))
 
     if keep_staged:
         # Every usable row that was not flagged now starts a version, so no join is needed.
@@ -54,7 +53,7 @@ def merge_staging(
 def flag_loaded(staging: StagingTable, history: HistoryTable) -> None:
     """Flag the open staged rows that already start a version, so that no merge repeats them."""
     opened = staging.open_commits()
-    staging.rewrite(opened, mark_processed(staging.read_open(opened), history.read(), history.spec))
+    staging.rewrite(opened, mark_processed(staging.rows_of(opened), history.read(), history.spec))
 
 
 def merge_loads(loads: Iterable[Batch], history: HistoryTable, delivery: str = "load") -> None:

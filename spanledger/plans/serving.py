@@ -28,7 +28,8 @@ class CurrentState(KeyedTable):
         """Fill the table, once, with each bike's latest stored row."""
         latest_first = [F.desc_nulls_last(name) for name in (START, END, "status", "station_id")]
         latest = keep_first(history.where(present("bikeid", START)), self.key, latest_first)
-        self.replace(latest.withColumnRenamed(START, "since_timestamp"), "history")
+        states = latest.withColumns({"since_timestamp": F.col(START), "seq": F.lit(None)})
+        self.replace(states, "history")
 
     def apply_events(self, events: DataFrame, label: str) -> bool:
         """Upsert each bike's latest event of one batch, unless its stored state is newer."""

@@ -18,7 +18,7 @@ from spanledger.session import scratch_folder
 from spanledger.sources.batches import split_batches
 from spanledger.sources.clustered import read_unbucketed
 from spanledger.sources.datasets import read_table
-from spanledger.sources.tables import StagingTable
+from spanledger.sources.staging_table import StagingTable
 from spanledger.sources.warehouse import Warehouse
 
 _IDENTITY = ("seq", "bikeid", "activity_timestamp")
@@ -110,7 +110,10 @@ def reconcile_staging_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store staging and history bucketed by bike, and summarise each bike's rows in both."""
+    """Store staging and history bucketed by bike, and summarise each bike's rows in both.
+
+    The files stay in the scratch folder, but the catalog is left as it was found.
+    """
     root = scratch_folder(spark, "clustered")
     tables = cluster_by_bike(
         _staged(spark, data_dir),
@@ -119,6 +122,8 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
         f"bikes_{uuid.uuid4().hex}",
     )
     summary = loads.bike_summary(*(read_unbucketed(spark, table) for table in tables))
+    for table in tables:
+        spark.sql(f"DROP TABLE {table}")
     return summary.select(
         "bikeid", "staged_rows", "history_rows", "first_event", "last_event", "latest_start"
     )

@@ -38,4 +38,6 @@ STREAM_RECORD = (
     "sequence_no bigint, shard string, arrived_at timestamp_ntz, record_key string, payload string"
 )
 QUEUE_MESSAGE = "message_id string, sent_at timestamp_ntz, body string"
+NOTIFICATION_RECORD = "s3 struct<bucket struct<name string>, object struct<key string>>"
+MANIFEST_ENTRY = "url string, mandatory boolean"
 REJECT = f"source string, position bigint, content string, {REJECT_REASON} string"

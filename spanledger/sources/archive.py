@@ -18,14 +18,23 @@ _MAX_EVENTS_PER_FILE = 2_000_000
 
 
 def write_archive(events: DataFrame, root: str) -> None:
-    """Store events under their dates. Those dates are replaced, and all others are left alone."""
+    """Add to the archive, under their dates, as many of the events as it does not hold yet.
+
+    Repeats count: an event given twice is archived twice. Nothing is ever replaced, so trips can be
+    archived in parts that share dates, and a run that was cut short is completed by the next.
+    """
+    spark = events.sparkSession
+    dated = events.select(
+        F.col("activity_timestamp").cast("date").alias("event_date"), *EVENT_COLUMNS
+    )
+    if Location(spark, root).exists():
+        dates = [date for (date,) in dated.select("event_date").distinct().collect()]
+        dated = dated.exceptAll(read_archive(spark, root).where(F.col("event_date").isin(dates)))
     (
-        events.select(F.col("activity_timestamp").cast("date").alias("event_date"), *EVENT_COLUMNS)
-        .hint("rebalance", "event_date")
+        dated.hint("rebalance", "event_date")
         .write.partitionBy("event_date")
-        .mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_EVENTS_PER_FILE)
-        .options(compression="snappy", **JSON_OPTIONS)
+        .mode("append")
+        .options(compression="snappy", maxRecordsPerFile=_MAX_EVENTS_PER_FILE, **JSON_OPTIONS)
         .json(root)
     )
 

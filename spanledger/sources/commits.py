@@ -12,6 +12,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import StrEnum
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,12 +28,23 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer committed to the table while this one was writing."""
 
 
+class Kind(StrEnum):
+    """What a commit's rows mean to its table."""
+
+    APPEND = "append"  # further rows
+    SNAPSHOT = "snapshot"  # all rows, in place of everything before
+    LAYER = "layer"  # changes to the rows before
+    FOLD = "fold"  # all layers since the last snapshot, in one
+    REWRITE = "rewrite"  # staging's open rows anew, still open
+    SETTLE = "settle"  # staging's open rows for good
+
+
 @dataclass(frozen=True, order=True)
 class Commit:
     """One finished write. All that is known of it stands in its marker's file name."""
 
     number: int
-    kind: str
+    kind: Kind
     rows: int
     folder: str
     label: str
@@ -47,28 +59,48 @@ class Commit:
     def from_marker(cls, marker: str) -> Commit:
         """The commit that a marker file stands for."""
         number, kind, rows, folder, label = marker.split(".", 4)
-        return cls(int(number), kind, int(rows), folder, unquote(label))
+        return cls(int(number), Kind(kind), int(rows), folder, unquote(label))
+
+
+def from_last(kind: Kind, commits: Sequence[Commit]) -> list[Commit]:
+    """The last commit of a kind and all after it; all commits if there is none of that kind."""
+    last = max((commit.number for commit in commits if commit.kind == kind), default=0)
+    return [commit for commit in commits if commit.number >= last]
+
+
+def after_last(kind: Kind, commits: Sequence[Commit]) -> list[Commit]:
+    """The same, without that commit itself."""
+    return [commit for commit in from_last(kind, commits) if commit.kind != kind]
+
+
+def row_count(commits: Sequence[Commit]) -> int:
+    """How many rows the commits hold, known without reading them."""
+    return sum(commit.rows for commit in commits)
 
 
 class CommitLog:
     """The commits under one root. There may be many readers but only one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
+        self._partition_by = list(partition_by) or None
         self._markers = Location(spark, f"{root}/commits")
         self._data = Location(spark, f"{root}/data")
+        self._known: list[Commit] = []
         self._written_here: set[Commit] = set()
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        return sorted(map(Commit.from_marker, self._markers.listing()))
+        if self._markers.count() != len(self._known):
+            self._known = sorted(map(Commit.from_marker, self._markers.names()))
+        return list(self._known)
 
     def has(self, label: str) -> bool:
         """Whether a batch of this label was committed, by this run or an earlier one."""
         return any(commit.label == label for commit in self.commits())
 
     def commit(
-        self, rows: DataFrame | None, kind: str, label: str, after: Sequence[Commit]
+        self, rows: DataFrame | None, kind: Kind, label: str, after: Sequence[Commit]
     ) -> None:
         """Write ``rows``, if any, and make them visible.
 
@@ -81,12 +113,14 @@ class CommitLog:
         folder, row_count = uuid.uuid4().hex, 0
         if rows is not None:
             written = Observation()
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(self.path(folder))
+            counted = rows.observe(written, F.count("*").alias("rows"))
+            counted.write.parquet(self.path(folder), partitionBy=self._partition_by)
             row_count = written.get["rows"]
         if self.commits() != list(after):
             raise ConcurrentWriteError(f"{self._markers.uri} changed while {label!r} was written")
         commit = Commit(len(after), kind, row_count, folder, label)
         (self._markers / commit.marker).touch()
+        self._known = [*after, commit]
         self._written_here.add(commit)
         logger.info("%s: %s %r with %d rows", self._markers.uri, kind, label, row_count)
 

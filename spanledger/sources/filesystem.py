@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,17 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
-    def listing(self) -> dict[str, float]:
+    def names(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        return [status.getPath().getName() for status in self._statuses()]
+
+    def count(self) -> int:
+        """The number of names in this folder, which is much cheaper to get than the names."""
+        return len(self._statuses())
+
+    def change_times(self) -> dict[str, float]:
         """The names in this folder, each with the time of its last change in epoch seconds."""
-        entries = self._system.listStatus(self._path) if self.exists() else ()
-        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+        return {s.getPath().getName(): s.getModificationTime() / 1000 for s in self._statuses()}
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
@@ -57,3 +65,6 @@ class Location:
         encoded = F.regexp_replace(file_uri, r"\A[\w+.-]+:(?://[^/]*)?", "")
         path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(own_path) + 2))
+
+    def _statuses(self) -> Sequence:
+        return self._system.listStatus(self._path) if self.exists() else ()

@@ -34,7 +34,7 @@ def run_lease(folder: Location, lifetime: timedelta = timedelta(minutes=2)) -> I
     heartbeat = threading.Thread(target=keep_fresh, name="run-lease", daemon=True)
     heartbeat.start()
     try:
-        claims = folder.listing()
+        claims = folder.change_times()
         stale_before = claims.pop(name) - lifetime.total_seconds()
         rivals = [rival for rival, renewed in claims.items() if renewed >= stale_before]
         if rivals:

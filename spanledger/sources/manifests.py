@@ -35,10 +35,10 @@ class ManifestFolder:
         try:
             writer = lines.sortWithinPartitions("name", "url").select("name", "line").write
             writer.partitionBy("name").option("maxRecordsPerFile", 0).text(drafts.uri)
-            for folder in drafts.listing():
+            for folder in drafts.names():
                 _, is_partition, name = folder.partition("=")
                 if is_partition and not self._file(name).exists():
-                    (document,) = (drafts / folder).listing()
+                    (document,) = (drafts / folder).names()
                     (drafts / folder / document).move_to(self._file(name))
         finally:
             drafts.remove()

@@ -3,55 +3,69 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from itertools import takewhile
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanledger.functions.text import all_of
-from spanledger.operators import merge
-from spanledger.operators.history import build_history
 from spanledger.operators.merge import BATCH
 from spanledger.operators.skew import fits_broadcast, keep_first
-from spanledger.session import materialize, materialize_counted
-from spanledger.sources.commits import Commit, CommitLog
-from spanledger.spec import HistorySpec
+from spanledger.session import materialize
+from spanledger.sources.commits import Commit, CommitLog, Kind, after_last, from_last, row_count
 
-_APPEND, _REWRITE, _SETTLE = "append", "rewrite", "settle"
-_SNAPSHOT, _LAYER, _FOLD = "snapshot", "layer", "fold"
 
+def row_commits(commits: Sequence[Commit]) -> list[Commit]:
+    """The latest snapshot and the rows appended since."""
+    since = from_last(Kind.SNAPSHOT, commits)
+    return [commit for commit in since if commit.kind in (Kind.SNAPSHOT, Kind.APPEND)]
 
-def _after_last(kind: str, commits: Sequence[Commit], inclusive: bool = False) -> list[Commit]:
-    last = max((commit.number for commit in commits if commit.kind == kind), default=-1)
-    return [commit for commit in commits if commit.number >= last + (not inclusive)]
 
-
-def _row_count(commits: Sequence[Commit]) -> int:
-    return sum(commit.rows for commit in commits)
-
-
-def _with_batch(schema: StructType) -> StructType:
-    return StructType(list(schema)).add(BATCH, "integer")
+def layer_commits(commits: Sequence[Commit]) -> list[Commit]:
+    """The layers that no later snapshot or fold has absorbed."""
+    since = from_last(Kind.FOLD, after_last(Kind.SNAPSHOT, commits))
+    return [commit for commit in since if commit.kind in (Kind.FOLD, Kind.LAYER)]
 
 
 class Table:
     """What all stored tables share: a declared schema and a log of commits."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self.log = CommitLog(spark, root)
+        self.log = CommitLog(spark, root, partition_by)
 
     def has(self, label: str) -> bool:
         """Whether the batch of this label is in the table."""
         return self.log.has(label)
 
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self.log.commits())
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that only earlier states of the table need, for a retention job."""
+        commits = self.log.commits()
+        live = set(self._live(commits))
+        return [self.log.path(commit.folder) for commit in commits if commit not in live]
+
+    def _live(self, commits: Sequence[Commit]) -> list[Commit]:
+        """Those of the commits that make up the table's state after the last."""
+        return list(commits)
+
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.log.read(self._live(commits), self.schema)
+
     def _commit_once(
-        self, label: str, kind: str, prepare: Callable[[list[Commit]], DataFrame | None]
+        self, label: str, kind: str, prepare: Callable[[list[Commit]], DataFrame]
     ) -> bool:
         commits = self.log.commits()
         if any(commit.label == label for commit in commits):
@@ -60,8 +74,8 @@ class Table:
         return True
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns, matched by name. Those that ``rows`` lack are null."""
-        return rows.to(self.schema)
+        """The table's columns, matched by name and never by position."""
+        return rows.select(*self.schema.names).to(self.schema)
 
 
 class AppendTable(Table):
@@ -69,118 +83,57 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame, label: str) -> bool:
         """Add a batch, and say whether it was new."""
-        return self._commit_once(label, _APPEND, lambda _: self._conform(rows))
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.log.read(self.log.commits(), self.schema)
-
-
-class StagingTable(AppendTable):
-    """Loaded rows, which are *open* until a merge settles or clears them.
-
-    Only open rows are ever rewritten, so a merge costs the same however much staging has kept.
-    """
+        return self._commit_once(label, Kind.APPEND, lambda _: self._conform(rows))
 
-    @staticmethod
-    def _open(commits: Sequence[Commit]) -> list[Commit]:
-        return _after_last(_REWRITE, _after_last(_SETTLE, commits), inclusive=True)
 
-    def open_commits(self) -> list[Commit]:
-        """The commits that hold the open rows."""
-        return self._open(self.log.commits())
+class SnapshotTable(Table):
+    """A table that is only ever replaced as a whole. Readers see the old one until then."""
 
-    def read(self) -> DataFrame:
-        """All rows, settled and open."""
-        commits = self.log.commits()
-        settled = [commit for commit in commits if commit.kind == _SETTLE]
-        return self.log.read([*settled, *self._open(commits)], self.schema)
-
-    def read_open(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The open rows, or those of some of their commits."""
-        return self.log.read(self.open_commits() if commits is None else commits, self.schema)
-
-    def rewrite(self, opened: Sequence[Commit], rows: DataFrame) -> None:
-        """Replace the rows of the ``opened`` commits by ``rows``, which stay open."""
-        self._supersede(opened, _REWRITE, self._conform(rows))
-
-    def settle(self, opened: Sequence[Commit], rows: DataFrame) -> None:
-        """Replace the rows of the ``opened`` commits by ``rows`` for good."""
-        self._supersede(opened, _SETTLE, self._conform(rows))
-
-    def clear(self, opened: Sequence[Commit]) -> None:
-        """Drop the rows of the ``opened`` commits."""
-        self._supersede(opened, _SETTLE, None)
-        self.log.release(opened)
+    def replace(self, rows: DataFrame, label: str | None = None) -> bool:
+        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        label = label or f"{Kind.SNAPSHOT}-{len(self.log.commits())}"
+        return self._commit_once(label, Kind.SNAPSHOT, lambda _: self._conform(rows))
 
-    def _supersede(self, opened: Sequence[Commit], kind: str, rows: DataFrame | None) -> None:
-        """Fails, rather than lose them, if further rows were appended after ``opened``."""
-        if opened:
-            last = opened[-1].number
-            self.log.commit(rows, kind, f"{kind}-{last}", self.log.commits()[: last + 1])
+    def _live(self, commits: Sequence[Commit]) -> list[Commit]:
+        return [*row_commits(commits), *layer_commits(commits)]
 
 
-class LayeredTable(Table, ABC):
+class LayeredTable(SnapshotTable, ABC):
     """A snapshot and the changes made since, which are laid over it when the table is read.
 
-    A batch writes only its own changes. After ``max_layers`` of those they are folded into one
-    layer, or into a new snapshot once they are a fair share of the old one.
+    A batch writes only its own changes, and every ``max_layers`` of those are folded into one. A
+    new snapshot is written instead once the batches have spent about as much on reading the
+    layers as rewriting the table would cost.
     """
 
     max_layers = 12
-    snapshot_share = 0.25
 
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str]
     ) -> None:
         super().__init__(spark, root, schema)
         self.key = list(key)
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> bool:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
-        label = label or f"{_SNAPSHOT}-{len(self.log.commits())}"
-        return self._commit_once(label, _SNAPSHOT, lambda _: self._conform(rows))
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self.log.commits())
+        self._numbered_schema = StructType(list(self.schema)).add(BATCH, "integer")
 
     def compact(self) -> None:
         """Rewrite the table as a single snapshot in key order, which is the fastest to read."""
         commits = self.log.commits()
-        rows = self._read(commits).orderBy(*self.key)
-        self.log.commit(rows, _SNAPSHOT, f"{_SNAPSHOT}-{len(commits)}", commits)
-
-    def superseded_paths(self) -> list[str]:
-        """The folders that only earlier states of the table need, for a retention job."""
-        commits = self.log.commits()
-        live = {*self._row_commits(commits), *self._layer_commits(commits)}
-        return [self.log.path(commit.folder) for commit in commits if commit not in live]
-
-    @staticmethod
-    def _row_commits(commits: Sequence[Commit]) -> list[Commit]:
-        since = _after_last(_SNAPSHOT, commits, inclusive=True)
-        return [commit for commit in since if commit.kind in (_SNAPSHOT, _APPEND)]
-
-    @staticmethod
-    def _layer_commits(commits: Sequence[Commit]) -> list[Commit]:
-        since = _after_last(_FOLD, _after_last(_SNAPSHOT, commits), inclusive=True)
-        return [commit for commit in since if commit.kind in (_FOLD, _LAYER)]
+        # The last sort key lets Spark share out even a crowd of equal keys.
+        rows = self._read(commits).orderBy(*self.key, F.spark_partition_id())
+        self.log.commit(rows, Kind.SNAPSHOT, f"{Kind.SNAPSHOT}-{len(commits)}", commits)
 
     def _compact_if_due(self) -> None:
         commits = self.log.commits()
-        layers = self._layer_commits(commits)
+        layers = layer_commits(commits)
         if len(layers) < self.max_layers:
             return
-        snapshot = [commit for commit in commits if commit.kind == _SNAPSHOT][-1:]
-        if _row_count(layers) > self.snapshot_share * _row_count(snapshot):
+        batches = sum(commit.kind == Kind.LAYER for commit in after_last(Kind.SNAPSHOT, commits))
+        if batches * row_count(layers) / 2 > row_count(row_commits(commits)):
             self.compact()
         else:
-            self.log.commit(self._changes(layers), _FOLD, f"{_FOLD}-{len(commits)}", commits)
-
-    @abstractmethod
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of the table after these commits."""
+            self.log.commit(
+                self._changes(layers), Kind.FOLD, f"{Kind.FOLD}-{len(commits)}", commits
+            )
 
     @abstractmethod
     def _changes(self, layers: Sequence[Commit]) -> DataFrame:
@@ -211,21 +164,21 @@ class KeyedTable(LayeredTable):
             rows = self._conform(changed_rows(self._read(commits)))
             return rows.withColumn(BATCH, F.lit(len(commits)))
 
-        is_new = self._commit_once(label, _LAYER, prepare)
+        is_new = self._commit_once(label, Kind.LAYER, prepare)
         self._compact_if_due()
         return is_new
 
     def _changes(self, layers: Sequence[Commit]) -> DataFrame:
-        rows = self.log.read(layers, _with_batch(self.schema))
+        rows = self.log.read(layers, self._numbered_schema)
         return keep_first(rows, self.key, [F.desc(BATCH)]) if len(layers) > 1 else rows
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        snapshot = self.log.read(self._row_commits(commits), self.schema)
-        layers = self._layer_commits(commits)
+        snapshot = self.log.read(row_commits(commits), self.schema)
+        layers = layer_commits(commits)
         if not layers:
             return snapshot
         changed, is_same = self._keys_of(self.log.read(layers, self.schema))
-        if fits_broadcast(changed, _row_count(layers)):
+        if fits_broadcast(changed, row_count(layers)):
             changed = F.broadcast(changed)
         kept = snapshot.join(changed, is_same, "left_anti")
         return kept.unionByName(self._changes(layers).drop(BATCH))
@@ -234,84 +187,3 @@ class KeyedTable(LayeredTable):
         """The keys of ``rows`` under other names, and the condition to join them on."""
         keys = rows.select(*(F.col(name).alias(f"other_{name}") for name in self.key))
         return keys, all_of(F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.key)
-
-
-class HistoryTable(LayeredTable):
-    """A Type-2 history. Each batch's versions are written once, and patches fit them together.
-
-    A batch is part of the history as soon as its versions are committed. Storing its patches is a
-    second commit, which only spares readers the work of planning them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, spec: HistorySpec) -> None:
-        super().__init__(spark, root, schema, spec.version_key)
-        self.spec = spec
-        self._in_backlog = False
-
-    def merge(
-        self,
-        events: DataFrame,
-        label: str,
-        precedence: Sequence[str] | None = None,
-        max_events: int | None = None,
-    ) -> bool:
-        """Merge ``events`` as one batch, and say whether the batch was new.
-
-        Args:
-            precedence: The columns that tell arrival order, if not those of the table's spec.
-            max_events: A bound on the number of events, if one is known. It saves counting them.
-        """
-        spec = self.spec if precedence is None else self.spec.decided_by(*precedence)
-
-        def versions(commits: list[Commit]) -> DataFrame:
-            built = self._conform(build_history(events, spec, max_events))
-            return built.withColumn(BATCH, F.lit(len(commits)))
-
-        with self.backlog():
-            return self._commit_once(label, _APPEND, versions)
-
-    @contextmanager
-    def backlog(self) -> Iterator[None]:
-        """Let all merges within the block share one pass over the stored rows, at its end."""
-        was_in_backlog, self._in_backlog = self._in_backlog, True
-        try:
-            yield
-        finally:
-            self._in_backlog = was_in_backlog
-        commits = self.log.commits()
-        if not was_in_backlog and self._unpatched(commits):
-            self.log.commit(self._plan(commits), _LAYER, f"patches-{len(commits)}", commits)
-            self._compact_if_due()
-
-    @staticmethod
-    def _unpatched(commits: Sequence[Commit]) -> list[Commit]:
-        latest = takewhile(lambda commit: commit.kind == _APPEND, reversed(commits))
-        return sorted(commit for commit in latest if commit.rows)
-
-    def _versions(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows as written. Those of a snapshot have no batch number and count as the oldest."""
-        return self.log.read(commits, _with_batch(self.schema)).fillna({BATCH: -1})
-
-    def _changes(self, layers: Sequence[Commit]) -> DataFrame:
-        fields = [field for field in self.schema if field.name in self.spec.version_key]
-        schema = StructType([*fields, *StructType.fromDDL(merge.PATCH_COLUMNS)])
-        patches = self.log.read(layers, schema)
-        return merge.combine_patches(patches, self.spec) if len(layers) > 1 else patches
-
-    def _patched(self, commits: Sequence[Commit]) -> DataFrame:
-        rows, layers = self._versions(self._row_commits(commits)), self._layer_commits(commits)
-        if not _row_count(layers):
-            return rows
-        return merge.apply_patches(rows, self._changes(layers), self.spec, _row_count(layers))
-
-    def _plan(self, commits: Sequence[Commit]) -> DataFrame:
-        fresh = self._unpatched(commits)
-        stored = self._patched(commits[: fresh[0].number])
-        return merge.plan_patches(stored, self._versions(fresh), self.spec)
-
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._patched(commits)
-        if self._unpatched(commits):
-            patches, patch_count = materialize_counted(self._plan(commits))
-            rows = merge.apply_patches(rows, patches, self.spec, patch_count)
-        return rows.drop(BATCH)

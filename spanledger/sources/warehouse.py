@@ -10,13 +10,11 @@ from pyspark.sql import SparkSession
 from spanledger import schemas
 from spanledger.session import scratch_folder
 from spanledger.sources.filesystem import Location
+from spanledger.sources.history_table import HistoryTable
 from spanledger.sources.lease import run_lease
 from spanledger.sources.quarantine import Quarantine
-from spanledger.sources.tables import AppendTable, HistoryTable, StagingTable
-
-# Rows loaded from files have no ``seq``; their file and place in it tell their order instead.
-STAGING = f"{schemas.STAGED_EVENT}, manifest_key string, url string, object_no bigint"
-STAGING_ORDER = ("url", "object_no", "seq")
+from spanledger.sources.staging_table import StagingTable
+from spanledger.sources.tables import AppendTable
 
 LOAD_FAILURE = "manifest_key string, url string, cause string"
 
@@ -53,7 +51,7 @@ class Warehouse:
     @cached_property
     def staging(self) -> StagingTable:
         """Typed events between their load and their merge."""
-        return StagingTable(self.spark, self.path("staging"), STAGING)
+        return StagingTable(self.spark, self.path("staging"))
 
     @cached_property
     def quarantine(self) -> Quarantine:

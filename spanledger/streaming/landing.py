@@ -48,8 +48,8 @@ def land_payloads(
 
 def read_payloads(spark: SparkSession, root: str) -> DataFrame:
     """What :func:`land_payloads` has landed: ``prefix`` and ``payload``."""
-    lines = spark.read.schema("value string, prefix string").text(root)
-    return lines.select("prefix", F.col("value").alias("payload"))
+    prefix = F.regexp_extract("_metadata.file_path", r"/prefix=(\w+)/[^/]*\z", 1)
+    return spark.read.text(root).select(prefix.alias("prefix"), F.col("value").alias("payload"))
 
 
 def record_writer(records: DataFrame, root: str) -> DataStreamWriter:

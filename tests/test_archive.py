@@ -91,10 +91,13 @@ def test_a_second_backfill_replaces_the_first(archive, warehouse):
     ]
 
 
-def test_preparing_twice_keeps_two_events_per_trip(spark, warehouse, tmp_path):
+def test_preparing_a_part_and_then_the_whole_twice_keeps_two_events_per_trip(
+    spark, warehouse, tmp_path
+):
     trips, root = odd_tables()["bike_trips"], tmp_path / "archive"
-    for _ in range(2):
-        prepare_archive(frame(spark, trips, TRIP), str(root), warehouse.quarantine)
+    complete = [trip for trip in trips if None not in trip[:3] + trip[7:8]]
+    for part in (complete[:100], trips, trips):
+        prepare_archive(frame(spark, part, TRIP), str(root), warehouse.quarantine)
     archived = read_archive(spark, str(root))
     assert archived.count() + warehouse.quarantine.read().count() == 2 * len(trips)
     dates = {f"event_date={date}" for (date,) in rows_of(archived.select("event_date"))}

@@ -30,7 +30,8 @@ def test_merging_staging_is_all_or_nothing(spark, warehouse):
         restarted = Warehouse(spark, warehouse.root)
         merge_staging(restarted.staging, restarted.history, restarted.quarantine)
 
-    assert run_with_crashes(job) == 6
+    # Two crashes each at the commits of the rejects, the versions, the patches and the flags.
+    assert run_with_crashes(job) == 8
     assert run_with_crashes(job) == 0
     pending = [row for row in rows if not row[-1]]
     assert bag(warehouse.history.read()) == Counter(
@@ -60,9 +61,8 @@ def test_a_redelivered_load_does_not_undo_a_correction(spark, warehouse):
         Batch(start, staged(spark, [event("08:00", "stop", place)]), 1)
         for start, place in zip(LOADS, (10, 11))
     ]
-    assert (
-        run_with_crashes(lambda: merge_loads(loads, Warehouse(spark, warehouse.root).history)) == 4
-    )
+    crashes = run_with_crashes(lambda: merge_loads(loads, Warehouse(spark, warehouse.root).history))
+    assert crashes == 2 * len(warehouse.history.log.commits()) == 6
     merge_loads(loads[:1], warehouse.history)
     assert rows_of(warehouse.history.read()) == [version("08:00", "open", "stop", 11)]
 

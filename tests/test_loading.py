@@ -177,10 +177,13 @@ def test_each_landed_file_is_read_by_one_run(landing, warehouse, tmp_path):
     assert collect(10) == first | {(10, "s3://b/4.gz"): 1}
 
 
-def test_compacting_twice_gives_each_distinct_event_once(spark, landing, warehouse):
+def test_compacting_twice_gives_each_distinct_event_once(landing, warehouse):
     for _ in range(2):
-        compact_landing(landing, warehouse.path("events"), warehouse.quarantine)
+        table = compact_landing(landing, warehouse.path("events"), warehouse.quarantine)
     copies = {RIDE: 1, STOP: 1, MOVED: 2, LATE: 1}
     expected = [(*row, count, date(2024, 1, 1)) for row, count in copies.items()]
-    assert bag(spark.read.parquet(warehouse.path("events"))) == Counter(expected)
+    assert bag(table.read()) == Counter(expected)
+    assert (
+        [Path(file).parent.name for file in table.read().inputFiles()] == ["event_date=2024-01-01"]
+    )
     assert warehouse.quarantine.read().count() == 2

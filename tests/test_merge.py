@@ -138,9 +138,9 @@ def test_a_stored_table_follows_the_rules_through_folds_and_snapshots(spark, war
     draw = OddRows(1)
     expected = [draw.version() for _ in range(400)]
     table = warehouse.history
-    table.max_layers, table.snapshot_share = 3, 0.3
+    table.max_layers = 3
     table.replace(frame(spark, expected, HISTORY))
-    for number, size in enumerate([1, 2, 1, 0, 200, 5, 5]):
+    for number, size in enumerate([1, 2, 1, 0, 200, 5, 200, 5]):
         batch = [draw.event() for _ in range(size)]
         expected = brute_force.merge(expected, batch)
         table.merge(staged(spark, batch), f"batch {number}")

@@ -6,7 +6,8 @@ from math import ceil
 import pytest
 
 from spanledger.functions.times import MICROSECOND
-from spanledger.operators.graph import connected_components, nodes_of, page_rank, shortest_paths
+from spanledger.operators.graph import connected_components, nodes_of, shortest_paths
+from spanledger.operators.page_rank import page_rank
 from spanledger.queries.reports import hub_travel_times, station_flow_rank
 from tests import brute_force
 from tests.support import bag, connect, frame, rows_of

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from spanledger.sources.commits import ConcurrentWriteError
 from spanledger.sources.filesystem import Location
 from spanledger.sources.lease import run_lease
-from spanledger.sources.tables import AppendTable, KeyedTable, StagingTable
+from spanledger.sources.staging_table import StagingTable
+from spanledger.sources.tables import AppendTable, KeyedTable
 from tests.support import bag, frame, rows_of
 
 PAIR = "key bigint, value string"
