@@ -14,7 +14,7 @@ from spanledger.session import materialize_counted
 
 MIN_SLICE_ROWS = "spark.spanledger.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.spanledger.maxBroadcastBytes"
-_DEFAULTS = {MIN_SLICE_ROWS: 50_000, MAX_BROADCAST_BYTES: 64 << 20}
+_DEFAULTS = {MIN_SLICE_ROWS: 25_000, MAX_BROADCAST_BYTES: 64 << 20}
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 1 << 16
