@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.text import present
 from spanledger.functions.times import instant
-from spanledger.operators.skew import join_lookup
+from spanledger.operators.skew import join_summary
 from spanledger.schemas import STATION_FIELDS
-from spanledger.session import materialize_counted
 from spanledger.spec import START
 
-# Counters per reportable key. With this many, a count is off by under 3% of the share asked for.
-_COUNTERS_PER_KEY = 64
+# Counters per reportable key. With this many, a count is off by under 11% of the share asked for.
+_COUNTERS_PER_KEY = 16
 
 
 def bike_summary(staged: DataFrame, history: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def quality_report(staged: DataFrame) -> DataFrame:
     earlier_loads = (
         Window.partitionBy("bikeid").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     )
-    bike_loads, bike_load_count = materialize_counted(
+    bike_loads = (
         staged.where(is_usable)
         .groupBy("bikeid", "loaded_at")
         .agg(F.max(time).alias("newest"))
@@ -54,7 +53,8 @@ def quality_report(staged: DataFrame) -> DataFrame:
     )
     first_load = F.min("loaded_at").over(Window.partitionBy("bikeid", time))
     instants = (
-        staged.groupBy("bikeid", time, "loaded_at")
+        join_summary(staged, bike_loads, ["bikeid", "loaded_at"], "left")
+        .groupBy("bikeid", time, "loaded_at", "newest", "newest_before")
         .agg(F.count("*").alias("rows"), F.count_if(~present(*STATION_FIELDS)).alias("incomplete"))
         .withColumn("is_redelivered", first_load < F.col("loaded_at"))
     )
@@ -63,19 +63,15 @@ def quality_report(staged: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col(count)).otherwise(0))
 
     is_newest = time == F.col("newest")
-    return (
-        join_lookup(instants, bike_loads, ["bikeid", "loaded_at"], "left", bike_load_count)
-        .groupBy("loaded_at")
-        .agg(
-            F.sum("rows").alias("staged_rows"),
-            total(~is_usable).alias("rejected_rows"),
-            F.count_if(is_newest).alias("bikes"),
-            F.count_if(is_newest & ~present("newest_before")).alias("new_bikes"),
-            (total(is_usable) - F.count_if(is_usable)).alias("repeated_rows"),
-            total(is_usable & F.col("is_redelivered")).alias("redelivered_rows"),
-            total(time < F.col("newest_before")).alias("late_rows"),
-            total(is_usable, "incomplete").alias("incomplete_rows"),
-        )
+    return instants.groupBy("loaded_at").agg(
+        F.sum("rows").alias("staged_rows"),
+        total(~is_usable).alias("rejected_rows"),
+        F.count_if(is_newest).alias("bikes"),
+        F.count_if(is_newest & ~present("newest_before")).alias("new_bikes"),
+        (total(is_usable) - F.count_if(is_usable)).alias("repeated_rows"),
+        total(is_usable & F.col("is_redelivered")).alias("redelivered_rows"),
+        total(time < F.col("newest_before")).alias("late_rows"),
+        total(is_usable, "incomplete").alias("incomplete_rows"),
     )
 
 

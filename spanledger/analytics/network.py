@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanledger.analytics.rides import ROUTE, distinct_trips, route_counts, timed_trips
+from spanledger.analytics.rides import RIDE_TIMES, ROUTE, distinct_trips, route_counts, timed_trips
 from spanledger.functions.text import present
 from spanledger.functions.times import micros_between
 from spanledger.operators.graph import connected_components, nodes_of, shortest_paths
@@ -40,11 +40,11 @@ def hub_travel_times(trips: DataFrame, stations_per_hub: int = 100) -> DataFrame
     """How fast each station can be reached from one of the busiest, at each leg's record time."""
     crossings = timed_trips(trips).where(F.col("start_station_id") != F.col("stop_station_id"))
     legs = materialize(
-        distinct_trips(crossings, *ROUTE, "start_timestamp", "stop_timestamp")
+        distinct_trips(crossings, *ROUTE, *RIDE_TIMES)
         .withColumnsRenamed(_AS_EDGE)
         .groupBy("source", "target")
         .agg(
-            F.min(micros_between("start_timestamp", "stop_timestamp")).alias("cost"),
+            F.min(micros_between(*RIDE_TIMES)).alias("cost"),
             F.count("*").alias("trips"),
         )
     )

@@ -12,6 +12,7 @@ from spanledger.operators.timeline import Timeline
 from spanledger.session import materialize, materialize_counted
 
 ROUTE = ("start_station_id", "stop_station_id")
+RIDE_TIMES = ("start_timestamp", "stop_timestamp")
 
 
 def distinct_trips(trips: DataFrame, *columns: str) -> DataFrame:
@@ -57,7 +58,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         " cast(cast(start_timestamp AS date) AS timestamp_ntz), 0) AS (at, step)"
     )
     instants, instant_count = materialize_counted(
-        distinct_trips(timed_trips(trips), "start_timestamp", "stop_timestamp")
+        distinct_trips(timed_trips(trips), *RIDE_TIMES)
         .select(marks)
         .groupBy("at")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") == 1).alias("starts"))
@@ -80,9 +81,8 @@ def top_routes(trips: DataFrame, per_station: int = 5) -> DataFrame:
     """The most common destinations from each station, with their share of all its trips."""
     routes = materialize(route_counts(trips))
     by_traffic = Window.partitionBy("start_station_id").orderBy(F.desc("trips"), "stop_station_id")
-    top = routes.withColumn("route_rank", F.row_number().over(by_traffic)).where(
-        F.col("route_rank") <= per_station
-    )
+    ranked = routes.withColumn("route_rank", F.row_number().over(by_traffic))
+    top = ranked.where(F.col("route_rank") <= per_station)
     departures = routes.groupBy("start_station_id").agg(F.sum("trips").alias("departures"))
     share = (F.col("trips") / F.col("departures")).alias("share")
     return top.join(departures, "start_station_id").select(

@@ -33,9 +33,8 @@ def station_history(events: DataFrame) -> DataFrame:
 
 
 def _parked(history: DataFrame) -> DataFrame:
-    stops = proper_periods(history, ["bikeid", "station_id"]).where(
-        normal_status("status") == "stop"
-    )
+    periods = proper_periods(history, ["bikeid", "station_id"])
+    stops = periods.where(normal_status("status") == "stop")
     return stops.select("bikeid", "station_id", START, END)
 
 

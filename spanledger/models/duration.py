@@ -7,18 +7,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanledger.analytics.rides import ROUTE, distinct_trips, timed_trips
+from spanledger.analytics.rides import RIDE_TIMES, ROUTE, distinct_trips, timed_trips
 from spanledger.functions.geo import kilometres_between
 from spanledger.functions.times import instant, seconds_between
 from spanledger.models.features import fit_linear
-from spanledger.session import materialize
+from spanledger.session import materialize_observed
 
 _COORDINATES = [
     f"{end}_station_{axis}" for end in ("start", "stop") for axis in ("latitude", "longitude")
 ]
 
-# Rides outside these quantiles are false starts and forgotten bikes, and are not learned from.
-_PLAUSIBLE = [0.01, 0.99]
+# Rides further than this many standard deviations from the mean are false starts and forgotten
+# bikes, and are not learned from.
+_PLAUSIBLE_DEVIATIONS = 3
 _LONGEST_RIDE_KM = 100
 _SECONDS_WITHOUT_TRAINING = 600.0
 
@@ -38,21 +39,21 @@ def predict_durations(trips: DataFrame, split: datetime) -> DataFrame:
     The model is linear in the logarithm of the length. Its features are the distance between the
     stations, whether the ride returns to its start, and the hour and kind of day.
     """
-    rides = materialize(
-        distinct_trips(
-            timed_trips(trips), *ROUTE, *_COORDINATES, "start_timestamp", "stop_timestamp"
-        )
-    ).withColumn("actual_seconds", seconds_between("start_timestamp", "stop_timestamp"))
+    log_seconds = F.log("actual_seconds")
     is_past = F.col("start_timestamp") < instant(split)
-    past, future = rides.where(is_past), rides.where(~is_past)
-    plausible = past.approxQuantile("actual_seconds", _PLAUSIBLE, 1e-4)
-    if plausible:
-        shortest, longest = plausible
-        training = past.where(F.col("actual_seconds").between(shortest, longest))
-        log_seconds = fit_linear(
-            training, F.log("actual_seconds"), _features(), "start_timestamp", "gaussian"
-        )
-        seconds = F.least(F.greatest(F.exp(log_seconds), F.lit(shortest)), F.lit(longest))
-    else:
-        seconds = F.lit(_SECONDS_WITHOUT_TRAINING)
+    rides, past = materialize_observed(
+        distinct_trips(timed_trips(trips), *ROUTE, *_COORDINATES, *RIDE_TIMES).withColumn(
+            "actual_seconds", seconds_between(*RIDE_TIMES)
+        ),
+        mean=F.avg(F.when(is_past, log_seconds)),
+        deviation=F.stddev_pop(F.when(is_past, log_seconds)),
+    )
+    seconds = F.lit(_SECONDS_WITHOUT_TRAINING)
+    if past["mean"] is not None:
+        margin = _PLAUSIBLE_DEVIATIONS * past["deviation"]
+        least, most = F.lit(past["mean"] - margin), F.lit(past["mean"] + margin)
+        training = rides.where(is_past & log_seconds.between(least, most))
+        predicted = fit_linear(training, log_seconds, _features(), "start_timestamp", "gaussian")
+        seconds = F.exp(F.least(F.greatest(predicted, least), most))
+    future = rides.where(~is_past)
     return future.select("trip_id", "actual_seconds", seconds.alias("predicted_seconds"))

@@ -110,6 +110,5 @@ def rank_faulty_bikes(history: DataFrame, staged: DataFrame) -> DataFrame:
         "events",
         *symptoms,
     )
-    return rank_descending(scored, "score", "bikeid", "fault_rank").select(
-        "fault_rank", *scored.columns
-    )
+    ranked = rank_descending(scored, "score", "bikeid", "fault_rank")
+    return ranked.select("fault_rank", *scored.columns)

@@ -39,9 +39,8 @@ def close_versions(history: DataFrame, events: DataFrame, spec: HistorySpec) ->
 def drop_superseded(history: DataFrame, closing: DataFrame, spec: HistorySpec) -> DataFrame:
     """The history without the rows that share a key and start with a closing row."""
     starts = closing.select(*spec.version_key).distinct()
-    return join_summary(history, starts, spec.version_key, "left_anti").select(
-        *spec.history_columns
-    )
+    kept = join_summary(history, starts, spec.version_key, "left_anti")
+    return kept.select(*spec.history_columns)
 
 
 def union_versions(first: DataFrame, second: DataFrame, spec: HistorySpec) -> DataFrame:

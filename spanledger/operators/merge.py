@@ -83,22 +83,19 @@ def _tails(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame
     if fits_broadcast(earliest.withColumn("horizon", F.col(CUTOFF)), key_count):
         return _search_tails(stored, earliest, key, key_count)
 
+    closed_until = F.when(~_is_open(), F.greatest(END, add_micros(START, F.lit(1))))
     extents = stored.groupBy(*key).agg(
-        F.max(F.when(~_is_open(), F.greatest(END, add_micros(START, F.lit(1))))).alias(
-            "closed_until"
-        ),
+        F.max(closed_until).alias("closed_until"),
         F.min(F.when(_is_open(), F.col(START))).alias("open_since"),
     )
     needs_search = (F.col("closed_until") > F.least(CUTOFF, "open_since")).eqNullSafe(True)
     keys, seen = materialize_observed(
         earliest.join(extents, list(key)), searched=F.count_if(needs_search)
     )
-    following, searched = (
-        keys.where(test).select(*key, CUTOFF) for test in (~needs_search, needs_search)
-    )
-    return join_lookup(stored.where(_is_open()), following, key).unionByName(
-        _search_tails(stored, searched, key, seen["searched"])
-    )
+    in_order = keys.where(~needs_search).select(*key, CUTOFF)
+    searched = keys.where(needs_search).select(*key, CUTOFF)
+    open_tails = join_lookup(stored.where(_is_open()), in_order, key)
+    return open_tails.unionByName(_search_tails(stored, searched, key, seen["searched"]))
 
 
 def _rechain(stored: DataFrame, fresh: DataFrame, spec: HistorySpec, *totals: Column) -> DataFrame:
@@ -138,9 +135,8 @@ def plan_patches(stored: DataFrame, fresh: DataFrame, spec: HistorySpec) -> Data
     )
     replaces = F.col("oldest") < F.col(NEWEST)
     moves = (F.col("least_end") != F.col(NEW_END)) | (F.col("greatest_end") != F.col(NEW_END))
-    return starts.where(replaces | moves).select(
-        *spec.version_key, NEWEST, NEW_END, CUTOFF, ON_CLOSED
-    )
+    patches = starts.where(replaces | moves)
+    return patches.select(*spec.version_key, NEWEST, NEW_END, CUTOFF, ON_CLOSED)
 
 
 def apply_patches(

@@ -5,28 +5,31 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.operators.skew import join_lookup
 from spanledger.operators.timeline import Timeline
+from spanledger.session import materialize_counted
 
 
 def exact_quantiles(
     rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
 ) -> DataFrame:
     """Per group: ``rows``, the ``mean``, and for each named quantile q the value of rank ⌈q·n⌉."""
-    timeline = Timeline.measure(rows, group, value)
-    tally = rows.groupBy(*group, value).agg(F.count("*").alias("rows"))
+    tally, tally_rows = materialize_counted(
+        rows.groupBy(*group, value).agg(F.count("*").alias("rows"))
+    )
+    timeline = Timeline.measure(tally, group, value, tally_rows)
     upward = timeline.accumulate(tally, {"up_to": (F.sum, F.col("rows"))})
     ranked = timeline.accumulate(upward, {"from_here": (F.sum, F.col("rows"))}, backward=True)
     total = F.col("up_to") + F.col("from_here") - F.col("rows")
-    picks = (
-        F.min(F.when(F.col("up_to") * q.denominator >= total * q.numerator, F.col(value))).alias(
-            name
-        )
-        for name, q in quantiles.items()
-    )
+
+    def pick(quantile: Fraction) -> Column:
+        is_reached = F.col("up_to") * quantile.denominator >= total * quantile.numerator
+        return F.min(F.when(is_reached, F.col(value)))
+
+    picks = (pick(quantile).alias(name) for name, quantile in quantiles.items())
     mean = F.sum(F.col(value) * F.col("rows")) / F.sum("rows")
     return ranked.groupBy(*group).agg(F.sum("rows").alias("rows"), mean.alias("mean"), *picks)
 
@@ -36,12 +39,13 @@ def rank_descending(rows: DataFrame, value: str, row_id: str, name: str) -> Data
 
     A row's rank is the number of rows with a greater value plus its place among its equals.
     """
-    tally = rows.groupBy(value).agg(F.count("*").alias("_equal"))
-    ahead = Timeline.measure(tally, [], value).accumulate(
+    tally, tally_rows = materialize_counted(rows.groupBy(value).agg(F.count("*").alias("_equal")))
+    ahead = Timeline.measure(tally, [], value, tally_rows).accumulate(
         tally, {"_ahead": (F.sum, F.col("_equal"))}, include_current=False, backward=True
     )
+    behind = join_lookup(rows, ahead.select(value, "_ahead"), [value], max_lookup_rows=tally_rows)
     placed = Timeline.measure(rows, [value], row_id).accumulate(
-        join_lookup(rows, ahead.select(value, "_ahead"), [value]), {"_place": (F.sum, F.lit(1))}
+        behind, {"_place": (F.sum, F.lit(1))}
     )
     rank = F.coalesce("_ahead", F.lit(0)) + F.col("_place")
     return placed.select(*rows.columns, rank.alias(name))

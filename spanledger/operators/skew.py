@@ -27,7 +27,7 @@ def _setting(rows: DataFrame, name: str) -> int:
 
 def key_hash(key: Sequence[str]) -> Column:
     """One number per key, null keys included. Keys that collide are merely split together."""
-    return F.xxhash64(F.lit(0), *key)
+    return F.xxhash64(*key) if key else F.lit(0)
 
 
 def find_cuts(
@@ -83,13 +83,14 @@ def heavy_key_salts(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.coalesce(*(F.when(key_hash(key).isin(keys), n) for n, keys in tiers.items()), F.lit(1))
 
 
-def input_salt(salts: Column) -> Column:
-    """A salt taken from the row's input partition.
+def row_salt(rows: DataFrame, salts: Column) -> Column:
+    """A salt made from the row's times and its input partition.
 
-    Unlike a hash of the row, it spreads exact copies. Unlike a random number, it stays the same
-    when a lost task is run again.
+    Unlike a hash of the row alone, it also spreads exact copies. Unlike a random number, it stays
+    the same when a lost task is run again.
     """
-    return F.pmod(F.spark_partition_id(), salts)
+    times = [field.name for field in rows.schema if isinstance(field.dataType, T.TimestampNTZType)]
+    return F.pmod(F.pmod(key_hash(times), salts) + F.spark_partition_id(), salts).cast("int")
 
 
 def every_salt(salts: Column) -> Column:
@@ -121,7 +122,7 @@ class LookupJoin:
             return self._rows.join(F.broadcast(lookup), self._on, how)
         if self._salts is None:
             return self._rows.join(lookup, self._on, how)
-        salted = self._rows.withColumn("_salt", input_salt(self._salts))
+        salted = self._rows.withColumn("_salt", row_salt(self._rows, self._salts))
         repeated = lookup.withColumn("_salt", every_salt(self._salts))
         return salted.join(repeated, [*self._on, "_salt"], how).drop("_salt")
 
@@ -150,11 +151,11 @@ def join_salted(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     left_salts, right_salts = heavy_key_salts(left, on), heavy_key_salts(right, on)
     salts = []
     if left_salts is not None:
-        left = left.withColumn("_left_salt", input_salt(left_salts))
+        left = left.withColumn("_left_salt", row_salt(left, left_salts))
         right = right.withColumn("_left_salt", every_salt(left_salts))
         salts.append("_left_salt")
     if right_salts is not None:
-        right = right.withColumn("_right_salt", input_salt(right_salts))
+        right = right.withColumn("_right_salt", row_salt(right, right_salts))
         left = left.withColumn("_right_salt", every_salt(right_salts))
         salts.append("_right_salt")
     return left.join(right, [*on, *salts]).drop(*salts)

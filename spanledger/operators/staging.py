@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.functions.text import present
-from spanledger.operators.history import usable_events
-from spanledger.operators.skew import join_lookup
+from spanledger.operators.skew import join_lookup, join_summary
+from spanledger.session import materialize
 from spanledger.spec import START, HistorySpec
 
 PROCESSED = "processed"
@@ -33,50 +33,57 @@ def loaded_events(staged: DataFrame, history: DataFrame, spec: HistorySpec) -> D
     return loaded.select(*staged.columns)
 
 
-def _with_presence(staged: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
-    starts = _stored_starts(history, spec).withColumn("in_history", F.lit(True))
-    joined = join_lookup(staged, starts, [*spec.key, spec.time], "left")
-    return joined.select(*staged.columns, present("in_history").alias("in_history"))
-
-
 def mark_processed(staged: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Flag the rows that are ``in_history`` as the start of a version; other flags stay."""
-    flag = F.when(F.col("in_history"), True).otherwise(F.col(PROCESSED))
-    return _with_presence(staged, history, spec).withColumn(PROCESSED, flag)
-
+    starts = _stored_starts(history, spec).withColumn("in_history", F.lit(True))
+    return (
+        join_lookup(staged, starts, [*spec.key, spec.time], "left")
+        .withColumn(PROCESSED, F.coalesce("in_history", PROCESSED))
+        .select(*staged.columns, present("in_history").alias("in_history"))
+    )
 
-def reconcile(staged: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Add a ``finding`` to each staged row.
 
-    It is ``unusable`` without a key or time. If no version starts there it is ``lost`` when flagged
-    and ``pending`` otherwise. If one does it is ``stored`` when some such version agrees with it,
-    and ``differs`` otherwise. A null in a filled attribute agrees with anything.
+def _check_agreement(events: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """For distinct events (key, time, ``content``): whether some version starting there ``agrees``.
 
     Versions are not compared with events pair by pair. Each version is blanked in the same places
     as the events at its start, so that agreeing becomes being equal.
     """
     identity = [*spec.key, spec.time]
-    bits = {name: 1 << place for place, name in enumerate(spec.filled)}
-    blanks = sum((F.col(name).isNull().cast("long") * bit for name, bit in bits.items()), F.lit(0))
-    shapes = usable_events(staged, spec).select(*identity, blanks.alias("blanks")).distinct()
+    is_blank = {f"lacks_{name}": F.col("content")[name].isNull() for name in spec.filled}
+    shapes = events.withColumns(is_blank).select(*identity, *is_blank).distinct()
 
     def blanked(name: str) -> Column:
-        is_kept = F.col("blanks").bitwiseAND(bits.get(name, 0)) == 0
-        return F.when(is_kept, F.col(spec.stored_name(name))).alias(name)
+        value = F.col(spec.stored_name(name))
+        if name in spec.filled:
+            value = F.when(~F.col(f"lacks_{name}"), value)
+        return value.alias(name)
 
     agreeing = (
-        join_lookup(history.withColumnRenamed(START, spec.time), shapes, identity)
+        join_summary(history.withColumnRenamed(START, spec.time), shapes, identity)
         .select(*identity, F.struct(*map(blanked, spec.attributes)).alias("content"))
         .distinct()
         .withColumn("agrees", F.lit(True))
     )
+    return events.join(agreeing, [*identity, "content"], "left").fillna({"agrees": False})
+
+
+def reconcile(staged: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Add a ``finding`` to each staged row.
+
+    It is ``unusable`` without a key or time. If no version starts there it is ``lost`` when flagged
+    and ``pending`` otherwise. If one does it is ``stored`` when some such version agrees with it,
+    and ``differs`` otherwise. A null in a filled attribute agrees with anything.
+    """
+    described = [*spec.key, spec.time, "content"]
     events = staged.withColumn("content", F.struct(*spec.attributes))
-    judged = join_lookup(events, agreeing, [*identity, "content"], "left")
+    loaded = materialize(loaded_events(events.select(*described), history, spec).distinct())
     finding = (
-        F.when(~present(*identity), "unusable")
+        F.when(~present(*spec.key, spec.time), "unusable")
         .when(F.col("agrees"), "stored")
-        .when(F.col("in_history"), "differs")
+        .when(~F.col("agrees"), "differs")
         .when(F.col(PROCESSED), "lost")
         .otherwise("pending")
     )
-    return _with_presence(judged, history, spec).select(*staged.columns, finding.alias("finding"))
+    checked = join_lookup(events, _check_agreement(loaded, history, spec), described, "left")
+    return checked.select(*staged.columns, finding.alias("finding"))

@@ -38,8 +38,8 @@ def load_manifests(
 ) -> None:
     """Append to staging the valid events of exactly the files that the manifests list.
 
-    A manifest that is unreadable, or that lists a mandatory file which is missing or corrupt, loads
-    nothing and is reported in ``warehouse.load_failures``. The other manifests load regardless.
+    A manifest loads nothing if it is unreadable, lists a corrupt file or lacks a mandatory one. It
+    is then reported in ``warehouse.load_failures``, and the other manifests load regardless.
 
     Args:
         manifests: ``manifest_key`` and ``body``.
@@ -47,12 +47,12 @@ def load_manifests(
     """
     if warehouse.staging.has(label):
         return
-    is_fatal = F.col("mandatory") & present("problem")
+    is_fatal = present("problem") & (F.col("mandatory") | (F.col("problem") != "missing_file"))
     files, seen = materialize_observed(
         landing.fetch(manifest_entries(manifests)), failures=F.count_if(is_fatal)
     )
     if seen["failures"]:
-        logger.warning("load %r: %d mandatory entries cannot be read", label, seen["failures"])
+        logger.warning("load %r: %d entries fail their manifests", label, seen["failures"])
         cause = F.when(present("url"), F.col("problem")).otherwise("unreadable_manifest")
         failures = files.where(is_fatal).select("manifest_key", "url", cause.alias("cause"))
         warehouse.load_failures.append(failures.hint("rebalance"), label)

@@ -56,9 +56,8 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event time of every archive line that has one, as written and in UTC."""
-    return ingest.read_times(read_table(spark, data_dir, "archive_lines"), "line_text").drop(
-        "line_text"
-    )
+    lines = read_table(spark, data_dir, "archive_lines")
+    return ingest.read_times(lines, "line_text").drop("line_text")
 
 
 def keyed_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +76,8 @@ def scale_out_keys(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFr
 
 def notification_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """One URL per announced file, both as written and decoded."""
-    return notifications.announced_files(read_table(spark, data_dir, "queue_messages")).drop(
-        "sent_at"
-    )
+    messages = read_table(spark, data_dir, "queue_messages")
+    return notifications.announced_files(messages).drop("sent_at")
 
 
 def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,9 +82,8 @@ def next_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_from_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose missing station fields come from the bike's next event in the same load."""
     within_load = replace(BIKES, key=("loaded_at", "bikeid"))
-    return history.fill_events(_staged(spark, data_dir), within_load).select(
-        "loaded_at", *EVENT_COLUMNS
-    )
+    filled = history.fill_events(_staged(spark, data_dir), within_load)
+    return filled.select("loaded_at", *EVENT_COLUMNS)
 
 
 def loaded_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.operators.records import JSON_OPTIONS
@@ -28,6 +28,7 @@ def write_archive(events: DataFrame, root: str) -> None:
         F.col("activity_timestamp").cast("date").alias("event_date"), *EVENT_COLUMNS
     )
     if Location(spark, root).exists():
+        # The calendar bounds this list, and it keeps other dates' folders from being read.
         dates = [date for (date,) in dated.select("event_date").distinct().collect()]
         dated = dated.exceptAll(read_archive(spark, root).where(F.col("event_date").isin(dates)))
     (
@@ -45,15 +46,7 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return reader.json(root, pathGlobFilter=f"*{SUFFIX}").select("event_date", *EVENT_COLUMNS)
 
 
-def _in_folders(reader: DataFrameReader, root: Location, suffix: str) -> DataFrame:
-    """Read the files with this suffix in the folders under ``root``, adding ``object_key``."""
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").load(root.uri)
-    below_root = root.relative(F.col("_metadata.file_path"))
-    object_key = F.concat(F.lit(root.uri.rpartition("/")[2] + "/"), below_root)
-    return files.where(below_root.contains("/")).withColumn("object_key", object_key)
-
-
-def read_archive_lines(spark: SparkSession, root: str, suffix: str = SUFFIX) -> DataFrame:
+def read_archive_lines(spark: SparkSession, root: str) -> DataFrame:
     """The raw lines of an archive that anyone may have written.
 
     Files that lie directly in ``root``, or that have another suffix, are not opened. Each file is
@@ -62,8 +55,15 @@ def read_archive_lines(spark: SparkSession, root: str, suffix: str = SUFFIX) ->
     Returns:
         ``object_key`` (the file's path from the root's own name on), ``line_no`` and ``line_text``.
     """
-    reader = spark.read.format("text").option("lineSep", "\n")
-    lines = _in_folders(reader, Location(spark, root), suffix)
+    folder = Location(spark, root)
+    below_root = folder.relative(F.col("_metadata.file_path"))
+    lines = (
+        spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
+        .where(below_root.contains("/"))
+        .withColumn(
+            "object_key", F.concat_ws("/", F.lit(folder.uri.rpartition("/")[2]), below_root)
+        )
+    )
     return lines.select(
         "object_key",
         _count_within(F.xxhash64("object_key")).alias("line_no"),
@@ -75,7 +75,7 @@ def _count_within(file_id: Column) -> Column:
     """Number the rows of a scan from 1, starting again with each file.
 
     Spark's text reader reports no line numbers, and a window would shuffle and sort whole files.
-    Only the file's id passes through Python. The files must be of a kind that Spark does not split.
+    Only the file's id passes through Python. This relies on Spark never splitting a Snappy file.
     """
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanledger.operators.skew import heavy_key_salts, input_salt
+from spanledger.operators.skew import heavy_key_salts, row_salt
 
 
 def write_clustered(
@@ -20,7 +20,7 @@ def write_clustered(
     """
     bucket = F.pmod(F.hash(key), F.lit(buckets))
     salts = heavy_key_salts(rows, [key])
-    salted = rows.withColumn("_salt", F.lit(0) if salts is None else input_salt(salts))
+    salted = rows.withColumn("_salt", F.lit(0) if salts is None else row_salt(rows, salts))
     (
         salted.repartition(bucket, "_salt")
         .drop("_salt")

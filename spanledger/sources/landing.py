@@ -51,8 +51,8 @@ class LandingArea:
         return self._scan(self.spark.read)
 
     def stream(self) -> DataFrame:
-        """The same as a stream, which gives each file once."""
-        return self._scan(self.spark.readStream)
+        """The same as a stream, which gives each file once, however old its modification time."""
+        return self._scan(self.spark.readStream.option("maxFileAge", "36500d"))
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = reader.text(
@@ -96,8 +96,8 @@ class LandingArea:
 
         # The rows are tiny but each stands for a whole file, so Spark must not size the tasks.
         tasks = self.spark.sparkContext.defaultParallelism
-        located = entries.repartition(tasks, *entries.columns).withColumn(
-            "_path", self.path_of(F.col("url"))
-        )
+        located = entries.withColumn("_path", self.path_of(F.col("url")))
         schema = StructType(list(located.schema)).add("body", "string").add("problem", "string")
-        return located.mapInArrow(fetch_all, schema).drop("_path")
+        return (
+            located.repartition(tasks, *entries.columns).mapInArrow(fetch_all, schema).drop("_path")
+        )

@@ -54,9 +54,8 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def record_writer(records: DataFrame, root: str) -> DataStreamWriter:
     """A writer that lands whole records, for readers that need their arrival time and order."""
-    return _deliver(
-        records, F.to_json(F.struct(*records.columns), JSON_OPTIONS).alias("line"), root
-    )
+    line = F.to_json(F.struct(*records.columns), JSON_OPTIONS).alias("line")
+    return _deliver(records, line, root)
 
 
 def stream_landed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +73,7 @@ class NewFiles:
         self._files = landing.stream()
         self._quarantine = quarantine
 
-    def collect(self, run_start: datetime) -> None:
+    def take_up(self, run_start: datetime) -> None:
         """Append the valid events of the files that no earlier run has read, and stop.
 
         Args:
@@ -82,16 +81,12 @@ class NewFiles:
         """
 
         def append(files: DataFrame, batch_id: int) -> None:
-            events = valid_events(files, self._quarantine).withColumn(
-                "run_start", instant(run_start)
+            events = valid_events(files, self._quarantine)
+            self.events.append(
+                events.withColumn("run_start", instant(run_start)), f"batch-{batch_id}"
             )
-            self.events.append(events, f"batch-{batch_id}")
 
+        spark, checkpoint = self.events.spark, f"{self.events.root}/checkpoint"
         # Spark would otherwise start one task for each new file, just to look up its size.
-        spark = self.events.spark
         with settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-            run(
-                self._files.writeStream.foreachBatch(append),
-                f"{self.events.root}/checkpoint",
-                every=None,
-            )
+            run(self._files.writeStream.foreachBatch(append), checkpoint, every=None)

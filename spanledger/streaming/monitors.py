@@ -83,12 +83,12 @@ def station_activity(events: DataFrame, root: str, every: timedelta | None = Non
     """Departures, arrivals and net flow per station and hour, counting a repeated event once."""
     counts = ("departures", "arrivals", "net_flow")
     schema = (
-        "station_id bigint, hour_start timestamp_ntz, " + ", ".join(f"{c} bigint" for c in counts)
+        "station_id bigint, hour_start timestamp_ntz, departures bigint, arrivals bigint, "
+        "net_flow bigint"
     )
     table = KeyedTable(events.sparkSession, root, schema, ["station_id", "hour_start"])
-    flow = F.when(normal_status("activity_type") == "start", -1).when(
-        normal_status("activity_type") == "stop", 1
-    )
+    kind = normal_status("activity_type")
+    flow = F.when(kind == "start", -1).when(kind == "stop", 1)
     move = ("bikeid", "activity_timestamp", "station_id", "net_flow")
     moves = events.withColumn("net_flow", flow).where(present(*move))
 
@@ -110,15 +110,14 @@ def station_occupancy(events: DataFrame, root: str, every: timedelta | None = No
     spark = events.sparkSession
     states = CurrentState(spark, f"{root}/bikes")
     counts = AppendTable(spark, root, "loaded_at timestamp_ntz, station_id bigint, bikes bigint")
+    is_parked = present("station_id") & (normal_status("status") == "stop")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with split_batches(batch, F.col("loaded_at")) as loads:
             for load in loads:
                 label = f"batch-{batch_id}-{load.start.isoformat()}"
                 states.apply_events(load.rows, label)
-                parked = states.read().where(
-                    present("station_id") & (normal_status("status") == "stop")
-                )
+                parked = states.read().where(is_parked)
                 standing = parked.groupBy("station_id").agg(F.count("*").alias("bikes"))
                 counts.append(standing.withColumn("loaded_at", instant(load.start)), label)
 

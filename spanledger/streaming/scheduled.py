@@ -103,6 +103,7 @@ def load_and_merge(
     def run_windows(batch: DataFrame, batch_id: int) -> None:
         run_name = _run_name(interval, batch_id)
         _store_manifests(batch, run_name, manifests, decode_keys)
+        # One name per clock window, however many messages there are.
         names = [name for (name,) in batch.select(run_name).distinct().collect()]
         with warehouse.history.backlog():
             for name in sorted(names, key=_run_start):
@@ -110,7 +111,6 @@ def load_and_merge(
 
     with warehouse.lease() as is_alone:
         if is_alone:
-            run(
-                messages.writeStream.foreachBatch(run_windows), warehouse.checkpoint("queue"), every
-            )
+            writer = messages.writeStream.foreachBatch(run_windows)
+            run(writer, warehouse.checkpoint("queue"), every)
         return is_alone

@@ -67,7 +67,7 @@ def test_a_manifest_loads_wholly_or_not_at_all(spark, landing, warehouse, tmp_pa
         "good": manifest(**{"1.gz": True, "empty.gz": True, "gone.gz": False}),
         "twice": manifest(**{"1.gz": True}),
         "lacking": manifest(**{"day/3.gz": True, "gone.gz": True, "day": True}),
-        "corrupt": manifest(**{"day/3.gz": True, "bad.gz": True}),
+        "corrupt": manifest(**{"day/3.gz": True, "bad.gz": False}),
         "escaping": manifest(**{"../../outside.gz": True}),
         "cut": '{"entries": [{"url"',
     }
@@ -165,16 +165,16 @@ def test_stored_manifests_list_what_the_queue_announced(spark, request, folder):
 
 
 def test_each_landed_file_is_read_by_one_run(landing, warehouse, tmp_path):
-    def collect(minute):
+    def run_at(minute):
         watcher = NewFiles(landing, warehouse.path("arrivals"), warehouse.quarantine)
-        watcher.collect(datetime(2024, 5, 6, 9, minute))
+        watcher.take_up(datetime(2024, 5, 6, 9, minute))
         return bag(watcher.events.read().selectExpr("minute(run_start)", "url"))
 
-    run_with_crashes(lambda: collect(0))
+    run_with_crashes(lambda: run_at(0))
     first = {(0, "s3://b/1.gz"): 2, (0, "s3://b/2 é+=.gz"): 2, (0, "s3://b/day/3.gz"): 1}
-    assert collect(5) == first
+    assert run_at(5) == first
     land(tmp_path / "landing" / "b" / "4.gz", RIDE)
-    assert collect(10) == first | {(10, "s3://b/4.gz"): 1}
+    assert run_at(10) == first | {(10, "s3://b/4.gz"): 1}
 
 
 def test_compacting_twice_gives_each_distinct_event_once(landing, warehouse):

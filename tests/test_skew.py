@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spanledger.functions.times import EPOCH, add_micros, instant
 from spanledger.operators.ranking import rank_descending
 from spanledger.operators.skew import (
     MIN_SLICE_ROWS,
     fits_broadcast,
     heavy_key_salts,
-    input_salt,
     join_lookup,
     join_salted,
+    row_salt,
 )
 from spanledger.operators.timeline import NEXT, SLICE, Timeline
 from spanledger.session import settings
@@ -58,7 +59,15 @@ def test_a_crowd_of_copies_is_noticed(a_third_in_one_key):
 
 def test_salts_spread_even_exact_copies(a_third_in_one_key):
     copies = a_third_in_one_key.select("key")
-    salted = copies.withColumn("salt", input_salt(heavy_key_salts(copies, ["key"])))
+    salted = copies.withColumn("salt", row_salt(copies, heavy_key_salts(copies, ["key"])))
+    assert largest_group(salted, "key", "salt") < ROWS / 16
+
+
+def test_salts_spread_a_heavy_key_that_comes_in_one_partition(a_third_in_one_key):
+    events = a_third_in_one_key.coalesce(1).select(
+        "key", add_micros(instant(EPOCH), F.col("at")).alias("at")
+    )
+    salted = events.withColumn("salt", row_salt(events, heavy_key_salts(events, ["key"])))
     assert largest_group(salted, "key", "salt") < ROWS / 16
 
 
