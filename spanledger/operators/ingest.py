@@ -126,16 +126,18 @@ def _objects_in_body() -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace each file's ``body`` by rows of ``object_no``, ``object_text``, ``is_complete``."""
-    others = [name for name in files.columns if name != "body"]
-    objects = files.select(*others, F.posexplode(_objects_in_body()).alias("place", "object"))
-    return objects.select(
-        *others, (F.col("place") + 1).cast("bigint").alias("object_no"), "object.*"
-    )
+    """One row per object in the pieces of files that a landing area reads.
+
+    ``body`` and ``objects_before`` give way to ``object_no``, ``object_text`` and ``is_complete``.
+    """
+    others = [name for name in files.columns if name not in ("body", "objects_before")]
+    objects = files.select("*", F.posexplode(_objects_in_body()).alias("place", "object"))
+    object_no = (F.col("objects_before") + F.col("place") + 1).alias("object_no")
+    return objects.select(*others, object_no, "object.*")
 
 
 def judge_files(files: DataFrame) -> DataFrame:
-    """Every object of the files (``url``, ``body``) as a typed event or a reject.
+    """Every object in the pieces of files as a typed event or a reject.
 
     The objects are dealt out anew before they are parsed, so that a single huge file costs one task
     only the splitting. An object that a file breaks off in is rejected as ``unfinished``.

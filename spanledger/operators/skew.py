@@ -40,13 +40,15 @@ def find_cuts(
     partition, so there are at most some 65,000 cuts however large the input is.
 
     Returns:
-        A key hash and a position for every cut. Keys that fit into one piece have none.
+        A key hash and a position for every cut. Keys that fit into one piece have none, and neither
+        has an input so small that a single task could take all of it.
     """
+    min_slice_rows = _setting(rows, MIN_SLICE_ROWS)
+    if row_count <= min_slice_rows * _SLICES_PER_PARTITION:
+        return []
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-    slice_rows = max(_setting(rows, MIN_SLICE_ROWS), row_count // slices)
-    if row_count <= slice_rows:
-        return []
+    slice_rows = max(min_slice_rows, row_count // slices)
     stride = min(_PROBES_PER_SLICE, slice_rows)
     probes = rows.sample(stride / slice_rows, seed=0).select(
         key_hash(key).alias("key"), position.cast("double").alias("position")

@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 
 def valid_events(files: DataFrame, quarantine: Quarantine) -> DataFrame:
-    """The valid events in the files (``url``, ``body``). All other objects are quarantined."""
+    """The valid events in the pieces of files. All other objects are quarantined."""
     events, _ = quarantine.sift(judge_files(files), "url", "object_no", "object_text")
     return events
 
@@ -58,7 +58,7 @@ def load_manifests(
         warehouse.load_failures.append(failures.hint("rebalance"), label)
         failed = failures.select("manifest_key").distinct()
         files = join_lookup(files, failed, ["manifest_key"], "left_anti")
-    events = valid_events(files.select("manifest_key", "url", "body"), warehouse.quarantine)
+    events = valid_events(files.drop("mandatory", "problem"), warehouse.quarantine)
     stamped = events.withColumn("loaded_at", instant(loaded_at or datetime.now(UTC)))
     warehouse.staging.append(stamped, label)
 

@@ -1,0 +1,76 @@
+"""Read gzipped files of JSON objects inside a task, in pieces of bounded size.
+
+This module is sent to the executors with the task, so it imports nothing from the library.
+"""
+
+from __future__ import annotations
+
+import gzip
+import re
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+_PIECE = pa.schema({"objects_before": pa.int64(), "body": pa.string(), "problem": pa.string()})
+
+_OPENING = re.compile(rb"\{")
+_STRING_OR_BRACE = re.compile(rb'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}"]', re.DOTALL)
+
+
+def _whole_objects(text: bytes) -> tuple[int, int]:
+    """How many objects the text closes, and where the last of them ends."""
+    count = end = depth = position = 0
+    while token := (_STRING_OR_BRACE if depth else _OPENING).search(text, position):
+        if token[0] == b'"':
+            break
+        position = token.end()
+        depth += (token[0] == b"{") - (token[0] == b"}")
+        if not depth:
+            count, end = count + 1, position
+    return count, end
+
+
+def _cut_between_objects(stream: BinaryIO, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Each piece with the number of objects before it. A short stream is not looked into."""
+    objects_before, text = 0, stream.read(piece_bytes)
+    while more := stream.read(piece_bytes):
+        count, end = _whole_objects(text)
+        yield objects_before, text[:end]
+        objects_before, text = objects_before + count, text[end:] + more
+    yield objects_before, text
+
+
+def _read_file(system: FileSystem, path: str | None, piece_bytes: int) -> Iterator[dict]:
+    if path is None or not system.get_file_info(path).is_file:
+        yield {"problem": "missing_file"}
+        return
+    try:
+        with system.open_input_stream(path, compression=None) as file, gzip.open(file) as stream:
+            for objects_before, text in _cut_between_objects(stream, piece_bytes):
+                yield {"objects_before": objects_before, "body": text.decode(errors="replace")}
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        yield {"problem": "corrupt_file"}
+
+
+def read_pieces(
+    root: str, piece_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Repeat each row for every piece of the file at its ``path`` below ``root``.
+
+    Adds ``objects_before`` and ``body``, or the ``problem`` that ends the file's pieces.
+    """
+    system, folder = FileSystem.from_uri(root)
+    for batch in batches:
+        schema = pa.unify_schemas([batch.schema, _PIECE])
+        rows, size = [], 0
+        for row in batch.to_pylist():
+            for piece in _read_file(system, row["path"] and f"{folder}/{row['path']}", piece_bytes):
+                rows.append(row | piece)
+                size += len(piece.get("body", ""))
+                if size >= piece_bytes:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)

@@ -1,26 +1,26 @@
 """The landing area: gzipped files in which JSON objects stand back to back.
 
-Gzip cannot be split and the objects need not be on lines of their own, so a file is read whole, as
-one ``body``. It must fit into a task's memory, as the files of a buffering delivery service do.
+The objects need not be on lines of their own, so files are read as text. Every reader here gives
+``url``, ``body`` and ``objects_before``: one row for a small file, and for a large one a row per
+piece, cut between two objects. No file has to fit into memory.
 """
 
 from __future__ import annotations
 
-import gzip
-import zlib
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
+from spanledger.sources import gzip_pieces
 from spanledger.sources.filesystem import Location
 
-_PARALLEL_FETCHES = 8
+cloudpickle.register_pickle_by_value(gzip_pieces)
+
+_GZIP_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.gz"}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class LandingArea:
@@ -30,8 +30,15 @@ class LandingArea:
         root: Where Spark finds the files.
         url_prefix: What notifications and manifests call the root, if not ``root`` itself. With
             ``s3://``, the URL ``s3://bucket/key`` means the file ``<root>/bucket/key``.
+
+    Attributes:
+        small_file_bytes: The compressed size up to which Spark's own reader takes a file whole.
+        piece_bytes: About how much text one piece of a larger file holds.
     """
 
+    small_file_bytes = 2 << 20
+    piece_bytes = 16 << 20
+
     def __init__(self, spark: SparkSession, root: str, url_prefix: str | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, root)
@@ -47,57 +54,46 @@ class LandingArea:
         return F.when(url.startswith(self.url_prefix) & ~path.rlike(r"(\A|/)\.\.(/|\z)"), path)
 
     def read(self) -> DataFrame:
-        """All files named ``*.gz``: ``url`` and ``body``."""
-        return self._scan(self.spark.read)
+        """All files named ``*.gz``."""
+        is_small = F.col("_metadata.file_size") <= self.small_file_bytes
+        small = self.spark.read.text(self.root.uri, wholetext=True, **_GZIP_FILES).where(is_small)
+        large = self._listing(self.spark.read).where(~is_small)
+        return small.select(
+            self.url_of(self._scanned_path()).alias("url"),
+            F.lit(0).alias("objects_before"),
+            F.col("value").alias("body"),
+        ).unionByName(self._open_listed(large))
 
     def stream(self) -> DataFrame:
         """The same as a stream, which gives each file once, however old its modification time."""
-        return self._scan(self.spark.readStream.option("maxFileAge", "36500d"))
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.text(
-            self.root.uri, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.gz"
-        )
-        url = self.url_of(self.root.relative(F.col("_metadata.file_path")))
-        return files.select(url.alias("url"), F.col("value").alias("body"))
+        of_any_age = self.spark.readStream.option("maxFileAge", "36500d")
+        return self._open_listed(self._listing(of_any_age))
 
     def fetch(self, entries: DataFrame) -> DataFrame:
-        """Add to each row the ``body`` of the file at its ``url``, or else the ``problem``.
+        """Add to each row the text of the file at its ``url``, or else the ``problem``.
 
-        The executors open the files, so a list of any length is neither collected nor compared
-        with a listing of the whole area. The problems are ``missing_file`` and ``corrupt_file``.
-        Any other error fails the task, so that Spark tries again.
+        The executors open the files, through Arrow's file systems, so a list of any length is
+        neither collected nor compared with a listing of the whole area. The problems are
+        ``missing_file`` and ``corrupt_file``. Any other error fails the task, to be tried again.
         """
-        root = self.root.qualified()
-
-        def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, folder = FileSystem.from_uri(root)
-
-            def fetch_one(path: str | None) -> tuple[str | None, str | None]:
-                if path is None:
-                    return None, "missing_file"
-                try:
-                    with system.open_input_stream(f"{folder}/{path}", compression=None) as file:
-                        return gzip.decompress(file.read()).decode(errors="replace"), None
-                except (gzip.BadGzipFile, EOFError, zlib.error):
-                    return None, "corrupt_file"
-                except OSError:
-                    if system.get_file_info(f"{folder}/{path}").is_file:
-                        raise
-                    return None, "missing_file"
-
-            with ThreadPoolExecutor(_PARALLEL_FETCHES) as pool:
-                for batch in batches:
-                    for offset in range(0, len(batch), _PARALLEL_FETCHES):
-                        part = batch.slice(offset, _PARALLEL_FETCHES)
-                        bodies, problems = zip(*pool.map(fetch_one, part["_path"].to_pylist()))
-                        part = part.append_column("body", pa.array(bodies, pa.string()))
-                        yield part.append_column("problem", pa.array(problems, pa.string()))
+        return self._open(entries.withColumn("path", self.path_of(F.col("url"))))
+
+    def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.load(self.root.uri, "binaryFile", _BINARY_FILE, **_GZIP_FILES)
+
+    def _scanned_path(self) -> Column:
+        return self.root.relative(F.col("_metadata.file_path"))
 
+    def _open(self, files: DataFrame) -> DataFrame:
+        read = partial(gzip_pieces.read_pieces, self.root.qualified(), self.piece_bytes)
+        schema = f"{files.schema.toDDL()}, objects_before bigint, body string, problem string"
         # The rows are tiny but each stands for a whole file, so Spark must not size the tasks.
         tasks = self.spark.sparkContext.defaultParallelism
-        located = entries.withColumn("_path", self.path_of(F.col("url")))
-        schema = StructType(list(located.schema)).add("body", "string").add("problem", "string")
-        return (
-            located.repartition(tasks, *entries.columns).mapInArrow(fetch_all, schema).drop("_path")
-        )
+        return files.repartition(tasks, *files.columns).mapInArrow(read, schema).drop("path")
+
+    def _open_listed(self, listing: DataFrame) -> DataFrame:
+        """A file that was just listed but cannot be read fails the job, as with Spark's reader."""
+        paths = listing.select(self._scanned_path().alias("path"))
+        pieces = self._open(paths.withColumn("url", self.url_of(F.col("path"))))
+        failure = F.raise_error(F.concat_ws(": ", "problem", "url"))
+        return pieces.withColumn("body", F.coalesce("body", failure)).drop("problem")

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from spanledger.functions.json_text import set_integer_member, split_objects
 from spanledger.functions.text import url_decode
 from spanledger.functions.times import parse_time
-from spanledger.operators.ingest import conform_events
+from spanledger.operators.ingest import conform_events, split_files
 from spanledger.operators.notifications import announced_files, manifest_entries
 from spanledger.queries.ingest import keyed_json_records
 from spanledger.schemas import EVENT_COLUMNS, QUEUE_MESSAGE
-from spanledger.session import settings
+from spanledger.session import materialize, settings
+from spanledger.sources.landing import LandingArea
 from tests import brute_force
-from tests.scenes import LOADED_AT
+from tests.scenes import LOADED_AT, land
 from tests.support import bag, connect, frame, rows_of
 
 
@@ -119,17 +121,36 @@ def test_numbers_are_judged_by_their_digits(spark):
     assert conform(spark, names, "station_name") == names
 
 
-def test_splitting_equals_a_walk_over_every_character(spark):
+def odd_bodies(count):
     draw = random.Random(0)
     pieces = ["{", "{", "}", "}", "}", '"', "\\", "a", "\n", "🚲", '{"a":"}"}']
-    bodies = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(2000)]
     deep = '{"a":' * 30 + '"\\"}"' + "}" * 30
-    bodies += [f"{{}}{deep} {{}}{deep}{{", '{"a":1}' * 50_000, '{"a":"' + '\\"{ ' * 50_000 + '"}{}']
+    bodies = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(count)]
+    return [*bodies, f"{{}}{deep} {{}}{deep}{{"]
+
+
+def test_splitting_equals_a_walk_over_every_character(spark):
+    bodies = [*odd_bodies(2000), '{"a":1}' * 50_000, '{"a":"' + '\\"{ ' * 50_000 + '"}{}']
     found = evaluate(spark, split_objects, bodies)
     for body in bodies:
         assert [tuple(piece.values()) for piece in found[body]] == brute_force.split_objects(body)
 
 
+def test_large_files_are_read_in_pieces_that_give_the_same_objects(spark, tmp_path):
+    bodies = {f"{n}.gz": body for n, body in enumerate([*odd_bodies(300), '{"a":"é"}' * 9_000])}
+    for name, body in bodies.items():
+        land(tmp_path / name, body)
+    landing = LandingArea(spark, str(tmp_path), url_prefix="")
+    landing.small_file_bytes, landing.piece_bytes = 40, 16
+    pieces = materialize(landing.read())
+    assert pieces.where("url = '301.gz' AND octet_length(body) > 32").isEmpty()
+    assert bag(split_files(pieces)) == Counter(
+        (name, number, *found)
+        for name, body in bodies.items()
+        for number, found in enumerate(brute_force.split_objects(body), 1)
+    )
+
+
 def test_setting_a_member_leaves_all_others_as_written(spark):
     deep = '{"bikeid":' * 20 + "1" + "}" * 20
     expected = {
