@@ -49,7 +49,7 @@ _OPTIONS: dict[str, dict] = {
     "--at": {"required": True, "type": datetime.fromisoformat, "help": "an ISO time, UTC if bare"},
     "--data": {"required": True, "help": "folder with one Parquet table per name"},
     "--output": {"help": "new Parquet folder for the result; by default its first rows are shown"},
-    "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"},
+    "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "see below"},
 }
 _COMMANDS: list[tuple[Command, Sequence[str]]] = []
 
@@ -133,6 +133,27 @@ def load_and_merge(spark: SparkSession, options: Options) -> None:
     )
 
 
+@_command("--source", "--manifests", "--warehouse", "--interval", "--continuous", "--decode-keys")
+def drain_queue(spark: SparkSession, options: Options) -> None:
+    """Store a manifest per interval for the files that a folder of queue messages announces."""
+    scheduled.drain_queue(
+        spark.readStream.schema(schemas.QUEUE_MESSAGE).parquet(options.source),
+        ManifestFolder(spark, options.manifests),
+        Warehouse(spark, options.warehouse).checkpoint("manifests"),
+        options.interval,
+        _every(options),
+        options.decode_keys,
+    )
+
+
+@_command("--landing", "--url-prefix", "--target", "--warehouse", "--at")
+def take_up(spark: SparkSession, options: Options) -> None:
+    """Append the events of the files that landed since the last run to a table, without a queue."""
+    with _sole_writer(spark, options) as warehouse:
+        watcher = landing.NewFiles(_landing(spark, options), options.target, warehouse.quarantine)
+        watcher.take_up(run_start=options.at)
+
+
 @_command("--source", "--landing", "--warehouse", "--interval", "--continuous")
 def stream(spark: SparkSession, options: Options) -> None:
     """Land a folder of stream records and merge their events into the history."""
@@ -225,19 +246,32 @@ def query(spark: SparkSession, options: Options) -> None:
     _deliver(ready_made_queries()[options.name](spark, options.data), options)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spanledger", description="Type-2 histories on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, names in _COMMANDS:
-        summary = inspect.getdoc(function)
         command = commands.add_parser(
-            function.__name__.replace("_", "-"), help=summary, description=summary
+            function.__name__.replace("_", "-"),
+            help=_summary(function),
+            description=_summary(function),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(run=function)
         for name in names:
             command.add_argument(name, **_OPTIONS[name])
-    options = parser.parse_args(arguments)
+    commands.choices["query"].epilog = "\n".join(
+        f"{name:28} {_summary(function)}" for name, function in ready_made_queries().items()
+    )
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("spanledger").setLevel(logging.INFO)
     options.run(SparkSession.getActiveSession() or build_session(), options)

@@ -54,14 +54,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The rows without a reject reason."""
-    return judged.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
+    return checked.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """The rows with a reject reason."""
-    return judged.where(present(REJECT_REASON))
+    return checked.where(present(REJECT_REASON))
 
 
 @cache
@@ -95,7 +95,7 @@ def conform_events(rows: DataFrame, text: str) -> DataFrame:
 def check_keys(rows: DataFrame, text: str, key: str = "bikeid") -> DataFrame:
     """Add the ``key`` that routes a JSON line, or why it has none.
 
-    The reasons are ``malformed``, ``no_key`` and ``bad_key``. Other members are not judged.
+    The reasons are ``malformed``, ``no_key`` and ``bad_key``. Other members are not checked.
     """
     raw = F.col("_raw")
     parsed = with_computed(rows, "_raw", parse_object(F.col(text), f"{key} string"))
@@ -136,7 +136,7 @@ def split_files(files: DataFrame) -> DataFrame:
     return objects.select(*others, object_no, "object.*")
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def conform_files(files: DataFrame) -> DataFrame:
     """Every object in the pieces of files as a typed event or a reject.
 
     The objects are dealt out anew before they are parsed, so that a single huge file costs one task

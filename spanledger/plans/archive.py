@@ -62,6 +62,6 @@ def publish_archive(
 
 def backfill_history(archive_root: str, history: HistoryTable, quarantine: Quarantine) -> None:
     """Replace the history by one built from the whole archive as a single batch."""
-    judged = conform_events(read_archive_lines(history.spark, archive_root), "line_text")
-    events, event_count = quarantine.sift(judged, "object_key", "line_no", "line_text")
+    checked = conform_events(read_archive_lines(history.spark, archive_root), "line_text")
+    events, event_count = quarantine.sift(checked, "object_key", "line_no", "line_text")
     history.replace(build_history(events, BIKES.decided_by("object_key", "line_no"), event_count))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.text import present
 from spanledger.functions.times import instant
-from spanledger.operators.ingest import judge_files
+from spanledger.operators.ingest import conform_files
 from spanledger.operators.notifications import manifest_entries
 from spanledger.operators.skew import join_lookup
 from spanledger.schemas import EVENT, EVENT_COLUMNS
@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 def valid_events(files: DataFrame, quarantine: Quarantine) -> DataFrame:
     """The valid events in the pieces of files. All other objects are quarantined."""
-    events, _ = quarantine.sift(judge_files(files), "url", "object_no", "object_text")
+    events, _ = quarantine.sift(conform_files(files), "url", "object_no", "object_text")
     return events
 
 

@@ -10,8 +10,8 @@ BOUNDS_AS_TEXT = f"""* REPLACE (
     strftime(eff_timestamp, {TIME_FORMAT}) AS eff_timestamp,
     strftime(end_timestamp, {TIME_FORMAT}) AS end_timestamp)"""
 
-# From ``texts`` (``text`` and any other columns) to ``judged``: typed events and reject reasons.
-JUDGED = rf"""
+# From ``texts`` (``text`` and any other columns) to ``checked``: typed events and reject reasons.
+CHECKED = rf"""
 objects AS (
     SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{{') THEN text END AS object
     FROM texts
@@ -54,7 +54,7 @@ reasoned AS (
     END AS reject_reason
     FROM typed
 ),
-judged AS (
+checked AS (
     SELECT * EXCLUDE (object, raw, v1, v2, v3, v4, v5, v6, v7),
         CASE WHEN reject_reason IS NULL THEN v1 END AS bikeid,
         CASE WHEN reject_reason IS NULL THEN v2 END AS activity_timestamp,

@@ -31,8 +31,8 @@ def prepare_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive line with the bike that routes it, or the reason it went to quarantine."""
     quarantine = Warehouse.in_scratch(spark).quarantine
-    judged = ingest.check_keys(read_table(spark, data_dir, "archive_lines"), "line_text")
-    usable, _ = quarantine.sift(judged, "object_key", "line_no", "line_text", pass_text=True)
+    checked = ingest.check_keys(read_table(spark, data_dir, "archive_lines"), "line_text")
+    usable, _ = quarantine.sift(checked, "object_key", "line_no", "line_text", pass_text=True)
     rejects = quarantine.read().withColumnsRenamed({"source": "object_key", "position": "line_no"})
     verdicts = usable.unionByName(rejects, allowMissingColumns=True)
     return verdicts.select("object_key", "line_no", "bikeid", REJECT_REASON)

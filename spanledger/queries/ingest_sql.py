@@ -1,6 +1,6 @@
 """The results of :mod:`spanledger.queries.ingest` in DuckDB SQL."""
 
-from spanledger.queries.common_sql import ANNOUNCED, EVENT, JUDGED
+from spanledger.queries.common_sql import ANNOUNCED, CHECKED, EVENT
 
 TRIPS_TO_EVENTS = """
 SELECT trip_id, bikeid, start_timestamp AS activity_timestamp, 'start' AS activity_type,
@@ -32,12 +32,12 @@ FROM lines
 """
 
 CONFORM_TYPES = f"""
-WITH texts AS (SELECT DISTINCT sequence_no, payload AS text FROM stream_records), {JUDGED}
-SELECT sequence_no, {EVENT}, reject_reason FROM judged
+WITH texts AS (SELECT DISTINCT sequence_no, payload AS text FROM stream_records), {CHECKED}
+SELECT sequence_no, {EVENT}, reject_reason FROM checked
 """
 
 PARSE_TIMESTAMPS = f"""
-WITH texts AS (SELECT object_key, line_no, line_text AS text FROM archive_lines), {JUDGED}
+WITH texts AS (SELECT object_key, line_no, line_text AS text FROM archive_lines), {CHECKED}
 SELECT object_key, line_no, raw[2] AS raw_time, v2 AS activity_timestamp
 FROM typed WHERE json_type(object, '$.activity_timestamp') = 'VARCHAR'
 """

@@ -44,7 +44,7 @@ WITH places AS (
     SELECT station_id AS id, station_latitude AS a, station_longitude AS b, count(*) AS n
     FROM bike_history GROUP BY ALL
 ),
-judged AS (
+checked AS (
     SELECT h.*, coalesce(other.n > own.n, false) AS was_swapped
     FROM bike_history h
     LEFT JOIN places own
@@ -56,7 +56,7 @@ repaired AS (
     SELECT * REPLACE (
         if(was_swapped, station_longitude, station_latitude)::DECIMAL(10, 8) AS station_latitude,
         if(was_swapped, station_latitude, station_longitude)::DECIMAL(11, 8) AS station_longitude)
-    FROM judged
+    FROM checked
 )
 SELECT {BOUNDS_AS_TEXT} FROM repaired
 """

@@ -81,7 +81,7 @@ FROM s FULL JOIN h ON s.bikeid IS NOT DISTINCT FROM h.bikeid
 """
 
 LOAD_QUALITY_REPORT = """
-WITH judged AS (
+WITH checked AS (
     SELECT *, bikeid IS NOT NULL AND activity_timestamp IS NOT NULL AS usable,
         (SELECT max(e.activity_timestamp) FROM staged_events e
          WHERE e.bikeid = s.bikeid AND e.loaded_at < s.loaded_at) AS newest_before,
@@ -97,7 +97,7 @@ SELECT loaded_at, count(*) AS staged_rows, count(*) FILTER (NOT usable) AS rejec
     count(*) FILTER (activity_timestamp < newest_before) AS late_rows,
     count(*) FILTER (usable AND (station_id IS NULL OR station_latitude IS NULL
         OR station_longitude IS NULL OR station_name IS NULL)) AS incomplete_rows
-FROM judged GROUP BY loaded_at
+FROM checked GROUP BY loaded_at
 """
 
 STATE_AS_KNOWN_PER_LOAD = """

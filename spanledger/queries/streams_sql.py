@@ -1,6 +1,6 @@
 """The results of :mod:`spanledger.queries.streams` in DuckDB SQL."""
 
-from spanledger.queries.common_sql import BOUNDS_AS_TEXT, EVENT, JUDGED, MERGED
+from spanledger.queries.common_sql import BOUNDS_AS_TEXT, CHECKED, EVENT, MERGED
 from spanledger.queries.staging_sql import DEDUPE_KEY_TIME
 
 _EVENTS = """
@@ -22,18 +22,18 @@ SELECT {BOUNDS_AS_TEXT} FROM merged
 """
 
 STREAM_RECORDS_TO_HISTORY = f"""
-WITH texts AS (SELECT *, payload AS text FROM stream_records), {JUDGED},
+WITH texts AS (SELECT *, payload AS text FROM stream_records), {CHECKED},
 incoming AS (
     SELECT *, time_bucket(INTERVAL 5 MINUTE, arrived_at) AS batch, sequence_no AS arrival
-    FROM judged
+    FROM checked
 ),
 stored AS (FROM bike_history), {MERGED}
 SELECT {BOUNDS_AS_TEXT} FROM merged
 """
 
 STREAM_DEDUPE_EVENTS = f"""
-WITH texts AS (SELECT sequence_no, payload AS text FROM stream_records), {JUDGED}
-SELECT min(sequence_no) AS sequence_no, {EVENT} FROM judged WHERE reject_reason IS NULL
+WITH texts AS (SELECT sequence_no, payload AS text FROM stream_records), {CHECKED}
+SELECT min(sequence_no) AS sequence_no, {EVENT} FROM checked WHERE reject_reason IS NULL
 GROUP BY {EVENT}
 """
 

@@ -27,22 +27,24 @@ class Quarantine(AppendTable):
         super().__init__(spark, root, REJECT)
 
     def sift(
-        self, judged: DataFrame, source: str, position: str, text: str, pass_text: bool = False
+        self, checked: DataFrame, source: str, position: str, text: str, pass_text: bool = False
     ) -> tuple[DataFrame, int]:
-        """Keep the rejects among judged raw text, exactly as they arrived, and pass on the rest.
+        """Keep the rejects among checked raw text, exactly as they arrived, and pass on the rest.
 
         The input is computed only once. ``source``, ``position`` and ``text`` name its columns.
 
         Returns:
             The accepted rows, whose text is null unless ``pass_text`` is set, and their number.
         """
-        judged, seen = materialize_observed(
-            judged.withColumn(text, F.when(present(REJECT_REASON) | pass_text, F.col(text))),
+        checked, seen = materialize_observed(
+            checked.withColumn(text, F.when(present(REJECT_REASON) | pass_text, F.col(text))),
             checksum=_checksum(source, position, text),
             accepted=F.count("*") - F.count(REJECT_REASON),
         )
-        self._keep(rejected(judged).select(source, position, text, REJECT_REASON), seen["checksum"])
-        return accepted(judged), seen["accepted"]
+        self._keep(
+            rejected(checked).select(source, position, text, REJECT_REASON), seen["checksum"]
+        )
+        return accepted(checked), seen["accepted"]
 
     def keep_rows(self, rejects: DataFrame, table: str, position: str | None = None) -> None:
         """Keep typed rows of the named table, as JSON. ``position`` names their id column."""

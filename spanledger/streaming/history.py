@@ -62,8 +62,8 @@ def records_to_history(
     """
 
     def merge(landed: DataFrame, batch_id: int) -> None:
-        judged = conform_events(landed, "payload")
-        valid, _ = warehouse.quarantine.sift(judged, "shard", "sequence_no", "payload")
+        checked = conform_events(landed, "payload")
+        valid, _ = warehouse.quarantine.sift(checked, "shard", "sequence_no", "payload")
         events = valid.select(F.col("sequence_no").alias("seq"), "arrived_at", *EVENT_COLUMNS)
         with split_batches(events, window_start("arrived_at", interval)) as loads:
             merge_loads(loads, warehouse.history, f"records-{batch_id}")

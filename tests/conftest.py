@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from spanledger.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from spanledger.session import build_session, settings
 from spanledger.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +45,7 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Make small inputs take the paths meant for large ones: slices, salts and no broadcasts."""
-    tiny_limits = {
-        MIN_SLICE_ROWS: "2",
-        MAX_BROADCAST_BYTES: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, tiny_limits):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -13,8 +13,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from spanledger.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from spanledger.sources.datasets import SCHEMAS
 
+# Settings that make small inputs take the paths meant for large ones: slices, salts, no broadcasts.
+AS_IF_HUGE = {
+    MIN_SLICE_ROWS: "2",
+    MAX_BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -1,5 +1,7 @@
 """Each ready-made query gives what its SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spanledger.queries import (
@@ -20,7 +22,7 @@ from spanledger.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, connect
+from tests.support import AS_IF_HUGE, assert_same_rows, connect
 
 STATED_IN_SQL = {
     ingest.trips_to_events: ingest_sql.TRIPS_TO_EVENTS,
@@ -94,14 +96,27 @@ STATED_IN_SQL = {
     streams.stream_silent_bikes: streams_sql.STREAM_SILENT_BIKES,
 }
 
-each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Each selected test's result. Small queries mostly wait, so several run at once."""
+    as_if_huge = spark.newSession()
+    for name, value in AS_IF_HUGE.items():
+        as_if_huge.conf.set(name, value)
+    sessions = {"data_dir": spark, "odd_dir": as_if_huge}
+    folders = {tables: request.getfixturevalue(tables) for tables in sessions}
+
+    def compute(query, tables):
+        return query(sessions[tables], folders[tables]).toArrow()
 
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), connect(data_dir), STATED_IN_SQL[query])
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(compute, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_odd_tables_split_as_if_huge(spark, odd_dir, as_if_huge, query):
-    assert_same_rows(query(spark, odd_dir), connect(odd_dir), STATED_IN_SQL[query])
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"], ids=["sample", "odd_as_if_huge"])
+def test_query_matches_its_sql(request, results, query, tables):
+    database = connect(request.getfixturevalue(tables))
+    assert_same_rows(results[request.node].result(), database, STATED_IN_SQL[query])
