@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanledger.sources.filesystem import Location
 
+_OPENING, _CLOSING = '{"entries":[', "]}"
+
 
 class ManifestFolder:
     """Stored manifests, each a file ``<name>.json`` that never changes once it is there."""
@@ -26,9 +28,9 @@ class ManifestFolder:
         """
         in_order = Window.partitionBy("name").orderBy("url")
         line = F.concat(
-            F.when(F.lag("url").over(in_order).isNull(), '{"entries":[').otherwise(","),
+            F.when(F.lag("url").over(in_order).isNull(), _OPENING).otherwise(","),
             F.to_json(F.struct("url", F.lit(True).alias("mandatory"))),
-            F.when(F.lead("url").over(in_order).isNull(), "]}").otherwise(""),
+            F.when(F.lead("url").over(in_order).isNull(), _CLOSING).otherwise(""),
         )
         lines = files.select("name", "url").distinct().withColumn("line", line)
         drafts = self.root / f"_drafts-{uuid.uuid4().hex}"
@@ -47,14 +49,25 @@ class ManifestFolder:
         """Whether a manifest of this name is stored."""
         return self._file(name).exists()
 
-    def read(self, name: str | None = None) -> DataFrame:
-        """One manifest or all: ``manifest_key`` (the path below the root) and ``body``."""
-        where = self.root if name is None else self._file(name)
-        files = self.spark.read.text(
-            where.uri, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
+    def read(self) -> DataFrame:
+        """All manifests, whoever wrote them: ``manifest_key`` (the file's path) and ``body``."""
+        return self._scan(self.root, F.col("value"), whole=True)
+
+    def read_stored(self, name: str | None = None) -> DataFrame:
+        """One or all of the manifests that :meth:`store` wrote, without holding any in memory.
+
+        Each line is given as a ``body`` of its own, under its manifest's key.
+        """
+        entry = F.regexp_extract("value", r'(?s)\{"url":.*"mandatory":true\}', 0)
+        body = F.concat(F.lit(_OPENING), entry, F.lit(_CLOSING))
+        return self._scan(self.root if name is None else self._file(name), body, whole=False)
+
+    def _scan(self, where: Location, body: Column, whole: bool) -> DataFrame:
+        texts = self.spark.read.text(
+            where.uri, wholetext=whole, recursiveFileLookup=True, pathGlobFilter="*.json"
         )
         key = self.root.relative(F.col("_metadata.file_path"))
-        return files.select(key.alias("manifest_key"), F.col("value").alias("body"))
+        return texts.select(key.alias("manifest_key"), body.alias("body"))
 
     def _file(self, name: str) -> Location:
         return self.root / f"{name}.json"

@@ -63,7 +63,7 @@ def drain_queue(
 def drained_files(manifests: ManifestFolder) -> DataFrame:
     """The entries that :func:`drain_queue` stored, with their window and their manifest's URI."""
     start = F.regexp_replace("manifest_key", r"T(\d\d)(\d\d)([\d.]+)_.*", " $1:$2:$3")
-    return manifest_entries(manifests.read()).select(
+    return manifest_entries(manifests.read_stored()).select(
         start.cast("timestamp_ntz").alias("batch_start"),
         "url",
         "mandatory",
@@ -97,7 +97,7 @@ def load_and_merge(
 
     def run_window(name: str) -> None:
         if manifests.has(name):
-            load_manifests(manifests.read(name), landing, warehouse, name, _run_start(name))
+            load_manifests(manifests.read_stored(name), landing, warehouse, name, _run_start(name))
         merge_staging(warehouse.staging, warehouse.history, warehouse.quarantine, keep_staged)
 
     def run_windows(batch: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from spanledger.operators.notifications import manifest_entries
 from spanledger.plans.loading import compact_landing, load_manifests
 from spanledger.queries.ingest import build_manifest
 from spanledger.queries.ingest_sql import MANIFEST_CONTENTS
@@ -155,6 +156,21 @@ def test_manifests_are_stored_once_and_late_messages_get_their_own(spark, queue,
     }
 
 
+def test_long_manifests_are_valid_json_and_read_back_whole(spark, tmp_path):
+    awkward = ['"mandatory":true}]}', "line\nbreak", "line\u2028separator", "back\\slash"]
+    files = [(f"m{n % 20}", f"{n} {awkward[n % 7 % 4]}") for n in range(40_000)]
+    manifests = ManifestFolder(spark, str(tmp_path))
+    manifests.store(frame(spark, files, "name string, url string"))
+    expected = Counter((f"{name}.json", url, True) for name, url in files)
+    documents = {file.name: json.loads(file.read_text()) for file in tmp_path.glob("m*")}
+    assert (
+        Counter((key, *e.values()) for key, body in documents.items() for e in body["entries"])
+        == expected
+    )
+    assert bag(manifest_entries(manifests.read_stored())) == expected
+    assert bag(manifest_entries(manifests.read())) == expected
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_stored_manifests_list_what_the_queue_announced(spark, request, folder):
     folder = request.getfixturevalue(folder)

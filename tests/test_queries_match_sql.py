@@ -1,5 +1,6 @@
 """Each ready-made query gives what its SQL gives."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -22,7 +23,7 @@ from spanledger.queries import (
     streams,
     streams_sql,
 )
-from tests.support import AS_IF_HUGE, assert_same_rows, connect
+from tests.support import AS_IF_HUGE, assert_same_rows, connect, plan_of
 
 STATED_IN_SQL = {
     ingest.trips_to_events: ingest_sql.TRIPS_TO_EVENTS,
@@ -107,7 +108,8 @@ def results(request, spark):
     folders = {tables: request.getfixturevalue(tables) for tables in sessions}
 
     def compute(query, tables):
-        return query(sessions[tables], folders[tables]).toArrow()
+        result = query(sessions[tables], folders[tables])
+        return result.toArrow(), result
 
     selected = [test for test in request.session.items if test.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -117,6 +119,8 @@ def results(request, spark):
 
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"], ids=["sample", "odd_as_if_huge"])
-def test_query_matches_its_sql(request, results, query, tables):
+def test_query_matches_its_sql_without_cross_joins_or_udfs(request, results, query, tables):
     database = connect(request.getfixturevalue(tables))
-    assert_same_rows(results[request.node].result(), database, STATED_IN_SQL[query])
+    rows, result = results[request.node].result()
+    assert_same_rows(rows, database, STATED_IN_SQL[query])
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(result))
