@@ -34,17 +34,15 @@ class CurrentState(KeyedTable):
     def apply_events(self, events: DataFrame, label: str) -> bool:
         """Upsert each bike's latest event of one batch, unless its stored state is newer."""
         latest_first = [F.desc("activity_timestamp"), F.desc("seq")]
-        as_state = {"activity_timestamp": "since_timestamp", "activity_type": "status"}
         latest = keep_first(usable_events(events, BIKES), self.key, latest_first)
+        states = latest.withColumnsRenamed(
+            {"activity_timestamp": "since_timestamp", "activity_type": "status"}
+        )
 
         def not_outdated(stored: DataFrame) -> DataFrame:
             known = stored.select("bikeid", F.col("since_timestamp").alias("known_since"))
-            is_current = (
-                F.col("known_since").isNull() | (F.col("known_since") <= F.col("since_timestamp"))
-            )
-            return (
-                latest.withColumnsRenamed(as_state).join(known, "bikeid", "left").where(is_current)
-            )
+            compared = states.join(known, "bikeid", "left")
+            return compared.where("known_since IS NULL OR known_since <= since_timestamp")
 
         return self.update(not_outdated, label)
 

@@ -24,6 +24,7 @@ def build_session(master: str | None = None, **overrides: object) -> SparkSessio
         SparkSession.builder.appName("spanledger")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=overrides)

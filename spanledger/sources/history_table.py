@@ -23,9 +23,18 @@ class HistoryTable(LayeredTable):
     """A Type-2 history. Each batch's versions are written once, and patches fit them together.
 
     A batch is part of the history as soon as its versions are committed. Storing its patches is a
-    second commit, which only spares readers the work of planning them.
+    second commit, which only spares readers the work of planning them. Planning scans the bounds of
+    all stored rows, so a huge table lets small batches gather until they are worth a scan. The
+    cost of a merge then follows the batch and not the table.
+
+    Attributes:
+        cheap_scan_rows: Up to this size, a table is patched after every merge.
+        scan_rows_per_version: Beyond it, the further stored rows that one new version pays for.
     """
 
+    cheap_scan_rows = 1_000_000_000
+    scan_rows_per_version = 1_000
+
     def __init__(self, spark: SparkSession, root: str, schema: str, spec: HistorySpec) -> None:
         super().__init__(spark, root, schema, spec.version_key)
         self.spec = spec
@@ -62,7 +71,15 @@ class HistoryTable(LayeredTable):
         finally:
             self._in_backlog = was_in_backlog
         commits = self.log.commits()
-        if not was_in_backlog and self._unpatched(commits):
+        paid_for = self.scan_rows_per_version * row_count(self._unpatched(commits))
+        is_worth_a_scan = row_count(row_commits(commits)) <= self.cheap_scan_rows + paid_for
+        if is_worth_a_scan and not was_in_backlog:
+            self.patch()
+
+    def patch(self) -> None:
+        """Store the patches of all batches that have none yet."""
+        commits = self.log.commits()
+        if self._unpatched(commits):
             self.log.commit(self._plan(commits), Kind.LAYER, f"patches-{len(commits)}", commits)
             self._compact_if_due()
 

@@ -33,9 +33,8 @@ def events_to_history(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        warehouse.quarantine.keep_rows(
-            unusable_events(batch, warehouse.history.spec), "events", "seq"
-        )
+        rejects = unusable_events(batch, warehouse.history.spec)
+        warehouse.quarantine.keep_rows(rejects, "events", "seq")
         with split_batches(batch, F.col("loaded_at")) as loads:
             merge_loads(loads, warehouse.history, f"events-{batch_id}")
 
@@ -75,9 +74,8 @@ def records_to_history(
         with running(land, warehouse.checkpoint("landing"), every) as landing:
             if every is None:
                 landing.awaitTermination()
-            load = stream_landed_records(warehouse.spark, landing_root).writeStream.foreachBatch(
-                merge
-            )
+            new_files = stream_landed_records(warehouse.spark, landing_root)
+            load = new_files.writeStream.foreachBatch(merge)
             with running(load, warehouse.checkpoint("records"), every) as loading:
                 while not loading.awaitTermination(_POLL_SECONDS):
                     if landing.exception():

@@ -23,9 +23,9 @@ from tests.scenes import LOADED_AT, event, land, run_with_crashes, staged, versi
 from tests.support import assert_same_rows, bag, connect, frame, rows_of, write_rows
 
 STORED = [version("07:00", "open", "stop", 5)]
-RIDE, STOP, MOVED = (
-    event("08:00", "start", None), event("09:00", "stop", 20), event("09:00", "stop", 21)
-)
+RIDE = event("08:00", "start", None)
+STOP = event("09:00", "stop", 20)
+MOVED = event("09:00", "stop", 21)
 LATE = event("07:30", "repair", None)
 
 
@@ -54,7 +54,7 @@ def messages_in(spark, queue):
     return spark.readStream.schema(QUEUE_MESSAGE).parquet(str(queue))
 
 
-def manifest(**mandatory_by_key):
+def manifest(mandatory_by_key):
     entries = [
         {"url": f"s3://b/{key}", "mandatory": flag} for key, flag in mandatory_by_key.items()
     ]
@@ -65,11 +65,11 @@ def test_a_manifest_loads_wholly_or_not_at_all(spark, landing, warehouse, tmp_pa
     (tmp_path / "landing" / "b" / "bad.gz").write_bytes(b"no gzip")
     land(tmp_path / "outside.gz", LATE)
     manifests = {
-        "good": manifest(**{"1.gz": True, "empty.gz": True, "gone.gz": False}),
-        "twice": manifest(**{"1.gz": True}),
-        "lacking": manifest(**{"day/3.gz": True, "gone.gz": True, "day": True}),
-        "corrupt": manifest(**{"day/3.gz": True, "bad.gz": False}),
-        "escaping": manifest(**{"../../outside.gz": True}),
+        "good": manifest({"1.gz": True, "empty.gz": True, "gone.gz": False}),
+        "twice": manifest({"1.gz": True}),
+        "lacking": manifest({"day/3.gz": True, "gone.gz": True, "day": True}),
+        "corrupt": manifest({"day/3.gz": True, "bad.gz": False}),
+        "escaping": manifest({"../../outside.gz": True}),
         "cut": '{"entries": [{"url"',
     }
     documents = frame(spark, list(manifests.items()), "manifest_key string, body string")
@@ -151,8 +151,8 @@ def test_manifests_are_stored_once_and_late_messages_get_their_own(spark, queue,
     drain_queue(messages_in(spark, queue), manifests, str(tmp_path / "kept"))
     stored = (tmp_path / "manifests").glob("[!.]*")
     assert {file.name: json.loads(file.read_text()) for file in stored} == {
-        "2024-05-06T090000_000000.json": json.loads(manifest(a=True, b=True)),
-        "2024-05-06T090000_000001.json": json.loads(manifest(c=True)),
+        "2024-05-06T090000_000000.json": json.loads(manifest({"a": True, "b": True})),
+        "2024-05-06T090000_000001.json": json.loads(manifest({"c": True})),
     }
 
 

@@ -178,6 +178,18 @@ def test_many_short_histories_follow_the_rules_within_and_after_a_backlog(
     assert bag(table.read()) == Counter(expected)
 
 
+def test_a_huge_table_lets_small_batches_gather_before_it_is_scanned(spark, warehouse):
+    expected, table = [RIDE, PARKED], warehouse.history
+    table.cheap_scan_rows, table.scan_rows_per_version = 0, 2
+    table.replace(frame(spark, expected, HISTORY))
+    for clock, last_commit in (("10:00", "append"), ("08:30", "layer")):
+        batch = [event(clock, "repair", 10)]
+        expected = brute_force.merge(expected, batch)
+        table.merge(staged(spark, batch), clock)
+        assert table.log.commits()[-1].kind == last_commit
+        assert bag(table.read()) == Counter(expected)
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 20), st.integers(0, 2)), min_size=20))
 def test_any_split_into_batches_gives_the_same_sound_history(spark, arrivals):

@@ -111,9 +111,8 @@ def test_station_clusters_are_tight(spark, data_dir, trips):
         .sort_index()
     )
     assert result.arrivals.to_dict() == arrivals.sum(axis=1).to_dict()
-    profiles, clusters = (
-        arrivals.div(arrivals.sum(axis=1), axis=0).to_numpy(), result.cluster_no.to_numpy()
-    )
+    profiles = arrivals.div(arrivals.sum(axis=1), axis=0).to_numpy()
+    clusters = result.cluster_no.to_numpy()
     assert set(clusters) == {0, 1, 2}
     centres = np.array([profiles[clusters == number].mean(axis=0) for number in range(3)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
@@ -165,12 +164,7 @@ def test_predictions_are_finite_with_odd_or_no_training(spark, odd_dir, model, s
 def test_the_other_models_cope_with_odd_rows(spark, odd_dir):
     untrained = predictions.predict_ride_destination(spark, odd_dir, datetime(1900, 1, 1))
     assert {row[-1] for row in rows_of(untrained)} == {None}
-    assert {row[-1] for row in rows_of(predictions.cluster_station_profiles(spark, odd_dir))} <= {
-        0,
-        1,
-        2,
-    }
-    assert all(
-        0 <= score < np.inf
-        for (score,) in rows_of(predictions.detect_faulty_bikes(spark, odd_dir).select("score"))
-    )
+    clusters = predictions.cluster_station_profiles(spark, odd_dir)
+    assert {row[-1] for row in rows_of(clusters)} <= {0, 1, 2}
+    scores = predictions.detect_faulty_bikes(spark, odd_dir).select("score")
+    assert all(0 <= score < np.inf for (score,) in rows_of(scores))
