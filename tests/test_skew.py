@@ -1,6 +1,7 @@
 """Heavy keys are found and split, and splitting them changes no result."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -115,6 +116,31 @@ def test_salting_both_sides_equals_the_plain_join(points, as_if_huge):
     assert bag(join_salted(left, right, ["key"])) == bag(left.join(right, "key"))
 
 
+def lose_first_output_of_every_shuffle(spark):
+    """Make Spark forget part of each shuffle, as it does when an executor is lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker, place = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles = tracker.shuffleStatuses().values().toList()
+    lost = 0
+    for status in map(shuffles.apply, range(shuffles.size())):
+        available = status.numAvailableMapOutputs()
+        if available:
+            status.removeMapOutput(0, place)
+            lost += available - status.numAvailableMapOutputs()
+    tracker.incrementEpoch()
+    return lost
+
+
+def test_salted_and_sliced_results_survive_lost_shuffle_output(spark, points, as_if_huge):
+    names = frame(spark, [(1, "a"), (2, "b")], "key bigint, name string")
+    named = join_lookup(points, names, ["key"], "left")
+    result = Timeline.measure(points, ["key"], "at").link(named, ["value"])
+    before = Counter(result.collect())
+    assert lose_first_output_of_every_shuffle(spark) >= 3
+    assert Counter(result.collect()) == before
+    assert before.total() == points.count()
+
+
 def test_only_a_proven_size_is_broadcast(points):
     assert fits_broadcast(points, 1_000)
     assert not fits_broadcast(points, 1_000_000_000)
