@@ -2,11 +2,13 @@
 
 import pytest
 
-from spanledger.cli import main, ready_made_queries
-from spanledger.schemas import QUEUE_MESSAGE
+from spanledger.cli import main
+from spanledger.queries.catalog import ready_made_queries
+from spanledger.schemas import EVENT, HISTORY, QUEUE_MESSAGE, STREAM_RECORD
+from spanledger.sources.tables import AppendTable, SnapshotTable
 from spanledger.sources.warehouse import Warehouse
 from tests.odd_tables import notification
-from tests.scenes import LOADED_AT, event, land, version
+from tests.scenes import LOADED_AT, as_json, event, land, staged, version
 from tests.support import bag, rows_of, write_rows
 
 
@@ -44,6 +46,14 @@ def test_a_stored_manifest_can_be_loaded_again_elsewhere(spark, tmp_path):
     )
     files = {"landing": tmp_path / "landing", "url_prefix": "s3://"}
     run("load-and-merge", source=tmp_path / "queue", warehouse=tmp_path / "first", **files)
+    run(
+        "drain-queue",
+        source=tmp_path / "queue",
+        manifests=tmp_path / "drained",
+        warehouse=tmp_path / "second",
+    )
+    (drained,) = (tmp_path / "drained").glob("2024*.json")
+    assert drained.read_text() == (tmp_path / "first" / "manifests" / drained.name).read_text()
     run(
         "load-manifests",
         manifests=tmp_path / "first" / "manifests",
@@ -63,6 +73,39 @@ def test_a_stored_manifest_can_be_loaded_again_elsewhere(spark, tmp_path):
     ]
 
 
+def test_taking_over_from_an_older_loader(spark, warehouse, tmp_path):
+    both_open = [version("08:00", "open", "start", 10), version("09:00", "open", "stop", 20)]
+    write_rows(tmp_path / "old" / "0.parquet", HISTORY, both_open)
+    staged(spark, [event("09:00", "stop", 20)]).write.parquet(str(tmp_path / "events"))
+    run("import-history", source=tmp_path / "old", warehouse=warehouse.root)
+    run("repair", warehouse=warehouse.root)
+    run("stage", source=tmp_path / "events", warehouse=warehouse.root, label="old")
+    run("flag-loaded", warehouse=warehouse.root)
+    assert sorted(rows_of(warehouse.history.read())) == [
+        version("08:00", "09:00", "start", 10),
+        both_open[1],
+    ]
+    assert rows_of(warehouse.staging.read().select("processed")) == [(True,)]
+
+
+def test_landed_payloads_can_be_taken_up_and_compacted(spark, tmp_path):
+    records = [(n, "a", LOADED_AT, "1", as_json(event("08:00", "start", 10))) for n in range(2)]
+    write_rows(tmp_path / "records" / "0.parquet", STREAM_RECORD, records)
+    places = {"landing": tmp_path / "landing" / "prefix=data", "warehouse": tmp_path / "warehouse"}
+    run(
+        "land",
+        source=tmp_path / "records",
+        target=tmp_path / "landing",
+        warehouse=places["warehouse"],
+    )
+    run("take-up", target=tmp_path / "arrivals", at=LOADED_AT, **places)
+    run("compact-landing", target=tmp_path / "events", **places)
+    assert AppendTable(spark, str(tmp_path / "arrivals"), EVENT).read().count() == 2
+    assert rows_of(
+        SnapshotTable(spark, str(tmp_path / "events"), "copies bigint").read().select("copies")
+    ) == [(2,)]
+
+
 def test_a_command_refuses_to_write_beside_an_active_run(warehouse):
     with warehouse.lease(), pytest.raises(SystemExit, match="another run"):
         run("merge", warehouse=warehouse.root)
