@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanledger.analytics.rides import distinct_trips
@@ -12,6 +12,7 @@ from spanledger.functions.text import present
 from spanledger.functions.times import instant, window_start
 from spanledger.models.features import HOURS, is_weekend, smoothed
 from spanledger.operators.intervals import Ticks
+from spanledger.operators.skew import join_lookup
 from spanledger.session import materialize
 
 _HOUR, _WEEK = timedelta(hours=1), timedelta(weeks=1)
@@ -19,35 +20,56 @@ _HOUR, _WEEK = timedelta(hours=1), timedelta(weeks=1)
 # A station's own pattern outweighs the fleet's once it has more departures than this.
 _PRIOR_DEPARTURES = 60
 
+# An hour counts for at most this many times the fleet's usual departures at that time of day.
+_MAX_SURGE = 3
+
 
 def _slot(time: Column | str) -> Column:
     """The hour of a weekday as 0 to 23, and that of a weekend day as 24 to 47."""
     return F.hour(time) + len(HOURS) * is_weekend(time).cast("int")
 
 
+def _patterns(hourly: DataFrame, recent: Ticks, slots: list[str]) -> DataFrame:
+    """Per station: its ``recent`` departures, in all and per slot, with one-off surges damped."""
+    usual = F.median("departures").over(Window.partitionBy("slot"))
+    weights = (
+        hourly.where(F.col("hour_start") >= instant(recent.first))
+        .groupBy("hour_start", _slot("hour_start").alias("slot"))
+        .agg(F.sum("departures").alias("departures"))
+        .withColumn("weight", F.least(_MAX_SURGE * usual / F.col("departures"), F.lit(1.0)))
+        .drop("departures")
+    )
+    hours = (recent.until - recent.first) // recent.step
+    return (
+        join_lookup(hourly, weights, ["hour_start"], "left", hours)
+        .groupBy("station_id")
+        .agg(
+            F.expr("sum(departures * weight) AS recent"),
+            *(
+                F.expr(f"sum(if(slot = {n}, departures * weight, 0)) AS {name}")
+                for n, name in enumerate(slots)
+            ),
+        )
+        .fillna({"recent": 0})
+    )
+
+
 def forecast_departures(trips: DataFrame, split: datetime, weeks: int = 3) -> DataFrame:
     """Forecast the 168 hours from ``split``, a full hour, for every station used before then.
 
     A station keeps its volume of the last ``weeks`` weeks. That is spread over the hours of
     weekdays and weekends by a blend of the station's own pattern and the fleet's.
     """
-    time = F.col("start_timestamp")
-    departures = distinct_trips(
-        trips.where(present("start_timestamp", "start_station_id")),
-        "start_timestamp",
-        "start_station_id",
-    ).withColumnRenamed("start_station_id", "station_id")
-
-    slots = [f"slot_{number}" for number in range(2 * len(HOURS))]
-    patterns = materialize(
-        departures.where(time < instant(split))
-        .withColumn("slot", F.when(time >= instant(split - weeks * _WEEK), _slot(time)))
-        .groupBy("station_id")
-        .agg(
-            F.count("slot").alias("recent"),
-            *(F.expr(f"count_if(slot = {number}) AS {name}") for number, name in enumerate(slots)),
-        )
+    time, station = "start_timestamp", "start_station_id"
+    hourly = materialize(
+        distinct_trips(trips.where(present(time, station)), time, station)
+        .groupBy(F.col(station).alias("station_id"), window_start(time, _HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("departures"))
     )
+    is_past = F.col("hour_start") < instant(split)
+    slots = [f"slot_{number}" for number in range(2 * len(HOURS))]
+    training_hours = Ticks(split - weeks * _WEEK, split, _HOUR)
+    patterns = materialize(_patterns(hourly.where(is_past), training_hours, slots))
     fleet = [count or 0 for count in patterns.groupBy().sum(*slots).first()]
     fleet_shares = F.lit([count / max(sum(fleet), 1) for count in fleet])
 
@@ -64,11 +86,7 @@ def forecast_departures(trips: DataFrame, split: datetime, weeks: int = 3) -> Da
             (recent * share / days_observed).alias("forecast_departures"),
         )
     )
-    actuals = (
-        departures.where((time >= instant(split)) & (time < instant(split + _WEEK)))
-        .groupBy("station_id", window_start(time, _HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("actual_departures"))
-    )
+    actuals = hourly.where(~is_past).withColumnRenamed("departures", "actual_departures")
     return (
         forecasts.join(actuals, ["station_id", "hour_start"], "left")
         .fillna({"actual_departures": 0})

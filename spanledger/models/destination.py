@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,45 +17,76 @@ from spanledger.session import materialize
 
 # The hours at which morning, midday, evening and night begin. Night runs on past midnight.
 _DAY_PARTS = (5, 11, 16, 20)
+_PARTS = range(len(_DAY_PARTS))
 
-# What a trip at another time of day counts for, against one at the same time of day.
-_OTHER_PART_WEIGHT = 0.05
+# How much more a trip at the same time of day may count for than one at any other time.
+_BOOSTS = (3, 20)
+
+# A boost must beat going without by this many standard deviations on the held-back days.
+_SIGNIFICANCE = 2
 
 
 def _day_part(time: str) -> Column:
     return sum((F.hour(time) >= hour).cast("int") for hour in _DAY_PARTS) % len(_DAY_PARTS)
 
 
-def _most(score: Column) -> Column:
-    return F.min_by("stop_station_id", F.struct(-score, "stop_station_id"))
+def _per_part(condition: Column) -> Column:
+    """An aggregate: how many trips meet the condition, as an array by part of the day."""
+    return F.array(*(F.count_if(condition & (F.col("part") == part)) for part in _PARTS))
+
+
+def _favourites(value: Callable[[int], Column], counts: str, boost: int) -> list[Column]:
+    """Aggregates over a station's routes: per part of the day, the ``value`` of the likeliest."""
+    total = sum(F.col(counts)[part] for part in _PARTS)
+    scores = (total + boost * F.col(counts)[part] for part in _PARTS)
+    return [
+        F.min_by(value(p), F.struct(-score, "stop_station_id")) for p, score in enumerate(scores)
+    ]
+
+
+def _best_boost(routes: DataFrame) -> int:
+    """The boost that best predicts the held-back days from the rest; 0 unless it clearly helps."""
+
+    def held_back(part: int) -> Column:
+        return F.col("trips")[part] - F.col("fitted")[part]
+
+    boosts = (0, *_BOOSTS)
+    hits = {f"hits_{boost}": sum(_favourites(held_back, "fitted", boost)) for boost in boosts}
+    by_station = routes.groupBy("start_station_id").agg(
+        *(h.alias(name) for name, h in hits.items())
+    )
+    plain, *boosted = (total or 0 for total in by_station.groupBy().sum(*hits).first())
+    most, boost = max(zip(boosted, _BOOSTS))
+    return boost if most - plain > _SIGNIFICANCE * sqrt(plain) else 0
 
 
 def predict_destinations(trips: DataFrame, split: datetime) -> DataFrame:
     """Learn from the trips that start before ``split`` and predict where all others stop.
 
     Riders head for work in the morning and for home in the evening, so each station gets a
-    favourite destination per part of the day. A station never seen gets the fleet's favourite.
+    favourite destination per part of the day. Every third training day is held back to see whether
+    that pays; if not, the station's overall favourite is used. A station never seen gets the
+    fleet's favourite.
     """
-    started = trips.where(present("start_timestamp", "start_station_id"))
-    rides = distinct_trips(started, *ROUTE, "start_timestamp").withColumn(
-        "part", _day_part("start_timestamp")
-    )
-    is_past = F.col("start_timestamp") < instant(split)
-    parts = [f"part_{number}" for number in range(len(_DAY_PARTS))]
+    time = "start_timestamp"
+    rides = distinct_trips(trips.where(present(time, "start_station_id")), *ROUTE, time)
+    rides = rides.withColumn("part", _day_part(time))
+    is_past = F.col(time) < instant(split)
     routes = materialize(
         rides.where(is_past & present("stop_station_id"))
         .groupBy(*ROUTE)
         .agg(
-            F.count("*").alias("trips"),
-            *(F.count_if(F.col("part") == number).alias(name) for number, name in enumerate(parts)),
+            F.count("*").alias("arrivals"),
+            _per_part(F.lit(True)).alias("trips"),
+            _per_part(F.dayofyear(time) % 3 != 0).alias("fitted"),
         )
     )
-    favourites = routes.groupBy("start_station_id").agg(
-        *(_most(F.col(name) + _OTHER_PART_WEIGHT * F.col("trips")).alias(name) for name in parts)
-    )
-    arrivals = routes.groupBy("stop_station_id").agg(F.sum("trips").alias("trips"))
-    (fleet_favourite,) = arrivals.agg(_most(F.col("trips"))).first()
-    predicted = F.coalesce(F.array(*parts)[F.col("part")], F.lit(fleet_favourite).cast("bigint"))
+    stops = _favourites(lambda _: F.col("stop_station_id"), "trips", _best_boost(routes))
+    favourites = routes.groupBy("start_station_id").agg(F.struct(*stops).alias("favourites"))
+    arrivals = routes.groupBy("stop_station_id").agg(F.sum("arrivals").alias("arrivals"))
+    busiest = F.min_by("stop_station_id", F.struct(-F.col("arrivals"), "stop_station_id"))
+    fleet_favourite = F.lit(arrivals.agg(busiest).first()[0]).cast("bigint")
+    predicted = F.coalesce(F.expr("array(favourites.*)[part]"), fleet_favourite)
     return join_summary(rides.where(~is_past), favourites, ["start_station_id"], "left").select(
         "trip_id",
         F.col("stop_station_id").alias("actual_station_id"),

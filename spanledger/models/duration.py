@@ -27,7 +27,7 @@ _SECONDS_WITHOUT_TRAINING = 600.0
 def _features() -> list[Column]:
     start_lat, start_lon, stop_lat, stop_lon = map(F.col, _COORDINATES)
     distance = kilometres_between((start_lat, start_lon), (stop_lat, stop_lon))
-    is_loop = F.coalesce(F.col(ROUTE[0]) == F.col(ROUTE[1]), distance == 0, F.lit(False))
+    is_loop = F.coalesce(distance == 0, F.col(ROUTE[0]) == F.col(ROUTE[1]), F.lit(False))
     log_distance = F.log(F.when(~is_loop & (distance < _LONGEST_RIDE_KM), distance))
     known = F.coalesce(log_distance, F.lit(0.0))
     return [known, known**2, is_loop, log_distance.isNull()]

@@ -7,6 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from spanledger.functions.times import instant
+from spanledger.models.departures import forecast_departures
+from spanledger.models.destination import predict_destinations
 from spanledger.models.faults import rank_faulty_bikes
 from spanledger.models.long_stay import predict_long_stays
 from spanledger.queries import predictions
@@ -30,6 +33,10 @@ def past_and_future(trips):
     return trips[trips.start_timestamp < TRIP_SPLIT], trips[trips.start_timestamp >= TRIP_SPLIT]
 
 
+def favourite_stops(trips):
+    return trips.groupby("start_station_id").stop_station_id.agg(lambda stops: stops.mode().min())
+
+
 def test_ride_duration_beats_the_median(spark, data_dir, trips):
     timed = trips.assign(seconds=(trips.stop_timestamp - trips.start_timestamp).dt.total_seconds())
     past, future = past_and_future(timed[timed.seconds > 0])
@@ -41,9 +48,7 @@ def test_ride_duration_beats_the_median(spark, data_dir, trips):
 
 def test_ride_destination_beats_each_stations_favourite(spark, data_dir, trips):
     past, future = past_and_future(trips.dropna(subset="start_station_id"))
-    favourites = past.groupby("start_station_id").stop_station_id.agg(
-        lambda stops: stops.mode().min()
-    )
+    favourites = favourite_stops(past)
     result = predictions.predict_ride_destination(spark, data_dir).toPandas()
     assert sorted(result.trip_id) == sorted(future.index)
     assert result.predicted_station_id.isin(past.stop_station_id.dropna()).all()
@@ -73,6 +78,30 @@ def test_the_forecast_beats_each_stations_mean(spark, data_dir, trips):
     )
 
 
+def test_the_favourite_is_kept_where_the_time_of_day_tells_nothing(spark, data_dir, trips):
+    hour = F.pmod(F.xxhash64("trip_id"), F.lit(24)).cast("int")
+    midnight = F.col("start_timestamp").cast("date").cast("timestamp_ntz")
+    shuffled = read_table(spark, data_dir, "bike_trips").withColumn(
+        "start_timestamp", midnight + F.make_dt_interval(hours=hour)
+    )
+    past, future = past_and_future(trips.dropna(subset="start_station_id"))
+    predicted = predict_destinations(shuffled, TRIP_SPLIT).toPandas().set_index("trip_id")
+    expected = future.start_station_id.map(favourite_stops(past)).dropna()
+    assert (predicted.predicted_station_id[expected.index] == expected).all()
+
+
+def test_a_one_off_surge_barely_moves_the_forecast(spark, data_dir):
+    usual = read_table(spark, data_dir, "bike_trips")
+    surge = usual.withColumns(
+        {"trip_id": -F.col("trip_id") - 1, "start_timestamp": instant(datetime(2024, 4, 10, 12))}
+    )
+    calm, surged = (
+        forecast_departures(rides, TRIP_SPLIT).agg(F.sum("forecast_departures")).first()[0]
+        for rides in (usual, usual.union(surge))
+    )
+    assert surged == pytest.approx(calm, rel=0.02)
+
+
 def test_long_stays_get_higher_probabilities(spark, data_dir):
     result = predictions.predict_long_stay(spark, data_dir).toArrow()
     stays = f"""
