@@ -29,9 +29,10 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each ``node`` the least node of its ``component``, and that component's ``size``.
 
-    Direction is ignored. In each pass every node joins the neighbour with the least hash, and the
-    graph is contracted. Since the hashes change from pass to pass, even a long chain shrinks by a
-    constant factor each time (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
+    Direction is ignored. In each pass every node joins its first neighbour, and the graph is
+    contracted. Every other pass takes neighbours in their natural order, which folds a star around
+    its least node at once. The rest order them by a changing hash, so that even a long chain shrinks
+    by a constant factor (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
     """
     nodes, node_count = materialize_counted(nodes)
     labels = nodes.withColumn("label", F.col("node"))
@@ -65,7 +66,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _priority(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
+    rank = F.xxhash64(node, F.lit(seed)) if seed % 2 else F.lit(0)
+    return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame, leader_count: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, **overrides: object) -> SparkSession:
@@ -80,9 +81,12 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits the size estimate of its plan. In a loop that joins a result with data
     derived from itself, the digits of that estimate multiply with every pass until planning stalls.
+
+    Nothing can need the shuffle files behind the table again, so Spark is asked to free them.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    with settings(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
