@@ -1,0 +1,17 @@
+"""Read the corpus tables of a data folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``, with the columns of ``SCHEMAS`` and any others."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
