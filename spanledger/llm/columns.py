@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
@@ -28,6 +29,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists and dicts as one literal, so that a plan does not grow with a model's size."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def sigmoid(logit: Column) -> Column:
+    """The probability with these log odds."""
+    return 1 / (1 + F.exp(-logit))
+
+
+def unit_hash(*columns: Column | str) -> Column:
+    """A number in [0, 1) that looks random but is the same when a task is run again."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
 def total(terms: Iterable[Column]) -> Column:
     """The sum of one or more expressions."""
     return reduce(add, terms)
@@ -75,9 +91,8 @@ def join_fields(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
 
 
 def content_key(id_col: str, text_col: str) -> Column:
-    """A key that is never null and that only rows with the same id and text share."""
-    digest = F.xxhash64(F.coalesce(text_col, F.lit("")))
-    return F.concat_ws(":", digest.cast("string"), F.col(id_col).cast("string"))
+    """A key of ``id`` and ``digest`` that also joins rows whose id is null or not unique."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
 
 
 def identified_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each operator applied, with its usual parameters, to a whole table of a data folder."""
+"""Each operator applied, with its usual parameters, to a whole table of a corpus folder."""
 
 from __future__ import annotations
 
@@ -6,11 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.llm.columns import words_of
+from spanledger.llm.corpus import (
+    LANGUAGE_TARGETS,
+    URL_RULES,
+    is_held_out,
+    language_classifier,
+    read_table,
+    toxicity_classifier,
+)
 from spanledger.llm.decontamination import BenchmarkScanner
+from spanledger.llm.html_extraction import extract_main_text
 from spanledger.llm.jaccard_join import JaccardJoin
+from spanledger.llm.license_scan import scan_licenses
+from spanledger.llm.mixing import plan_mixture
+from spanledger.llm.quality import judge_quality
 from spanledger.llm.secret_scan import BASE_RULES, SecretScanner
 from spanledger.llm.substring_dedup import remove_repeated_passages
-from spanledger.llm.tables import read_table
+from spanledger.llm.url_filter import UrlFilter, label_by_host_words
 
 
 def _digest(parts: Column, separator: str) -> Column:
@@ -21,7 +33,43 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 20 words that occur earlier."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     kept = _digest(words_of(F.col("kept_text")), " ")
-    return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"), "removed")
+    return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity_classifier(docs, read_table(spark, data_dir, "labels")).score(docs).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document grants, their strictest terms and the sentences found."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        "license_terms",
+        F.array_join("license_sentences", ",").alias("license_sentences"),
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is drawn so that the languages get their target shares of tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = language_classifier(docs, read_table(spark, data_dir, "labels"))
+    planned, _ = plan_mixture(docs, classifier, LANGUAGE_TARGETS)
+    posteriors = (F.col("posterior")[k].alias(f"p_{d}") for k, d in enumerate(classifier.domains))
+    return planned.select("doc_id", "source", "lang", "n_tokens", *posteriors, "rate", "copies")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +108,22 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by five-word shingles and a similarity of 0.8."""
     labelled = JaccardJoin(read_table(spark, data_dir, "documents")).label_documents()
     return labelled.select("doc_id", "n_shingles", "component_id")
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by a fixed rule or else by how it is spelled."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = UrlFilter(label_by_host_words(pages)).judge(pages, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is kept: long enough, not mostly repeats, and probably good."""
+    judged, _ = judge_quality(read_table(spark, data_dir, "documents"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        failed.alias("base_failed"),
+        (~failed & (F.col("quality") >= 0.5)).alias("kept"),
+        "quality",
+    )
