@@ -20,23 +20,20 @@ _HOUR, _WEEK = timedelta(hours=1), timedelta(weeks=1)
 # A station's own pattern outweighs the fleet's once it has more departures than this.
 _PRIOR_DEPARTURES = 60
 
-# An hour counts for at most this many times the fleet's usual departures at that time of day.
-_MAX_SURGE = 3
-
 
 def _slot(time: Column | str) -> Column:
     """The hour of a weekday as 0 to 23, and that of a weekend day as 24 to 47."""
     return F.hour(time) + len(HOURS) * is_weekend(time).cast("int")
 
 
-def _patterns(hourly: DataFrame, recent: Ticks, slots: list[str]) -> DataFrame:
+def _patterns(hourly: DataFrame, recent: Ticks, slots: list[str], max_surge: float) -> DataFrame:
     """Per station: its ``recent`` departures, in all and per slot, with one-off surges damped."""
     usual = F.median("departures").over(Window.partitionBy("slot"))
     weights = (
         hourly.where(F.col("hour_start") >= instant(recent.first))
         .groupBy("hour_start", _slot("hour_start").alias("slot"))
         .agg(F.sum("departures").alias("departures"))
-        .withColumn("weight", F.least(_MAX_SURGE * usual / F.col("departures"), F.lit(1.0)))
+        .withColumn("weight", F.least(max_surge * usual / F.col("departures"), F.lit(1.0)))
         .drop("departures")
     )
     hours = (recent.until - recent.first) // recent.step
@@ -54,11 +51,14 @@ def _patterns(hourly: DataFrame, recent: Ticks, slots: list[str]) -> DataFrame:
     )
 
 
-def forecast_departures(trips: DataFrame, split: datetime, weeks: int = 3) -> DataFrame:
+def forecast_departures(
+    trips: DataFrame, split: datetime, weeks: int = 3, max_surge: float = 3
+) -> DataFrame:
     """Forecast the 168 hours from ``split``, a full hour, for every station used before then.
 
     A station keeps its volume of the last ``weeks`` weeks. That is spread over the hours of
-    weekdays and weekends by a blend of the station's own pattern and the fleet's.
+    weekdays and weekends by a blend of the station's own pattern and the fleet's. A past hour counts
+    for at most ``max_surge`` times the fleet's usual departures at that time of day.
     """
     time, station = "start_timestamp", "start_station_id"
     hourly = materialize(
@@ -69,7 +69,7 @@ def forecast_departures(trips: DataFrame, split: datetime, weeks: int = 3) -> Da
     is_past = F.col("hour_start") < instant(split)
     slots = [f"slot_{number}" for number in range(2 * len(HOURS))]
     training_hours = Ticks(split - weeks * _WEEK, split, _HOUR)
-    patterns = materialize(_patterns(hourly.where(is_past), training_hours, slots))
+    patterns = materialize(_patterns(hourly.where(is_past), training_hours, slots, max_surge))
     fleet = [count or 0 for count in patterns.groupBy().sum(*slots).first()]
     fleet_shares = F.lit([count / max(sum(fleet), 1) for count in fleet])
 

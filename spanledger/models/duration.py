@@ -17,9 +17,6 @@ _COORDINATES = [
     f"{end}_station_{axis}" for end in ("start", "stop") for axis in ("latitude", "longitude")
 ]
 
-# Rides further than this many standard deviations from the mean are false starts and forgotten
-# bikes, and are not learned from.
-_PLAUSIBLE_DEVIATIONS = 3
 _LONGEST_RIDE_KM = 100
 _SECONDS_WITHOUT_TRAINING = 600.0
 
@@ -33,11 +30,15 @@ def _features() -> list[Column]:
     return [known, known**2, is_loop, log_distance.isNull()]
 
 
-def predict_durations(trips: DataFrame, split: datetime) -> DataFrame:
+def predict_durations(trips: DataFrame, split: datetime, max_deviations: float = 3) -> DataFrame:
     """Learn from the trips that start before ``split`` and predict the length of all others.
 
     The model is linear in the logarithm of the length. Its features are the distance between the
     stations, whether the ride returns to its start, and the hour and kind of day.
+
+    Args:
+        max_deviations: Rides further than this many standard deviations from the mean are taken for
+            false starts and forgotten bikes, and are not learned from.
     """
     log_seconds = F.log("actual_seconds")
     is_past = F.col("start_timestamp") < instant(split)
@@ -50,7 +51,7 @@ def predict_durations(trips: DataFrame, split: datetime) -> DataFrame:
     )
     seconds = F.lit(_SECONDS_WITHOUT_TRAINING)
     if past["mean"] is not None:
-        margin = _PLAUSIBLE_DEVIATIONS * past["deviation"]
+        margin = max_deviations * past["deviation"]
         least, most = F.lit(past["mean"] - margin), F.lit(past["mean"] + margin)
         training = rides.where(is_past & log_seconds.between(least, most))
         predicted = fit_linear(training, log_seconds, _features(), "start_timestamp", "gaussian")

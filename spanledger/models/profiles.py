@@ -14,11 +14,15 @@ from spanledger.session import materialize
 
 # K-means can settle on a poor split, so the best of a few starts is taken.
 _SEEDS = (0, 1, 2)
-_MAX_ITERATIONS = 100
 
 
-def cluster_stations(trips: DataFrame, clusters: int = 3, min_arrivals: int = 20) -> DataFrame:
-    """Group the stations with enough arrivals by their 24 shares of arrivals per hour of day."""
+def cluster_stations(
+    trips: DataFrame, clusters: int = 3, min_arrivals: int = 20, max_passes: int = 100
+) -> DataFrame:
+    """Group the stations with enough arrivals by their 24 shares of arrivals per hour of day.
+
+    K-means runs until its centres stand still, or for ``max_passes`` if they never do.
+    """
     arrival = ("stop_station_id", "stop_timestamp")
     shares = F.array(*(F.expr(f"count_if(hour = {hour}) / count(*)") for hour in HOURS))
     profiles = materialize(
@@ -34,7 +38,7 @@ def cluster_stations(trips: DataFrame, clusters: int = 3, min_arrivals: int = 20
     clusters = profiles.select("features").distinct().limit(clusters).count()
     if clusters < 2:
         return profiles.select("station_id", "arrivals", F.lit(0).alias("cluster_no"))
-    k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-6, predictionCol="cluster_no")
+    k_means = KMeans(k=clusters, maxIter=max_passes, tol=1e-6, predictionCol="cluster_no")
     fits = (k_means.setSeed(seed).fit(profiles) for seed in _SEEDS)
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).drop("features")
