@@ -197,14 +197,14 @@ def _determinise(
         for byte in range(256)
     )
     entries = frozenset().union(*(piece.first for piece in pieces))
-    always = entries if anywhere else frozenset()
     states = [(entries, sum(piece.optional << bit for bit, piece in enumerate(pieces)))]
+    always, empty = states[0] if anywhere else (frozenset(), 0)
     numbers, reached, moves = {states[0]: 0}, {}, []
     for expected, _ in states:
         for column in columns:
             if (read := expected & column) not in reached:
                 matched = sum(bool(piece.last & read) << bit for bit, piece in enumerate(pieces))
-                state = always.union(*(followers[position] for position in read)), matched
+                state = always.union(*(followers[position] for position in read)), matched | empty
                 reached[read] = numbers.setdefault(state, len(states))
                 if reached[read] == len(states):
                     states.append(state)
