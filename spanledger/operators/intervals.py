@@ -17,7 +17,7 @@ from spanledger.functions.times import (
     instant,
     micros_between,
 )
-from spanledger.operators.skew import join_salted
+from spanledger.operators.skew import join_salted, join_summary, measure_keys, salts_for
 from spanledger.operators.timeline import Timeline
 from spanledger.spec import END, START
 
@@ -25,6 +25,7 @@ from spanledger.spec import END, START
 # on which it is between 2**-4 and 2**2 cells long.
 _GRID_STEP_BITS = 6
 _GRID_SLACK_BITS = 4
+_GRIDS = list(range(0, 64, _GRID_STEP_BITS))
 
 
 def covers(time: Column) -> Column:
@@ -37,8 +38,71 @@ def proper_periods(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.where(present(*key) & (F.col(START) < F.col(END)))
 
 
-def _cell(micros: Column) -> Column:
-    return F.call_function("shiftright", micros, F.col("_grid"))
+def _cell(micros: Column, grid: Column) -> Column:
+    return F.call_function("shiftright", micros, grid)
+
+
+class _Side:
+    """An input of interval joins, measured in a single pass for each part that it will play.
+
+    Args:
+        time: The column to look up, if the rows are to serve as instants.
+        bounds: The columns of their period, if they are to serve as periods.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        time: str | None = None,
+        bounds: tuple[str, str] | None = None,
+    ) -> None:
+        self._key, self._time = key, time
+        self._rows = rows.where(present(*key, time or bounds[0]))
+        cells, grid, extents = [], None, {}
+
+        def tagged(is_period: bool, grid: Column, cell: Column) -> Column:
+            hashed = F.xxhash64(*key, grid, cell)
+            return F.struct(F.lit(is_period).alias("is_period"), hashed.alias("hash"))
+
+        if time:
+            micros = epoch_micros(time)
+            cells.append(F.transform(F.lit(_GRIDS), lambda g: tagged(False, g, _cell(micros, g))))
+        if bounds:
+            self._start, self._end = start, end = [F.col(name) for name in bounds]
+            bits = F.floor(F.log2(micros_between(start, end))) + _GRID_SLACK_BITS
+            fitting = (F.floor(bits / _GRID_STEP_BITS) * _GRID_STEP_BITS).cast("int")
+            self._rows, grid = self._rows.where(start < end).withColumn("_own", fitting), F.col("_own")
+            self._cells = F.sequence(
+                _cell(epoch_micros(start), grid), _cell(epoch_micros(end) - 1, grid)
+            )
+            cells.append(F.transform(self._cells, lambda cell: tagged(True, grid, cell)))
+            extents = {"low": epoch_micros(F.min(start)), "high": epoch_micros(F.max(end))}
+        self._cuts, self._extents = measure_keys(self._rows, F.concat(*cells), grid, **extents)
+
+    def inside(self, periods: _Side) -> DataFrame:
+        """Each of these instants with every period of its key that holds it."""
+        on, micros, time = [*self._key, "_grid", "_cell"], F.col("_micros"), F.col(self._time)
+        filed = periods._rows.withColumn("_cell", F.explode(periods._cells))
+        # At most eleven grids exist. An instant skips those whose periods all lie elsewhere in time.
+        grids = [F.when(micros.between(own.low, own.high), own.group) for own in periods._extents]
+        probes = (
+            self._rows.drop("_own")
+            .withColumn("_micros", epoch_micros(time))
+            .withColumn("_grid", F.explode(F.array(*grids).cast("array<int>")))
+            .where(present("_grid"))
+            .withColumn("_cell", _cell(micros, F.col("_grid")))
+        )
+        salts = self._salts(False, on), periods._salts(True, on)
+        return (
+            join_salted(probes, filed.withColumnRenamed("_own", "_grid"), on, salts)
+            .where((periods._start <= time) & (time < periods._end))
+            .drop("_micros", "_grid", "_cell")
+        )
+
+    def _salts(self, as_periods: bool, on: Sequence[str]) -> Column | None:
+        cuts = {cell.hash: n for cell, n in self._cuts.items() if cell.is_period == as_periods}
+        return salts_for(cuts, on)
 
 
 def join_covering(
@@ -57,29 +121,7 @@ def join_covering(
 
     The two sides may share no column but the key.
     """
-    start, end = (F.col(name) for name in bounds)
-    length_bits = F.floor(F.log2(micros_between(start, end)))
-    grid = F.floor((length_bits + _GRID_SLACK_BITS) / _GRID_STEP_BITS) * _GRID_STEP_BITS
-    periods = periods.where(present(*key) & (start < end)).withColumn("_grid", grid.cast("int"))
-    cells = F.sequence(_cell(epoch_micros(start)), _cell(epoch_micros(end) - 1))
-    filed = periods.withColumn("_cell", F.explode(cells))
-
-    # At most eleven grids exist. An instant skips those whose periods all lie elsewhere in time.
-    extents = periods.groupBy("_grid").agg(epoch_micros(F.min(start)), epoch_micros(F.max(end)))
-    micros = F.col("_micros")
-    grids = [F.when(micros.between(low, high), width) for width, low, high in extents.collect()]
-    probes = (
-        instants.where(present(*key, time))
-        .withColumn("_micros", epoch_micros(time))
-        .withColumn("_grid", F.explode(F.array(*grids).cast("array<int>")))
-        .where(present("_grid"))
-        .withColumn("_cell", _cell(micros))
-    )
-    return (
-        join_salted(probes, filed, [*key, "_grid", "_cell"])
-        .where((start <= F.col(time)) & (F.col(time) < end))
-        .drop("_micros", "_grid", "_cell")
-    )
+    return _Side(instants, key, time).inside(_Side(periods, key, bounds=bounds))
 
 
 def join_overlapping(
@@ -89,12 +131,32 @@ def join_overlapping(
 
     Two periods overlap exactly if the one that starts later starts inside the other.
     """
-    asked_from, asked_until = asked_bounds
-    asked = asked.where(F.col(asked_from) < F.col(asked_until))
-    periods = proper_periods(periods, key)
-    already_running = join_covering(asked, periods, key, asked_from)
-    begun_inside = join_covering(periods, asked, key, START, asked_bounds)
-    return already_running.unionByName(begun_inside.where(F.col(START) > F.col(asked_from)))
+    questions = _Side(asked, key, asked_bounds[0], asked_bounds)
+    answers = _Side(periods, key, START, (START, END))
+    begun_inside = answers.inside(questions).where(F.col(START) > F.col(asked_bounds[0]))
+    return questions.inside(answers).unionByName(begun_inside)
+
+
+def join_histories(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Cut each version of ``left`` wherever the version of ``right`` that it refers to changes.
+
+    ``right`` must be an unbroken chain per ``on``, ending in an open version. Its other columns are
+    null before its first version, and where ``left`` refers to nothing. Both are read several
+    times, so pass stored or materialized rows.
+    """
+    own_bounds = ("_from", "_until")
+    asked = left.withColumnsRenamed(dict(zip((START, END), own_bounds)))
+    shared = join_overlapping(asked, right, on, own_bounds).withColumns(
+        {START: F.greatest(START, "_from"), END: F.least(END, "_until")}
+    )
+    firsts = right.groupBy(*on).agg(F.min(START).alias("_first"))
+    before = (
+        join_summary(left, firsts, on, "left")
+        .where(F.col("_first").isNull() | (F.col(START) < F.col("_first")))
+        .withColumn(END, F.least(END, "_first"))
+    )
+    added = [name for name in right.columns if name not in left.columns]
+    return shared.unionByName(before, allowMissingColumns=True).select(*left.columns, *added)
 
 
 def _with_reach(periods: DataFrame, timeline: Timeline) -> DataFrame:

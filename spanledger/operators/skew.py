@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,15 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*key) if key else F.lit(0)
 
 
+def _slice_rows(rows: DataFrame, row_count: int) -> float:
+    """How many rows of one key a task should take; any number if it could take the whole input."""
+    min_slice_rows = _setting(rows, MIN_SLICE_ROWS)
+    if row_count <= min_slice_rows * _SLICES_PER_PARTITION:
+        return math.inf
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(min_slice_rows, row_count // min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES))
+
+
 def find_cuts(
     rows: DataFrame, key: Sequence[str], position: Column, row_count: int
 ) -> list[tuple[int, float]]:
@@ -43,12 +53,8 @@ def find_cuts(
         A key hash and a position for every cut. Keys that fit into one piece have none, and neither
         has an input so small that a single task could take all of it.
     """
-    min_slice_rows = _setting(rows, MIN_SLICE_ROWS)
-    if row_count <= min_slice_rows * _SLICES_PER_PARTITION:
+    if (slice_rows := _slice_rows(rows, row_count)) == math.inf:
         return []
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-    slice_rows = max(min_slice_rows, row_count // slices)
     stride = min(_PROBES_PER_SLICE, slice_rows)
     probes = rows.sample(stride / slice_rows, seed=0).select(
         key_hash(key).alias("key"), position.cast("double").alias("position")
@@ -73,9 +79,46 @@ def fits_broadcast(rows: DataFrame, max_rows: int) -> bool:
     return max(max_rows, 1) * _byte_width(rows.schema) <= _setting(rows, MAX_BROADCAST_BYTES)
 
 
+def measure_keys(
+    rows: DataFrame, hashes: Column, group: Column | None = None, **totals: Column
+) -> tuple[Counter, list[Row]]:
+    """Find the heavy keys, and take some aggregates per group, all in one pass over the rows.
+
+    Args:
+        hashes: An array of each row's keys. It is computed only for a thin sample of the rows.
+        group: Has few values.
+
+    Returns:
+        How many cuts each heavy key needs, for a bounded number of them, and each ``group``'s row.
+    """
+    min_slice_rows = _setting(rows, MIN_SLICE_ROWS)
+    rate = min(_PROBES_PER_SLICE / min_slice_rows, 1.0)
+    everyone = F.array(F.lit(None))
+    keys = F.when(F.col("_is_probe"), F.concat(everyone, hashes)).otherwise(everyone)
+    group = F.when(F.col("_key").isNull(), F.lit(0) if group is None else group)
+    found = (
+        rows.withColumn("_is_probe", F.rand(0) < rate)
+        .withColumn("_key", F.explode(keys))
+        .groupBy(F.col("_key"), group.alias("group"))
+        .agg(F.count("*").alias("rows"), *(total.alias(name) for name, total in totals.items()))
+        .where(F.col("_key").isNull() | (F.col("rows") > min_slice_rows * rate))
+        .orderBy(F.col("_key").isNotNull(), F.desc("rows"))
+        .take(_MAX_SLICES)
+    )
+    groups = [row for row in found if row["_key"] is None]
+    probes_per_slice = _slice_rows(rows, sum(row.rows for row in groups)) * rate
+    cuts = {row["_key"]: int((row.rows - 1) / probes_per_slice) for row in found[len(groups) :]}
+    return +Counter(cuts), groups
+
+
 def heavy_key_salts(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """How many salts a row's key needs: several if it is heavy, else one. None if no key is."""
-    cuts = Counter(hashed for hashed, _ in find_cuts(rows, key, F.lit(0), rows.count()))
+    cuts, _ = measure_keys(rows.select(*key), F.array(key_hash(key)))
+    return salts_for(cuts, key)
+
+
+def salts_for(cuts: Mapping[int, int], key: Sequence[str]) -> Column | None:
+    """The same, given the cuts of each heavy key's hash."""
     if not cuts:
         return None
     # Powers of two keep this to a few set lookups per row, however many keys are heavy.
@@ -148,9 +191,18 @@ def join_summary(
     return join_lookup(rows, summary, on, how, summary_rows)
 
 
-def join_salted(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join in which either side, or both, may have heavy keys."""
-    left_salts, right_salts = heavy_key_salts(left, on), heavy_key_salts(right, on)
+def join_salted(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    known_salts: tuple[Column | None, Column | None] | None = None,
+) -> DataFrame:
+    """An inner join in which either side, or both, may have heavy keys.
+
+    Args:
+        known_salts: The :func:`heavy_key_salts` of both sides, if they were measured already.
+    """
+    left_salts, right_salts = known_salts or (heavy_key_salts(side, on) for side in (left, right))
     salts = []
     if left_salts is not None:
         left = left.withColumn("_left_salt", row_salt(left, left_salts))
