@@ -15,10 +15,12 @@ from spanledger import schemas
 from spanledger.operators.lookup import state_as_of
 from spanledger.operators.maintenance import audit_history
 from spanledger.plans import archive, loading, maintenance, merging
+from spanledger.plans.back_out import back_out
 from spanledger.queries.catalog import ready_made_queries
 from spanledger.session import build_session
 from spanledger.sources.landing import LandingArea
 from spanledger.sources.manifests import ManifestFolder
+from spanledger.sources.staging_table import ARRIVAL_ORDER
 from spanledger.sources.warehouse import Warehouse
 from spanledger.streaming import history, landing, scheduled
 
@@ -44,6 +46,8 @@ _OPTIONS: dict[str, dict] = {
     "--scale": {"type": int, "default": 1, "help": "further copies of the fleet (default 1)"},
     "--interval": {"type": _minutes, "default": "5", "help": "minutes per batch (default 5)"},
     "--continuous": {"action": "store_true", "help": "keep running instead of catching up once"},
+    "--flush": {"action": "store_true", "help": "the input is finished: close its last window too"},
+    "--manifest": {"help": "the one manifest to load, by its path in the folder; default: all failed"},
     "--keep-staged": {"action": "store_true", "help": "flag merged rows instead of dropping them"},
     "--decode-keys": {"action": "store_true", "help": "undo the URL encoding of announced keys"},
     "--at": {"required": True, "type": datetime.fromisoformat, "help": "an ISO time, UTC if bare"},
@@ -119,6 +123,7 @@ def land(spark: SparkSession, options: Options) -> None:
     "--continuous",
     "--keep-staged",
     "--decode-keys",
+    "--flush",
 )
 def load_and_merge(spark: SparkSession, options: Options) -> None:
     """Load the files that a folder of queue messages announces, and merge them into the history."""
@@ -130,10 +135,19 @@ def load_and_merge(spark: SparkSession, options: Options) -> None:
         _every(options),
         options.keep_staged,
         options.decode_keys,
+        options.flush,
     )
 
 
-@_command("--source", "--manifests", "--warehouse", "--interval", "--continuous", "--decode-keys")
+@_command(
+    "--source",
+    "--manifests",
+    "--warehouse",
+    "--interval",
+    "--continuous",
+    "--decode-keys",
+    "--flush",
+)
 def drain_queue(spark: SparkSession, options: Options) -> None:
     """Store a manifest per interval for the files that a folder of queue messages announces."""
     scheduled.drain_queue(
@@ -143,6 +157,7 @@ def drain_queue(spark: SparkSession, options: Options) -> None:
         options.interval,
         _every(options),
         options.decode_keys,
+        options.flush,
     )
 
 
@@ -154,13 +169,13 @@ def take_up(spark: SparkSession, options: Options) -> None:
         watcher.take_up(run_start=options.at)
 
 
-@_command("--source", "--landing", "--warehouse", "--interval", "--continuous")
+@_command("--source", "--landing", "--warehouse", "--interval", "--continuous", "--flush")
 def stream(spark: SparkSession, options: Options) -> None:
     """Land a folder of stream records and merge their events into the history."""
     records = spark.readStream.schema(schemas.STREAM_RECORD).parquet(options.source)
     warehouse = Warehouse(spark, options.warehouse)
     history.records_to_history(
-        records, options.landing, warehouse, options.interval, _every(options)
+        records, options.landing, warehouse, options.interval, _every(options), options.flush
     )
 
 
@@ -172,6 +187,14 @@ def load_manifests(spark: SparkSession, options: Options) -> None:
         loading.load_manifests(manifests, _landing(spark, options), warehouse, options.label)
 
 
+@_command("--manifests", "--landing", "--url-prefix", "--warehouse", "--manifest")
+def reload(spark: SparkSession, options: Options) -> None:
+    """Load one manifest, or all that failed, unless it has loaded already."""
+    manifests = ManifestFolder(spark, options.manifests).read()
+    with _sole_writer(spark, options) as warehouse:
+        loading.reload_manifests(manifests, _landing(spark, options), warehouse, options.manifest)
+
+
 @_command("--source", "--warehouse", "--label")
 def stage(spark: SparkSession, options: Options) -> None:
     """Append a table of typed events to staging."""
@@ -219,6 +242,23 @@ def repair(spark: SparkSession, options: Options) -> None:
         )
 
 
+@_command("--warehouse", "--at")
+def back_out_load(spark: SparkSession, options: Options) -> None:
+    """Withdraw the load of one time from the history, using the rows that staging has kept."""
+    with _sole_writer(spark, options) as warehouse:
+        merged = warehouse.staging.read().where("processed")
+        back_out(merged, warehouse.history, options.at, warehouse.withdrawn, ARRIVAL_ORDER)
+
+
+@_command("--warehouse", "--at")
+def reclaim(spark: SparkSession, options: Options) -> None:
+    """Purge staging, move versions that ended by a time to the cold table, and list unused folders."""
+    unused = maintenance.reclaim_space(Warehouse(spark, options.warehouse), options.at)
+    if unused is None:
+        raise SystemExit(f"another run is writing to {options.warehouse}")
+    print(*unused, sep="\n")
+
+
 @_command("--landing", "--url-prefix", "--target", "--warehouse")
 def compact_landing(spark: SparkSession, options: Options) -> None:
     """Rewrite the landed files as one typed, dated event table."""
@@ -229,7 +269,7 @@ def compact_landing(spark: SparkSession, options: Options) -> None:
 @_command("--warehouse", "--at", "--output")
 def as_of(spark: SparkSession, options: Options) -> None:
     """Give every bike's state at one instant."""
-    versions = Warehouse(spark, options.warehouse).history.read()
+    versions = Warehouse(spark, options.warehouse).history.read(since=options.at)
     _deliver(state_as_of(versions, schemas.BIKES.key, options.at), options)
 
 

@@ -1,4 +1,4 @@
-"""Strict parsing, splitting and editing of JSON text.
+"""Strict parsing and editing of JSON text.
 
 Spark's own JSON functions are lenient in ways that lose data: they ignore whatever follows the
 first object, and they pass numbers through binary floating point.
@@ -17,7 +17,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
-# Patterns follow objects to this depth. Deeper ones take a slower path with the same result.
+# A member is found behind objects of up to this depth. Behind deeper ones it is appended instead.
 _PATTERN_DEPTH = 8
 
 
@@ -68,54 +68,25 @@ def set_integer_member(text: Column, name: str, value: Column) -> Column:
     return F.when(text.rlike(member), replaced).otherwise(appended)
 
 
-def split_objects(body: Column) -> Column:
-    """Split text in which JSON objects stand back to back, ignoring whatever lies between them.
+def member_types(text: Column) -> Column:
+    """The ``member_name`` and ``json_type`` of each top-level member of an object, in order.
 
-    Returns an array of ``(object_text, is_complete)``. Only the last object can be incomplete.
-    A pattern takes the objects one by one until it meets an unclosed or very deep one. That rest
-    of the text, normally just one object, is then walked brace by brace.
+    Spark gives all values as text. Every string is first marked with a leading ``s``, so that the
+    first character of that text tells the type.
     """
-    matches = F.regexp_extract_all(body, F.lit(rf"(?s){_OBJECT}|\{{.*+"), 0)
-
-    def finish(pieces: Column) -> Column:
-        leading = F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
-        rest = F.coalesce(F.try_element_at(pieces, F.lit(-1)), F.lit(""))
-        return F.concat(F.transform(leading, lambda text: _found(text, True)), _walk_braces(rest))
-
-    return _let(matches, finish)
-
-
-def _found(text: Column, is_complete: bool) -> Column:
-    return F.struct(text.alias("object_text"), F.lit(is_complete).alias("is_complete"))
-
-
-def _walk_braces(text: Column) -> Column:
-    """Split text into objects by counting braces outside strings."""
-    tokens = F.regexp_extract_all(text, F.lit(r'[{}"\\]|[^{}"\\]++'), 0)
-    outside = F.expr(
-        "named_struct('depth', 0, 'quoted', false, 'escaped', false, 'open', '', 'closed', "
-        "cast(array() AS array<struct<object_text string, is_complete boolean>>))"
-    )
-
-    def step(state: Column, token: Column) -> Column:
-        inside, quoted, escaped = state["depth"] > 0, state["quoted"], state["escaped"]
-        opens = ~quoted & (token == "{")
-        closes = inside & ~quoted & (token == "}")
-        depth = state["depth"] + opens.cast("int") - closes.cast("int")
-        so_far = F.concat(state["open"], token)
-        closed = F.when(
-            closes & (depth == 0), F.array_append(state["closed"], _found(so_far, True))
+    marked = F.regexp_replace(text, f'(?s)"({_STRING[1:]})', '"s$1')
+
+    def typed(member: Column) -> Column:
+        first = F.left(member["value"], F.lit(1))
+        json_type = (
+            F.when(first.isNull(), "null")
+            .when(first == "s", "string")
+            .when(first == "{", "object")
+            .when(first == "[", "array")
+            .when(first.isin("t", "f"), "boolean")
+            .otherwise("number")
         )
-        return F.struct(
-            depth.alias("depth"),
-            (quoted != (inside & ~escaped & (token == '"'))).alias("quoted"),
-            (quoted & ~escaped & (token == "\\")).alias("escaped"),
-            F.when(depth > 0, so_far).otherwise("").alias("open"),
-            closed.otherwise(state["closed"]).alias("closed"),
-        )
-
-    def finish(state: Column) -> Column:
-        unclosed = F.array_append(state["closed"], _found(state["open"], False))
-        return F.when(state["depth"] > 0, unclosed).otherwise(state["closed"])
+        name = F.substr(member["key"], F.lit(2))
+        return F.struct(name.alias("member_name"), json_type.alias("json_type"))
 
-    return F.aggregate(tokens, outside, step, finish)
+    return F.transform(F.map_entries(F.from_json(marked, "map<string, string>", _STRICT)), typed)

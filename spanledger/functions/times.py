@@ -30,10 +30,14 @@ def _one_microsecond() -> Column:
     return F.expr("INTERVAL '0.000001' SECOND")
 
 
+def in_utc(value: datetime) -> datetime:
+    """The same time in UTC, without a zone. A naive ``datetime`` is taken as UTC."""
+    return value.replace(tzinfo=None) - (value.utcoffset() or timedelta())
+
+
 def instant(value: datetime) -> Column:
-    """A literal time. A naive ``datetime`` is taken as UTC."""
-    in_utc = value.replace(tzinfo=None) - (value.utcoffset() or timedelta())
-    return F.expr(f"TIMESTAMP_NTZ '{in_utc.isoformat(sep=' ')}'")
+    """A literal time."""
+    return F.expr(f"TIMESTAMP_NTZ '{in_utc(value).isoformat(sep=' ')}'")
 
 
 def open_end() -> Column:

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanledger.functions.json_text import parse_object, split_objects
+from spanledger.functions.json_text import parse_object
 from spanledger.functions.text import present
 from spanledger.functions.times import parse_time
 from spanledger.schemas import REJECT_REASON
@@ -120,30 +120,12 @@ def read_times(rows: DataFrame, text: str, member: str = "activity_timestamp") -
     )
 
 
-@cache
-def _objects_in_body() -> Column:
-    return split_objects(F.col("body"))
-
-
-def split_files(files: DataFrame) -> DataFrame:
-    """One row per object in the pieces of files that a landing area reads.
+def conform_files(objects: DataFrame) -> DataFrame:
+    """Every object that a landing area reads as a typed event or a reject.
 
-    ``body`` and ``objects_before`` give way to ``object_no``, ``object_text`` and ``is_complete``.
+    An object that a file breaks off in is rejected as ``unfinished``. A file's ``problem`` becomes a
+    reject without an object.
     """
-    others = [name for name in files.columns if name not in ("body", "objects_before")]
-    objects = files.select("*", F.posexplode(_objects_in_body()).alias("place", "object"))
-    object_no = (F.col("objects_before") + F.col("place") + 1).alias("object_no")
-    return objects.select(*others, object_no, "object.*")
-
-
-def conform_files(files: DataFrame) -> DataFrame:
-    """Every object in the pieces of files as a typed event or a reject.
-
-    The objects are dealt out anew before they are parsed, so that a single huge file costs one task
-    only the splitting. An object that a file breaks off in is rejected as ``unfinished``.
-    """
-    objects = split_files(files).repartition("url", "object_no")
-    reason = F.when(~F.col("is_complete"), "unfinished").otherwise(F.col(REJECT_REASON))
-    return (
-        conform_events(objects, "object_text").withColumn(REJECT_REASON, reason).drop("is_complete")
-    )
+    reason = F.coalesce("problem", F.when(~F.col("is_complete"), "unfinished"), REJECT_REASON)
+    checked = conform_events(objects, "object_text").withColumn(REJECT_REASON, reason)
+    return checked.drop("is_complete", "problem")

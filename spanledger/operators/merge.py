@@ -12,8 +12,8 @@ Events may therefore be of any age, and merging the same batch again changes not
 A batch is first built into a history of its own and laid beside the stored rows, with ``BATCH``
 telling them apart. Most of its versions are right already. :func:`plan_patches` then finds, from
 keys and bounds alone, the starts where the two do not fit together, and :func:`apply_patches` mends
-those. There are about as many patches as keys and late events, so they are cheap to store and can
-usually be broadcast. Several batches can be patched in one go, with the same result as one by one.
+those. There are about as many patches as keys and late events, so they can usually be broadcast.
+Several batches can be patched in one go, with the same result as one by one.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from spanledger.functions.text import present
 from spanledger.functions.times import add_micros, open_end
 from spanledger.operators.history import build_history, next_or_open, usable_events
 from spanledger.operators.skew import LookupJoin, fits_broadcast, join_lookup, join_summary
-from spanledger.operators.timeline import Timeline
+from spanledger.operators.timeline import NEXT, Timeline
 from spanledger.session import materialize, materialize_counted, materialize_observed
 from spanledger.spec import END, START, HistorySpec
 
@@ -36,11 +36,7 @@ CUTOFF = "cutoff"
 NEW_END = "new_end"
 NEWEST = "newest_batch_no"
 ON_CLOSED = "on_closed_row"
-
-# What a patch holds besides its key and start.
-PATCH_COLUMNS = (
-    f"{NEWEST} int, {NEW_END} timestamp_ntz, {CUTOFF} timestamp_ntz, {ON_CLOSED} boolean"
-)
+OVERLAPPED_AT = "overlapped_at"
 
 
 def cutoffs(events: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -52,10 +48,28 @@ def _outlasts_cutoff(end: str = END) -> Column:
     return (F.col(end) > F.col(START)) & (F.col(end) > F.col(CUTOFF))
 
 
-def _is_open() -> Column:
+def is_open() -> Column:
+    """Whether a version is still in force; never null."""
     return F.col(END).eqNullSafe(open_end())
 
 
+def reach() -> Column:
+    """The time from which on no event can affect a version."""
+    return F.greatest(END, add_micros(START, F.lit(1)))
+
+
+def overlaps(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The starts at which some row outlasts the key's next start, which is ``OVERLAPPED_AT``.
+
+    With this noted on its rows, a merge has no need of rows that end before its cutoff.
+    """
+    bounds = history.where(present(*spec.version_key)).select(*spec.version_key, END)
+    linked = Timeline.measure(bounds, spec.key, START).link(bounds, (), [F.desc_nulls_last(END)])
+    following = F.col(NEXT)[START]
+    overlapped = linked.where(following < F.col(END))
+    return overlapped.select(*spec.version_key, following.alias(OVERLAPPED_AT))
+
+
 def _search_tails(
     stored: DataFrame, earliest: DataFrame, key: Sequence[str], max_keys: int
 ) -> DataFrame:
@@ -83,10 +97,10 @@ def _tails(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame
     if fits_broadcast(earliest.withColumn("horizon", F.col(CUTOFF)), key_count):
         return _search_tails(stored, earliest, key, key_count)
 
-    closed_until = F.when(~_is_open(), F.greatest(END, add_micros(START, F.lit(1))))
+    closed_until = F.when(~is_open(), reach())
     extents = stored.groupBy(*key).agg(
         F.max(closed_until).alias("closed_until"),
-        F.min(F.when(_is_open(), F.col(START))).alias("open_since"),
+        F.min(F.when(is_open(), F.col(START))).alias("open_since"),
     )
     needs_search = (F.col("closed_until") > F.least(CUTOFF, "open_since")).eqNullSafe(True)
     keys, seen = materialize_observed(
@@ -94,49 +108,52 @@ def _tails(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame
     )
     in_order = keys.where(~needs_search).select(*key, CUTOFF)
     searched = keys.where(needs_search).select(*key, CUTOFF)
-    open_tails = join_lookup(stored.where(_is_open()), in_order, key)
+    open_tails = join_lookup(stored.where(is_open()), in_order, key)
     return open_tails.unionByName(_search_tails(stored, searched, key, seen["searched"]))
 
 
-def _rechain(stored: DataFrame, fresh: DataFrame, spec: HistorySpec, *totals: Column) -> DataFrame:
+def _rechain(tails: DataFrame, fresh: DataFrame, spec: HistorySpec, *totals: Column) -> DataFrame:
     """One row per start that the ``fresh`` rows can affect, with ``totals`` and its ``NEW_END``."""
+    fresh = fresh.withColumns({CUTOFF: F.col(START), OVERLAPPED_AT: F.lit(None).cast("timestamp_ntz")})
     starts, start_count = materialize_counted(
-        _tails(stored, fresh, spec.key)
-        .unionByName(fresh, allowMissingColumns=True)
-        .withColumn(CUTOFF, F.coalesce(CUTOFF, START))
+        tails.unionByName(fresh, allowMissingColumns=True)
         .groupBy(*spec.version_key)
-        .agg(F.min(CUTOFF).alias(CUTOFF), *totals)
+        .agg(*(F.min(name).alias(name) for name in (CUTOFF, OVERLAPPED_AT)), *totals)
     )
     linked = Timeline.measure(starts, spec.key, START, start_count).link(starts)
-    return linked.withColumn(NEW_END, next_or_open(START))
+    return linked.withColumn(NEW_END, F.least(next_or_open(START), OVERLAPPED_AT))
 
 
-def plan_patches(stored: DataFrame, fresh: DataFrame, spec: HistorySpec) -> DataFrame:
+def plan_patches(
+    tails: DataFrame, fresh: DataFrame, spec: HistorySpec, *totals: Column
+) -> DataFrame:
     """One row per start at which ``fresh`` versions replace a row or some row needs another end.
 
     Args:
-        stored: The history so far, with ``BATCH``.
+        tails: The stored rows that can be affected, with ``BATCH`` and their key's ``CUTOFF``. Each
+            must come with the row at its next start, or else say where it is ``OVERLAPPED_AT``.
         fresh: The separately built histories of one or more batches, each with a higher ``BATCH``.
+        totals: Further aggregates to take over the rows of each start.
 
     Returns:
-        The key and start, the ``NEWEST`` batch that has a row there, ``NEW_END``, ``CUTOFF``,
-        and whether any row there is closed.
+        Among other columns the key and start, the ``NEWEST`` batch that has a row there,
+        ``NEW_END``, ``CUTOFF``, and whether any row there is closed.
     """
     movable_end = F.when(_outlasts_cutoff(), F.col(END))
     starts = _rechain(
-        stored,
+        tails,
         fresh,
         spec,
+        *totals,
         F.min(BATCH).alias("oldest"),
         F.max(BATCH).alias(NEWEST),
-        F.bool_or(~_is_open()).alias(ON_CLOSED),
+        F.bool_or(~is_open()).alias(ON_CLOSED),
         F.min(movable_end).alias("least_end"),
         F.max(movable_end).alias("greatest_end"),
     )
     replaces = F.col("oldest") < F.col(NEWEST)
     moves = (F.col("least_end") != F.col(NEW_END)) | (F.col("greatest_end") != F.col(NEW_END))
-    patches = starts.where(replaces | moves)
-    return patches.select(*spec.version_key, NEWEST, NEW_END, CUTOFF, ON_CLOSED)
+    return starts.where(replaces | moves)
 
 
 def apply_patches(
@@ -148,11 +165,12 @@ def apply_patches(
     open row, so only the open rows are shuffled and the other patches may still be broadcast.
     """
     key = spec.version_key
+    patches = patches.select(*key, NEWEST, NEW_END, CUTOFF, ON_CLOSED)
     if fits_broadcast(patches, max_patches):
         joined = join_lookup(rows, patches, key, "left", max_patches)
     else:
-        joined = join_lookup(rows.where(_is_open()), patches, key, "left").unionByName(
-            join_summary(rows.where(~_is_open()), patches.where(ON_CLOSED), key, "left")
+        joined = join_lookup(rows.where(is_open()), patches, key, "left").unionByName(
+            join_summary(rows.where(~is_open()), patches.where(ON_CLOSED), key, "left")
         )
     return (
         joined.where(F.col(NEWEST).isNull() | (F.col(BATCH) >= F.col(NEWEST)))
@@ -161,25 +179,12 @@ def apply_patches(
     )
 
 
-def combine_patches(patches: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Fold the patches of successive merges into one set.
-
-    Merges only ever add starts, so an end can only move earlier: the least is the latest. A row
-    has moved as soon as it outlasted any cutoff, so the least cutoff decides.
-    """
-    return patches.groupBy(*spec.version_key).agg(
-        F.max(NEWEST).alias(NEWEST),
-        F.min(NEW_END).alias(NEW_END),
-        F.min(CUTOFF).alias(CUTOFF),
-        F.bool_or(ON_CLOSED).alias(ON_CLOSED),
-    )
-
-
 def merge_history(history: DataFrame, events: DataFrame, spec: HistorySpec) -> DataFrame:
     """The whole history after merging ``events`` as one batch."""
     stored = history.select(*spec.history_columns, F.lit(0).alias(BATCH))
     fresh = materialize(build_history(events, spec)).withColumn(BATCH, F.lit(1))
-    patches, patch_count = materialize_counted(plan_patches(stored, fresh, spec))
+    tails = _tails(stored, fresh, spec.key)
+    patches, patch_count = materialize_counted(plan_patches(tails, fresh, spec))
     return apply_patches(stored.unionByName(fresh), patches, spec, patch_count).drop(BATCH)
 
 
@@ -192,7 +197,7 @@ def change_feed(history: DataFrame, events: DataFrame, spec: HistorySpec) -> Dat
         *spec.key, F.col(spec.time).alias(START), F.lit(True).alias("is_pending")
     )
     starts = _rechain(
-        history.withColumn("is_pending", F.lit(False)),
+        _tails(history.withColumn("is_pending", F.lit(False)), pending, spec.key),
         pending,
         spec,
         F.bool_and("is_pending").alias("inserts"),

@@ -43,6 +43,13 @@ def mark_processed(staged: DataFrame, history: DataFrame, spec: HistorySpec) ->
     )
 
 
+def still_needed(staged: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The staged rows that are not both flagged and found in the history: pending and lost ones."""
+    is_flagged, identity = F.col(PROCESSED).eqNullSafe(True), [*spec.key, spec.time]
+    lost = join_lookup(staged.where(is_flagged), _stored_starts(history, spec), identity, "left_anti")
+    return staged.where(~is_flagged).unionByName(lost)
+
+
 def _check_agreement(events: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """For distinct events (key, time, ``content``): whether some version starting there ``agrees``.
 

@@ -5,19 +5,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.functions.times import instant
 from spanledger.operators.history import build_history, unusable_events, usable_events
 from spanledger.operators.ingest import accepted, check_keys, conform_events
 from spanledger.operators.records import lines_to_records, trips_to_events
-from spanledger.schemas import BIKES, REJECT_REASON
-from spanledger.session import materialize_observed
+from spanledger.schemas import BIKES, REJECT_REASON, STREAM_RECORD
+from spanledger.session import materialize, materialize_observed
 from spanledger.sources.archive import read_archive_lines, write_archive
+from spanledger.sources.filesystem import Location
 from spanledger.sources.history_table import HistoryTable
 from spanledger.sources.quarantine import Quarantine
 
+_ORIGIN = ("object_key", "line_no", "copy_no")
+_SENT_RECORD = f"{STREAM_RECORD}, object_key string, line_no bigint, copy_no int"
+
 
 def prepare_archive(trips: DataFrame, archive_root: str, quarantine: Quarantine) -> None:
     """Archive the start and stop events of ``trips``, quarantining those without bike or time."""
@@ -41,6 +45,7 @@ def publish_archive(
 
     Records are numbered in the archive's order, so corrections still win downstream, and each also
     names the line that it came from. Lines without a readable bike id are skipped and counted.
+    Records that the target already holds are not sent again, and new ones are numbered above them.
 
     Args:
         scale: How many further copies of the fleet to add, for a load test.
@@ -50,18 +55,25 @@ def publish_archive(
         usable=F.count("bikeid"),
         skipped=F.count(REJECT_REASON),
     )
+    records, first_no = lines_to_records(accepted(lines), scale), 0
+    if Location(spark, target).exists():
+        sent = spark.read.schema(_SENT_RECORD).parquet(target)
+        first_no = sent.agg(F.coalesce(F.max("sequence_no") + 1, F.lit(0))).first()[0]
+        records = records.join(sent, [*_ORIGIN, "payload"], "left_anti")
     envelope = {
-        "sequence_no": F.monotonically_increasing_id(),
+        "sequence_no": first_no + F.monotonically_increasing_id(),
         "shard": F.format_string("shard-%d", F.pmod(F.xxhash64("record_key"), F.lit(shards))),
         "arrived_at": instant(datetime.now(UTC)),
     }
-    records = lines_to_records(accepted(lines).orderBy("object_key", "line_no"), scale)
-    records.withColumns(envelope).write.mode("append").parquet(target)
-    return Published(records=seen["usable"] * (scale + 1), skipped_lines=seen["skipped"])
+    written = Observation()
+    numbered = records.orderBy(*_ORIGIN).withColumns(envelope)
+    numbered.observe(written, F.count("*").alias("records")).write.mode("append").parquet(target)
+    return Published(records=written.get["records"], skipped_lines=seen["skipped"])
 
 
 def backfill_history(archive_root: str, history: HistoryTable, quarantine: Quarantine) -> None:
     """Replace the history by one built from the whole archive as a single batch."""
     checked = conform_events(read_archive_lines(history.spark, archive_root), "line_text")
     events, event_count = quarantine.sift(checked, "object_key", "line_no", "line_text")
-    history.replace(build_history(events, BIKES.decided_by("object_key", "line_no"), event_count))
+    versions = build_history(events, BIKES.decided_by("object_key", "line_no"), event_count)
+    history.replace(materialize(versions))

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.functions.text import present
 from spanledger.functions.times import instant
-from spanledger.operators.ingest import conform_files
+from spanledger.operators.ingest import accepted, conform_files, rejected
 from spanledger.operators.notifications import manifest_entries
-from spanledger.operators.skew import join_lookup
-from spanledger.schemas import EVENT, EVENT_COLUMNS
-from spanledger.session import materialize_observed
+from spanledger.operators.skew import join_lookup, keep_first
+from spanledger.schemas import EVENT, EVENT_COLUMNS, REJECT_REASON
+from spanledger.session import materialize, materialize_observed
 from spanledger.sources.landing import LandingArea
 from spanledger.sources.quarantine import Quarantine
 from spanledger.sources.tables import SnapshotTable
@@ -22,13 +23,26 @@ from spanledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_PLACE = ("url", "object_no", "object_text")
 
-def valid_events(files: DataFrame, quarantine: Quarantine) -> DataFrame:
-    """The valid events in the pieces of files. All other objects are quarantined."""
-    events, _ = quarantine.sift(conform_files(files), "url", "object_no", "object_text")
+
+def valid_events(objects: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """The valid events among the objects of files. The rest, and bad files, are quarantined."""
+    events, _ = quarantine.sift(conform_files(objects), *_PLACE)
     return events
 
 
+def scan_manifests(manifests: DataFrame, landing: LandingArea) -> DataFrame:
+    """Every object of the files that each manifest lists, as a typed event or a reject.
+
+    A missing mandatory file, a corrupt file and an unreadable manifest each give a reject too.
+    """
+    files = landing.find(manifest_entries(manifests))
+    needed = files.narrowed(lambda rows: rows.where(present("size") | F.col("mandatory")))
+    objects = landing.objects(needed).withColumn("problem", _cause(F.col("problem")))
+    return conform_files(objects).drop("mandatory")
+
+
 def load_manifests(
     manifests: DataFrame,
     landing: LandingArea,
@@ -45,22 +59,100 @@ def load_manifests(
         manifests: ``manifest_key`` and ``body``.
         label: Names this load. Under a label that staging already has, nothing is loaded.
     """
-    if warehouse.staging.has(label):
-        return
-    is_fatal = present("problem") & (F.col("mandatory") | (F.col("problem") != "missing_file"))
-    files, seen = materialize_observed(
-        landing.fetch(manifest_entries(manifests)), failures=F.count_if(is_fatal)
+    if not warehouse.staging.has(label):
+        events = fetch_manifests(manifests, landing, warehouse, label)
+        stage_events(events, warehouse, label, loaded_at or datetime.now(UTC))
+
+
+def reload_manifests(
+    manifests: DataFrame, landing: LandingArea, warehouse: Warehouse, name: str | None = None
+) -> None:
+    """Load the named manifest, or all whose last attempt failed. None is ever loaded twice."""
+    attempts = last_attempts(warehouse)
+    if name is None:
+        due = manifests.join(attempts.where(~F.col("is_loaded")), "manifest_key", "left_semi")
+    else:
+        named = manifests.where(F.col("manifest_key") == name)
+        if named.isEmpty():
+            raise ValueError(f"there is no manifest {name!r}")
+        due = named.join(attempts.where("is_loaded"), "manifest_key", "left_anti")
+    if not (due := materialize(due)).isEmpty():
+        load_manifests(due, landing, warehouse, f"reload-{len(warehouse.staging.log.commits())}")
+
+
+def fetch_manifests(
+    manifests: DataFrame, landing: LandingArea, warehouse: Warehouse, labels: str | Mapping[str, str]
+) -> DataFrame:
+    """The valid events of the manifests that can be loaded. All else is reported or quarantined.
+
+    Files are first only looked up. Those of complete manifests are then fetched, split and parsed
+    in one stage, whose typed result is all that is stored.
+
+    Args:
+        labels: The staging label that the events will get, or that of each ``manifest_key``.
+    """
+    files = landing.find(manifest_entries(manifests))
+    failures = files.rows.where(F.col("size").isNull() & F.col("mandatory")).select(
+        "manifest_key", "url", _cause(F.lit("missing_file")).alias("cause")
     )
-    if seen["failures"]:
-        logger.warning("load %r: %d entries fail their manifests", label, seen["failures"])
-        cause = F.when(present("url"), F.col("problem")).otherwise("unreadable_manifest")
-        failures = files.where(is_fatal).select("manifest_key", "url", cause.alias("cause"))
-        warehouse.load_failures.append(failures.hint("rebalance"), label)
-        failed = failures.select("manifest_key").distinct()
-        files = join_lookup(files, failed, ["manifest_key"], "left_anti")
-    events = valid_events(files.drop("mandatory", "problem"), warehouse.quarantine)
-    stamped = events.withColumn("loaded_at", instant(loaded_at or datetime.now(UTC)))
-    warehouse.staging.append(stamped, label)
+    complete = files
+    if files.missing:
+        complete = files.narrowed(lambda rows: _without(rows.where(present("size")), failures))
+    is_bad_file = F.col("object_no").isNull()
+    checked, seen = materialize_observed(
+        conform_files(landing.objects(complete)).withColumn(
+            "object_text", F.when(present(REJECT_REASON), F.col("object_text"))
+        ),
+        bad_files=F.count_if(is_bad_file),
+        rejects=F.count(REJECT_REASON),
+    )
+    if seen["bad_files"]:
+        bad_files = checked.where(is_bad_file).select("manifest_key", "url", REJECT_REASON)
+        checked, failures = _without(checked, bad_files), failures.union(bad_files)
+    _report(manifests, files.rows, failures, warehouse, labels)
+    if seen["rejects"]:
+        warehouse.quarantine.sift(rejected(checked), *_PLACE)
+    return accepted(checked)
+
+
+def stage_events(events: DataFrame, warehouse: Warehouse, label: str, loaded_at: datetime) -> None:
+    """Append fetched events to staging, once per label."""
+    stamped = events.withColumn("loaded_at", instant(loaded_at))
+    warehouse.staging.append(stamped, label, is_validated=True)
+
+
+def last_attempts(warehouse: Warehouse) -> DataFrame:
+    """For each manifest that was tried, the attempt that loaded it or else its last.
+
+    An attempt counts only once its load is committed to staging.
+    """
+    reports = warehouse.load_attempts
+    labels = {label for commit in reports.log.commits() for label in commit.details["labels"]}
+    cut_short = [label for label in labels if not warehouse.staging.has(label)]
+    finished = reports.read().where(~F.col("load_label").isin(cut_short))
+    final = keep_first(finished, ["manifest_key", "load_label"], [F.desc("attempt_no")])
+    return keep_first(final, ["manifest_key"], [F.desc("is_loaded"), F.desc("attempt_no")])
+
+
+def manifest_report(warehouse: Warehouse) -> DataFrame:
+    """Whether each manifest is ``empty``, ``loaded``, ``reloaded`` or ``failed``, and its rows."""
+    staged = (
+        warehouse.staging.read()
+        .groupBy("manifest_key")
+        .agg(
+            F.count("*").alias("staged_rows"),
+            F.count_distinct("bikeid").alias("bikes"),
+            F.max("activity_timestamp").alias("last_event"),
+        )
+    )
+    outcome = (
+        F.when(F.col("listed_files") == 0, "empty")
+        .when(~F.col("is_loaded"), "failed")
+        .when(F.col("load_label").startswith("reload-"), "reloaded")
+        .otherwise("loaded")
+    )
+    attempts = last_attempts(warehouse).select("manifest_key", outcome.alias("outcome"), "missing_files")
+    return attempts.join(staged, "manifest_key", "left").fillna(0, ["staged_rows", "bikes"])
 
 
 def compact_landing(landing: LandingArea, root: str, quarantine: Quarantine) -> SnapshotTable:
@@ -68,13 +160,59 @@ def compact_landing(landing: LandingArea, root: str, quarantine: Quarantine) ->
 
     ``copies`` says how many objects gave each event. Running it again replaces the table.
     """
-    schema = f"{EVENT}, copies bigint, event_date date"
-    table = SnapshotTable(landing.spark, root, schema, partition_by=["event_date"])
+    table = SnapshotTable(landing.spark, root, f"{EVENT}, copies bigint, event_date date")
     table.replace(
         valid_events(landing.read(), quarantine)
         .groupBy(*EVENT_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .withColumn("event_date", F.col("activity_timestamp").cast("date"))
-        .hint("rebalance", "event_date")
+        .hint("rebalance", "event_date"),
+        partition_by=["event_date"],
     )
     return table
+
+
+def _cause(problem: Column) -> Column:
+    return F.when(present("url"), problem).otherwise("unreadable_manifest")
+
+
+def _without(rows: DataFrame, failures: DataFrame) -> DataFrame:
+    failed = failures.select("manifest_key").distinct()
+    return join_lookup(rows, failed, ["manifest_key"], "left_anti")
+
+
+def _report(
+    manifests: DataFrame,
+    entries: DataFrame,
+    failures: DataFrame,
+    warehouse: Warehouse,
+    labels: str | Mapping[str, str],
+) -> None:
+    """Note each manifest's attempt, and why any failed. A retry that finds the same adds nothing."""
+    if isinstance(labels, str):
+        load_label, labels = F.lit(labels), [labels]
+    else:
+        load_label = F.map_from_arrays(F.lit([*labels]), F.lit([*labels.values()]))
+        load_label, labels = load_label[F.col("manifest_key")], [*labels.values()]
+    facts = manifests.select("manifest_key").unionByName(entries, True)
+    attempts = (
+        facts.unionByName(failures.drop("url"), True)
+        .groupBy("manifest_key")
+        .agg(
+            F.count("url").alias("listed_files"),
+            (F.count("url") - F.count("size")).alias("missing_files"),
+            (F.count("cause") == 0).alias("is_loaded"),
+        )
+        .withColumn("load_label", load_label)
+    )
+    attempts, seen = materialize_observed(
+        attempts,
+        failed=F.count_if(~F.col("is_loaded")),
+        checksum=F.bit_xor(F.xxhash64(*attempts.columns)),
+    )
+    label, reports = f"checksum_{seen['checksum']}", warehouse.load_attempts
+    if seen["failed"]:
+        logger.warning("%d manifests of %s load nothing", seen["failed"], ", ".join(labels))
+        warehouse.load_failures.append(failures.hint("rebalance"), label)
+    numbered = attempts.withColumn("attempt_no", F.lit(len(reports.log.commits())))
+    reports.append(numbered, label, labels=labels)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from spanledger.operators import maintenance
+from spanledger.operators.staging import still_needed
+from spanledger.session import materialize
 from spanledger.sources.clustered import write_clustered
 from spanledger.sources.history_table import HistoryTable
 from spanledger.sources.quarantine import Quarantine
+from spanledger.sources.warehouse import Warehouse
 from spanledger.spec import END, START
 
 
@@ -17,7 +22,28 @@ def store_repaired(damaged: DataFrame, history: HistoryTable, quarantine: Quaran
     Pass ``history.read()`` to repair a table in place.
     """
     quarantine.keep_rows(maintenance.dropped_by_repair(damaged, history.spec), "history")
-    history.replace(maintenance.repair_history(damaged, history.spec))
+    history.replace(materialize(maintenance.repair_history(damaged, history.spec)))
+
+
+def reclaim_space(warehouse: Warehouse, horizon: datetime) -> list[str] | None:
+    """Purge merged rows from staging, move old versions to the cold table, and free their files.
+
+    A staged row goes if it is flagged and starts a version, hot or cold. A version moves if it ends
+    by the horizon, and leaves the history only once the cold table has it. Each step is a commit
+    that a rerun recognises, so a failed run is completed by the next.
+
+    Returns:
+        The unused folders that earlier runs wrote, which are left for the owner to delete, or none,
+        having done nothing, if a load or merge is active.
+    """
+    staging, history, cold = warehouse.staging, warehouse.history, warehouse.cold
+    with warehouse.lease() as is_alone:
+        if not is_alone:
+            return None
+        history.move_out(horizon, cold)
+        versions = history.read().unionByName(cold.read())
+        staging.purge(lambda staged: still_needed(staged, versions, history.spec))
+        return [path for table in (staging, history, cold) for path in table.free_space()]
 
 
 def cluster_by_bike(

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.functions.text import present
-from spanledger.operators.history import unusable_events
+from spanledger.functions.times import instant
+from spanledger.operators.history import unusable_events, usable_events
 from spanledger.operators.merge import late_events
 from spanledger.operators.staging import PROCESSED, mark_processed, unprocessed
 from spanledger.session import materialize_counted
-from spanledger.sources.batches import Batch
+from spanledger.sources.batches import Batch, split_batches
 from spanledger.sources.commits import row_count
 from spanledger.sources.history_table import HistoryTable
 from spanledger.sources.quarantine import Quarantine
 from spanledger.sources.staging_table import ARRIVAL_ORDER, StagingTable
+from spanledger.sources.tables import AppendTable
 
 
 def merge_staging(
@@ -34,8 +36,9 @@ def merge_staging(
     opened = staging.open_commits()
     spec = history.spec
     for commit in opened:
-        rejects = unusable_events(unprocessed(staging.rows_of([commit])), spec)
-        quarantine.keep_rows(rejects, "staging", "seq")
+        if not commit.details.get("is_validated"):
+            rejects = unusable_events(unprocessed(staging.rows_of([commit])), spec)
+            quarantine.keep_rows(rejects, "staging", "seq")
 
     staged = staging.rows_of(opened)
     if row_count(opened):
@@ -71,6 +74,25 @@ def merge_loads(loads: Iterable[Batch], history: HistoryTable, delivery: str = "
             history.merge(load.rows, label, max_events=load.row_count)
 
 
+def merge_and_ask(
+    staged: DataFrame, history: HistoryTable, question: Callable[[DataFrame], DataFrame], root: str
+) -> DataFrame:
+    """Merge the pending loads one by one, and put a question to the stored table after each.
+
+    Returns:
+        The answers, which are kept under ``root``, each with its ``loaded_at``.
+    """
+    schema = f"loaded_at timestamp_ntz, {question(history.read()).schema.toNullable().toDDL()}"
+    answers = AppendTable(history.spark, root, schema)
+    pending = usable_events(unprocessed(staged), history.spec)
+    with split_batches(pending, F.col("loaded_at")) as loads:
+        for load in loads:
+            merge_loads([load], history)
+            answer = question(history.read()).withColumn("loaded_at", instant(load.start))
+            answers.append(answer, load.start.isoformat())
+    return answers.read()
+
+
 def merge_late(staged: DataFrame, history: HistoryTable, label: str) -> DataFrame:
     """Splice only the late events and corrections among the unprocessed rows into the history.
 

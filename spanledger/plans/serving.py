@@ -10,7 +10,7 @@ from spanledger.operators.history import usable_events
 from spanledger.operators.skew import keep_first
 from spanledger.schemas import BIKES
 from spanledger.sources.batches import split_batches
-from spanledger.sources.tables import KeyedTable
+from spanledger.sources.partitioned import KeyedTable
 from spanledger.spec import END, START
 
 _STATE = (
@@ -39,12 +39,11 @@ class CurrentState(KeyedTable):
             {"activity_timestamp": "since_timestamp", "activity_type": "status"}
         )
 
-        def not_outdated(stored: DataFrame) -> DataFrame:
-            known = stored.select("bikeid", F.col("since_timestamp").alias("known_since"))
-            compared = states.join(known, "bikeid", "left")
-            return compared.where("known_since IS NULL OR known_since <= since_timestamp")
+        def newer(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.unionByName(new.withColumn("is_new", F.lit(True)), True)
+            return keep_first(both, self.key, [F.desc("since_timestamp"), F.desc("is_new")])
 
-        return self.update(not_outdated, label)
+        return self.update(self._conform(states), newer, label)
 
     def apply_loads(self, events: DataFrame) -> None:
         """Apply the events of each ``loaded_at`` in turn, passing over loads applied before."""

@@ -29,6 +29,35 @@ versions AS (
 SELECT {BOUNDS_AS_TEXT} FROM versions
 """
 
+JOIN_HISTORIES = f"""
+WITH bikes AS (
+    SELECT bikeid, activity_timestamp AS since, activity_type AS status, station_id,
+        lead(since, 1, {OPEN}) OVER (PARTITION BY bikeid ORDER BY since) AS until
+    FROM (FROM staged_events WHERE bikeid IS NOT NULL AND activity_timestamp IS NOT NULL
+          QUALIFY seq = max(seq) OVER (PARTITION BY bikeid, activity_timestamp))
+),
+places AS (
+    SELECT station_id, eff_timestamp::TIMESTAMP AS changed,
+        station_latitude, station_longitude, station_name
+    FROM ({STATION_HISTORY})
+),
+cuts AS (
+    SELECT bikeid, since AS eff_timestamp, status, station_id FROM bikes
+    UNION ALL
+    SELECT bikeid, changed, status, station_id FROM bikes JOIN places USING (station_id)
+    WHERE since < changed AND changed < until
+),
+pieces AS (
+    SELECT bikeid, eff_timestamp,
+        lead(eff_timestamp, 1, {OPEN}) OVER (PARTITION BY bikeid ORDER BY eff_timestamp)
+            AS end_timestamp,
+        status, cuts.station_id, station_latitude, station_longitude, station_name
+    FROM cuts ASOF LEFT JOIN places
+        ON cuts.station_id = places.station_id AND eff_timestamp >= changed
+)
+SELECT {BOUNDS_AS_TEXT} FROM pieces
+"""
+
 USER_STATUS_HISTORY = f"""
 WITH survivors AS (
     SELECT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanledger.analytics.drift import member_usage
 from spanledger.operators import ingest, notifications, records
 from spanledger.plans.archive import prepare_archive
 from spanledger.schemas import EVENT_COLUMNS, REJECT_REASON
@@ -84,12 +85,16 @@ def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the queue into one stored manifest per five minutes, and list what they hold."""
     warehouse = Warehouse.in_scratch(spark)
     manifests = ManifestFolder(spark, warehouse.path("manifests"))
-    drain_queue(
-        stream_table(spark, data_dir, "queue_messages"), manifests, warehouse.checkpoint("queue")
-    )
+    messages = stream_table(spark, data_dir, "queue_messages")
+    drain_queue(messages, manifests, warehouse.checkpoint("queue"), flush=True)
     return drained_files(manifests)
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which JSON members the senders use, and with which types, whether or not they are loaded."""
+    return member_usage(read_table(spark, data_dir, "stream_records"), EVENT_COLUMNS)
+
+
 def reconcile_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed files would never be loaded, be loaded twice, or fail a load."""
     return notifications.reconcile_files(

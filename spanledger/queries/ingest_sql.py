@@ -71,3 +71,26 @@ SELECT url, landed_at, count(DISTINCT message_id) AS messages, min(sent_at) AS f
 FROM landed_files FULL JOIN announced USING (url)
 GROUP BY url, landed_at
 """
+
+SCHEMA_DRIFT_REPORT = rf"""
+WITH objects AS (
+    SELECT DISTINCT sequence_no, arrived_at, payload FROM stream_records
+    WHERE json_valid(payload) AND regexp_matches(payload, '^\s*\{{')
+),
+declared AS (SELECT unnest(string_split('{EVENT}', ', ')) AS name),
+members AS (
+    SELECT sequence_no, arrived_at, key AS member_name, id::BIGINT AS place,
+        CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'number'
+            WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' ELSE lower(type) END AS json_type
+    FROM objects, json_each(payload)
+    UNION ALL SELECT sequence_no, arrived_at, name, -1, 'missing' FROM objects, declared
+)
+SELECT member_name, json_type,
+    CASE WHEN member_name IN (FROM declared) THEN 'declared'
+        WHEN lower(member_name) IN (FROM declared) AND strlen(member_name) = length(member_name)
+        THEN 'miscased' ELSE 'unknown' END AS finding,
+    count(*) AS records, count(*) / (SELECT count(*) FROM objects) AS share,
+    min(arrived_at) AS first_seen, max(arrived_at) AS last_seen
+FROM (FROM members QUALIFY place = max(place) OVER (PARTITION BY sequence_no, member_name))
+GROUP BY member_name, json_type
+"""

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.operators import closing, merge
 from spanledger.operators.history import build_history
+from spanledger.operators.lookup import key_overview
 from spanledger.operators.skew import join_lookup
 from spanledger.operators.staging import unprocessed
-from spanledger.plans.merging import merge_late, merge_loads, merge_staging
+from spanledger.plans.back_out import back_out, effects
+from spanledger.plans.maintenance import reclaim_space
+from spanledger.plans.merging import merge_and_ask, merge_late, merge_loads, merge_staging
 from spanledger.plans.serving import CurrentState
 from spanledger.queries.common import bounds_as_text, warehouse_with_history
 from spanledger.schemas import BIKES
@@ -17,6 +22,7 @@ from spanledger.session import scratch_folder
 from spanledger.sources.batches import split_batches
 from spanledger.sources.datasets import read_table
 from spanledger.sources.warehouse import Warehouse
+from spanledger.spec import START
 
 
 def _stored_and_pending(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -87,6 +93,44 @@ def merge_replayed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounds_as_text(restarted.read())
 
 
+def maintain_clustered_history(
+    spark: SparkSession, data_dir: str, at: datetime = datetime(2024, 1, 15)
+) -> DataFrame:
+    """Merge load after load, and ask the stored history about every bike between the merges."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    return merge_and_ask(
+        read_table(spark, data_dir, "staged_events"),
+        warehouse.history,
+        lambda history: key_overview(history, BIKES.key, "status", at),
+        warehouse.path("answers"),
+    )
+
+
+def back_out_load(
+    spark: SparkSession, data_dir: str, load: datetime = datetime(2024, 5, 6, 9, 15)
+) -> DataFrame:
+    """The history of all loads after one of them was withdrawn, and what that did to each version."""
+    warehouse, staged = Warehouse.in_scratch(spark), read_table(spark, data_dir, "staged_events")
+    with split_batches(staged, F.col("loaded_at")) as loads:
+        merge_loads(loads, warehouse.history)
+    back_out(staged, warehouse.history, load, warehouse.withdrawn)
+    return bounds_as_text(effects(warehouse.history.read(), warehouse.withdrawn.read(), BIKES))
+
+
+def reclaim_table_space(
+    spark: SparkSession, data_dir: str, horizon: datetime = datetime(2024, 1, 15)
+) -> DataFrame:
+    """Stored copies of staging and the history, and the cold table, after a clean-up."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    warehouse.staging.append(read_table(spark, data_dir, "staged_events"), "staged_events")
+    reclaim_space(warehouse, horizon)
+    staged = warehouse.staging.read().withColumnsRenamed({BIKES.time: START, **BIKES.renamed})
+    rows = staged.withColumn("stored_in", F.lit("staging"))
+    for name, table in (("history", warehouse.history), ("cold", warehouse.cold)):
+        rows = rows.unionByName(table.read().withColumn("stored_in", F.lit(name)), True)
+    return bounds_as_text(rows.select("stored_in", "seq", *BIKES.history_columns))
+
+
 def upsert_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A serving table with one row per bike, started from the history and upserted load by load."""
     stored, pending = _stored_and_pending(spark, data_dir)

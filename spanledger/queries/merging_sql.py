@@ -1,6 +1,13 @@
 """The results of :mod:`spanledger.queries.merging` in DuckDB SQL."""
 
-from spanledger.queries.common_sql import BOUNDS_AS_TEXT, MERGED, OPEN, TIME_FORMAT, WINNER_FIRST
+from spanledger.queries.common_sql import (
+    BOUNDS_AS_TEXT,
+    MERGED,
+    OPEN,
+    STATION,
+    TIME_FORMAT,
+    WINNER_FIRST,
+)
 
 _PENDING = """
 pending AS (
@@ -87,6 +94,72 @@ incoming AS (SELECT *, loaded_at AS batch, seq AS arrival FROM pending), {MERGED
 SELECT {BOUNDS_AS_TEXT} FROM merged
 """
 
+MAINTAIN_CLUSTERED_HISTORY = f"""
+WITH {_PENDING},
+loads AS (SELECT DISTINCT loaded_at AS until FROM pending),
+stored AS (
+    SELECT h.* REPLACE ({{'until': until, 'id': bikeid}} AS bikeid)
+    FROM bike_history h, loads WHERE h.bikeid IS NOT NULL
+),
+incoming AS (
+    SELECT p.* REPLACE ({{'until': until, 'id': bikeid}} AS bikeid), loaded_at AS batch,
+        seq AS arrival
+    FROM pending p JOIN loads ON loaded_at <= until
+), {MERGED},
+ranked AS (
+    SELECT *, end_timestamp = {OPEN} AS is_open,
+        eff_timestamp <= '2024-01-15' AND '2024-01-15' < end_timestamp AS was_in_force,
+        row_number() OVER (
+            PARTITION BY bikeid ORDER BY eff_timestamp NULLS FIRST, status NULLS FIRST) AS rank
+    FROM merged
+)
+SELECT bikeid.until AS loaded_at, bikeid.id AS bikeid, count(*) AS history_rows,
+    count(*) FILTER (is_open) AS open_rows,
+    arg_max_null(eff_timestamp, rank) FILTER (is_open) AS current_since,
+    arg_max_null(status, rank) FILTER (is_open) AS current_status,
+    arg_max_null(eff_timestamp, rank) FILTER (was_in_force) AS past_since,
+    arg_max_null(status, rank) FILTER (was_in_force) AS past_status
+FROM ranked GROUP BY 1, 2
+"""
+
+_BAD_LOAD = "TIMESTAMP '2024-05-06 09:15:00'"
+
+
+def _history_of(loads: str) -> str:
+    return f"""
+    WITH stored AS (FROM bike_history WHERE false),
+    incoming AS (SELECT *, loaded_at AS batch, seq AS arrival FROM staged_events WHERE {loads}),
+    {MERGED} FROM merged"""
+
+
+BACK_OUT_LOAD = f"""
+WITH before AS (SELECT bikeid, eff_timestamp, end_timestamp AS old_end FROM ({_history_of("true")})),
+origins AS (
+    SELECT bikeid, activity_timestamp AS eff_timestamp, max(loaded_at) AS origin
+    FROM staged_events GROUP BY ALL
+),
+compared AS (
+    SELECT after.*, CASE WHEN origin = {_BAD_LOAD} THEN 'restored'
+        WHEN end_timestamp <> old_end THEN 'extended' ELSE 'kept' END AS effect
+    FROM ({_history_of(f"loaded_at <> {_BAD_LOAD}")}) after
+    JOIN before USING (bikeid, eff_timestamp) JOIN origins USING (bikeid, eff_timestamp)
+)
+SELECT {BOUNDS_AS_TEXT} FROM compared
+"""
+
+RECLAIM_TABLE_SPACE = f"""
+WITH kept AS (
+    SELECT 'staging' AS stored_in, seq, bikeid, activity_timestamp AS eff_timestamp,
+        NULL::TIMESTAMP AS end_timestamp, activity_type AS status, {STATION}
+    FROM staged_events s
+    WHERE processed IS NOT TRUE OR NOT EXISTS (
+        FROM bike_history h WHERE h.bikeid = s.bikeid AND h.eff_timestamp = s.activity_timestamp)
+    UNION ALL
+    SELECT if(end_timestamp <= '2024-01-15', 'cold', 'history'), NULL, * FROM bike_history
+)
+SELECT {BOUNDS_AS_TEXT} FROM kept
+"""
+
 UPSERT_CURRENT_STATE = f"""
 WITH {_PENDING},
 claims AS (

@@ -111,7 +111,7 @@ def reconcile_staging_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staging and history bucketed by bike, and summarise each bike's rows in both.
 
-    The files stay in the scratch folder, but the catalog is left as it was found.
+    Both stay in the catalog, as ``bikes_<id>_staging`` and ``bikes_<id>_history``, ready for joins.
     """
     root = scratch_folder(spark, "clustered")
     tables = cluster_by_bike(
@@ -120,10 +120,8 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
         root,
         f"bikes_{uuid.uuid4().hex}",
     )
-    summary = loads.bike_summary(*(read_unbucketed(spark, table) for table in tables))
-    for table in tables:
-        spark.sql(f"DROP TABLE {table}")
-    return summary.select(
+    stored = (read_unbucketed(spark, name, f"{root}/{name.rpartition('_')[2]}") for name in tables)
+    return loads.bike_summary(*stored).select(
         "bikeid", "staged_rows", "history_rows", "first_event", "last_event", "latest_start"
     )
 

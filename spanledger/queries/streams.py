@@ -39,7 +39,8 @@ def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_records_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """``bike_history`` after the raw records were landed, loaded and merged into a copy of it."""
     warehouse = warehouse_with_history(spark, data_dir)
-    history.records_to_history(_records(spark, data_dir), warehouse.path("landing"), warehouse)
+    records, root = _records(spark, data_dir), warehouse.path("landing")
+    history.records_to_history(records, root, warehouse, flush=True)
     return bounds_as_text(warehouse.history.read())
 
 

@@ -1,14 +1,16 @@
 """The event archive: Snappy-compressed JSON lines, in one folder per date."""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.operators.records import JSON_OPTIONS
 from spanledger.schemas import EVENT, EVENT_COLUMNS
+from spanledger.sources import file_tasks
+from spanledger.sources.file_store import FileStore
 from spanledger.sources.filesystem import Location
 
 SUFFIX = ".json.snappy"
@@ -49,43 +51,15 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 def read_archive_lines(spark: SparkSession, root: str) -> DataFrame:
     """The raw lines of an archive that anyone may have written.
 
-    Files that lie directly in ``root``, or that have another suffix, are not opened. Each file is
-    read by one task, after which its lines are dealt out to all tasks.
+    Files that lie directly in ``root``, or that have another suffix, are not opened, nor are a
+    writer's unfinished attempts. All others are, whatever their names; a damaged one fails the job.
 
     Returns:
         ``object_key`` (the file's path from the root's own name on), ``line_no`` and ``line_text``.
     """
-    folder = Location(spark, root)
-    below_root = folder.relative(F.col("_metadata.file_path"))
-    lines = (
-        spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
-        .where(below_root.contains("/"))
-        .withColumn(
-            "object_key", F.concat_ws("/", F.lit(folder.uri.rpartition("/")[2]), below_root)
-        )
-    )
-    return lines.select(
-        "object_key",
-        _count_within(F.xxhash64("object_key")).alias("line_no"),
-        F.col("value").alias("line_text"),
-    ).repartition("object_key", "line_no")
-
-
-def _count_within(file_id: Column) -> Column:
-    """Number the rows of a scan from 1, starting again with each file.
-
-    Spark's text reader reports no line numbers, and a window would shuffle and sort whole files.
-    Only the file's id passes through Python. This relies on Spark never splitting a Snappy file.
-    """
-
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        last_file, last_number = None, 0
-        for batch in batches:
-            files = batch.to_numpy()
-            places = np.arange(len(files))
-            is_first = np.r_[files[0] != last_file, files[1:] != files[:-1]]
-            numbers = places - np.maximum.accumulate(np.where(is_first, places, -last_number)) + 1
-            last_file, last_number = files[-1], numbers[-1]
-            yield pa.array(numbers)
-
-    return F.arrow_udf(count, "bigint").asNondeterministic()(file_id)
+    store, path = FileStore(spark, root), F.col("path")
+    key = F.concat(F.lit(f"{store.root.uri.rpartition('/')[2]}/"), path)
+    wanted = store.listing().where(path.contains("/") & path.endswith(SUFFIX))
+    reader = partial(file_tasks.snappy_lines, store.folder())
+    lines = store.files(wanted.withColumn("object_key", key)).read(reader, "line_no long, text string")
+    return lines.withColumnRenamed("text", "line_text")

@@ -30,11 +30,10 @@ def write_clustered(
     )
 
 
-def read_unbucketed(spark: SparkSession, table: str) -> DataFrame:
-    """A bucketed table's files, split by size.
+def read_unbucketed(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """The files of the bucketed table at ``path``, split by size.
 
     Spark reads each bucket in one task. That saves a join its shuffle, but an aggregation gains
     little from it and would wait for the bucket of a heavy key.
     """
-    bucketed = spark.table(table)
-    return spark.read.schema(bucketed.schema).parquet(*bucketed.inputFiles())
+    return spark.read.schema(spark.table(table).schema).parquet(path)

@@ -1,21 +1,22 @@
 """A folder of Parquet writes that become visible one at a time, each at most once.
 
 Plain Parquet has no transactions. So every write goes to a new folder under ``data/`` and counts
-only once an empty marker file under ``commits/`` names it. A write that is cut short is never seen,
-readers never see half of one, and nothing is overwritten. Each commit carries a label, by which a
-retried batch is recognised.
+only once a numbered marker file under ``commits/`` names it. A write that is cut short is never
+seen, readers never see half of one, and nothing is overwritten. Only one writer can create the
+marker of a number. Each commit carries a label, by which a retried batch is recognised.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import astuple, dataclass, field
 from enum import StrEnum
-from urllib.parse import quote, unquote
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,12 @@ from spanledger.sources.filesystem import Location
 
 logger = logging.getLogger(__name__)
 
+# The last marker of every so many repeats them all, so that a new reader opens few files.
+_MARKERS_PER_PAGE = 100
+
+# The folders that this process has written. Nothing else is ever removed.
+_written_in_this_run: set[str] = set()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed to the table while this one was writing."""
@@ -33,39 +40,35 @@ class Kind(StrEnum):
 
     APPEND = "append"  # further rows
     SNAPSHOT = "snapshot"  # all rows, in place of everything before
-    LAYER = "layer"  # changes to the rows before
-    FOLD = "fold"  # all layers since the last snapshot, in one
-    REWRITE = "rewrite"  # staging's open rows anew, still open
-    SETTLE = "settle"  # staging's open rows for good
+    REWRITE = "rewrite"  # some rows anew, in place of those that they were made from
+    SETTLE = "settle"  # waiting rows are dealt with for good
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A write that no marker names yet, and the aggregates that were taken over its rows."""
+
+    folder: str
+    rows: int
+    seen: dict[str, Any]
 
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One finished write. All that is known of it stands in its marker's file name."""
+    """One finished write, with whatever small ``details`` its table wants to remember."""
 
     number: int
     kind: Kind
     rows: int
     folder: str
     label: str
-
-    @property
-    def marker(self) -> str:
-        """The name of the marker file."""
-        label = quote(self.label, safe="")
-        return f"{self.number:09d}.{self.kind}.{self.rows}.{self.folder}.{label}"
-
-    @classmethod
-    def from_marker(cls, marker: str) -> Commit:
-        """The commit that a marker file stands for."""
-        number, kind, rows, folder, label = marker.split(".", 4)
-        return cls(int(number), Kind(kind), int(rows), folder, unquote(label))
+    details: dict[str, Any] = field(compare=False)
 
 
 def from_last(kind: Kind, commits: Sequence[Commit]) -> list[Commit]:
     """The last commit of a kind and all after it; all commits if there is none of that kind."""
-    last = max((commit.number for commit in commits if commit.kind == kind), default=0)
-    return [commit for commit in commits if commit.number >= last]
+    places = (place for place in reversed(range(len(commits))) if commits[place].kind == kind)
+    return list(commits[next(places, 0) :])
 
 
 def after_last(kind: Kind, commits: Sequence[Commit]) -> list[Commit]:
@@ -73,60 +76,77 @@ def after_last(kind: Kind, commits: Sequence[Commit]) -> list[Commit]:
     return [commit for commit in from_last(kind, commits) if commit.kind != kind]
 
 
-def row_count(commits: Sequence[Commit]) -> int:
+def row_count(commits: Iterable[Commit]) -> int:
     """How many rows the commits hold, known without reading them."""
     return sum(commit.rows for commit in commits)
 
 
 class CommitLog:
-    """The commits under one root. There may be many readers but only one writer at a time."""
+    """The commits under one root."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self._partition_by = list(partition_by) or None
+        self.data = Location(spark, f"{root}/data")
         self._markers = Location(spark, f"{root}/commits")
-        self._data = Location(spark, f"{root}/data")
         self._known: list[Commit] = []
-        self._written_here: set[Commit] = set()
+        self._labels: set[str] = set()
 
     def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        if self._markers.count() != len(self._known):
-            self._known = sorted(map(Commit.from_marker, self._markers.names()))
-        return list(self._known)
+        """All commits, oldest first. Only markers that are new to this object are read."""
+        known = self._known
+        while (marker := self._marker(len(known))).exists():
+            page_end = self._marker(len(known) + -(len(known) + 1) % _MARKERS_PER_PAGE)
+            listed = json.loads((page_end if page_end.exists() else marker).read_text())
+            page = [Commit(number, Kind(kind), *rest) for number, kind, *rest in listed]
+            known = known[: page[0].number] + page
+            self._labels.update(commit.label for commit in page)
+        self._known = known
+        return list(known)
 
     def has(self, label: str) -> bool:
         """Whether a batch of this label was committed, by this run or an earlier one."""
-        return any(commit.label == label for commit in self.commits())
+        self.commits()
+        return label in self._labels
+
+    def write(
+        self,
+        rows: DataFrame | None,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        **metrics: Column,
+    ) -> Draft:
+        """Write ``rows``, if any, to a new folder, and take some aggregates in the same pass."""
+        folder = uuid.uuid4().hex
+        if rows is None:
+            return Draft(folder, 0, {})
+        _written_in_this_run.add(folder)
+        seen, metrics = Observation(), metrics | {"rows": F.count("*")}
+        rows = rows.observe(seen, *(metric.alias(name) for name, metric in metrics.items()))
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+        rows.write.parquet(self.path(folder), partitionBy=list(partition_by) or None)
+        return Draft(folder, seen.get["rows"], seen.get)
 
     def commit(
-        self, rows: DataFrame | None, kind: Kind, label: str, after: Sequence[Commit]
+        self, draft: Draft, kind: Kind, label: str, after: Sequence[Commit], **details: Any
     ) -> None:
-        """Write ``rows``, if any, and make them visible.
+        """Make a write visible.
 
         Args:
-            after: The commits that ``rows`` were derived from.
+            after: The commits that its rows were derived from.
 
         Raises:
             ConcurrentWriteError: If ``after`` are no longer all the commits.
         """
-        folder, row_count = uuid.uuid4().hex, 0
-        if rows is not None:
-            written = Observation()
-            counted = rows.observe(written, F.count("*").alias("rows"))
-            counted.write.parquet(self.path(folder), partitionBy=self._partition_by)
-            row_count = written.get["rows"]
-        if self.commits() != list(after):
+        commits = [*after, Commit(len(after), kind, draft.rows, draft.folder, label, details)]
+        listed = commits[-1:] if len(commits) % _MARKERS_PER_PAGE else commits[-_MARKERS_PER_PAGE:]
+        if not self._marker(len(after)).create_once(json.dumps(list(map(astuple, listed)))):
             raise ConcurrentWriteError(f"{self._markers.uri} changed while {label!r} was written")
-        commit = Commit(len(after), kind, row_count, folder, label)
-        (self._markers / commit.marker).touch()
-        self._known = [*after, commit]
-        self._written_here.add(commit)
-        logger.info("%s: %s %r with %d rows", self._markers.uri, kind, label, row_count)
+        logger.info("%s: %s %r with %d rows", self._markers.uri, kind, label, draft.rows)
 
     def path(self, folder: str) -> str:
-        """Where the files of a commit's folder lie."""
-        return f"{self._data.uri}/{folder}"
+        """Where the files of a commit's folder, or of a folder within it, lie."""
+        return f"{self.data.uri}/{folder}"
 
     def read(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
         """The rows of the given commits."""
@@ -134,8 +154,21 @@ class CommitLog:
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
-    def release(self, commits: Sequence[Commit]) -> None:
-        """Free the files of superseded commits, as far as this very object wrote them."""
-        for commit in self._written_here.intersection(commits):
-            (self._data / commit.folder).remove()
-            self._written_here.remove(commit)
+    def read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows in some partition folders of commits, without the partition columns."""
+        paths = list(map(self.path, folders))
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if paths else rows.limit(0)
+
+    def release(self, folders: Iterable[str]) -> list[str]:
+        """Free those of some unused folders that this run wrote, and give the paths of the rest."""
+        others = []
+        for folder in folders:
+            if folder.partition("/")[0] in _written_in_this_run:
+                (self.data / folder).remove()
+            else:
+                others.append(self.path(folder))
+        return others
+
+    def _marker(self, number: int) -> Location:
+        return self._markers / f"{number:09d}"

@@ -1,76 +1,192 @@
-"""Read gzipped files of JSON objects inside a task, in pieces of bounded size.
+"""List and read files inside a task, for what Spark's own readers cannot do.
 
-This module is sent to the executors with the task, so it imports nothing from the library.
+Those pass over every name that starts with ``_`` or ``.``, refuse names with a colon, need the whole
+list of files in one place, and give no line numbers. This module is sent to the executors with the
+task, so it imports nothing from the library.
 """
 
 from __future__ import annotations
 
 import gzip
+import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 from typing import BinaryIO
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow import fs
 
-_PIECE = pa.schema({"objects_before": pa.int64(), "body": pa.string(), "problem": pa.string()})
+_CHUNK_BYTES = 1 << 20
+_BATCH_BYTES = 4 << 20
 
-_OPENING = re.compile(rb"\{")
-_STRING_OR_BRACE = re.compile(rb'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}"]', re.DOTALL)
+_STRING_REST = re.compile(rb'[^"\\]*+(?:\\.[^"\\]*+)*+', re.DOTALL)
+_UP_TO_BRACE = re.compile(rb'[^"{}]*+(?:"%s"[^"{}]*+)*+' % _STRING_REST.pattern, re.DOTALL)
 
 
-def _whole_objects(text: bytes) -> tuple[int, int]:
-    """How many objects the text closes, and where the last of them ends."""
-    count = end = depth = position = 0
-    while token := (_STRING_OR_BRACE if depth else _OPENING).search(text, position):
-        if token[0] == b'"':
-            break
-        position = token.end()
-        depth += (token[0] == b"{") - (token[0] == b"}")
-        if not depth:
-            count, end = count + 1, position
-    return count, end
+class OversizedObject(Exception):
+    """An object is still open after more text than a row may hold."""
 
 
-def _cut_between_objects(stream: BinaryIO, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Each piece with the number of objects before it. A short stream is not looked into."""
-    objects_before, text = 0, stream.read(piece_bytes)
-    while more := stream.read(piece_bytes):
-        count, end = _whole_objects(text)
-        yield objects_before, text[:end]
-        objects_before, text = objects_before + count, text[end:] + more
-    yield objects_before, text
+@dataclass
+class Folder:
+    """A folder on any store that Arrow reaches, with the ``options`` of that file system."""
 
+    uri: str
+    options: dict = field(repr=False)
 
-def _read_file(system: FileSystem, path: str | None, piece_bytes: int) -> Iterator[dict]:
-    if path is None or not system.get_file_info(path).is_file:
+    @cached_property
+    def _place(self) -> tuple[fs.FileSystem, str]:
+        uri = urlsplit(self.uri)
+        if uri.scheme == "s3" and self.options:
+            return fs.S3FileSystem(**self.options), uri.netloc + unquote(uri.path)
+        if uri.scheme == "hdfs":
+            return fs.HadoopFileSystem(uri.hostname, uri.port or 0, **self.options), unquote(uri.path)
+        return fs.FileSystem.from_uri(self.uri)
+
+    def size(self, path: str | None) -> int | None:
+        """The bytes of the file at a path below the folder; none if there is no such file."""
+        system, root = self._place
+        info = None if path is None else system.get_file_info(f"{root}/{path}")
+        return info.size if info and info.is_file else None
+
+    def children(self, path: str) -> Iterator[tuple[str, int | None]]:
+        """The path and size of all in the folder ``path``. A folder's path ends with a slash."""
+        system, root = self._place
+        for info in system.get_file_info(fs.FileSelector(f"{root}/{path}".rstrip("/"))):
+            is_folder = info.type == fs.FileType.Directory
+            yield f"{path}{info.base_name}{'/' * is_folder}", info.size
+
+    def open(self, path: str) -> BinaryIO:
+        """The raw bytes of a file."""
+        system, root = self._place
+        return system.open_input_stream(f"{root}/{path}", None, _CHUNK_BYTES)
+
+
+def expand_rows(
+    expand: Callable[[dict], Iterable[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Repeat each row with every set of values that ``expand`` gives, in batches of bounded size."""
+    rows, size = [], 0
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        for values in expand(row):
+            rows.append(row | values)
+            size += len(values.get("text", "")) + 200
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def walk(folder: Folder, hand_over_at: float, row: dict) -> Iterator[dict]:
+    """The files below a row's ``path``. Once enough folders wait, they are given instead."""
+    waiting = [row["path"]] if row["size"] is None else []
+    if not waiting:
+        yield {}
+    while 0 < len(waiting) < hand_over_at:
+        for path, size in folder.children(waiting.pop(0)):
+            if path.endswith("/"):
+                waiting.append(path)
+            else:
+                yield {"path": path, "size": size or 0}
+    yield from ({"path": path} for path in waiting)
+
+
+def look_up(folder: Folder, row: dict) -> list[dict]:
+    """The ``size`` of the file at a row's ``path``."""
+    return [{"size": folder.size(row["path"])}]
+
+
+def whole_text(folder: Folder, row: dict) -> list[dict]:
+    """The ``text`` of the small, plain file at a row's ``path``."""
+    with folder.open(row["path"]) as file:
+        return [{"text": file.read().decode(errors="replace")}]
+
+
+def plain_lines(folder: Folder, row: dict) -> Iterator[dict]:
+    """The ``text`` of each line of the plain file at a row's ``path``."""
+    with io.TextIOWrapper(folder.open(row["path"]), "utf-8") as lines:
+        yield from ({"text": line} for line in lines)
+
+
+def split_objects(chunks: Iterable[bytes], max_bytes: int) -> Iterator[tuple[bytes, bool]]:
+    """Each JSON object in a text, and whether it is closed. What lies between them is ignored.
+
+    The scanner's state passes from chunk to chunk, so no byte is looked at more than twice.
+    """
+    depth, is_quoted, position, held, held_bytes = 0, False, 0, [], 0
+    for chunk in chunks:
+        begin = 0
+        while position < len(chunk):
+            if not depth:
+                if (begin := chunk.find(b"{", position)) < 0:
+                    break
+                depth, position = 1, begin + 1
+            position = (_STRING_REST if is_quoted else _UP_TO_BRACE).match(chunk, position).end()
+            sign = chunk[position : position + 1]
+            position += len(sign) + (sign == b"\\")
+            is_quoted ^= sign == b'"'
+            depth += (sign == b"{") - (sign == b"}")
+            if not depth:
+                yield b"".join([*held, chunk[begin:position]]), True
+                held, held_bytes = [], 0
+        position = max(position - len(chunk), 0)
+        if depth:
+            held.append(chunk[begin:])
+            if (held_bytes := held_bytes + len(held[-1])) > max_bytes:
+                raise OversizedObject
+    if depth:
+        yield b"".join(held), False
+
+
+def gzip_objects(folder: Folder, max_object_bytes: int, row: dict) -> Iterator[dict]:
+    """The numbered objects of the gzipped file at a row's ``path``, and any ``problem`` last."""
+    if row["size"] is None:
         yield {"problem": "missing_file"}
         return
     try:
-        with system.open_input_stream(path, compression=None) as file, gzip.open(file) as stream:
-            for objects_before, text in _cut_between_objects(stream, piece_bytes):
-                yield {"objects_before": objects_before, "body": text.decode(errors="replace")}
+        with folder.open(row["path"]) as file, gzip.open(file) as stream:
+            objects = split_objects(iter(partial(stream.read, _CHUNK_BYTES), b""), max_object_bytes)
+            for number, (text, is_complete) in enumerate(objects, 1):
+                text = text.decode(errors="replace")
+                yield {"object_no": number, "text": text, "is_complete": is_complete}
     except (gzip.BadGzipFile, EOFError, zlib.error):
         yield {"problem": "corrupt_file"}
+    except OversizedObject:
+        yield {"problem": "oversized_object"}
 
 
-def read_pieces(
-    root: str, piece_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Repeat each row for every piece of the file at its ``path`` below ``root``.
+def snappy_lines(folder: Folder, row: dict) -> Iterator[dict]:
+    """The numbered lines of the Snappy file at a row's ``path``. A damaged file fails the task."""
+    number, held = 0, []
+    with folder.open(row["path"]) as file:
+        for chunk in _snappy_chunks(file, row["path"]):
+            *ended, rest = chunk.split(b"\n")
+            for line in ended:
+                number += 1
+                yield {"line_no": number, "text": b"".join([*held, line]).decode(errors="replace")}
+                held = []
+            held.append(rest)
+    if any(held):
+        yield {"line_no": number + 1, "text": b"".join(held).decode(errors="replace")}
 
-    Adds ``objects_before`` and ``body``, or the ``problem`` that ends the file's pieces.
-    """
-    system, folder = FileSystem.from_uri(root)
-    for batch in batches:
-        schema = pa.unify_schemas([batch.schema, _PIECE])
-        rows, size = [], 0
-        for row in batch.to_pylist():
-            for piece in _read_file(system, row["path"] and f"{folder}/{row['path']}", piece_bytes):
-                rows.append(row | piece)
-                size += len(piece.get("body", ""))
-                if size >= piece_bytes:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
+
+def _snappy_chunks(file: BinaryIO, name: str) -> Iterator[bytes]:
+    """Hadoop's framing: a block's plain length, then chunks that each follow their packed length."""
+
+    def take(count: int, so_far: bytes = b"") -> bytes:
+        if not count or len(data := so_far + file.read(count - len(so_far))) < count:
+            raise OSError(f"{name} is damaged or cut short")
+        return data
+
+    while header := file.read(4):
+        left = int.from_bytes(take(4, header))
+        while left > 0:
+            packed = take(int.from_bytes(take(4)))
+            digits = re.match(rb"[\x80-\xff]{0,4}.", packed, re.DOTALL)[0]
+            size = sum((digit & 0x7F) << 7 * place for place, digit in enumerate(digits))
+            yield pa.decompress(packed, size, "snappy", asbytes=True)
+            left -= size

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
@@ -22,9 +24,10 @@ class Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
     def qualified(self) -> str:
-        """The absolute URI, in the form that Arrow's file systems accept."""
-        uri = self._system.makeQualified(self._path).toUri().toASCIIString()
-        return re.sub(r"\As3[an]:", "s3:", uri)
+        """The absolute URI behind any mount points, in the form that Arrow's file systems accept."""
+        path = self._system.makeQualified(self._path)
+        resolved = self._system.resolvePath(path) if self.exists() else path
+        return re.sub(r"\As3[an]:", "s3:", resolved.toUri().toASCIIString())
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -34,10 +37,6 @@ class Location:
         """The names in this folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._statuses()]
 
-    def count(self) -> int:
-        """The number of names in this folder, which is much cheaper to get than the names."""
-        return len(self._statuses())
-
     def change_times(self) -> dict[str, float]:
         """The names in this folder, each with the time of its last change in epoch seconds."""
         return {s.getPath().getName(): s.getModificationTime() / 1000 for s in self._statuses()}
@@ -47,9 +46,42 @@ class Location:
         self._system.mkdirs(self._path)
 
     def touch(self) -> None:
-        """Write an empty file. It appears at once on every file system, so it can mark a commit."""
+        """Write an empty file, or renew the time of one."""
         self._system.create(self._path, True).close()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file where nothing lies yet."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def create_once(self, text: str) -> bool:
+        """Make a whole small file appear at once, unless one is there. Of racing writers one wins."""
+        draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        try:
+            draft.write_text(text)
+            place = self._system.resolvePath(draft._path).toUri()
+            if place.getScheme() != "file":
+                return not self.exists() and self._system.rename(draft._path, self._path)
+            # Unlike a distributed file system, a local one lets a rename replace its target.
+            source = place.getPath()
+            os.link(source, os.path.join(os.path.dirname(source), self._path.getName()))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            draft.remove()
+
     def move_to(self, target: Location) -> None:
         """Rename to a place where nothing lies yet."""
         if target.exists() or not self._system.rename(self._path, target._path):

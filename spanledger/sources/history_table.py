@@ -2,44 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spanledger.functions.text import present
+from spanledger.functions.times import EPOCH, MICROSECOND, in_utc, instant
 from spanledger.operators import merge
 from spanledger.operators.history import build_history
-from spanledger.operators.merge import BATCH
-from spanledger.session import materialize_counted
-from spanledger.sources.commits import Commit, Kind, row_count
-from spanledger.sources.tables import LayeredTable, layer_commits, row_commits
-from spanledger.spec import HistorySpec
+from spanledger.operators.merge import BATCH, CUTOFF, OVERLAPPED_AT, is_open, reach
+from spanledger.operators.skew import join_lookup, join_summary
+from spanledger.session import materialize, materialize_observed
+from spanledger.sources.commits import Commit, Kind
+from spanledger.sources.partitioned import OPEN, PERIOD, Layout, PartitionedTable, Piece
+from spanledger.sources.tables import AppendTable
+from spanledger.spec import END, START, HistorySpec
 
+# One row per key with the time that none of its closed rows reaches beyond, and their period.
+_EXTENT, _EXTENTS = "closed_until", "extents"
 
-class HistoryTable(LayeredTable):
-    """A Type-2 history. Each batch's versions are written once, and patches fit them together.
 
-    A batch is part of the history as soon as its versions are committed. Storing its patches is a
-    second commit, which only spares readers the work of planning them. Planning scans the bounds of
-    all stored rows, so a huge table lets small batches gather until they are worth a scan. The
-    cost of a merge then follows the batch and not the table.
+class _Fitting(NamedTuple):
+    """The pieces that some batches change, and the versions and extents to store in their place."""
 
-    Attributes:
-        cheap_scan_rows: Up to this size, a table is patched after every merge.
-        scan_rows_per_version: Beyond it, the further stored rows that one new version pays for.
-    """
+    replaced: list[Piece]
+    versions: DataFrame
+    extents: DataFrame
+
+
+class HistoryTable(PartitionedTable):
+    """A Type-2 history, distributed by key and sorted by key, end and start.
+
+    Open versions are kept apart from closed ones, which are partitioned by the period of their end.
+    A merge reads the open rows in the buckets of its keys. Closed rows are read only for keys that
+    a small table of extents shows to be late, in their bucket and from their earliest event on, and
+    only partitions in which a row changes are rewritten.
 
-    cheap_scan_rows = 1_000_000_000
-    scan_rows_per_version = 1_000
+    A merge is two commits. The batch's own versions come first and count at once. The second fits
+    them into the partitions, which a backlog does once for all its batches.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, spec: HistorySpec) -> None:
-        super().__init__(spark, root, schema, spec.version_key)
+    ``partitioning`` is the ``period`` and ``buckets`` of :class:`PartitionedTable`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, spec: HistorySpec, **partitioning: object
+    ) -> None:
+        closed_at = F.when(~is_open(), F.coalesce(reach(), instant(EPOCH)))
+        super().__init__(spark, root, schema, spec.key, closed_at, (END, START), **partitioning)
         self.spec = spec
+        hidden = StructType.fromDDL(f"{OVERLAPPED_AT} timestamp_ntz, {_EXTENT} timestamp_ntz")
+        self._stored_schema = StructType([*self.schema, *hidden])
         self._in_backlog = False
 
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The current rows. With ``since``, partitions that end before that time are left out."""
+        commits, layout = self.state()
+        fitting = self._fit(commits, layout) if _unfitted(commits) else None
+        pieces = layout.without(fitting.replaced).pieces if fitting else layout.pieces
+        micros = (in_utc(since or datetime.min) - EPOCH) // MICROSECOND
+        rows = self.rows_of(
+            piece
+            for piece in pieces
+            if piece.period == OPEN
+            or piece.is_dated
+            and int(piece.period) >= micros // layout.period_micros
+        ).select(*self.schema.names)
+        return rows.union(fitting.versions.select(*self.schema.names)) if fitting else rows
+
     def merge(
         self,
         events: DataFrame,
@@ -54,64 +89,142 @@ class HistoryTable(LayeredTable):
             max_events: A bound on the number of events, if one is known. It saves counting them.
         """
         spec = self.spec if precedence is None else self.spec.decided_by(*precedence)
-
-        def versions(commits: list[Commit]) -> DataFrame:
-            built = self._conform(build_history(events, spec, max_events))
-            return built.withColumn(BATCH, F.lit(len(commits)))
-
         with self.backlog():
-            return self._commit_once(label, Kind.APPEND, versions)
+            commits, layout = self.state()
+            if is_new := not self.has(label):
+                versions = self._conform(build_history(events, spec, max_events))
+                buckets = F.collect_set(layout.bucket_of(self.key))
+                draft = self.log.write(versions.withColumn(BATCH, F.lit(len(commits))), own=buckets)
+                mask = sum(1 << bucket for bucket in draft.seen["own"])
+                self.log.commit(draft, Kind.APPEND, label, commits, bucket_mask=f"{mask:x}")
+            return is_new
 
     @contextmanager
     def backlog(self) -> Iterator[None]:
-        """Let all merges within the block share one pass over the stored rows, at its end."""
+        """Let all merges within the block be fitted into the partitions together, at its end."""
         was_in_backlog, self._in_backlog = self._in_backlog, True
         try:
             yield
         finally:
             self._in_backlog = was_in_backlog
-        commits = self.log.commits()
-        paid_for = self.scan_rows_per_version * row_count(self._unpatched(commits))
-        is_worth_a_scan = row_count(row_commits(commits)) <= self.cheap_scan_rows + paid_for
-        if is_worth_a_scan and not was_in_backlog:
-            self.patch()
-
-    def patch(self) -> None:
-        """Store the patches of all batches that have none yet."""
-        commits = self.log.commits()
-        if self._unpatched(commits):
-            self.log.commit(self._plan(commits), Kind.LAYER, f"patches-{len(commits)}", commits)
-            self._compact_if_due()
-
-    @staticmethod
-    def _unpatched(commits: Sequence[Commit]) -> list[Commit]:
-        latest = takewhile(lambda commit: commit.kind == Kind.APPEND, reversed(commits))
-        return sorted(commit for commit in latest if commit.rows)
-
-    def _versions(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows as written. Those of a snapshot have no batch number and count as the oldest."""
-        return self.log.read(commits, self._numbered_schema).fillna({BATCH: -1})
-
-    def _changes(self, layers: Sequence[Commit]) -> DataFrame:
-        fields = [field for field in self.schema if field.name in self.spec.version_key]
-        schema = StructType([*fields, *StructType.fromDDL(merge.PATCH_COLUMNS)])
-        patches = self.log.read(layers, schema)
-        return merge.combine_patches(patches, self.spec) if len(layers) > 1 else patches
-
-    def _patched(self, commits: Sequence[Commit]) -> DataFrame:
-        rows, layers = self._versions(row_commits(commits)), layer_commits(commits)
-        if not row_count(layers):
-            return rows
-        return merge.apply_patches(rows, self._changes(layers), self.spec, row_count(layers))
-
-    def _plan(self, commits: Sequence[Commit]) -> DataFrame:
-        fresh = self._unpatched(commits)
-        stored = self._patched(commits[: fresh[0].number])
-        return merge.plan_patches(stored, self._versions(fresh), self.spec)
-
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._patched(commits)
-        if self._unpatched(commits):
-            patches, patch_count = materialize_counted(self._plan(commits))
-            rows = merge.apply_patches(rows, patches, self.spec, patch_count)
-        return rows.drop(BATCH)
+        if not was_in_backlog:
+            self._fitted_state()
+
+    def revise(
+        self, cutoffs: DataFrame, change: Callable[[DataFrame], DataFrame], label: str
+    ) -> None:
+        """Put ``change(rows)`` in place of the rows that reach beyond their key's ``CUTOFF``.
+
+        The change may drop rows and alter them, but must add no start and pass on all columns.
+        """
+        state = _, layout = self._fitted_state()
+        if self.has(label):
+            return
+        partition = F.struct(layout.period_of(CUTOFF), layout.bucket_of(self.key))
+        cutoffs, seen = materialize_observed(cutoffs, keys=F.count("*"), at=F.collect_set(partition))
+        pieces = layout.since(seen["at"]) + layout.select((OPEN, n) for _, n in seen["at"])
+        rows = join_lookup(self.rows_of(pieces), cutoffs, self.key, "left", seen["keys"])
+        is_reached = (present(START) & (reach() > F.col(CUTOFF))).eqNullSafe(True)
+        changed = change(rows.where(is_reached).drop(CUTOFF))
+        self.rewrite(state, pieces, rows.where(~is_reached).drop(CUTOFF).unionByName(changed), label)
+
+    def move_out(self, horizon: datetime, cold: AppendTable) -> None:
+        """Append the rows that end by the horizon to ``cold``, and only then drop them here.
+
+        Should a run fail between the two commits, the next passes on only what the first had not.
+        """
+        state = commits, layout = self._fitted_state()
+        has_ended = F.col(END) <= instant(horizon)
+        # A row of negative length may lie in any period. Parquet's statistics skip the other files.
+        closed = self.rows_of(piece for piece in layout.pieces if piece.is_dated)
+        ended, seen = materialize_observed(
+            closed.where(has_ended), at=F.collect_set(self.partition_of(layout))
+        )
+        if not (pieces := layout.select(seen["at"])):
+            return
+        move = f"move-{sum(commit.label.startswith('move-') for commit in commits)}"
+        begun = [commit for commit in cold.log.commits() if commit.details.get("move") == move]
+        moved = ended.select(*self.schema.names)
+        if begun:
+            moved = materialize(moved.exceptAll(cold.log.read(begun, self.schema)))
+        if not begun or not moved.isEmpty():
+            cold.append(moved, f"{move}-part-{len(begun)}", move=move)
+        self.rewrite(state, pieces, self.rows_of(pieces).where(~has_ended.eqNullSafe(True)), move)
+
+    def partition_of(self, layout: Layout) -> Column:
+        """A stored row's period and bucket. The keys' extents are a period of their own."""
+        own = super().partition_of(layout)
+        return F.when(present(_EXTENT), own.withField(PERIOD, F.lit(_EXTENTS))).otherwise(own)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        extents = (
+            rows.where(present(*self.spec.version_key))
+            .groupBy(*self.key)
+            .agg(F.max(F.when(is_open(), F.col(START)).otherwise(reach())).alias(_EXTENT))
+        )
+        marked = join_summary(rows, merge.overlaps(rows, self.spec), self.spec.version_key, "left")
+        return marked.unionByName(extents, allowMissingColumns=True)
+
+    def _fitted_state(self) -> tuple[list[Commit], Layout]:
+        """The table's state, once all batches are in its partitions."""
+        state = commits, layout = self.state()
+        if not _unfitted(commits):
+            return state
+        replaced, versions, extents = self._fit(commits, layout)
+        rows = versions.unionByName(extents, allowMissingColumns=True)
+        self.rewrite(state, replaced, rows, f"fitted-{len(commits)}")
+        return self.state()
+
+    def _fit(self, commits: Sequence[Commit], layout: Layout) -> _Fitting:
+        batches, key, bucket = _unfitted(commits), self.key, layout.bucket_of(self.key)
+        fresh = self.log.read(batches, StructType(list(self.schema)).add(BATCH, "integer"))
+        masks = [int(batch.details["bucket_mask"], 16) for batch in batches]
+        touched = [n for n in range(layout.bucket_count) if any(mask >> n & 1 for mask in masks)]
+        opened, extents = (layout.select((own, n) for n in touched) for own in (OPEN, _EXTENTS))
+
+        is_late = F.col(CUTOFF) < F.col(_EXTENT)
+        keys, seen = materialize_observed(
+            fresh.unionByName(self.rows_of(extents), allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(F.min(START).alias(CUTOFF), F.max(START).alias(START), F.max(_EXTENT).alias(_EXTENT)),
+            keys=F.count(CUTOFF),
+            late_keys=F.count_if(is_late),
+            late=F.collect_set(F.when(is_late, F.struct(layout.period_of(CUTOFF), bucket))),
+        )
+
+        def stored(pieces: list[Piece]) -> DataFrame:
+            return self.rows_of(pieces).withColumn(BATCH, F.lit(-1))
+
+        def tails(pieces: list[Piece], wanted: Column, count: int) -> DataFrame:
+            cutoffs = keys.where(wanted).select(*key, CUTOFF)
+            joined = join_lookup(stored(pieces).where(present(START)), cutoffs, key, "inner", count)
+            return joined.where(reach() > F.col(CUTOFF))
+
+        reached = tails(opened, present(CUTOFF), seen["keys"]).unionByName(
+            tails(layout.since(seen["late"]), is_late, seen["late_keys"])
+        )
+        closed_at = F.when(F.col(BATCH) < 0, self._time)
+        span = F.min(closed_at).alias("first_closed"), F.max(closed_at).alias("last_closed")
+        where = F.struct(layout.period_of("first_closed"), layout.period_of("last_closed"), bucket)
+        patches, seen = materialize_observed(
+            merge.plan_patches(reached, fresh, self.spec, *span),
+            patches=F.count("*"),
+            closed=F.collect_set(F.when(present("first_closed"), where)),
+        )
+        changed = layout.select(
+            (str(period), n)
+            for first, last, n in seen["closed"]
+            for period in range(int(first), int(last) + 1)
+        )
+        rows = stored(opened + changed).unionByName(fresh, allowMissingColumns=True)
+        return _Fitting(
+            opened + changed + extents,
+            merge.apply_patches(rows, patches, self.spec, seen["patches"]),
+            keys.select(*key, F.greatest(START, _EXTENT).alias(_EXTENT)),
+        )
+
+
+def _unfitted(commits: Sequence[Commit]) -> list[Commit]:
+    """The batches whose versions are not yet in the partitions."""
+    latest = takewhile(lambda commit: commit.kind == Kind.APPEND, reversed(commits))
+    return sorted(commit for commit in latest if commit.rows)

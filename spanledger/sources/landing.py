@@ -1,29 +1,30 @@
 """The landing area: gzipped files in which JSON objects stand back to back.
 
-The objects need not be on lines of their own, so files are read as text. Every reader here gives
-``url``, ``body`` and ``objects_before``: one row for a small file, and for a large one a row per
-piece, cut between two objects. No file has to fit into memory.
+Every reader here gives one row per object: ``url``, ``object_no``, ``object_text`` and
+``is_complete``. A file that cannot be read to its end adds a row with a ``problem`` instead. Files
+are streamed, so only a single object ever has to fit into memory.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from spanledger.sources import gzip_pieces
-from spanledger.sources.filesystem import Location
+from spanledger.sources import file_tasks
+from spanledger.sources.file_store import Files, FileStore
 
-cloudpickle.register_pickle_by_value(gzip_pieces)
+_OBJECT = "object_no bigint, text string, is_complete boolean, problem string"
 
-_GZIP_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.gz"}
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+def readable(objects: DataFrame) -> DataFrame:
+    """The objects without their ``problem`` column. A file that has one fails the job."""
+    failure = F.raise_error(F.concat_ws(": ", "problem", "url"))
+    return objects.where(F.when(F.col("problem").isNull(), True).otherwise(failure)).drop("problem")
 
-class LandingArea:
+
+class LandingArea(FileStore):
     """Landed files under one root.
 
     Args:
@@ -32,16 +33,13 @@ class LandingArea:
             ``s3://``, the URL ``s3://bucket/key`` means the file ``<root>/bucket/key``.
 
     Attributes:
-        small_file_bytes: The compressed size up to which Spark's own reader takes a file whole.
-        piece_bytes: About how much text one piece of a larger file holds.
+        max_object_bytes: An object that is still open after this much text is a problem.
     """
 
-    small_file_bytes = 2 << 20
-    piece_bytes = 16 << 20
+    max_object_bytes = 256 << 20
 
     def __init__(self, spark: SparkSession, root: str, url_prefix: str | None = None) -> None:
-        self.spark = spark
-        self.root = Location(spark, root)
+        super().__init__(spark, root)
         self.url_prefix = f"{self.root.uri}/" if url_prefix is None else url_prefix
 
     def url_of(self, path: Column) -> Column:
@@ -53,47 +51,20 @@ class LandingArea:
         path = F.substr(url, F.lit(len(self.url_prefix) + 1))
         return F.when(url.startswith(self.url_prefix) & ~path.rlike(r"(\A|/)\.\.(/|\z)"), path)
 
-    def read(self) -> DataFrame:
-        """All files named ``*.gz``."""
-        is_small = F.col("_metadata.file_size") <= self.small_file_bytes
-        small = self.spark.read.text(self.root.uri, wholetext=True, **_GZIP_FILES).where(is_small)
-        large = self._listing(self.spark.read).where(~is_small)
-        return small.select(
-            self.url_of(self._scanned_path()).alias("url"),
-            F.lit(0).alias("objects_before"),
-            F.col("value").alias("body"),
-        ).unionByName(self._open_listed(large))
-
-    def stream(self) -> DataFrame:
-        """The same as a stream, which gives each file once, however old its modification time."""
-        of_any_age = self.spark.readStream.option("maxFileAge", "36500d")
-        return self._open_listed(self._listing(of_any_age))
-
-    def fetch(self, entries: DataFrame) -> DataFrame:
-        """Add to each row the text of the file at its ``url``, or else the ``problem``.
-
-        The executors open the files, through Arrow's file systems, so a list of any length is
-        neither collected nor compared with a listing of the whole area. The problems are
-        ``missing_file`` and ``corrupt_file``. Any other error fails the task, to be tried again.
+    def read(self, listing: DataFrame | None = None) -> DataFrame:
+        """The objects of all files, whatever their names, or of a part of the :meth:`listing`."""
+        listing = self.listing() if listing is None else listing
+        return self.objects(self.files(listing.withColumn("url", self.url_of(F.col("path")))))
+
+    def find(self, entries: DataFrame) -> Files:
+        """Look up the file at each row's ``url``, without listing the area."""
+        return self.files(entries.withColumn("path", self.path_of(F.col("url"))))
+
+    def objects(self, files: Files) -> DataFrame:
+        """Repeat each file's row for its objects.
+
+        The problems are ``missing_file``, ``corrupt_file`` and ``oversized_object``. Any other error
+        fails the task, to be tried again.
         """
-        return self._open(entries.withColumn("path", self.path_of(F.col("url"))))
-
-    def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.load(self.root.uri, "binaryFile", _BINARY_FILE, **_GZIP_FILES)
-
-    def _scanned_path(self) -> Column:
-        return self.root.relative(F.col("_metadata.file_path"))
-
-    def _open(self, files: DataFrame) -> DataFrame:
-        read = partial(gzip_pieces.read_pieces, self.root.qualified(), self.piece_bytes)
-        schema = f"{files.schema.toDDL()}, objects_before bigint, body string, problem string"
-        # The rows are tiny but each stands for a whole file, so Spark must not size the tasks.
-        tasks = self.spark.sparkContext.defaultParallelism
-        return files.repartition(tasks, *files.columns).mapInArrow(read, schema).drop("path")
-
-    def _open_listed(self, listing: DataFrame) -> DataFrame:
-        """A file that was just listed but cannot be read fails the job, as with Spark's reader."""
-        paths = listing.select(self._scanned_path().alias("path"))
-        pieces = self._open(paths.withColumn("url", self.url_of(F.col("path"))))
-        failure = F.raise_error(F.concat_ws(": ", "problem", "url"))
-        return pieces.withColumn("body", F.coalesce("body", failure)).drop("problem")
+        reader = partial(file_tasks.gzip_objects, self.folder(), self.max_object_bytes)
+        return files.read(reader, _OBJECT).withColumnRenamed("text", "object_text")

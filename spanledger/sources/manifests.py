@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spanledger.sources import file_tasks
+from spanledger.sources.file_store import FileStore
 from spanledger.sources.filesystem import Location
 
 _OPENING, _CLOSING = '{"entries":[', "]}"
@@ -45,29 +48,34 @@ class ManifestFolder:
         finally:
             drafts.remove()
 
+    @staticmethod
+    def key(name: str) -> str:
+        """The ``manifest_key`` of the manifest of this name."""
+        return f"{name}.json"
+
     def has(self, name: str) -> bool:
         """Whether a manifest of this name is stored."""
         return self._file(name).exists()
 
     def read(self) -> DataFrame:
-        """All manifests, whoever wrote them: ``manifest_key`` (the file's path) and ``body``."""
-        return self._scan(self.root, F.col("value"), whole=True)
+        """All files named ``*.json``, whoever wrote them: ``manifest_key`` (the path) and ``body``."""
+        store = FileStore(self.spark, self.root.uri)
+        path = F.col("path")
+        listing = store.listing().where(path.endswith(".json")).withColumn("manifest_key", path)
+        texts = store.files(listing).read(partial(file_tasks.whole_text, store.folder()), "text string")
+        return texts.withColumnRenamed("text", "body")
 
-    def read_stored(self, name: str | None = None) -> DataFrame:
-        """One or all of the manifests that :meth:`store` wrote, without holding any in memory.
+    def read_stored(self, *names: str) -> DataFrame:
+        """Some or all of the manifests that :meth:`store` wrote, without holding any in memory.
 
         Each line is given as a ``body`` of its own, under its manifest's key.
         """
         entry = F.regexp_extract("value", r'(?s)\{"url":.*"mandatory":true\}', 0)
         body = F.concat(F.lit(_OPENING), entry, F.lit(_CLOSING))
-        return self._scan(self.root if name is None else self._file(name), body, whole=False)
-
-    def _scan(self, where: Location, body: Column, whole: bool) -> DataFrame:
-        texts = self.spark.read.text(
-            where.uri, wholetext=whole, recursiveFileLookup=True, pathGlobFilter="*.json"
-        )
+        places = [place.uri for place in map(self._file, names)] or self.root.uri
+        lines = self.spark.read.text(places, pathGlobFilter="*.json")
         key = self.root.relative(F.col("_metadata.file_path"))
-        return texts.select(key.alias("manifest_key"), body.alias("body"))
+        return lines.select(key.alias("manifest_key"), body.alias("body"))
 
     def _file(self, name: str) -> Location:
-        return self.root / f"{name}.json"
+        return self.root / self.key(name)

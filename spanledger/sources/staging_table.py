@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanledger.schemas import STAGED_EVENT
-from spanledger.sources.commits import Commit, Kind, after_last, from_last
+from spanledger.sources.commits import (
+    Commit,
+    ConcurrentWriteError,
+    Kind,
+    after_last,
+    from_last,
+    row_count,
+)
 from spanledger.sources.tables import AppendTable
 
-# Rows loaded from files have no ``seq``; their file and place in it tell their order instead.
-STAGING = f"{STAGED_EVENT}, manifest_key string, url string, object_no bigint"
-ARRIVAL_ORDER = ("url", "object_no", "seq")
+# Rows loaded from files have no ``seq``; their load, file and place in it tell their order instead.
+STAGING = f"{STAGED_EVENT}, load_no bigint, manifest_key string, url string, object_no bigint"
+ARRIVAL_ORDER = ("load_no", "url", "object_no", "seq")
 _OPTIONAL = (*ARRIVAL_ORDER, "loaded_at", "manifest_key", "processed")
 
 
@@ -27,6 +34,22 @@ class StagingTable(AppendTable):
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str = STAGING) -> None:
         super().__init__(spark, root, schema)
 
+    def append(self, rows: DataFrame, label: str, is_validated: bool = False) -> bool:
+        """Add a batch, and say whether it was new.
+
+        A load of files outranks all rows before it, and so do the rows after it. Batches of typed
+        rows that follow one another share a ``load_no``, so that their ``seq`` decides.
+
+        Args:
+            is_validated: Promises that every row has a key and a time, so no merge need check.
+        """
+        commits = self.log.commits()
+        loads = (commit.number for commit in reversed(commits) if commit.details.get("from_files"))
+        from_files = "url" in rows.columns
+        load_no = len(commits) if from_files else next(loads, -1) + 1
+        numbered = rows.withColumn("load_no", F.lit(load_no))
+        return super().append(numbered, label, from_files=from_files, is_validated=is_validated)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Columns that only say where a row came from, or whether it is merged, may be absent."""
         absent = {name: F.lit(None) for name in _OPTIONAL if name not in rows.columns}
@@ -34,14 +57,20 @@ class StagingTable(AppendTable):
 
     @staticmethod
     def _open(commits: Sequence[Commit]) -> list[Commit]:
-        return from_last(Kind.REWRITE, after_last(Kind.SETTLE, commits))
+        since = from_last(Kind.REWRITE, after_last(Kind.SETTLE, commits))
+        return [commit for commit in since if commit.kind != Kind.SNAPSHOT]
 
     def open_commits(self) -> list[Commit]:
         """The commits that hold the open rows."""
         return self._open(self.log.commits())
 
+    @staticmethod
+    def _settled(commits: Sequence[Commit]) -> list[Commit]:
+        since = from_last(Kind.SNAPSHOT, commits)
+        return [commit for commit in since if commit.kind in (Kind.SNAPSHOT, Kind.SETTLE)]
+
     def _live(self, commits: Sequence[Commit]) -> list[Commit]:
-        return [*(commit for commit in commits if commit.kind == Kind.SETTLE), *self._open(commits)]
+        return self._settled(commits) + self._open(commits)
 
     def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some of the open commits."""
@@ -58,10 +87,23 @@ class StagingTable(AppendTable):
     def clear(self, opened: Sequence[Commit]) -> None:
         """Drop the rows of the ``opened`` commits."""
         self._supersede(opened, Kind.SETTLE, None)
-        self.log.release(opened)
-
-    def _supersede(self, opened: Sequence[Commit], kind: str, rows: DataFrame | None) -> None:
+        self.log.release(commit.folder for commit in opened)
+
+    def purge(self, kept: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep only the rows that a filter passes. Open rows stay open, and settled ones settled."""
+        for part, kind in ((self._settled, Kind.SNAPSHOT), (self._open, Kind.REWRITE)):
+            commits = self.log.commits()
+            if before := row_count(part(commits)):
+                draft = self.log.write(self._conform(kept(self.rows_of(part(commits)))))
+                if draft.rows < before:
+                    self.log.commit(draft, kind, f"purge-{len(commits)}", commits)
+                else:
+                    self.log.release([draft.folder])
+
+    def _supersede(self, opened: Sequence[Commit], kind: Kind, rows: DataFrame | None) -> None:
         """Fails, rather than lose them, if further rows were appended after ``opened``."""
+        commits = self.log.commits()
+        if self._open(commits) != list(opened):
+            raise ConcurrentWriteError(f"{self.root} has taken further rows meanwhile")
         if opened:
-            last = opened[-1].number
-            self.log.commit(rows, kind, f"{kind}-{last}", self.log.commits()[: last + 1])
+            self.log.commit(self.log.write(rows), kind, f"{kind}-{opened[-1].number}", commits)

@@ -2,46 +2,23 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spanledger.functions.text import all_of
-from spanledger.operators.merge import BATCH
-from spanledger.operators.skew import fits_broadcast, keep_first
-from spanledger.session import materialize
-from spanledger.sources.commits import Commit, CommitLog, Kind, after_last, from_last, row_count
-
-
-def row_commits(commits: Sequence[Commit]) -> list[Commit]:
-    """The latest snapshot and the rows appended since."""
-    since = from_last(Kind.SNAPSHOT, commits)
-    return [commit for commit in since if commit.kind in (Kind.SNAPSHOT, Kind.APPEND)]
-
-
-def layer_commits(commits: Sequence[Commit]) -> list[Commit]:
-    """The layers that no later snapshot or fold has absorbed."""
-    since = from_last(Kind.FOLD, after_last(Kind.SNAPSHOT, commits))
-    return [commit for commit in since if commit.kind in (Kind.FOLD, Kind.LAYER)]
+from spanledger.sources.commits import Commit, CommitLog, Kind
 
 
 class Table:
     """What all stored tables share: a declared schema and a log of commits."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: StructType | str,
-        partition_by: Sequence[str] = (),
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str) -> None:
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self.log = CommitLog(spark, root, partition_by)
+        self.log = CommitLog(spark, root)
 
     def has(self, label: str) -> bool:
         """Whether the batch of this label is in the table."""
@@ -49,29 +26,26 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self.log.commits())
+        return self.log.read(self._live(self.log.commits()), self.schema)
 
     def superseded_paths(self) -> list[str]:
-        """The folders that only earlier states of the table need, for a retention job."""
-        commits = self.log.commits()
-        live = set(self._live(commits))
-        return [self.log.path(commit.folder) for commit in commits if commit not in live]
+        """The folders of earlier states and of failed writes. Ask only while no writer is active."""
+        return list(map(self.log.path, self._unused_folders()))
+
+    def free_space(self) -> list[str]:
+        """Remove the :meth:`superseded_paths` that this run wrote, and return the others.
+
+        DataFrames that were read from earlier states of the table can no longer be computed.
+        """
+        return self.log.release(self._unused_folders())
 
     def _live(self, commits: Sequence[Commit]) -> list[Commit]:
         """Those of the commits that make up the table's state after the last."""
         return list(commits)
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.log.read(self._live(commits), self.schema)
-
-    def _commit_once(
-        self, label: str, kind: str, prepare: Callable[[list[Commit]], DataFrame]
-    ) -> bool:
-        commits = self.log.commits()
-        if any(commit.label == label for commit in commits):
-            return False
-        self.log.commit(prepare(commits), kind, label, commits)
-        return True
+    def _unused_folders(self) -> list[str]:
+        live = {commit.folder for commit in self._live(self.log.commits())}
+        return sorted(set(self.log.data.names()) - live)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns, matched by name and never by position."""
@@ -81,109 +55,23 @@ class Table:
 class AppendTable(Table):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, label: str) -> bool:
+    def append(self, rows: DataFrame, label: str, **details: Any) -> bool:
         """Add a batch, and say whether it was new."""
-        return self._commit_once(label, Kind.APPEND, lambda _: self._conform(rows))
+        commits = self.log.commits()
+        if is_new := not self.has(label):
+            draft = self.log.write(self._conform(rows))
+            self.log.commit(draft, Kind.APPEND, label, commits, **details)
+        return is_new
 
 
 class SnapshotTable(Table):
     """A table that is only ever replaced as a whole. Readers see the old one until then."""
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> bool:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        label = label or f"{Kind.SNAPSHOT}-{len(self.log.commits())}"
-        return self._commit_once(label, Kind.SNAPSHOT, lambda _: self._conform(rows))
-
-    def _live(self, commits: Sequence[Commit]) -> list[Commit]:
-        return [*row_commits(commits), *layer_commits(commits)]
-
-
-class LayeredTable(SnapshotTable, ABC):
-    """A snapshot and the changes made since, which are laid over it when the table is read.
-
-    A batch writes only its own changes, and every ``max_layers`` of those are folded into one. A
-    new snapshot is written instead once the batches have spent about as much on reading the
-    layers as rewriting the table would cost.
-    """
-
-    max_layers = 12
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str]
-    ) -> None:
-        super().__init__(spark, root, schema)
-        self.key = list(key)
-        self._numbered_schema = StructType(list(self.schema)).add(BATCH, "integer")
-
-    def compact(self) -> None:
-        """Rewrite the table as a single snapshot in key order, which is the fastest to read."""
-        commits = self.log.commits()
-        # The last sort key lets Spark share out even a crowd of equal keys.
-        rows = self._read(commits).orderBy(*self.key, F.spark_partition_id())
-        self.log.commit(rows, Kind.SNAPSHOT, f"{Kind.SNAPSHOT}-{len(commits)}", commits)
-
-    def _compact_if_due(self) -> None:
         commits = self.log.commits()
-        layers = layer_commits(commits)
-        if len(layers) < self.max_layers:
-            return
-        batches = sum(commit.kind == Kind.LAYER for commit in after_last(Kind.SNAPSHOT, commits))
-        if batches * row_count(layers) / 2 > row_count(row_commits(commits)):
-            self.compact()
-        else:
-            self.log.commit(
-                self._changes(layers), Kind.FOLD, f"{Kind.FOLD}-{len(commits)}", commits
-            )
-
-    @abstractmethod
-    def _changes(self, layers: Sequence[Commit]) -> DataFrame:
-        """The changes of these layers, folded into one."""
-
-
-class KeyedTable(LayeredTable):
-    """One row per key. In a key, null equals null."""
-
-    def upsert(self, rows: DataFrame, label: str) -> bool:
-        """Insert or replace ``rows``, which must be unique per key."""
-        return self.update(lambda _: rows, label)
+        draft = self.log.write(self._conform(rows), partition_by)
+        self.log.commit(draft, Kind.SNAPSHOT, f"{Kind.SNAPSHOT}-{len(commits)}", commits)
 
-    def combine(self, rows: DataFrame, totals: Sequence[Column], label: str) -> bool:
-        """For each key in ``rows``, store the ``totals`` over those rows and the stored one."""
-
-        def combined(stored: DataFrame) -> DataFrame:
-            new = materialize(rows)
-            touched = stored.join(*self._keys_of(new), "left_semi")
-            return touched.unionByName(new).groupBy(*self.key).agg(*totals)
-
-        return self.update(combined, label)
-
-    def update(self, changed_rows: Callable[[DataFrame], DataFrame], label: str) -> bool:
-        """Upsert the rows that a function derives from the current ones."""
-
-        def prepare(commits: list[Commit]) -> DataFrame:
-            rows = self._conform(changed_rows(self._read(commits)))
-            return rows.withColumn(BATCH, F.lit(len(commits)))
-
-        is_new = self._commit_once(label, Kind.LAYER, prepare)
-        self._compact_if_due()
-        return is_new
-
-    def _changes(self, layers: Sequence[Commit]) -> DataFrame:
-        rows = self.log.read(layers, self._numbered_schema)
-        return keep_first(rows, self.key, [F.desc(BATCH)]) if len(layers) > 1 else rows
-
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        snapshot = self.log.read(row_commits(commits), self.schema)
-        layers = layer_commits(commits)
-        if not layers:
-            return snapshot
-        changed, is_same = self._keys_of(self.log.read(layers, self.schema))
-        if fits_broadcast(changed, row_count(layers)):
-            changed = F.broadcast(changed)
-        kept = snapshot.join(changed, is_same, "left_anti")
-        return kept.unionByName(self._changes(layers).drop(BATCH))
-
-    def _keys_of(self, rows: DataFrame) -> tuple[DataFrame, Column]:
-        """The keys of ``rows`` under other names, and the condition to join them on."""
-        keys = rows.select(*(F.col(name).alias(f"other_{name}") for name in self.key))
-        return keys, all_of(F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.key)
+    def _live(self, commits: Sequence[Commit]) -> list[Commit]:
+        return list(commits[-1:])

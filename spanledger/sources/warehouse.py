@@ -17,6 +17,10 @@ from spanledger.sources.staging_table import StagingTable
 from spanledger.sources.tables import AppendTable
 
 LOAD_FAILURE = "manifest_key string, url string, cause string"
+LOAD_ATTEMPT = (
+    "manifest_key string, load_label string, attempt_no bigint, listed_files bigint, "
+    "missing_files bigint, is_loaded boolean"
+)
 
 
 class Warehouse:
@@ -62,3 +66,19 @@ class Warehouse:
     def load_failures(self) -> AppendTable:
         """One row per cause for which a manifest loaded nothing."""
         return AppendTable(self.spark, self.path("load_failures"), LOAD_FAILURE)
+
+    @cached_property
+    def load_attempts(self) -> AppendTable:
+        """One row per attempt to load a manifest."""
+        return AppendTable(self.spark, self.path("load_attempts"), LOAD_ATTEMPT)
+
+    @cached_property
+    def cold(self) -> AppendTable:
+        """Versions that ended so long ago that they were moved out of the history."""
+        return AppendTable(self.spark, self.path("cold"), schemas.HISTORY)
+
+    @cached_property
+    def withdrawn(self) -> AppendTable:
+        """Versions that were taken out of the history, with the load that they came from."""
+        schema = f"{schemas.HISTORY}, loaded_at timestamp_ntz"
+        return AppendTable(self.spark, self.path("withdrawn"), schema)

@@ -5,22 +5,24 @@ The history table is the only state, and there is no watermark: no event is ever
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanledger.functions.times import window_start
 from spanledger.operators.history import unusable_events
 from spanledger.operators.ingest import conform_events
 from spanledger.plans.merging import merge_loads
-from spanledger.schemas import EVENT_COLUMNS
+from spanledger.schemas import EVENT
 from spanledger.sources.batches import split_batches
+from spanledger.sources.commits import CommitLog
 from spanledger.sources.warehouse import Warehouse
 from spanledger.streaming.landing import record_writer, stream_landed_records
 from spanledger.streaming.runner import LOAD_INTERVAL, run, running
+from spanledger.streaming.windows import ClockWindows, WindowRun
 
-_POLL_SECONDS = 1
+_ARRIVED_EVENT = f"seq bigint, arrived_at timestamp_ntz, {EVENT}"
 
 
 def events_to_history(
@@ -50,22 +52,27 @@ def records_to_history(
     warehouse: Warehouse,
     interval: timedelta = LOAD_INTERVAL,
     every: timedelta | None = None,
+    flush: bool = False,
 ) -> bool:
     """Run the whole flow: land raw records as files, load the new files and merge their events.
 
     Landing and merging are two queries, so records keep landing while a long merge runs. The
-    records of one clock window of ``arrived_at``, ``interval`` wide, are merged as one batch.
+    records of one clock window of ``arrived_at``, ``interval`` wide, are merged as one batch once
+    the window has closed. ``flush`` says that the input is finished, which closes the last one too.
 
     Returns:
         False, having done nothing, if another run is active.
     """
 
-    def merge(landed: DataFrame, batch_id: int) -> None:
+    def valid_events(landed: DataFrame) -> DataFrame:
         checked = conform_events(landed, "payload")
         valid, _ = warehouse.quarantine.sift(checked, "shard", "sequence_no", "payload")
-        events = valid.select(F.col("sequence_no").alias("seq"), "arrived_at", *EVENT_COLUMNS)
-        with split_batches(events, window_start("arrived_at", interval)) as loads:
-            merge_loads(loads, warehouse.history, f"records-{batch_id}")
+        return valid.withColumnRenamed("sequence_no", "seq")
+
+    def merge(runs: Sequence[WindowRun]) -> None:
+        with warehouse.history.backlog():
+            for window in runs:
+                merge_loads([window], warehouse.history, f"records-{window.run_no}")
 
     with warehouse.lease() as is_alone:
         if not is_alone:
@@ -75,9 +82,8 @@ def records_to_history(
             if every is None:
                 landing.awaitTermination()
             new_files = stream_landed_records(warehouse.spark, landing_root)
-            load = new_files.writeStream.foreachBatch(merge)
-            with running(load, warehouse.checkpoint("records"), every) as loading:
-                while not loading.awaitTermination(_POLL_SECONDS):
-                    if landing.exception():
-                        raise landing.exception()
+            checkpoint = warehouse.checkpoint("records")
+            held = CommitLog(warehouse.spark, f"{checkpoint}/held")
+            windows = ClockWindows(held, _ARRIVED_EVENT, "arrived_at", interval, merge)
+            windows.follow(new_files, checkpoint, every, flush, valid_events, landing)
         return True

@@ -13,7 +13,7 @@ from spanledger.functions.times import instant
 from spanledger.operators.records import JSON_OPTIONS
 from spanledger.plans.loading import valid_events
 from spanledger.schemas import EVENT, STREAM_RECORD
-from spanledger.session import settings
+from spanledger.session import materialize_counted
 from spanledger.sources.landing import LandingArea
 from spanledger.sources.quarantine import Quarantine
 from spanledger.sources.tables import AppendTable
@@ -22,7 +22,7 @@ from spanledger.streaming.runner import run
 # A gzipped file is read by a single task, so none should be much larger than a task likes.
 _MAX_RECORDS_PER_FILE = 100_000
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TAKEN_FILE = "path string, size bigint, run_start timestamp_ntz"
 
 
 def _deliver(records: DataFrame, line: Column, root: str) -> DataStreamWriter:
@@ -70,23 +70,22 @@ class NewFiles:
     def __init__(self, landing: LandingArea, root: str, quarantine: Quarantine) -> None:
         schema = f"run_start timestamp_ntz, url string, object_no bigint, {EVENT}"
         self.events = AppendTable(landing.spark, root, schema)
-        self._files = landing.stream()
-        self._quarantine = quarantine
+        self._files = AppendTable(landing.spark, f"{root}/files", _TAKEN_FILE)
+        self._landing, self._quarantine = landing, quarantine
 
     def take_up(self, run_start: datetime) -> None:
         """Append the valid events of the files that no earlier run has read, and stop.
 
+        The run first commits its list of files, so one that fails is completed by the next. Unlike
+        the log of Spark's file source, that list is never held in one place and misses no name.
+
         Args:
             run_start: The start of the window that this run closes, stored with each row.
         """
-
-        def append(files: DataFrame, batch_id: int) -> None:
-            events = valid_events(files, self._quarantine)
-            self.events.append(
-                events.withColumn("run_start", instant(run_start)), f"batch-{batch_id}"
-            )
-
-        spark, checkpoint = self.events.spark, f"{self.events.root}/checkpoint"
-        # Spark would otherwise start one task for each new file, just to look up its size.
-        with settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-            run(self._files.writeStream.foreachBatch(append), checkpoint, every=None)
+        new = self._landing.listing().join(self._files.read(), "path", "left_anti")
+        new, count = materialize_counted(new.withColumn("run_start", instant(run_start)))
+        if count:
+            self._files.append(new.hint("rebalance"), f"run-{len(self._files.log.commits())}")
+        for taken in self._files.log.commits()[len(self.events.log.commits()) :]:
+            objects = self._landing.read(self._files.log.read([taken], self._files.schema))
+            self.events.append(valid_events(objects, self._quarantine), taken.label)

@@ -20,7 +20,8 @@ from spanledger.operators.ingest import accepted, conform_events
 from spanledger.plans.serving import CurrentState
 from spanledger.schemas import BIKES, EVENT, EVENT_COLUMNS
 from spanledger.sources.batches import split_batches
-from spanledger.sources.tables import AppendTable, KeyedTable
+from spanledger.sources.partitioned import KeyedTable
+from spanledger.sources.tables import AppendTable
 from spanledger.streaming.runner import run, run_updates
 
 
@@ -40,6 +41,11 @@ def _first_sightings(rows: DataFrame, identity: Sequence[str], *totals: Column)
     )
 
 
+def _daily_table(rows: DataFrame, root: str, schema: str, key: str, time: str) -> KeyedTable:
+    """A table with one row per key and time, of which a batch reads only the days it touches."""
+    return KeyedTable(rows.sparkSession, root, schema, [key], F.col(time), [time], timedelta(days=1))
+
+
 def distinct_events(records: DataFrame, root: str, every: timedelta | None = None) -> DataFrame:
     """Pass on each valid event once, with the first ``sequence_no`` that carried it.
 
@@ -86,7 +92,7 @@ def station_activity(events: DataFrame, root: str, every: timedelta | None = Non
         "station_id bigint, hour_start timestamp_ntz, departures bigint, arrivals bigint, "
         "net_flow bigint"
     )
-    table = KeyedTable(events.sparkSession, root, schema, ["station_id", "hour_start"])
+    table = _daily_table(events, root, schema, "station_id", "hour_start")
     kind = normal_status("activity_type")
     flow = F.when(kind == "start", -1).when(kind == "stop", 1)
     move = ("bikeid", "activity_timestamp", "station_id", "net_flow")
@@ -139,7 +145,7 @@ def shard_throughput(records: DataFrame, root: str, every: timedelta | None = No
         "shard string, minute_start timestamp_ntz, records bigint, payload_bytes bigint, "
         "top_key string, top_key_records bigint"
     )
-    table = KeyedTable(records.sparkSession, root, schema, minute)
+    table = _daily_table(records, root, schema, *minute)
     totals = (
         records.withColumn("minute_start", window_start("arrived_at", timedelta(minutes=1)))
         .withColumn("top_key", F.explode(F.array("record_key", F.lit(None))))

@@ -1,42 +1,48 @@
 """The scheduled load: notifications to manifests, manifests to staging, staging to history.
 
-The queue is any stream of ``message_id``, ``sent_at`` and ``body``. Spark records messages as
-consumed only after the function that handles them has returned, and hands the same messages to it
-again after a failure. Every step is named after its run, so a retry skips the steps already done.
+The queue is any stream of ``message_id``, ``sent_at`` and ``body``. Messages are kept until their
+clock window has closed and has been dealt with, and are handed over again after a failure. Every
+step is named after its run, so a retry skips the steps already done.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import timedelta
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanledger.functions.times import window_start
 from spanledger.operators.notifications import announced_files, manifest_entries
-from spanledger.plans.loading import load_manifests
+from spanledger.plans.loading import fetch_manifests, stage_events
 from spanledger.plans.merging import merge_staging
+from spanledger.schemas import QUEUE_MESSAGE
+from spanledger.sources.commits import CommitLog
 from spanledger.sources.landing import LandingArea
 from spanledger.sources.manifests import ManifestFolder
 from spanledger.sources.warehouse import Warehouse
-from spanledger.streaming.runner import LOAD_INTERVAL, run
+from spanledger.streaming.runner import LOAD_INTERVAL
+from spanledger.streaming.windows import ClockWindows, WindowRun
 
+# A backlog fetches the files of this many runs in one go.
+_RUNS_AT_ONCE = 12
 
-def _run_name(interval: timedelta, batch_id: int) -> Column:
-    """Such as ``2024-05-06T093000_000007``. Messages that come late get a run of their own."""
-    start = F.translate(window_start("sent_at", interval).cast("string"), " :", "T")
-    return F.concat(start, F.lit(f"_{batch_id:06d}"))
 
-
-def _run_start(name: str) -> datetime:
-    return datetime.fromisoformat(name.partition("_")[0])
+def _name(run: WindowRun) -> str:
+    """Such as ``2024-05-06T093000_000000``. Messages that come late get a run of their own."""
+    return f"{run.start.isoformat().replace(':', '')}_{run.run_no:06d}"
 
 
 def _store_manifests(
-    messages: DataFrame, name: Column, manifests: ManifestFolder, decode_keys: bool
+    runs: Sequence[WindowRun], manifests: ManifestFolder, decode_keys: bool
 ) -> None:
+    # Giving each message its run's name for an id lets one pass parse them all.
+    named = (run.rows.withColumn("message_id", F.lit(_name(run))) for run in runs)
     url = F.coalesce("decoded_url", "url") if decode_keys else F.col("url")
-    manifests.store(announced_files(messages).select(name.alias("name"), url.alias("url")))
+    files = announced_files(reduce(DataFrame.union, named))
+    manifests.store(files.select(F.col("message_id").alias("name"), url.alias("url")))
 
 
 def drain_queue(
@@ -46,18 +52,23 @@ def drain_queue(
     interval: timedelta = LOAD_INTERVAL,
     every: timedelta | None = None,
     decode_keys: bool = False,
+    flush: bool = False,
 ) -> None:
-    """Store one manifest for each clock window whose messages name any file.
+    """Store one manifest for each closed clock window whose messages name any file.
 
     Args:
         decode_keys: Undo the URL encoding of object keys, for stores that announce them encoded.
+        flush: The queue is finished, so its last window is closed too.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        _store_manifests(batch, _run_name(interval, batch_id), manifests, decode_keys)
+    def store(runs: Sequence[WindowRun]) -> None:
+        for group in batched(runs, _RUNS_AT_ONCE):
+            _store_manifests(group, manifests, decode_keys)
 
     manifests.root.make_folder()
-    run(messages.writeStream.foreachBatch(store), checkpoint, every)
+    held = CommitLog(manifests.spark, f"{checkpoint}/held")
+    windows = ClockWindows(held, QUEUE_MESSAGE, "sent_at", interval, store)
+    windows.follow(messages, checkpoint, every, flush)
 
 
 def drained_files(manifests: ManifestFolder) -> DataFrame:
@@ -79,38 +90,46 @@ def load_and_merge(
     every: timedelta | None = None,
     keep_staged: bool = False,
     decode_keys: bool = False,
+    flush: bool = False,
 ) -> bool:
-    """For each clock window of messages, oldest first: store a manifest, load it and merge.
+    """For each closed clock window of messages, oldest first: store a manifest, load it and merge.
 
-    A backlog gives the same history as runs that were on time. A run that lacks a file loads
-    nothing and is reported in ``warehouse.load_failures``; later runs go on.
+    A backlog, or a restart inside a window, gives the same history as runs that were on time. A run
+    that lacks a file loads nothing and is reported in ``warehouse.load_failures``; later runs go on.
 
     Args:
         every: Keep running and look at the queue this often. By default, catch up and end.
         keep_staged: Flag merged rows and keep them, instead of emptying staging.
         decode_keys: Undo the URL encoding of object keys, for stores that announce them encoded.
+        flush: The queue is finished, so its last window is closed too.
 
     Returns:
         False, having done nothing, if another run is active.
     """
     manifests = ManifestFolder(warehouse.spark, warehouse.path("manifests"))
-
-    def run_window(name: str) -> None:
-        if manifests.has(name):
-            load_manifests(manifests.read_stored(name), landing, warehouse, name, _run_start(name))
-        merge_staging(warehouse.staging, warehouse.history, warehouse.quarantine, keep_staged)
-
-    def run_windows(batch: DataFrame, batch_id: int) -> None:
-        run_name = _run_name(interval, batch_id)
-        _store_manifests(batch, run_name, manifests, decode_keys)
-        # One name per clock window, however many messages there are.
-        names = [name for (name,) in batch.select(run_name).distinct().collect()]
-        with warehouse.history.backlog():
-            for name in sorted(names, key=_run_start):
-                run_window(name)
+    staging, history = warehouse.staging, warehouse.history
+
+    def run_group(runs: Sequence[WindowRun]) -> None:
+        _store_manifests(runs, manifests, decode_keys)
+        names = [name for name in map(_name, runs) if manifests.has(name)]
+        if due := [name for name in names if not staging.has(name)]:
+            labels = {manifests.key(name): name for name in names}
+            events = fetch_manifests(manifests.read_stored(*names), landing, warehouse, labels)
+        for run in runs:
+            if (name := _name(run)) in due:
+                own = events.where(F.col("manifest_key") == manifests.key(name))
+                stage_events(own, warehouse, name, run.start)
+            merge_staging(staging, history, warehouse.quarantine, keep_staged)
+
+    def run_all(runs: Sequence[WindowRun]) -> None:
+        with history.backlog():
+            for group in batched(runs, _RUNS_AT_ONCE):
+                run_group(group)
 
     with warehouse.lease() as is_alone:
         if is_alone:
-            writer = messages.writeStream.foreachBatch(run_windows)
-            run(writer, warehouse.checkpoint("queue"), every)
+            checkpoint = warehouse.checkpoint("queue")
+            held = CommitLog(warehouse.spark, f"{checkpoint}/held")
+            windows = ClockWindows(held, QUEUE_MESSAGE, "sent_at", interval, run_all)
+            windows.follow(messages, checkpoint, every, flush)
         return is_alone

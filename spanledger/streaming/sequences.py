@@ -1,8 +1,10 @@
 """Live answers that depend on which event follows which.
 
 A late event can land between any two earlier ones, so the state is a table of all events, each
-linked to its successor. A batch writes only its own events and the links that they break. Keeping
-a bike's events in Spark's state store instead would put a heavy bike into a single task.
+linked to its successor. Each bike's last event is kept apart, and the others are partitioned by the
+time of their successor. A batch reads the last events in its buckets, and older ones only for bikes
+that are late. Keeping a bike's events in Spark's state store instead would put a heavy bike into a
+single task.
 """
 
 from __future__ import annotations
@@ -20,25 +22,43 @@ from spanledger.operators.merge import CUTOFF, cutoffs
 from spanledger.operators.skew import join_lookup
 from spanledger.operators.timeline import NEXT
 from spanledger.schemas import BIKES
-from spanledger.session import materialize_counted
-from spanledger.sources.tables import KeyedTable
+from spanledger.session import materialize, materialize_counted, materialize_observed
+from spanledger.sources.partitioned import OPEN, PartitionedTable
 from spanledger.spec import HistorySpec
 from spanledger.streaming.runner import run
 
 
-def _changed_links(
-    stored: DataFrame, batch: DataFrame, spec: HistorySpec, carry: Sequence[str]
-) -> DataFrame:
-    """The batch's winning events, and the stored events that they give another successor."""
-    batch, batch_count = materialize_counted(batch)
-    reached = (
-        join_lookup(stored, cutoffs(batch, spec), spec.key, max_lookup_rows=batch_count)
-        .where(F.col(NEXT).isNull() | (F.col(NEXT)[spec.time] >= F.col(CUTOFF)))
-        .select(*batch.columns, F.col(NEXT).alias("old_next"), F.lit(True).alias("is_stored"))
+def _relink(
+    table: PartitionedTable, batch: DataFrame, spec: HistorySpec, carry: Sequence[str], label: str
+) -> None:
+    """Store the batch's winning events, and the stored events that they give another successor."""
+    state = _, layout = table.state()
+    bucket, identity = layout.bucket_of(spec.key), [*spec.key, spec.time]
+    batch, seen = materialize_observed(batch, buckets=F.collect_set(bucket))
+    earliest, key_count = materialize_counted(cutoffs(batch, spec))
+
+    def with_cutoffs(pieces: list) -> DataFrame:
+        return join_lookup(table.rows_of(pieces), earliest, spec.key, max_lookup_rows=key_count)
+
+    lasts = with_cutoffs(layout.select((OPEN, number) for number in seen["buckets"]))
+    late = lasts.where(F.col(spec.time) >= F.col(CUTOFF)).select(layout.period_of(CUTOFF), bucket)
+    older = with_cutoffs(layout.since(late.distinct().collect()))
+    reached = lasts.unionByName(older.where(F.col(NEXT)[spec.time] >= F.col(CUTOFF))).select(
+        *batch.columns, F.col(NEXT).alias("old_next"), table.partition_of(layout).alias("stored_in")
     )
     rows, row_count = materialize_counted(reached.unionByName(batch, allowMissingColumns=True))
-    has_changed = F.col("is_stored").isNull() | ~F.col(NEXT).eqNullSafe(F.col("old_next"))
-    return link_events(rows, spec, carry, row_count).where(has_changed)
+    has_changed = F.col("stored_in").isNull() | ~F.col(NEXT).eqNullSafe(F.col("old_next"))
+    changed = materialize(
+        link_events(rows, spec, carry, row_count).where(has_changed).select(*table.schema.names)
+    )
+
+    def against_changed(others: DataFrame, how: str) -> DataFrame:
+        return join_lookup(others, changed.select(*identity), identity, how, row_count)
+
+    outdated = against_changed(rows.where(F.col("stored_in").isNotNull()), "left_semi")
+    replaced = layout.select(outdated.select("stored_in.*").distinct().collect())
+    kept = against_changed(table.rows_of(replaced), "left_anti")
+    table.rewrite(state, replaced, kept.unionByName(changed), label)
 
 
 def keep_linked(
@@ -47,10 +67,12 @@ def keep_linked(
     """Maintain, under ``root``, every winning event with its successor's ``carry`` columns."""
     events = usable_events(events, spec).select(*spec.key, spec.time, *spec.precedence, *carry)
     schema = events.withColumn(NEXT, F.struct(spec.time, *carry)).schema
-    table = KeyedTable(events.sparkSession, root, schema, [*spec.key, spec.time])
+    next_time = F.col(NEXT)[spec.time]
+    table = PartitionedTable(events.sparkSession, root, schema, spec.key, next_time, [spec.time])
 
     def relink(batch: DataFrame, batch_id: int) -> None:
-        table.update(lambda stored: _changed_links(stored, batch, spec, carry), f"batch-{batch_id}")
+        if not table.has(label := f"batch-{batch_id}"):
+            _relink(table, batch, spec, carry, label)
 
     run(events.writeStream.foreachBatch(relink), f"{root}/checkpoint", every)
     return table.read()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanledger import schemas
 from spanledger.functions.times import OPEN_END
+from spanledger.sources import commits
 from spanledger.sources.filesystem import Location
 from tests.support import frame
 
@@ -67,6 +68,11 @@ def land(path: Path, *parts: tuple | str) -> None:
     path.write_bytes(gzip.compress(body.encode()))
 
 
+def as_an_earlier_run():
+    """What is written within this context counts as the work of another process."""
+    return patch.object(commits, "_written_in_this_run", set())
+
+
 class Crash(Exception):
     """A failure that a test brings about."""
 
@@ -77,25 +83,21 @@ def run_with_crashes(job: Callable[[], object]) -> int:
     It crashes twice at every commit: once when the data is written but not yet marked, and once
     right after the mark.
     """
-    touch, tried = Location.touch, set()
-
-    def crashing_touch(marker: Location) -> None:
-        folder, _, name = marker.uri.rpartition("/")
-        if not folder.endswith("/commits"):
-            return touch(marker)
-        commit = folder, name.partition(".")[0]
-        if commit in tried:
-            touch(marker)
-        tried.add(commit)
+    create_once, tried = Location.create_once, set()
+
+    def crashing(marker: Location, text: str) -> bool:
+        if marker.uri in tried:
+            create_once(marker, text)
+        tried.add(marker.uri)
         raise Crash("made up for the test")
 
     crashes = 0
-    with patch.object(Location, "touch", crashing_touch):
+    with patch.object(Location, "create_once", crashing):
         while True:
             try:
                 job()
                 return crashes
             except (Crash, StreamingQueryException) as error:
-                if "made up for the test" not in str(error):
+                if "made up for the test" not in str(error) or crashes > 100:
                     raise
                 crashes += 1

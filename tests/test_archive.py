@@ -3,9 +3,11 @@
 import json
 import struct
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from spanledger.plans.archive import Published, backfill_history, prepare_archive, publish_archive
 from spanledger.schemas import TRIP
@@ -31,6 +33,7 @@ OTHER_FILES = [
     "archive/2024-01-01/c.json",
     "archive/2024-01-01/c.JSON.snappy",
     "archive/2024-01-01/c.json.snappy.tmp",
+    "archive/_temporary/0/attempt/c.json.snappy",
     "archive_old/2024-01-01/c.json.snappy",
 ]
 
@@ -79,6 +82,31 @@ def test_publishing_shifts_only_the_bike(spark, archive, tmp_path):
         assert row.record_key == str(bike)
 
 
+def test_publishing_again_sends_only_new_lines_under_higher_numbers(spark, archive, tmp_path):
+    target = str(tmp_path / "records")
+    assert [publish_archive(spark, archive, target, scale=0).records for _ in range(2)] == [4, 0]
+    write_snappy(Path(archive, "2023-12-31", "late.json.snappy"), [as_json(EVENTS[0])])
+    assert publish_archive(spark, archive, target, scale=0).records == 1
+    numbers, keys = zip(*sorted(rows_of(spark.read.parquet(target)["sequence_no", "object_key"])))
+    assert len(set(numbers)) == 5 and keys[-1].endswith("late.json.snappy")
+
+
+def test_no_file_is_passed_over_for_its_name(spark, warehouse, tmp_path):
+    names = ["2024/a", "2024/_b", "2024/.d", "_redo/c", "2024/a-08:00", "2024/[x]{y}*"]
+    for bike, name in enumerate(names):
+        write_snappy(tmp_path / "in" / f"{name}.json.snappy", [as_json(event("08:00", "stop", 1, bike))])
+    backfill_history(str(tmp_path / "in"), warehouse.history, warehouse.quarantine)
+    assert warehouse.history.read().count() == len(names)
+    assert publish_archive(spark, str(tmp_path / "in"), str(tmp_path / "out")).records == 2 * len(names)
+
+
+def test_a_file_that_is_cut_short_fails_the_job(spark, archive):
+    file = Path(archive).parent / next(iter(WANTED_FILES))
+    file.write_bytes(file.read_bytes()[:-3])
+    with pytest.raises(PySparkException, match="a.json.snappy is damaged"):
+        read_archive_lines(spark, archive).collect()
+
+
 def test_a_second_backfill_replaces_the_first(archive, warehouse):
     for _ in range(2):
         backfill_history(archive, warehouse.history, warehouse.quarantine)

@@ -29,7 +29,7 @@ def test_replaying_the_archive_gives_the_same_history_as_a_backfill(spark, odd_d
     )
     run("backfill", archive=archive, warehouse=rebuilt)
     run("publish-archive", archive=archive, target=records, scale=0)
-    run("stream", source=records, landing=tmp_path / "landing", warehouse=streamed)
+    run("stream", "--flush", source=records, landing=tmp_path / "landing", warehouse=streamed)
     run("audit", warehouse=streamed, output=tmp_path / "damaged")
 
     history = bag(Warehouse(spark, streamed).history.read())
@@ -45,9 +45,11 @@ def test_a_stored_manifest_can_be_loaded_again_elsewhere(spark, tmp_path):
         tmp_path / "queue" / "0.parquet", QUEUE_MESSAGE, [("m", LOADED_AT, notification("1.gz"))]
     )
     files = {"landing": tmp_path / "landing", "url_prefix": "s3://"}
-    run("load-and-merge", source=tmp_path / "queue", warehouse=tmp_path / "first", **files)
+    queue = tmp_path / "queue"
+    run("load-and-merge", "--flush", source=queue, warehouse=tmp_path / "first", **files)
     run(
         "drain-queue",
+        "--flush",
         source=tmp_path / "queue",
         manifests=tmp_path / "drained",
         warehouse=tmp_path / "second",
@@ -106,6 +108,22 @@ def test_landed_payloads_can_be_taken_up_and_compacted(spark, tmp_path):
     ) == [(2,)]
 
 
+def test_a_failed_manifest_is_reloaded_withdrawn_and_cleaned_up_after(spark, warehouse, tmp_path):
+    (tmp_path / "manifests").mkdir()
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "manifests" / "_m.json").write_text('{"entries":[{"url":"1","mandatory":true}]}')
+    places = {name: tmp_path / name for name in ("manifests", "landing", "warehouse")}
+    run("load-manifests", label="first", url_prefix="", **places)
+    land(tmp_path / "landing" / "1", event("08:00", "start", 10))
+    run("reload", manifest="_m.json", url_prefix="", **places)
+    run("merge", "--keep-staged", warehouse=warehouse.root)
+    assert rows_of(warehouse.history.read()) == [version("08:00", "open", "start", 10)]
+    ((loaded_at,),) = rows_of(warehouse.staging.read().select("loaded_at"))
+    run("back-out-load", warehouse=warehouse.root, at=loaded_at)
+    run("reclaim", warehouse=warehouse.root, at=LOADED_AT)
+    assert warehouse.history.read().isEmpty() and not warehouse.history.superseded_paths()
+
+
 def test_a_command_refuses_to_write_beside_an_active_run(warehouse):
     with warehouse.lease(), pytest.raises(SystemExit, match="another run"):
         run("merge", warehouse=warehouse.root)

@@ -1,6 +1,7 @@
 """From landed files to the history. The broken files are made up for the tests."""
 
 import json
+import time
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -8,7 +9,14 @@ from pathlib import Path
 import pytest
 
 from spanledger.operators.notifications import manifest_entries
-from spanledger.plans.loading import compact_landing, load_manifests
+from spanledger.plans.loading import (
+    compact_landing,
+    load_manifests,
+    manifest_report,
+    reload_manifests,
+    scan_manifests,
+)
+from spanledger.plans.merging import merge_staging
 from spanledger.queries.ingest import build_manifest
 from spanledger.queries.ingest_sql import MANIFEST_CONTENTS
 from spanledger.schemas import EVENT_COLUMNS, HISTORY, QUEUE_MESSAGE
@@ -96,6 +104,79 @@ def test_a_manifest_loads_wholly_or_not_at_all(spark, landing, warehouse, tmp_pa
     }
 
 
+def documents_of(spark, **manifests):
+    bodies = [(key, manifest(files)) for key, files in manifests.items()]
+    return frame(spark, bodies, "manifest_key string, body string")
+
+
+def test_a_scan_reports_a_missing_file_only_if_it_is_mandatory(spark, landing):
+    documents = documents_of(spark, m={"day/3.gz": True, "gone.gz": True, "optional.gz": False})
+    assert bag(scan_manifests(documents, landing).select("url", "object_no", "reject_reason")) == {
+        ("s3://b/day/3.gz", 1, None): 1,
+        ("s3://b/gone.gz", None, "missing_file"): 1,
+    }
+
+
+def test_a_later_load_wins_whatever_its_files_are_called(spark, landing, warehouse):
+    def load(key):
+        load_manifests(documents_of(spark, m={key: True}), landing, warehouse, key)
+
+    load("2 é+=.gz")
+    load("1.gz")
+    load("day/3.gz")
+    corrections = [event("07:30", "repair", 1), event("07:30", "repair", 2)]
+    for seq, correction in zip((9, 5), corrections):
+        warehouse.staging.append(staged(spark, [correction], seq), f"typed {seq}")
+    merge_staging(warehouse.staging, warehouse.history, warehouse.quarantine)
+    expected = brute_force.merge([], [RIDE, STOP, corrections[0]])
+    assert bag(warehouse.history.read()) == Counter(expected)
+
+
+def test_only_failed_manifests_are_reloaded_and_none_twice(spark, landing, warehouse, tmp_path):
+    documents = documents_of(
+        spark,
+        good={"day/3.gz": True, "new.gz": False},
+        lacking={"day/3.gz": True, "new.gz": True},
+        hopeless={"new.gz": True, "never.gz": True},
+        blank={},
+    )
+    load_manifests(documents, landing, warehouse, "first")
+    land(tmp_path / "landing" / "b" / "new.gz", STOP)
+    run_with_crashes(lambda: reload_manifests(documents, landing, warehouse, "lacking"))
+    for name in (None, "good", "lacking"):
+        reload_manifests(documents, landing, warehouse, name)
+    assert sorted(rows_of(manifest_report(warehouse))) == [
+        ("blank", "empty", 0, 0, 0, None),
+        ("good", "loaded", 1, 1, 1, LATE[1]),
+        ("hopeless", "failed", 1, 0, 0, None),
+        ("lacking", "reloaded", 0, 2, 1, STOP[1]),
+    ]
+
+
+def test_a_restart_inside_a_window_does_not_split_its_run(spark, warehouse, queue, tmp_path):
+    land(tmp_path / "b" / "z.gz", RIDE, MOVED)
+    land(tmp_path / "b" / "a.gz", STOP, LATE)
+    landing = LandingArea(spark, str(tmp_path), "s3://")
+    for minute, body in ((0, notification("z.gz")), (1, notification("a.gz")), (5, "ping")):
+        assert warehouse.history.read().isEmpty()
+        send(queue, (minute, body))
+        load_and_merge(messages_in(spark, queue), landing, Warehouse(spark, warehouse.root))
+    (stored,) = Path(warehouse.path("manifests")).glob("[!.]*")
+    assert stored.name == "2024-05-06T090000_000000.json"
+    assert json.loads(stored.read_text()) == json.loads(manifest({"a.gz": True, "z.gz": True}))
+    expected = brute_force.merge([], [STOP, LATE, RIDE, MOVED])
+    assert bag(warehouse.history.read()) == Counter(expected)
+
+
+def test_a_window_closes_once_the_queue_has_been_quiet_for_an_interval(spark, queue, tmp_path):
+    manifests, interval = ManifestFolder(spark, str(tmp_path / "manifests")), timedelta(seconds=1)
+    send(queue, (0, notification("a")))
+    for _ in range(2):
+        drain_queue(messages_in(spark, queue), manifests, str(tmp_path / "progress"), interval)
+        time.sleep(interval.total_seconds())
+    assert manifests.has("2024-05-06T090000_000000")
+
+
 @pytest.mark.parametrize("keep_staged", [False, True])
 def test_the_scheduled_load_survives_a_crash_at_every_commit(
     spark, landing, warehouse, queue, keep_staged
@@ -116,10 +197,11 @@ def test_the_scheduled_load_survives_a_crash_at_every_commit(
             landing,
             Warehouse(spark, warehouse.root),
             keep_staged=keep_staged,
+            flush=True,
         )
 
     crashes = run_with_crashes(job)
-    commits_after_the_import = len(list(Path(warehouse.root).glob("*/commits/[0-9]*"))) - 1
+    commits_after_the_import = len(list(Path(warehouse.root).rglob("commits/000*"))) - 1
     assert crashes == 2 * commits_after_the_import
     runs = [RIDE, STOP, MOVED, MOVED], [LATE]
     assert bag(warehouse.history.read()) == Counter(
@@ -138,7 +220,8 @@ def test_a_second_run_does_nothing_while_the_first_is_active(spark, landing, war
     with warehouse.lease():
         assert not load_and_merge(messages_in(spark, queue), landing, warehouse)
     assert warehouse.history.read().isEmpty()
-    assert load_and_merge(messages_in(spark, queue), landing, warehouse, decode_keys=True)
+    messages = messages_in(spark, queue)
+    assert load_and_merge(messages, landing, warehouse, decode_keys=True, flush=True)
     assert rows_of(warehouse.history.read()) == brute_force.merge([], [MOVED])
 
 
@@ -152,7 +235,7 @@ def test_manifests_are_stored_once_and_late_messages_get_their_own(spark, queue,
     stored = (tmp_path / "manifests").glob("[!.]*")
     assert {file.name: json.loads(file.read_text()) for file in stored} == {
         "2024-05-06T090000_000000.json": json.loads(manifest({"a": True, "b": True})),
-        "2024-05-06T090000_000001.json": json.loads(manifest({"c": True})),
+        "2024-05-06T090000_000003.json": json.loads(manifest({"c": True})),
     }
 
 

@@ -1,6 +1,7 @@
 """The rules by which events become versions."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -12,6 +13,7 @@ from spanledger.operators.history import build_history, unusable_events
 from spanledger.operators.maintenance import audit_history
 from spanledger.operators.merge import change_feed, merge_history
 from spanledger.schemas import BIKES, HISTORY
+from spanledger.sources.history_table import HistoryTable
 from tests import brute_force
 from tests.odd_tables import OddRows
 from tests.scenes import at, event, staged, version
@@ -134,22 +136,21 @@ def test_close_delete_insert_equals_the_merge_for_events_in_order(spark):
     assert bag(closing.close_versions(history, batch, BIKES)) + bag(fresh) == merged
 
 
-def test_a_stored_table_follows_the_rules_through_folds_and_snapshots(spark, warehouse):
+def test_a_stored_table_follows_the_rules_while_its_files_are_gathered(spark, tmp_path):
     draw = OddRows(1)
     expected = [draw.version() for _ in range(400)]
-    table = warehouse.history
-    table.max_layers = 3
+    table = HistoryTable(spark, str(tmp_path), HISTORY, BIKES, buckets=2)
+    table.files_per_tier, table.kept_states = 2, 1
     table.replace(frame(spark, expected, HISTORY))
     for number, size in enumerate([1, 2, 1, 0, 200, 5, 200, 5]):
         batch = [draw.event() for _ in range(size)]
         expected = brute_force.merge(expected, batch)
         table.merge(staged(spark, batch), f"batch {number}")
         assert bag(table.read()) == Counter(expected)
-    assert {"fold", "snapshot"} <= {commit.kind for commit in table.log.commits()[1:]}
 
 
 def test_many_short_histories_follow_the_rules_within_and_after_a_backlog(
-    spark, warehouse, any_size
+    spark, tmp_path, any_size
 ):
     draw, clocks = OddRows(3), [f"0{hour}:00" for hour in range(7)]
 
@@ -162,7 +163,8 @@ def test_many_short_histories_follow_the_rules_within_and_after_a_backlog(
         )
         return version(start, end, "stop", 1, bike)
 
-    expected, table = some(damaged_version), warehouse.history
+    expected = some(damaged_version)
+    table = HistoryTable(spark, str(tmp_path), HISTORY, BIKES, period=timedelta(hours=1), buckets=3)
     table.replace(frame(spark, expected, HISTORY))
     for labels in (["first"], ["second", "third"]):
         with table.backlog():
@@ -178,18 +180,6 @@ def test_many_short_histories_follow_the_rules_within_and_after_a_backlog(
     assert bag(table.read()) == Counter(expected)
 
 
-def test_a_huge_table_lets_small_batches_gather_before_it_is_scanned(spark, warehouse):
-    expected, table = [RIDE, PARKED], warehouse.history
-    table.cheap_scan_rows, table.scan_rows_per_version = 0, 2
-    table.replace(frame(spark, expected, HISTORY))
-    for clock, last_commit in (("10:00", "append"), ("08:30", "layer")):
-        batch = [event(clock, "repair", 10)]
-        expected = brute_force.merge(expected, batch)
-        table.merge(staged(spark, batch), clock)
-        assert table.log.commits()[-1].kind == last_commit
-        assert bag(table.read()) == Counter(expected)
-
-
 @settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 20), st.integers(0, 2)), min_size=20))
 def test_any_split_into_batches_gives_the_same_sound_history(spark, arrivals):

@@ -6,6 +6,7 @@ import pytest
 
 from spanledger.operators.history import build_history
 from spanledger.operators.ingest import accepted, conform_events
+from spanledger.operators.lookup import current_state
 from spanledger.queries import lookups, staging
 from spanledger.schemas import BIKES
 from spanledger.session import settings
@@ -49,11 +50,13 @@ def test_interval_joins_match_on_time_cells_and_not_on_the_key_alone(spark, data
     assert joins_on_bike and all("_cell" in keys for keys in joins_on_bike)
 
 
-def test_a_merge_writes_only_what_changed_and_a_read_shuffles_nothing(spark, data_dir, warehouse):
+def test_reading_a_merged_history_is_a_plain_scan_that_filters_reach(spark, data_dir, warehouse):
     history = warehouse.history
     history.replace(read_table(spark, data_dir, "bike_history"))
     with history.backlog():
         for label in ("08:00", "09:00"):
             history.merge(staged(spark, [event(label, "stop", 10)]), label)
-    assert [commit.rows for commit in history.log.commits()[1:]] == [1, 1, 1]
-    assert "hashpartitioning" not in plan_of(history.read())
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        current = plan_of(current_state(history.read(), BIKES.key))
+    assert "EqualTo(end_timestamp" in current
+    assert not re.search("Exchange|Join", current)

@@ -34,6 +34,7 @@ STATED_IN_SQL = {
     ingest.scale_out_keys: ingest_sql.SCALE_OUT_KEYS,
     ingest.notification_paths: ingest_sql.NOTIFICATION_PATHS,
     ingest.reconcile_landed_files: ingest_sql.RECONCILE_LANDED_FILES,
+    ingest.schema_drift_report: ingest_sql.SCHEMA_DRIFT_REPORT,
     staging.stage_append: staging_sql.STAGE_APPEND,
     staging.stage_clear: staging_sql.STAGE_CLEAR,
     staging.filter_unprocessed: staging_sql.FILTER_UNPROCESSED,
@@ -49,6 +50,7 @@ STATED_IN_SQL = {
     staging.state_as_known_per_load: staging_sql.STATE_AS_KNOWN_PER_LOAD,
     histories.build_history: histories_sql.BUILD_HISTORY,
     histories.station_history: histories_sql.STATION_HISTORY,
+    histories.join_histories: histories_sql.JOIN_HISTORIES,
     histories.user_status_history: histories_sql.USER_STATUS_HISTORY,
     histories.customer_attribute_history: histories_sql.CUSTOMER_ATTRIBUTE_HISTORY,
     histories.product_price_history: histories_sql.PRODUCT_PRICE_HISTORY,
@@ -62,6 +64,9 @@ STATED_IN_SQL = {
     merging.merge_late_events: merging_sql.MERGE_LATE_EVENTS,
     merging.merge_replayed_batch: merging_sql.MERGE_REPLAYED_BATCH,
     merging.upsert_current_state: merging_sql.UPSERT_CURRENT_STATE,
+    merging.maintain_clustered_history: merging_sql.MAINTAIN_CLUSTERED_HISTORY,
+    merging.back_out_load: merging_sql.BACK_OUT_LOAD,
+    merging.reclaim_table_space: merging_sql.RECLAIM_TABLE_SPACE,
     lookups.state_as_of: lookups_sql.STATE_AS_OF,
     lookups.current_state: lookups_sql.CURRENT_STATE,
     lookups.covering_version: lookups_sql.COVERING_VERSION,

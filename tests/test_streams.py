@@ -4,18 +4,19 @@ import threading
 import time
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from spanledger.queries import streams_sql
 from spanledger.queries.common import bounds_as_text
-from spanledger.schemas import STAGED_EVENT, STREAM_RECORD
+from spanledger.schemas import HISTORY, STAGED_EVENT, STREAM_RECORD
 from spanledger.sources.warehouse import Warehouse
 from spanledger.streaming import history, landing, monitors, sequences
 from tests import brute_force
 from tests.odd_tables import LOADS, odd_tables
 from tests.scenes import as_json, event, run_with_crashes
-from tests.support import assert_same_rows, bag, connect, rows_of, write_rows
+from tests.support import assert_same_rows, bag, connect, frame, rows_of, write_rows
 
 TABLES = odd_tables()
 EVENTS_BY_LOAD = [[row for row in TABLES["staged_events"] if row[1] == load] for load in LOADS]
@@ -33,6 +34,14 @@ def silences(events, root):
     return sequences.silences(events, root, datetime(2024, 3, 11))
 
 
+def history_of_records(records, root):
+    warehouse = Warehouse(records.sparkSession, root)
+    warehouse.history.replace(frame(warehouse.spark, TABLES["bike_history"], HISTORY), "import")
+    is_finished = len(list(Path(root).parent.glob("in/*"))) == 4
+    history.records_to_history(records, f"{root}/files", warehouse, flush=is_finished)
+    return bounds_as_text(warehouse.history.read())
+
+
 def landed(records, root):
     landing.land_payloads(records, f"{root}/files", f"{root}/checkpoint")
     return landing.read_payloads(records.sparkSession, f"{root}/files")
@@ -47,6 +56,7 @@ ON_EVENTS = {
     silences: streams_sql.STREAM_SILENT_BIKES,
 }
 ON_RECORDS = {
+    history_of_records: streams_sql.STREAM_RECORDS_TO_HISTORY,
     landed: streams_sql.STREAM_LAND_JSON,
     monitors.distinct_events: streams_sql.STREAM_DEDUPE_EVENTS,
     monitors.shard_throughput: streams_sql.STREAM_SHARD_THROUGHPUT,
@@ -79,6 +89,8 @@ def test_the_continuous_flow_takes_up_records_as_they_arrive(spark, warehouse, t
     )
     # Two payloads that are made up to be rejected.
     payloads = [as_json(batches[0][0]), "junk", "{}"], list(map(as_json, batches[1]))
+    # A record of the next window closes the one before.
+    payloads += ([as_json(event("10:00", "start", 21))],)
     (tmp_path / "in").mkdir()
     records = spark.readStream.schema(STREAM_RECORD).parquet(str(tmp_path / "in"))
     flow = threading.Thread(
@@ -95,7 +107,7 @@ def test_the_continuous_flow_takes_up_records_as_they_arrive(spark, warehouse, t
             write_rows(tmp_path / "in" / f"{number}.parquet", STREAM_RECORD, rows)
             deadline = time.monotonic() + 120
             # Each merge commits its versions and then its patches.
-            while len(warehouse.history.log.commits()) < 2 * (number + 1):
+            while len(warehouse.history.log.commits()) < 2 * number:
                 assert flow.is_alive() and time.monotonic() < deadline
                 time.sleep(0.1)
     finally:

@@ -2,18 +2,20 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spanledger.sources.commits import ConcurrentWriteError
+from spanledger.sources.commits import CommitLog, ConcurrentWriteError, Kind
 from spanledger.sources.filesystem import Location
 from spanledger.sources.lease import run_lease
+from spanledger.sources.partitioned import KeyedTable
 from spanledger.sources.staging_table import StagingTable
-from spanledger.sources.tables import AppendTable, KeyedTable
+from spanledger.sources.tables import AppendTable
+from tests.scenes import as_an_earlier_run
 from tests.support import bag, frame, rows_of
 
 PAIR = "key bigint, value string"
@@ -39,9 +41,30 @@ def test_a_write_that_fails_halfway_is_never_seen(spark, tmp_path):
     assert table.read().count() == 100
 
 
-def test_upserts_survive_compaction(spark, tmp_path, any_size):
+def test_of_racing_commits_exactly_one_wins(spark, tmp_path):
+    def commit(label):
+        log = CommitLog(spark, str(tmp_path))
+        log.commit(log.write(None), Kind.APPEND, label, after=[])
+
+    with ThreadPoolExecutor(8) as pool:
+        errors = {label: pool.submit(commit, label) for label in "abcdefgh"}
+    (winner,) = CommitLog(spark, str(tmp_path)).commits()
+    assert errors.pop(winner.label).exception() is None
+    assert {type(error.exception()) for error in errors.values()} == {ConcurrentWriteError}
+
+
+def test_a_new_reader_of_a_long_log_opens_few_markers(spark, tmp_path, monkeypatch):
+    log = CommitLog(spark, str(tmp_path))
+    for number in range(103):
+        log.commit(log.write(None), Kind.APPEND, str(number), log.commits())
+    opened, read_text = [], Location.read_text
+    monkeypatch.setattr(Location, "read_text", lambda file: opened.append(file) or read_text(file))
+    assert CommitLog(spark, str(tmp_path)).commits() == log.commits()[:103]
+    assert len(opened) <= 5
+
+
+def test_upserts_leave_superseded_files_that_can_be_freed(spark, tmp_path, any_size):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
-    table.max_layers = 2
     expected = dict.fromkeys([None, *range(20)], "first")
     table.replace(frame(spark, list(expected.items()), PAIR))
     for number, keys in enumerate([[None, 1], [1], [30], range(15), [None]]):
@@ -49,14 +72,15 @@ def test_upserts_survive_compaction(spark, tmp_path, any_size):
         expected |= changes
         table.upsert(frame(spark, list(changes.items()), PAIR), str(number))
         assert bag(table.read()) == dict.fromkeys(expected.items(), 1)
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    superseded = {Path(folder).name for folder in table.superseded_paths()}
-    assert superseded and not superseded & in_use
+    assert table.superseded_paths() and table.free_space() == table.superseded_paths() == []
+    assert bag(table.read()) == dict.fromkeys(expected.items(), 1)
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles())
 
 
 def test_clearing_staging_frees_only_the_files_of_this_run(spark, tmp_path):
-    StagingTable(spark, str(tmp_path), PAIR).append(frame(spark, [(1, "a")], PAIR), "earlier run")
     staging = StagingTable(spark, str(tmp_path), PAIR)
+    with as_an_earlier_run():
+        staging.append(frame(spark, [(1, "a")], PAIR), "earlier run")
     staging.append(frame(spark, [(2, "b")], PAIR), "this run")
     earlier, _ = opened = staging.open_commits()
     staging.clear(opened)
