@@ -11,7 +11,6 @@ id are reduced to one. An empty table stays empty.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spanledger.llm.corpus import (
     LANGUAGE_TARGETS,
@@ -43,8 +42,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and make ``n_chars`` the length of the text that is left."""
-    return SecretScanner().redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask every secret, and correct ``n_chars`` where there was one."""
+    return SecretScanner().redact(docs, length_col="n_chars")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

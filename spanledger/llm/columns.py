@@ -81,7 +81,8 @@ def join_struct(rows: DataFrame, key: Column, facts: DataFrame) -> tuple[DataFra
     key_name, holder = unused_name(rows, "key"), unused_name(rows, "facts")
     first, *others = facts.columns
     packed = facts.select(F.col(first).alias(key_name), F.struct(*others).alias(holder))
-    return rows.join(packed, key == F.col(key_name), "left").drop(key_name), holder
+    # With the key computed first, a text that is needed for nothing else is not shuffled.
+    return rows.withColumn(key_name, key).join(packed, key_name, "left").drop(key_name), holder
 
 
 def join_fields(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:

@@ -14,25 +14,26 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 # Elements that can hold an article, other elements that end a block of text, and empty elements.
-_CONTAINERS = {"article", "aside", "div", "footer", "form", "header", "main", "nav", "section", "td"}
+_CONTAINERS = set("article aside div footer form header main nav section td".split())
 _BLOCKS = _CONTAINERS | set(
     "address blockquote br caption center dd details dialog dl dt fieldset figcaption figure "
     "h1 h2 h3 h4 h5 h6 hgroup hr li menu ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that a sibling closes.
-_SIBLINGS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+_SIBLINGS = dict(li="li", dd="dd dt", dt="dd dt", td="td th", th="td th", tr="td th tr")
 
 # Tags, and words in classes, ids and roles, that mark what surrounds an article.
 _HEADING_WORDS = {"banner", "header", "logo", "masthead"}
-_ASIDE_WORDS = set(
-    "ad ads advert adverts advertisement aside comment comments commentlist complementary disqus "
-    "promo recommended related replies reply respond sponsor sponsored teaser".split()
+_ADVERT_WORDS = set("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_ASIDE_WORDS = _ADVERT_WORDS | set(
+    "aside comment comments commentlist complementary discussion disqus recommended related "
+    "replies reply respond responses teaser".split()
 )
 _CHROME_WORDS = _HEADING_WORDS | _ASIDE_WORDS | set(
-    "alert alertdialog breadcrumb breadcrumbs consent contentinfo cookie cookies dialog footer gdpr "
-    "menu menubar modal nav navbar navigation newsletter notice pager pagination popup search share "
-    "sharing sidebar signup social subscribe toolbar widget".split()
+    "alert alertdialog breadcrumb breadcrumbs consent contentinfo cookie cookies copyright dialog "
+    "foot footer gdpr menu menubar modal nav navbar navigation newsletter notice pager pagination "
+    "popup search share sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
 _CHROME_TAGS = set(
     "aside audio button canvas dialog footer form header iframe label menu nav noscript object "
@@ -275,11 +276,11 @@ def _node_for(parent: Node, tag: str, attribute_text: str) -> Node | None:
 
 def _marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     marks = {tag} & _CHROME_TAGS
-    # The id of a heading usually repeats its words, and an inline class only styles its text.
-    if tag in _BLOCKS and not tag[-1].isdigit():
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-        words = _NAME_WORD.findall(_DESCRIBES_PAGE.sub("", names))
-        marks |= _CHROME_WORDS.intersection(map(str.lower, words))
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    words = map(str.lower, _NAME_WORD.findall(_DESCRIBES_PAGE.sub("", names)))
+    # The id of a heading usually repeats its words, and an inline class mostly just styles its text.
+    is_box = tag in _BLOCKS and not tag[-1].isdigit()
+    marks |= (_CHROME_WORDS if is_box else _ADVERT_WORDS).intersection(words)
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         marks.add("hidden")
     return frozenset(marks)
@@ -287,6 +288,8 @@ def _marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
 
 def _wraps_article(node: Node, page_chars: int) -> bool:
     """Whether a marked element is really a wrapper, such as a form around the whole page."""
+    if node.tag in _BOOSTS and "h1" in node.holds and "hidden" not in node.marks:
+        return True
     telling = {"main", "article", "h1"}
     if node.marks & _HEADING_WORDS:
         telling.remove("h1")

@@ -105,8 +105,8 @@ class JaccardJoin:
         Links are followed any number of steps. Documents already known to be connected are never
         compared, so a huge group of near copies costs about one comparison for each member.
         """
-        # Each member of a large tile first visits two cells, which chains its near copies together.
-        cells = F.array_distinct(F.array(*(_part(2 * F.col("parts"), seed) for seed in (0, 1))))
+        # Each member of a large tile first visits two small cells, which chains near copies together.
+        cells = F.array_distinct(F.array(*(_part(10 * F.col("parts"), seed) for seed in (0, 1))))
         first_look = self._large.withColumn("cell", F.explode(cells)).select(*_SEAT)
         edges = self._spanning_edges(self._small.unionByName(first_look))
         labels = _label_components(edges)

@@ -5,6 +5,10 @@ grow with the square. Bands are therefore divided by prefix filtering: with all
 order, two similar sets share one of their first few. The least document that has a shingle in its
 prefix leads it, and a tile is the documents that follow one leader within one band. Near copies
 share hundreds of shingles but have only a few leaders, so each is in only a few tiles.
+
+Unrelated documents also share a shingle now and then, the more often the larger the corpus. So the
+prefixes are made a little longer than they need be. Similar sets then share many of their shingles
+(Wang, Li and Feng, SIGMOD 2012), and a document that shares too few with anyone is in no tile.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.llm.blocks import map_blocks
@@ -27,6 +31,7 @@ from spanledger.session import materialize_as_table
 
 _MAX_COMMON_SHINGLES = 1 << 19
 _MIN_BLOCK_COUNT = 3
+_SHINGLES_PER_EXTRA = 20
 
 
 def profile_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -45,11 +50,14 @@ def assign_tiles(
     """
     common = _common_shingles(texts, shingle_words)
     prefixes = partial(_prefix_hashes, shingle_words, threshold, common)
-    links = materialize_as_table(
-        later_occurrences(texts, prefixes, int(shingle_count * (1 - threshold)))
+    expected = int(shingle_count * (1 - threshold + 1 / _SHINGLES_PER_EXTRA))
+    shared = materialize_as_table(
+        later_occurrences(texts, prefixes, expected)
         .groupBy("doc_id", F.col("first_doc_id").alias("leader"), "settled")
-        .agg(F.min("start").alias("rank"))
+        .agg(F.min("start").alias("rank"), F.sum("count").alias("count"))
     )
+    eligible = materialize_as_table(_sharing_enough(sets, shared, threshold))
+    links = shared.drop("count")
     onward = links.where(~F.col("settled")).select(F.col("doc_id").alias("via"), "leader")
     relayed = links.where("settled").withColumnRenamed("leader", "via").join(onward, "via")
     leading = links.withColumns({"doc_id": F.col("leader"), "rank": F.lit(0)})
@@ -58,21 +66,36 @@ def assign_tiles(
         .unionByName(leading)
         .groupBy("doc_id", "leader")
         .agg(F.min("rank").alias("rank"))
-        .join(sets.select("doc_id", "size", "text_bytes"), "doc_id")
+        .join(eligible, "doc_id")
     )
     # Similar sets lie in one band or in neighbouring ones, so each also visits the band below.
     own_band = F.floor(F.log("size") / math.log(1.001 / threshold))
-    # The smaller of two similar sets shares this much of itself, so a shorter prefix serves for it.
-    shared = 2 * threshold / (1 + threshold)
-    rest = F.col("size") - F.col("rank")
-    is_early = rest * shared.denominator >= F.col("size") * shared.numerator
+
+    def is_within_prefix(overlap: Fraction) -> Column:
+        rest = F.col("size") - F.col("rank")
+        return rest * overlap.denominator >= F.col("size") * overlap.numerator
+
+    # The smaller of two similar sets shares more of itself, so a shorter prefix serves for it.
+    is_early = is_within_prefix(2 * threshold / (1 + threshold))
     return (
-        followers.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
+        followers.where(is_within_prefix(threshold))
+        .withColumn("band", F.explode(F.array(own_band, own_band - 1)))
         .withColumn("is_probe", is_early & (F.col("band") == own_band))
         .drop("rank")
     )
 
 
+def _sharing_enough(sets: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
+    """The documents that share more of their prefix than the extra of their smallest partner."""
+    least_size = F.floor(F.col("size") * threshold.numerator / threshold.denominator)
+    ends = shared.select(F.explode(F.array("doc_id", "leader")).alias("doc_id"), "count")
+    return (
+        sets.join(ends.groupBy("doc_id").agg(F.sum("count").alias("count")), "doc_id")
+        .where(F.col("count") > F.floor(least_size / _SHINGLES_PER_EXTRA))
+        .select("doc_id", "size", "text_bytes")
+    )
+
+
 def _common_shingles(texts: DataFrame, shingle_words: int) -> Broadcast:
     """The commonest shingles, a bounded number, and the logarithms of their rough counts.
 
@@ -118,7 +141,8 @@ def _prefix_hashes(
     levels = np.zeros(sizes.sum(), np.int8)
     levels[places] = common_levels[entries]
     spare = 1 - threshold
-    lengths = np.minimum(sizes * spare.numerator // spare.denominator + 1, sizes)
+    needed = sizes * spare.numerator // spare.denominator + 1
+    lengths = np.minimum(needed + sizes // _SHINGLES_PER_EXTRA, sizes)
     prefixes = np.concatenate(
         [
             own[np.argsort(own_levels, kind="stable")[:length]]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.llm.columns import identified_texts, unit_hash
+from spanledger.session import materialize_observed
 
 
 def labelled_sample(
@@ -25,18 +26,19 @@ def labelled_sample(
     few enough to broadcast, and the documents are not shuffled. Null ids, other labels and empty
     texts are left out, and copies of a text count once.
     """
-    known = (
+    label = F.col("label")
+    known, seen = materialize_observed(
         labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label"))
-        .where(F.col("label").isin(*classes))
-        .distinct()
+        .where(label.isin(*classes))
         .join(docs.select(F.col(id_col).alias("doc_id")), "doc_id", "semi")
-        .withColumn("draw", unit_hash("doc_id"))
+        .distinct()
+        .withColumn("draw", unit_hash("doc_id")),
+        sizes=F.array(*(F.count_if(label == own) for own in classes)),
     )
-    # Thinning each class to a safe surplus first keeps the ranking below within one task's means.
-    in_surplus = F.lit(False)
-    for label, count in known.groupBy("label").count().collect():
-        in_surplus |= (F.col("label") == label) & (F.col("draw") < (2 * per_class + 100) / count)
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    chosen = known.where(in_surplus).withColumn("place", place).where(F.col("place") <= per_class)
+    chosen = known.limit(0)
+    for own, size in zip(classes, seen["sizes"]):
+        # Thinning a class to a safe surplus first keeps the ranking small, however many tasks feed it.
+        surplus = known.where((label == own) & (F.col("draw") * size < 2 * per_class + 100))
+        chosen = chosen.union(surplus.orderBy("draw", "doc_id").limit(per_class))
     texts = identified_texts(docs, id_col, text_col).where(F.col("text") != "")
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()

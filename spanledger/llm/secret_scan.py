@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spanledger.llm.automaton import SEPARATOR, compile_finder, compile_matcher
 from spanledger.llm.blocks import block_udf
+from spanledger.llm.columns import unused_name
 from spanledger.llm.spans import code_point_offsets, replace_spans
 
 
@@ -27,6 +29,7 @@ class SecretRule:
         min_length: Matches with fewer bytes in their value are dropped. Unlike a count in the
             pattern, this costs the automaton no states.
         min_entropy: Likewise for the value's bits per byte.
+        terminator: Plain text that must follow the value, and is no part of the match.
     """
 
     kind: str
@@ -35,11 +38,13 @@ class SecretRule:
     min_length: int = 1
     min_entropy: float = 0.0
     ignore_case: bool = False
+    terminator: str = ""
 
     def patterns(self) -> tuple[str, str]:
         """The pattern of a whole match, and of its context."""
         flags = "(?i)" if self.ignore_case else ""
-        return f"{flags}({self.context})({self.value})", f"{flags}{self.context}"
+        whole = f"({self.context})({self.value}){re.escape(self.terminator)}"
+        return flags + whole, flags + self.context
 
     def admits(self, value: bytes) -> bool:
         """Whether the value is long and varied enough."""
@@ -69,7 +74,7 @@ FORMAT_RULES = (
     SecretRule("stripe", r"[sr]k_(live|test)_[A-Za-z0-9]+", min_length=24),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", min_length=40),
     SecretRule("bearer", r"[A-Za-z0-9+/_.=-]+", "[Bb]earer +", min_length=20, min_entropy=3.5),
-    SecretRule("url_password", r"[A-Za-z0-9%+_.=!$*~-]+@", r"://[A-Za-z0-9_.-]+:", min_length=4),
+    SecretRule("url_password", r"[A-Za-z0-9%+_.=!$*~-]+", r"://[A-Za-z0-9_.-]+:", terminator="@"),
     SecretRule(
         "private_key",
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\r\n]+(-----END [A-Z ]*PRIVATE KEY-----)?",
@@ -107,8 +112,18 @@ class SecretScanner:
         returns = "array<struct<kind: string, start: bigint, value_start: bigint, end: bigint>>"
         return docs.withColumn("secrets", block_udf(self._list_secrets, returns)(text_col))
 
-    def redact(self, docs: DataFrame, text_col: str = "text", mask: str = "<SECRET>") -> DataFrame:
-        """All rows, with each secret's value replaced by the mask. A null text stays null."""
+    def redact(
+        self,
+        docs: DataFrame,
+        text_col: str = "text",
+        mask: str = "<SECRET>",
+        length_col: str | None = None,
+    ) -> DataFrame:
+        """All rows, with each secret's value replaced by the mask. A null text stays null.
+
+        Args:
+            length_col: A column that is set to the new length wherever the text changes.
+        """
 
         def redact_secrets(texts: list[bytes]) -> list[str | None]:
             values = ([match[2:] for match in found] for found in self._matches(texts))
@@ -117,17 +132,17 @@ class SecretScanner:
                 for text, spans in zip(texts, values)
             ]
 
-        redacted = block_udf(redact_secrets, "string")(text_col)
-        return docs.withColumn(text_col, F.coalesce(redacted, text_col))
+        holder = unused_name(docs, "redacted")
+        redacted = docs.withColumn(holder, block_udf(redact_secrets, "string")(text_col))
+        if length_col:
+            redacted = redacted.withColumn(length_col, F.coalesce(F.length(holder), length_col))
+        return redacted.withColumn(text_col, F.coalesce(holder, text_col)).drop(holder)
 
     def _list_secrets(self, texts: list[bytes]) -> list[list[tuple]]:
-        results = []
+        kinds, results = [rule.kind for rule in self._rules], []
         for text, found in zip(texts, self._matches(texts)):
             at = code_point_offsets(text, (x for start, _, *rest in found for x in (start, *rest)))
-            results.append(
-                [(self._rules[rule].kind, at[start], at[value], at[end])
-                 for start, rule, value, end in found]
-            )
+            results.append([(kinds[n], at[start], at[value], at[end]) for start, n, value, end in found])
         return results
 
     def _matches(self, texts: list[bytes]) -> list[list[tuple[int, int, int, int]]]:
@@ -149,7 +164,7 @@ class SecretScanner:
         end = 0
         while (following := starts.searchsorted(end)) < len(starts):
             start = int(starts[following])
-            end = self._matcher.longest_match(data, start, rule)
+            end = self._matcher.longest_match(data, start, rule) - len(self._rules[rule].terminator)
             value = start + self._context_matcher.longest_match(data[start : end - 1], 0, rule)
             if self._rules[rule].admits(data[value:end]):
                 yield start, value, end

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -15,56 +16,68 @@ _SIGNS = bytes(byte for byte in range(128) if not chr(byte).isalnum() and chr(by
 _OTHER_SIGNS = re.compile(r"[^\w ]+")
 _SENTENCE_ENDS = list(b".!?")
 _PIECE_BYTES, _PIECE_STRIDE = 28, 14
+_TEXTS_AT_ONCE = 250
 
 
+@dataclass(frozen=True)
 class Tokens:
     """The words of some texts, in lower case and without signs.
 
-    Three or more single letters in a row are one word. A very long word, such as text without
-    spaces, is read as overlapping pieces.
-
     Attributes:
-        spellings: The distinct words.
+        spellings: The words that occur.
         word, text: For each token, its place in ``spellings`` and the number of its text.
+        ends_sentence: For each token, whether it is the last of its sentence.
     """
 
-    def __init__(self, texts: Sequence[bytes]) -> None:
-        words = Words(texts, SPLIT_ON_SPACE_LOWER)
-        data = np.frombuffer(words.data, np.uint8)
-        text = np.repeat(np.arange(len(texts)), words.counts)
-        is_tail = _continues_spaced_word(words, data, text)
-        starts, ends = words.starts[~is_tail], words.ends[~np.roll(is_tail, -1)]
-        whole, piece = ragged_ranges(np.maximum((ends - starts - 1) // _PIECE_STRIDE, 1))
-        words.starts = starts[whole] + piece * _PIECE_STRIDE
-        words.ends = np.minimum(ends[whole], words.starts + _PIECE_BYTES)
-        self.text, self.text_count = text[~is_tail][whole], len(texts)
-        self._texts, self._ends = texts, words.ends
-
-        hashes = words.hashes()
-        order = np.argsort(hashes)
-        is_new = run_starts(hashes[order])
-        self.word = np.empty(len(order), np.int64)
-        self.word[order] = np.cumsum(is_new) - 1
-        self.spellings = _spell(data, words.starts[order[is_new]], words.ends[order[is_new]])
-
-    def merge_spellings(self) -> None:
-        """Join the entries that differed only in their signs."""
-        numbers: dict[str, int] = {}
-        merged = np.array([numbers.setdefault(own, len(numbers)) for own in self.spellings], int)
-        self.word, self.spellings = merged[self.word], list(numbers)
-
-    def sentences(self) -> np.ndarray:
-        """For each token, a number that just the tokens of its sentence share."""
-        data = np.frombuffer(b"\n".join([b"", *self._texts, b""]), np.uint8)
-        is_last = np.isin(data[self._ends - 1], _SENTENCE_ENDS) | (data[self._ends] == ord("\n"))
-        return np.cumsum(np.roll(is_last, 1) | run_starts(self.text))
+    spellings: list[str]
+    word: np.ndarray
+    text: np.ndarray
+    ends_sentence: np.ndarray
+    text_count: int
 
     def texts_per_word(self, among: np.ndarray) -> np.ndarray:
         """For each spelling, the number of texts that have it among the chosen tokens."""
-        uses = np.sort(self.word[among] * self.text_count + self.text[among])
+        uses = np.sort(self.word[among] * np.int64(self.text_count) + self.text[among])
         return np.bincount(uses[run_starts(uses)] // self.text_count, None, len(self.spellings))
 
 
+def read_block(texts: Sequence[bytes]) -> Tokens:
+    """The tokens of a block of texts. A spelling may be listed once for each way it was written.
+
+    Three or more single letters in a row are one word. A very long word, such as text without
+    spaces, is read as overlapping pieces.
+    """
+    words = Words(texts, SPLIT_ON_SPACE_LOWER)
+    data = np.frombuffer(words.data, np.uint8)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), words.counts)
+    is_tail = _continues_spaced_word(words, data, text)
+    starts, ends = words.starts[~is_tail], words.ends[~np.roll(is_tail, -1)]
+    whole, piece = ragged_ranges(np.maximum((ends - starts - 1) // _PIECE_STRIDE, 1))
+    words.starts = starts[whole] + piece * _PIECE_STRIDE
+    words.ends = np.minimum(ends[whole], words.starts + _PIECE_BYTES)
+
+    hashes = words.hashes()
+    order = np.argsort(hashes)
+    is_new = run_starts(hashes[order])
+    word = np.empty(len(order), np.int32)
+    word[order] = np.cumsum(is_new) - 1
+    spellings = _spell(data, words.starts[order[is_new]], words.ends[order[is_new]])
+    raw = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)
+    is_last = np.isin(raw[words.ends - 1], _SENTENCE_ENDS) | (raw[words.ends] == ord("\n"))
+    return Tokens(spellings, word, text[~is_tail][whole], is_last, len(texts))
+
+
+def read_all(texts: Sequence[bytes]) -> Tokens:
+    """The tokens of any number of texts, read a few at a time, with each spelling listed once."""
+    numbers: dict[str, int] = {}
+    parts = []
+    for first in range(0, max(len(texts), 1), _TEXTS_AT_ONCE):
+        part = read_block(texts[first : first + _TEXTS_AT_ONCE])
+        merged = np.int32([numbers.setdefault(own, len(numbers)) for own in part.spellings])
+        parts.append((merged[part.word], part.text + first, part.ends_sentence))
+    return Tokens(list(numbers), *map(np.concatenate, zip(*parts)), len(texts))
+
+
 def _continues_spaced_word(words: Words, data: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Which words are not the first in a run of three or more single letters."""
     sizes, last = words.ends - words.starts, data[words.ends - 1]

@@ -12,10 +12,10 @@ from itertools import combinations
 
 import numpy as np
 
-from spanledger.llm.tokens import ragged_ranges, scramble
+from spanledger.llm.tokens import HashSet, ragged_ranges, scramble
 
 _FEATURE_BITS = 22
-_WORDS_AT_ONCE = 2048
+_WORDS_AT_ONCE, _ROWS_AT_ONCE = 2048, 256
 _EDGE = " "
 
 
@@ -53,14 +53,13 @@ class SubsequenceKernel:
         """The kernel of each word with each landmark."""
         columns, known, known_values = self._features(landmarks)
         order = np.argsort(known, kind="stable")
-        counts = np.bincount(known, minlength=1 << _FEATURE_BITS)
-        firsts = np.cumsum(counts) - counts
+        shared = HashSet(known[order].view(np.uint64) << 64 - _FEATURE_BITS)
         blocks = []
-        for first in range(0, len(words), _WORDS_AT_ONCE // 4):
-            chunk = words[first : first + _WORDS_AT_ONCE // 4]
+        for first in range(0, len(words), _ROWS_AT_ONCE):
+            chunk = words[first : first + _ROWS_AT_ONCE]
             rows, features, values = self._features(chunk)
-            own, nth = ragged_ranges(counts[features])
-            other = order[firsts[features[own]] + nth]
+            own, places = shared.find(features.view(np.uint64) << 64 - _FEATURE_BITS)
+            other = order[places]
             cells = rows[own] * len(landmarks) + columns[other]
             sums = np.bincount(cells, values[own] * known_values[other], len(chunk) * len(landmarks))
             blocks.append(sums.reshape(len(chunk), -1).astype(np.float32))
@@ -121,18 +120,23 @@ def fit_nystrom_svm(
     strengths, axes = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(float))
     kept = strengths > 1e-5 * max(strengths[-1], 1)
     whitening = axes[:, kept] / np.sqrt(strengths[kept])
-    points = np.column_stack([kernel.matrix(words, landmarks) @ whitening, np.ones(len(words))])
+    points = np.ones((len(words), kept.sum() + 1), np.float32)
+    np.matmul(kernel.matrix(words, landmarks), np.float32(whitening), out=points[:, :-1])
     points *= signs[:, None]
 
+    def slack(plane: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - points @ np.float32(plane), 0)
+
     def loss(plane: np.ndarray) -> float:
-        return plane @ plane + costs @ np.maximum(1 - points @ plane, 0) ** 2
+        return plane @ plane + costs @ slack(plane) ** 2
 
-    plane = np.zeros(points.shape[1])
+    plane, roots = np.zeros(points.shape[1]), np.float32(np.sqrt(costs))
     while True:
-        inside = points @ plane < 1
-        weighted = points[inside].T * costs[inside]
-        curvature = weighted @ points[inside] + np.eye(len(plane))
-        step = np.linalg.solve(curvature, weighted.sum(axis=1)) - plane
+        support = slack(plane) > 0
+        weighted = points[support]
+        weighted *= roots[support, None]
+        curvature = weighted.T @ weighted + np.eye(len(plane))
+        step = np.linalg.solve(curvature, roots[support] @ weighted) - plane
         better = min((plane + step / 2**halvings for halvings in range(8)), key=loss)
         if loss(better) > loss(plane) * (1 - 1e-3):
             return whitening @ better[:-1], float(better[-1])

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.llm.blocks import block_udf
+from spanledger.llm.columns import constant
 from spanledger.llm.sampling import labelled_sample
 from spanledger.llm.string_kernel import SubsequenceKernel
 from spanledger.llm.toxicity_model import fit_toxicity_model
+from spanledger.session import materialize
 
 
 class ToxicityClassifier:
@@ -41,16 +43,8 @@ class ToxicityClassifier:
         text_col: str = "text",
     ) -> None:
         sample = labelled_sample(docs, labels, label_col, (0, 1), texts_per_label, id_col, text_col)
-        size = F.octet_length("text")
-        so_far = F.sum(size).over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
-        rows = sorted(
-            sample.where(size <= bytes_per_label // 2)
-            .select(F.col("text").cast("binary"), "label", so_far.alias("so_far"))
-            .where(F.col("so_far") <= bytes_per_label)
-            .collect()
-        )
-        is_toxic = np.array([row.label == 1 for row in rows], bool)
-        self.model = fit_toxicity_model([row.text for row in rows], is_toxic, kernel, landmarks)
+        texts, is_toxic = _collect_within(materialize(sample), bytes_per_label)
+        self.model = fit_toxicity_model(texts, is_toxic, kernel, landmarks)
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """All rows with their ``toxicity``, a probability."""
@@ -62,3 +56,15 @@ class ToxicityClassifier:
 
     def _toxicity(self, text_col: str) -> Column:
         return block_udf(self.model.scores, "double")(text_col)
+
+
+def _collect_within(sample: DataFrame, bytes_per_label: int) -> tuple[list[bytes], np.ndarray]:
+    """As many of the sample's texts, in the order of their hashes, as fit, and which are toxic."""
+    key, room, fitting = F.xxhash64("text", "label"), [bytes_per_label] * 2, []
+    for own, label, size in sorted(sample.select(key, "label", F.octet_length("text")).collect()):
+        if size <= room[label]:
+            room[label] -= size
+            fitting.append(own)
+    chosen = sample.where(F.array_contains(constant(fitting, "array<bigint>"), key))
+    rows = sorted(chosen.select(key, F.col("text").cast("binary"), "label").collect())
+    return [row.text for row in rows], np.array([row.label == 1 for row in rows], bool)

@@ -15,13 +15,14 @@ from functools import cached_property
 
 import numpy as np
 
-from spanledger.llm.spellings import Tokens
+from spanledger.llm.spellings import Tokens, read_all, read_block
 from spanledger.llm.string_kernel import SubsequenceKernel, fit_nystrom_svm
-from spanledger.llm.tokens import RollingHash, run_starts, scramble
+from spanledger.llm.tokens import FIRST_BASE, run_starts
 
 _REFITS = 4
 _WORDS_PER_REFIT = 3000
-_COST = 3.0
+_COST = 1.0
+_PHRASE_WORDS = 4
 _DISGUISED_INSULTS, _DISGUISES, _DISGUISE_WEIGHT = 50, 40, 0.5
 # The assumed share of an insult's uses that are in toxic texts.
 _INSULT_PURITY = 0.95
@@ -47,7 +48,7 @@ class ToxicityModel:
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability that each whole text is toxic; 0 for one without words."""
-        tokens = Tokens(texts)
+        tokens = read_block(texts)
         evidence = _evidence(tokens, self.margins(tokens.spellings))
         return _sigmoid(evidence @ self.curve) * (np.bincount(tokens.text, None, len(texts)) > 0)
 
@@ -56,16 +57,14 @@ def fit_toxicity_model(
     texts: Sequence[bytes], is_toxic: np.ndarray, kernel: SubsequenceKernel, landmarks: int
 ) -> ToxicityModel:
     """Fit the model. Unless both labels have words, every text with words gets the same score."""
-    tokens = Tokens(texts)
-    tokens.merge_spellings()
+    tokens = read_all(texts)
     words, in_toxic = np.array(tokens.spellings, object), is_toxic[tokens.text]
     if in_toxic.all() or not in_toxic.any():
         odds = (in_toxic.sum() + 0.5) / ((~in_toxic).sum() + 1)
         return ToxicityModel(kernel, curve=np.array([np.log(odds), 0, 0, 0]))
 
-    sentences, clean_uses = tokens.sentences(), tokens.texts_per_word(~in_toxic)
-    suspicion = _suspicion(tokens, in_toxic)
-    toxic_uses = tokens.texts_per_word(_witnesses(tokens, sentences, in_toxic, suspicion))
+    clean_uses, suspicion = tokens.texts_per_word(~in_toxic), _suspicion(tokens, in_toxic)
+    toxic_uses = tokens.texts_per_word(_witnesses(tokens, in_toxic, suspicion))
     suspects = _top(toxic_uses, toxic_uses > 0)
     margins = kernel.products(words, kernel.weights_of(words[suspects], np.ones(len(suspects))))
     harmless = _top(clean_uses, clean_uses > 0)[:landmarks]
@@ -87,7 +86,7 @@ def fit_toxicity_model(
         model = ToxicityModel(kernel, chosen, coefficients, bias)
         margins = model.margins(words)
         badness = np.where(suspicion > 0, np.maximum(margins, 0.5), margins)
-        toxic_uses = tokens.texts_per_word(_witnesses(tokens, sentences, in_toxic, badness))
+        toxic_uses = tokens.texts_per_word(_witnesses(tokens, in_toxic, badness))
     return replace(model, curve=_fit_curve(_evidence(tokens, margins), is_toxic))
 
 
@@ -110,7 +109,7 @@ def _suspicion(tokens: Tokens, in_toxic: np.ndarray) -> np.ndarray:
     """How far each word, or its first letters, leans to toxic texts; above 0 is beyond chance."""
     is_original = _in_original_text(tokens)
     uses = [tokens.texts_per_word(is_original & own) for own in (in_toxic, ~in_toxic)]
-    share = np.clip(uses[0].sum() / sum(uses).sum(), 1e-3, 0.9)
+    share = np.clip(uses[0].sum() / (sum(uses).sum() + 1), 1e-3, 0.9)
     ratios = uses[0] * np.log(_INSULT_PURITY / share)
     ratios += uses[1] * np.log((1 - _INSULT_PURITY) / (1 - share))
     best = ratios
@@ -123,23 +122,28 @@ def _suspicion(tokens: Tokens, in_toxic: np.ndarray) -> np.ndarray:
 
 def _in_original_text(tokens: Tokens) -> np.ndarray:
     """Which tokens are not in a near copy of an earlier text, which would only echo its words."""
-    phrases = RollingHash(scramble(tokens.word.view(np.uint64) + 1)).everywhere(4)
-    _, firsts = np.unique(phrases, return_index=True)
-    repeats = np.ones(len(phrases))
-    repeats[firsts] = 0
-    echoes = np.bincount(tokens.text[: len(phrases)], repeats, tokens.text_count)
-    return (echoes <= 0.6 * np.bincount(tokens.text, None, tokens.text_count))[tokens.text]
+    phrases = np.zeros(len(tokens.word), np.uint64)
+    for back in range(_PHRASE_WORDS):
+        phrases *= FIRST_BASE
+        phrases += np.roll(tokens.word, back).view(np.uint32)
+    order = np.argsort(phrases, kind="stable")
+    phrases.sort()
+    new_phrases = np.bincount(tokens.text[order][run_starts(phrases)], None, tokens.text_count)
+    is_original = new_phrases >= 0.4 * np.bincount(tokens.text, None, tokens.text_count)
+    return is_original[tokens.text]
+
+
+def _witnesses(tokens: Tokens, in_toxic: np.ndarray, badness: np.ndarray) -> np.ndarray:
+    """The worst token of each toxic sentence: of a toxic text's worst, and of its others above 0."""
+    own = badness.astype(np.float32)[tokens.word]
 
+    def is_worst(opens_group: np.ndarray) -> np.ndarray:
+        firsts = np.flatnonzero(opens_group)
+        return own == np.repeat(np.maximum.reduceat(own, firsts), np.diff(firsts, append=len(own)))
 
-def _witnesses(
-    tokens: Tokens, sentences: np.ndarray, in_toxic: np.ndarray, badness: np.ndarray
-) -> np.ndarray:
-    """The worst token of each toxic sentence: of a toxic text's worst, and of its others above 0."""
-    places = np.flatnonzero(in_toxic)
-    ranked = places[np.argsort(-badness[tokens.word[places]], kind="stable")]
-    of_texts = ranked[np.unique(tokens.text[ranked], return_index=True)[1]]
-    of_sentences = ranked[np.unique(sentences[ranked], return_index=True)[1]]
-    return np.union1d(of_texts, of_sentences[badness[tokens.word[of_sentences]] > 0])
+    opens_text = run_starts(tokens.text)
+    opens_sentence = opens_text | np.roll(tokens.ends_sentence, 1)
+    return in_toxic & (is_worst(opens_text) | is_worst(opens_sentence) & (own > 0))
 
 
 def _evidence(tokens: Tokens, margins: np.ndarray) -> np.ndarray:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spanledger.sources.filesystem import Location
+
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -70,6 +75,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _tables_folder(shared: str) -> str:
+    """This process's own folder for working tables, which it removes when it ends."""
+    folder = Location(SparkSession.active(), f"{shared}/tables-{uuid.uuid4().hex}")
+    atexit.register(_remove_if_reachable, folder)
+    return folder.uri
+
+
+def _remove_if_reachable(folder: Location) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -82,9 +100,10 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. In a loop that joins a result with data
     derived from itself, the digits of that estimate multiply with every pass until planning stalls.
 
-    Nothing can need the shuffle files behind the table again, so Spark is asked to free them.
+    Nothing can need the shuffle files behind the table again, so Spark is asked to free them. The
+    table itself is removed when the process ends.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    folder = f"{_tables_folder(shared_folder(rows.sparkSession))}/{uuid.uuid4().hex}"
     with settings(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
         rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

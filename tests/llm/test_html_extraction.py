@@ -45,6 +45,8 @@ CASES = {
         f"{STORY}\nEnd."
     ),
     f"<article><p>{STORY}<p class='cut": STORY,
+    CHROME.format("<article class=comments-open><h1>T</h1></article>", STORY): "T",
+    "<p>a <span class=ad>Buy</span><span class=comment># b</span>": "a # b",
 }
 
 

@@ -1,17 +1,27 @@
-"""The ready-made queries on the sample corpus, against plain Python and against its labels."""
+"""The ready-made queries on the sample corpus, against SQL, plain Python and its labels."""
 
 import html
 import re
 import zlib
 from collections import Counter
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
-from spanledger.llm import queries
+from spanledger.llm import queries, queries_sql
+from spanledger.llm.__main__ import main
 from spanledger.llm.corpus import LANGUAGE_TARGETS
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 from tests.llm.made_up import by_id, sample_rows
+from tests.support import assert_same_rows
+
+STATED_IN_SQL = {
+    queries.substring_dedup: queries_sql.WORDS_KEPT_AFTER_SUBSTRING_DEDUP,
+    queries.benchmark_decontamination: queries_sql.BENCHMARK_HITS,
+    queries.jaccard_join: queries_sql.JACCARD_COMPONENTS,
+}
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +43,15 @@ def answer(spark, data_dir):
     return run
 
 
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_the_command_line_writes_what_the_sql_gives(spark, data_dir, tmp_path, query):
+    database = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+    main([query.__name__, f"--data={data_dir}", f"--output={tmp_path}/result"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), database, STATED_IN_SQL[query])
+
+
 def test_substring_dedup(answer, texts):
     counts = {doc_id: len(brute_force.words(text)) for doc_id, text in texts.items()}
     assert answer(queries.substring_dedup) == {

@@ -63,7 +63,7 @@ def test_known_formats_are_redacted_and_other_text_is_left_alone(spark):
         f"Bearer eyJ{noise}.eyJ{noise}.{noise}": "Bearer <SECRET>",
         f"-----BEGIN PRIVATE KEY-----\n{noise}\n-----END PRIVATE KEY-----!": "<SECRET>!",
         'token = "' + "0f" * 20 + '"': 'token = "<SECRET>"',
-        "ftp://someone:made-up@example.org": "ftp://someone:<SECRET>example.org",
+        "ftp://someone:made-up@example.org": "ftp://someone:<SECRET>@example.org",
     }
     clean = [None, "", "a token: of thanks, the bearer zzzzzzzzzzzzzzzzzzzzzzzz, http://a.org:80/b"]
     result = by_id(SecretScanner().redact(table(spark, [*redacted, *clean])), "text")
