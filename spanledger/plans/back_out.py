@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.text import present
 from spanledger.functions.times import add_micros, in_utc, instant
-from spanledger.operators.history import build_history, next_or_open
+from spanledger.operators.history import build_history, next_or_open, usable_events
 from spanledger.operators.intervals import join_covering
 from spanledger.operators.merge import CUTOFF, OVERLAPPED_AT
-from spanledger.operators.skew import join_lookup, join_summary
-from spanledger.operators.timeline import Timeline
+from spanledger.operators.skew import KeyFilter, join_lookup, join_summary
+from spanledger.operators.timeline import NEXT, Timeline
 from spanledger.session import materialize, materialize_counted
 from spanledger.sources.history_table import HistoryTable
 from spanledger.sources.tables import AppendTable
@@ -45,19 +45,28 @@ def back_out(
         return
     gone = [datetime.fromisoformat(c.label) for c in withdrawn.log.commits() if c.label != label]
     standing = staged.where(~F.col("loaded_at").isin(list(map(instant, gone))))
-    undone = materialize(_undone_starts(standing, spec, load))
+    undone, count = materialize_counted(_undone_starts(standing, spec, load))
+    starts = undone.select(*spec.version_key)
+    near = KeyFilter(starts, count)
 
-    taken_out = join_lookup(history.read(), undone.select(*spec.version_key), spec.version_key)
+    candidates, _ = near.split(history.read(), spec.version_key)
+    taken_out = join_lookup(candidates, starts, spec.version_key)
     withdrawn.append(taken_out.withColumn("loaded_at", instant(load)), label)
     cutoffs = undone.groupBy(*spec.key).agg(add_micros(F.min(START), F.lit(-1)).alias(CUTOFF))
-    history.revise(cutoffs, lambda rows: _undo(rows, undone, spec), f"without-{label}")
+    history.revise(cutoffs, lambda rows: _undo(rows, undone, near, spec), f"without-{label}")
 
 
 def effects(history: DataFrame, withdrawn: DataFrame, spec: HistorySpec) -> DataFrame:
     """Add to each version whether a withdrawal ``restored``, ``extended`` or ``kept`` it."""
     starts = withdrawn.select(*spec.key, F.col(START).alias("withdrawn_start"))
+    spans = withdrawn.groupBy(*spec.key).agg(F.min(START).alias("first"), F.max(START).alias("last"))
+    bounds = (
+        join_summary(history.select(*spec.version_key, END), spans, spec.key)
+        .where((F.col(START) <= F.col("last")) & (F.col(END) > F.col("first")))
+        .drop("first", "last")
+    )
     touched = (
-        join_covering(starts, history.select(*spec.version_key, END), spec.key, "withdrawn_start")
+        join_covering(starts, bounds, spec.key, "withdrawn_start")
         .groupBy(*spec.version_key)
         .agg(F.bool_or(F.col("withdrawn_start") == F.col(START)).alias("is_restored"))
     )
@@ -67,40 +76,70 @@ def effects(history: DataFrame, withdrawn: DataFrame, spec: HistorySpec) -> Data
 
 
 def _undone_starts(staged: DataFrame, spec: HistorySpec, load: datetime) -> DataFrame:
-    """The starts whose version is the load's, with the ``former`` version there, if any."""
+    """The starts whose version is the load's, with the ``former`` version there, if any.
+
+    Keys and times alone tell which load had a start before. Only those loads' versions are built
+    again, and only from that start on, since a version depends on no earlier event.
+    """
     is_own = F.col("loaded_at") == instant(load)
-    keys = staged.where(is_own).select(*spec.key).distinct()
     per_load = replace(spec, key=("loaded_at", *spec.key))
-    versions = build_history(join_summary(staged, keys, spec.key, "left_semi"), per_load)
-    former = F.max(F.when(~is_own, F.struct("loaded_at", *spec.stored_attributes)))
-    return (
-        versions.groupBy(*spec.version_key)
-        .agg(F.max("loaded_at").alias("loaded_at"), former.alias("former"))
+    events = usable_events(staged, per_load)
+    own = events.where(is_own).select(*spec.key, spec.time)
+    rivals, _ = KeyFilter(own, own.count()).split(events, own.columns)
+    former_load = F.max(F.when(~is_own, F.col("loaded_at")))
+    starts = materialize(
+        rivals.groupBy(*spec.key, F.col(spec.time).alias(START))
+        .agg(F.max("loaded_at").alias("loaded_at"), former_load.alias("former_load"))
         .where(is_own)
     )
+    needed = (
+        starts.where(present("former_load"))
+        .groupBy(F.col("former_load").alias("loaded_at"), *spec.key)
+        .agg(F.min(START).alias(CUTOFF))
+    )
+    earlier, count = materialize_counted(
+        join_summary(events, needed, per_load.key).where(F.col(spec.time) >= F.col(CUTOFF))
+    )
+    versions = build_history(earlier, per_load, count).select(
+        *spec.version_key,
+        F.col("loaded_at").alias("former_load"),
+        F.struct("loaded_at", *spec.stored_attributes).alias("former"),
+    )
+    return starts.join(versions, [*spec.version_key, "former_load"], "left").drop("former_load")
+
 
+def _undo(
+    rows: DataFrame, undone: DataFrame, near: KeyFilter, spec: HistorySpec
+) -> tuple[DataFrame, DataFrame]:
+    """Put former versions back, and close over the starts that had none.
 
-def _undo(rows: DataFrame, undone: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The rows with former versions put back, and those that had none closed over."""
+    Returns:
+        The rows that may start or end at an undone start, mended, and all others as they are.
+    """
+    touched, untouched = near.split(rows, spec.version_key, [*spec.key, END])
     has_former = present("former")
     restored = {
         name: F.when(has_former, F.col("former")[name]).otherwise(F.col(name))
         for name in spec.stored_attributes
     }
-    left, count = materialize_counted(
-        join_lookup(rows, undone, spec.version_key, "left")
+    left = materialize(
+        join_lookup(touched, undone, spec.version_key, "left")
         .where(F.col("loaded_at").isNull() | has_former)
         .withColumns(restored)
         .select(*rows.columns)
     )
     vanished = undone.where(~has_former).select(*spec.key, F.col(START).alias(END), "loaded_at")
-    starts = left.select(*spec.version_key).distinct()
-    linked = Timeline.measure(left, spec.key, START, count).link(starts)
-    marked = join_lookup(left, vanished, [*spec.key, END], "left").join(linked, spec.version_key)
+    marked = materialize(join_lookup(left, vanished, [*spec.key, END], "left"))
     lasts_longer = present("loaded_at")
-    return marked.withColumns(
+    starts = marked.select(*spec.version_key, "loaded_at").unionByName(
+        untouched.select(*spec.version_key), allowMissingColumns=True
+    )
+    linked = Timeline.measure(rows, spec.key, START).link(starts, (), [lasts_longer.desc()])
+    ends = linked.where(lasts_longer).select(*spec.version_key, NEXT)
+    mended = join_summary(marked, ends, spec.version_key, "left").withColumns(
         {
             END: F.when(lasts_longer, next_or_open(START)).otherwise(F.col(END)),
             OVERLAPPED_AT: F.when(~lasts_longer, F.col(OVERLAPPED_AT)),
         }
-    ).select(*rows.columns)
+    )
+    return mended.select(*rows.columns), untouched

@@ -17,7 +17,7 @@ from spanledger.functions.times import EPOCH, MICROSECOND, in_utc, instant
 from spanledger.operators import merge
 from spanledger.operators.history import build_history
 from spanledger.operators.merge import BATCH, CUTOFF, OVERLAPPED_AT, is_open, reach
-from spanledger.operators.skew import join_lookup, join_summary
+from spanledger.operators.skew import fits_broadcast, join_lookup, join_summary
 from spanledger.session import materialize, materialize_observed
 from spanledger.sources.commits import Commit, Kind
 from spanledger.sources.partitioned import OPEN, PERIOD, Layout, PartitionedTable, Piece
@@ -111,11 +111,15 @@ class HistoryTable(PartitionedTable):
             self._fitted_state()
 
     def revise(
-        self, cutoffs: DataFrame, change: Callable[[DataFrame], DataFrame], label: str
+        self,
+        cutoffs: DataFrame,
+        change: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+        label: str,
     ) -> None:
         """Put ``change(rows)`` in place of the rows that reach beyond their key's ``CUTOFF``.
 
-        The change may drop rows and alter them, but must add no start and pass on all columns.
+        The change may drop rows and alter them, but must add no start and pass on all columns. It
+        gives two parts: the rows that it worked on, and those that it set apart without a shuffle.
         """
         state = _, layout = self._fitted_state()
         if self.has(label):
@@ -125,8 +129,12 @@ class HistoryTable(PartitionedTable):
         pieces = layout.since(seen["at"]) + layout.select((OPEN, n) for _, n in seen["at"])
         rows = join_lookup(self.rows_of(pieces), cutoffs, self.key, "left", seen["keys"])
         is_reached = (present(START) & (reach() > F.col(CUTOFF))).eqNullSafe(True)
-        changed = change(rows.where(is_reached).drop(CUTOFF))
-        self.rewrite(state, pieces, rows.where(~is_reached).drop(CUTOFF).unionByName(changed), label)
+        changed, unchanged = change(rows.where(is_reached).drop(CUTOFF))
+        unchanged = unchanged.unionByName(rows.where(~is_reached).drop(CUTOFF))
+        if fits_broadcast(cutoffs, seen["keys"]):
+            self.rewrite(state, pieces, changed, label, unchanged)
+        else:
+            self.rewrite(state, pieces, changed.unionByName(unchanged), label)
 
     def move_out(self, horizon: datetime, cold: AppendTable) -> None:
         """Append the rows that end by the horizon to ``cold``, and only then drop them here.

@@ -3,15 +3,19 @@
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
 from spanledger.functions.times import OPEN_END
+from spanledger.operators.history import build_history
+from spanledger.operators.skew import MIN_SLICE_ROWS
 from spanledger.plans.back_out import back_out
 from spanledger.plans.maintenance import reclaim_space
 from spanledger.plans.merging import merge_loads
 from spanledger.plans.snapshots import SnapshotHistory
 from spanledger.schemas import HISTORY, STAGED_EVENT
+from spanledger.session import settings
 from spanledger.sources.batches import split_batches
 from spanledger.sources.warehouse import Warehouse
 from tests import brute_force
@@ -69,6 +73,23 @@ def test_withdrawn_loads_leave_what_the_others_would_have_given(spark, warehouse
     assert bag(warehouse.history.read()) == Counter(brute_force.merge([], loads[0]))
 
 
+def test_a_withdrawal_rebuilds_and_shuffles_only_the_rows_near_its_load(spark, warehouse):
+    bikes, history = range(20), warehouse.history
+    good = [event(f"{hour:02d}:00", "stop", hour or None, b) for b in bikes for hour in range(24)]
+    bad = [event("00:30", "repair", 9, bike) for bike in bikes] + [event("00:00", "repair", 9)]
+    rows = [(0, time, *row, True) for time, load in zip(LOADS, (good, bad)) for row in load]
+    history.replace(frame(spark, brute_force.merge(brute_force.merge([], good), bad), HISTORY))
+    with (
+        settings(spark, {MIN_SLICE_ROWS: "2"}),
+        patch("spanledger.plans.back_out.build_history", wraps=build_history) as build,
+        patch.object(history, "rewrite", wraps=history.rewrite) as rewrite,
+    ):
+        back_out(frame(spark, rows, STAGED_EVENT), history, LOADS[1], warehouse.withdrawn)
+    assert bag(history.read()) == Counter(brute_force.merge([], good))
+    assert build.call_args.args[0].count() == 24
+    assert rewrite.call_args.args[2].count() < len(good) / 10
+
+
 def test_snapshots_give_one_history_whether_added_at_once_or_night_by_night(spark, tmp_path):
     night = {day: datetime(2024, 1, day) for day in range(1, 7)}
     plans = {1: "trial", 2: "trial", 3: None, 4: None, 6: None}
