@@ -124,7 +124,8 @@ class CommitLog:
         rows = rows.observe(seen, *(metric.alias(name) for name, metric in metrics.items()))
         if sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-        rows.write.parquet(self.path(folder), partitionBy=list(partition_by) or None)
+        writer = rows.write.option("compression", "zstd")
+        writer.parquet(self.path(folder), partitionBy=list(partition_by) or None)
         return Draft(folder, seen.get["rows"], seen.get)
 
     def commit(

@@ -17,7 +17,7 @@ from spanledger.functions.times import EPOCH, MICROSECOND, in_utc, instant
 from spanledger.operators import merge
 from spanledger.operators.history import build_history
 from spanledger.operators.merge import BATCH, CUTOFF, OVERLAPPED_AT, is_open, reach
-from spanledger.operators.skew import fits_broadcast, join_lookup, join_summary
+from spanledger.operators.skew import KeyFilter, fits_broadcast, join_lookup, join_summary
 from spanledger.session import materialize, materialize_observed
 from spanledger.sources.commits import Commit, Kind
 from spanledger.sources.partitioned import OPEN, PERIOD, Layout, PartitionedTable, Piece
@@ -29,10 +29,14 @@ _EXTENT, _EXTENTS = "closed_until", "extents"
 
 
 class _Fitting(NamedTuple):
-    """The pieces that some batches change, and the versions and extents to store in their place."""
+    """The pieces that some batches change, and the versions and extents to store in their place.
+
+    Closed versions that need no patch may be set apart as ``unchanged``.
+    """
 
     replaced: list[Piece]
     versions: DataFrame
+    unchanged: DataFrame | None
     extents: DataFrame
 
 
@@ -73,7 +77,10 @@ class HistoryTable(PartitionedTable):
             or piece.is_dated
             and int(piece.period) >= micros // layout.period_micros
         ).select(*self.schema.names)
-        return rows.union(fitting.versions.select(*self.schema.names)) if fitting else rows
+        for versions in (fitting.versions, fitting.unchanged) if fitting else ():
+            if versions is not None:
+                rows = rows.union(versions.select(*self.schema.names))
+        return rows
 
     def merge(
         self,
@@ -178,9 +185,9 @@ class HistoryTable(PartitionedTable):
         state = commits, layout = self.state()
         if not _unfitted(commits):
             return state
-        replaced, versions, extents = self._fit(commits, layout)
+        replaced, versions, unchanged, extents = self._fit(commits, layout)
         rows = versions.unionByName(extents, allowMissingColumns=True)
-        self.rewrite(state, replaced, rows, f"fitted-{len(commits)}")
+        self.rewrite(state, replaced, rows, f"fitted-{len(commits)}", unchanged)
         return self.state()
 
     def _fit(self, commits: Sequence[Commit], layout: Layout) -> _Fitting:
@@ -224,10 +231,16 @@ class HistoryTable(PartitionedTable):
             for first, last, n in seen["closed"]
             for period in range(int(first), int(last) + 1)
         )
-        rows = stored(opened + changed).unionByName(fresh, allowMissingColumns=True)
+        rows, unchanged = stored(opened + changed), None
+        if self._worth_carrying((commits, layout), changed, rows):
+            starts = patches.select(*self.spec.version_key)
+            rows, unchanged = KeyFilter(starts, seen["patches"]).split(stored(changed), starts.columns)
+            rows = rows.unionByName(stored(opened))
+        rows = rows.unionByName(fresh, allowMissingColumns=True)
         return _Fitting(
             opened + changed + extents,
             merge.apply_patches(rows, patches, self.spec, seen["patches"]),
+            unchanged,
             keys.select(*key, F.greatest(START, _EXTENT).alias(_EXTENT)),
         )
 

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanledger.operators.lookup import state_as_of
+from spanledger.operators.skew import MIN_SLICE_ROWS
 from spanledger.schemas import BIKES, HISTORY, STAGED_EVENT
+from spanledger.session import settings
 from spanledger.sources.history_table import HistoryTable
 from spanledger.sources.partitioned import PartitionedTable
 from spanledger.streaming import monitors, sequences
@@ -77,6 +79,29 @@ def test_the_merged_table_stays_clustered_and_lookups_skip_old_partitions(spark,
     assert next(answers) == next(answers)
 
 
+def test_rows_that_late_events_leave_alone_are_shuffled_only_to_gather_files(spark, table):
+    table.files_per_tier, events, carries = 2, list(EVENTS), []
+    for minute in (20, 30, 40):
+        late = [event(f"02:{minute}", "repair", 1)]
+        with (
+            settings(spark, {MIN_SLICE_ROWS: "1"}),
+            patch.object(table, "rewrite", wraps=table.rewrite) as rewrite,
+        ):
+            table.merge(staged(spark, late), str(minute))
+        events += late
+        assert bag(table.read()) == Counter(brute_force.merge([], events))
+        if minute == 20:
+            assert rewrite.call_args.args[2].where("year(end_timestamp) = 2024").count() == 2
+        carries.append(table.state()[1].pieces[-1].carries)
+        files = {}
+        rows = table.read().select("_metadata.file_path", F.pmod(F.hash("bikeid"), F.lit(3)), "*")
+        for file, bucket, bike, start, end, *_ in rows_of(rows):
+            assert f"/bucket={bucket}/" in file
+            files.setdefault(file, []).append((bike, end, start))
+        assert all(own == sorted(own) for own in files.values())
+    assert carries == [1, 2, 0]
+
+
 def test_small_files_are_gathered_and_superseded_ones_freed(spark, tmp_path):
     table = HistoryTable(spark, str(tmp_path), HISTORY, BIKES, buckets=1)
     table.files_per_tier, table.kept_states = 2, 0
