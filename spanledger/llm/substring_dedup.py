@@ -12,6 +12,7 @@ from spanledger.llm.columns import identified_texts, join_struct, with_fields
 from spanledger.llm.repeats import Hashes, later_occurrences
 from spanledger.llm.spans import replace_spans
 from spanledger.llm.tokens import SECOND_BASE, SPLIT_ON_SPACE, RollingHash, Words
+from spanledger.operators.skew import KeyFilter
 from spanledger.session import materialize_as_table
 
 _BYTES_PER_WORD = 6
@@ -63,7 +64,7 @@ def remove_repeated_passages(
     listed = intervals.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.array("start", "end"))).alias("intervals")
     )
-    joined, found = join_struct(docs, F.col(id_col), materialize_as_table(listed))
+    joined, found = _join_intervals(docs, id_col, materialize_as_table(listed))
     cut = block_udf(
         _cut_intervals,
         "n_words bigint, n_removed bigint, "
@@ -72,6 +73,16 @@ def remove_repeated_passages(
     return with_fields(joined, cut(text_col, F.col(found)["intervals"])).drop(found)
 
 
+def _join_intervals(docs: DataFrame, id_col: str, listed: DataFrame) -> tuple[DataFrame, str]:
+    """Like :func:`join_struct`, but texts that lose nothing are not shuffled.
+
+    The lists have no bound on their length, so they are not broadcast however well they compress.
+    """
+    affected, whole = KeyFilter(listed.select("doc_id"), listed.count()).split(docs, [id_col])
+    joined, found = join_struct(affected, F.col(id_col), listed.hint("merge"))
+    return joined.union(whole.withColumn(found, F.lit(None))), found
+
+
 def _window_hashes(window: int, texts: list[bytes]) -> Hashes:
     words = Words(texts, SPLIT_ON_SPACE)
     text, start = words.windows(window)

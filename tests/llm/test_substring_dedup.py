@@ -1,9 +1,11 @@
 """Repeated windows are removed exactly where a plain search finds them."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
+from spanledger.llm.columns import join_struct
 from spanledger.llm.substring_dedup import removal_intervals, remove_repeated_passages
 from spanledger.llm.tokens import SPLIT_ON_SPACE, Words
 from tests.llm import brute_force
@@ -44,6 +46,14 @@ def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     assert removed == {0: 0} | dict.fromkeys(range(1, 3001), 60)
 
 
+def test_texts_that_lose_nothing_stay_out_of_the_join(spark):
+    texts = [f"first{number} second{number}" for number in range(1000)]
+    with patch("spanledger.llm.substring_dedup.join_struct", wraps=join_struct) as join:
+        cut = remove_repeated_passages(table(spark, texts + texts[:50]), window=2)
+    assert by_id(cut, "kept_text") == dict(enumerate(texts + [""] * 50))
+    assert join.call_args.args[0].count() < 100
+
+
 def test_rows_without_an_id_take_no_part_and_repeated_rows_are_one_document(spark):
     rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "a b z"), (2, "a b z"), (3, None)]
     cut = remove_repeated_passages(frame(spark, rows, TEXTS).repartition(4), window=2)
