@@ -26,8 +26,14 @@ from pyspark.sql import functions as F
 from spanledger.functions.text import present
 from spanledger.functions.times import add_micros, open_end
 from spanledger.operators.history import build_history, next_or_open, usable_events
-from spanledger.operators.skew import LookupJoin, fits_broadcast, join_lookup, join_summary
-from spanledger.operators.timeline import NEXT, Timeline
+from spanledger.operators.skew import (
+    KeyFilter,
+    LookupJoin,
+    fits_broadcast,
+    join_lookup,
+    join_summary,
+)
+from spanledger.operators.timeline import NEXT, TIME_AFTER, TIME_BEFORE, Timeline
 from spanledger.session import materialize, materialize_counted, materialize_observed
 from spanledger.spec import END, START, HistorySpec
 
@@ -35,7 +41,6 @@ BATCH = "batch_no"
 CUTOFF = "cutoff"
 NEW_END = "new_end"
 NEWEST = "newest_batch_no"
-ON_CLOSED = "on_closed_row"
 OVERLAPPED_AT = "overlapped_at"
 
 
@@ -64,9 +69,12 @@ def overlaps(history: DataFrame, spec: HistorySpec) -> DataFrame:
     With this noted on its rows, a merge has no need of rows that end before its cutoff.
     """
     bounds = history.where(present(*spec.version_key)).select(*spec.version_key, END)
-    linked = Timeline.measure(bounds, spec.key, START).link(bounds, (), [F.desc_nulls_last(END)])
-    following = F.col(NEXT)[START]
-    overlapped = linked.where(following < F.col(END))
+    timeline = Timeline.measure(bounds, spec.key, START)
+    if timeline.crowded:
+        bounds = bounds.groupBy(*spec.version_key).agg(F.max(END).alias(END))
+    following = F.col(TIME_AFTER)
+    is_overlapped = (F.col(START) < following) & (following < F.col(END))
+    overlapped = timeline.neighbours(bounds, END).where(is_overlapped)
     return overlapped.select(*spec.version_key, following.alias(OVERLAPPED_AT))
 
 
@@ -112,18 +120,42 @@ def _tails(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame
     return open_tails.unionByName(_search_tails(stored, searched, key, seen["searched"]))
 
 
-def _rechain(tails: DataFrame, fresh: DataFrame, spec: HistorySpec, *totals: Column) -> DataFrame:
-    """One row per start that the ``fresh`` rows can affect, with ``totals`` and its ``NEW_END``."""
+def _side_by_side(tails: DataFrame, fresh: DataFrame) -> DataFrame:
     fresh = fresh.withColumns({CUTOFF: F.col(START), OVERLAPPED_AT: F.lit(None).cast("timestamp_ntz")})
-    starts, start_count = materialize_counted(
-        tails.unionByName(fresh, allowMissingColumns=True)
-        .groupBy(*spec.version_key)
-        .agg(*(F.min(name).alias(name) for name in (CUTOFF, OVERLAPPED_AT)), *totals)
-    )
+    return tails.unionByName(fresh, allowMissingColumns=True)
+
+
+def _per_start(rows: DataFrame, spec: HistorySpec, *totals: Column) -> DataFrame:
+    earliest = (F.min(name).alias(name) for name in (CUTOFF, OVERLAPPED_AT))
+    return rows.groupBy(*spec.version_key).agg(*earliest, *totals)
+
+
+def _rechain(rows: DataFrame, spec: HistorySpec, *totals: Column) -> DataFrame:
+    """One row per start of stored and fresh rows, with ``totals`` and its ``NEW_END``."""
+    starts, start_count = materialize_counted(_per_start(rows, spec, *totals))
     linked = Timeline.measure(starts, spec.key, START, start_count).link(starts)
     return linked.withColumn(NEW_END, F.least(next_or_open(START), OVERLAPPED_AT))
 
 
+def _rechain_misfits(rows: DataFrame, spec: HistorySpec, *totals: Column) -> DataFrame:
+    """The same, except that a start may be left out if its only row ends where it should.
+
+    Nearly all starts are like that, so only their bounds are shuffled, and only once.
+    """
+    bounds, row_count = materialize_counted(
+        rows.select(*spec.version_key, END, BATCH, CUTOFF, OVERLAPPED_AT)
+    )
+    timeline = Timeline.measure(bounds, spec.key, START, row_count)
+    if timeline.crowded:
+        return _rechain(bounds, spec, *totals)
+    is_first, is_last = (~F.col(START).eqNullSafe(F.col(own)) for own in (TIME_BEFORE, TIME_AFTER))
+    following = F.when(is_last, F.coalesce(TIME_AFTER, open_end()))
+    moves = _outlasts_cutoff() & (F.col(END) != F.least(following, OVERLAPPED_AT))
+    misfits = timeline.neighbours(bounds).where(~is_first | ~is_last | moves)
+    starts = _per_start(misfits, spec, *totals, F.max(following).alias(NEW_END))
+    return starts.withColumn(NEW_END, F.least(NEW_END, OVERLAPPED_AT))
+
+
 def plan_patches(
     tails: DataFrame, fresh: DataFrame, spec: HistorySpec, *totals: Column
 ) -> DataFrame:
@@ -133,21 +165,19 @@ def plan_patches(
         tails: The stored rows that can be affected, with ``BATCH`` and their key's ``CUTOFF``. Each
             must come with the row at its next start, or else say where it is ``OVERLAPPED_AT``.
         fresh: The separately built histories of one or more batches, each with a higher ``BATCH``.
-        totals: Further aggregates to take over the rows of each start.
+        totals: Further aggregates to take over the bounds and ``BATCH`` of each start's rows.
 
     Returns:
         Among other columns the key and start, the ``NEWEST`` batch that has a row there,
-        ``NEW_END``, ``CUTOFF``, and whether any row there is closed.
+        ``NEW_END`` and ``CUTOFF``.
     """
     movable_end = F.when(_outlasts_cutoff(), F.col(END))
-    starts = _rechain(
-        tails,
-        fresh,
+    starts = _rechain_misfits(
+        _side_by_side(tails, fresh),
         spec,
         *totals,
         F.min(BATCH).alias("oldest"),
         F.max(BATCH).alias(NEWEST),
-        F.bool_or(~is_open()).alias(ON_CLOSED),
         F.min(movable_end).alias("least_end"),
         F.max(movable_end).alias("greatest_end"),
     )
@@ -161,17 +191,16 @@ def apply_patches(
 ) -> DataFrame:
     """Stored and fresh rows as one history.
 
-    No row is shuffled while the patches can be broadcast. Beyond that, most patches just close an
-    open row, so only the open rows are shuffled and the other patches may still be broadcast.
+    No row is shuffled while the patches can be broadcast. Beyond that, a filter of their starts is,
+    and only the rows that pass it are shuffled.
     """
     key = spec.version_key
-    patches = patches.select(*key, NEWEST, NEW_END, CUTOFF, ON_CLOSED)
+    patches = patches.select(*key, NEWEST, NEW_END, CUTOFF)
     if fits_broadcast(patches, max_patches):
         joined = join_lookup(rows, patches, key, "left", max_patches)
     else:
-        joined = join_lookup(rows.where(is_open()), patches, key, "left").unionByName(
-            join_summary(rows.where(~is_open()), patches.where(ON_CLOSED), key, "left")
-        )
+        near, others = KeyFilter(patches.select(*key), max_patches).split(rows, key)
+        joined = join_lookup(near, patches, key, "left").unionByName(others, allowMissingColumns=True)
     return (
         joined.where(F.col(NEWEST).isNull() | (F.col(BATCH) >= F.col(NEWEST)))
         .withColumn(END, F.when(_outlasts_cutoff(), F.col(NEW_END)).otherwise(F.col(END)))
@@ -196,9 +225,9 @@ def change_feed(history: DataFrame, events: DataFrame, spec: HistorySpec) -> Dat
     pending = usable_events(events, spec).select(
         *spec.key, F.col(spec.time).alias(START), F.lit(True).alias("is_pending")
     )
+    tails = _tails(history.withColumn("is_pending", F.lit(False)), pending, spec.key)
     starts = _rechain(
-        _tails(history.withColumn("is_pending", F.lit(False)), pending, spec.key),
-        pending,
+        _side_by_side(tails, pending),
         spec,
         F.bool_and("is_pending").alias("inserts"),
         F.bool_or("is_pending").alias("replaces"),

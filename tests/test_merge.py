@@ -2,16 +2,18 @@
 
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from spanledger import HistorySpec
-from spanledger.operators import closing
+from spanledger import HistorySpec, session
+from spanledger.operators import closing, merge
 from spanledger.operators.history import build_history, unusable_events
 from spanledger.operators.maintenance import audit_history
 from spanledger.operators.merge import change_feed, merge_history
+from spanledger.operators.skew import MAX_BROADCAST_BYTES
 from spanledger.schemas import BIKES, HISTORY
 from spanledger.sources.history_table import HistoryTable
 from tests import brute_force
@@ -96,6 +98,21 @@ def test_merge_rules(spark, stored, batch, expected):
     ) == Counter(expected)
 
 
+def test_patches_too_many_to_broadcast_are_joined_to_few_other_rows(spark):
+    bikes = range(40)
+    events = [event(f"{hour:02d}:00", "stop", hour, bike) for bike in bikes for hour in range(24)]
+    stored, late = brute_force.merge([], events), [event("03:30", "repair", 1, b) for b in bikes]
+    with (
+        session.settings(spark, {MAX_BROADCAST_BYTES: "2000"}),
+        patch.object(merge, "join_lookup", wraps=merge.join_lookup) as lookup,
+        patch.object(merge, "join_summary", wraps=merge.join_summary) as summary,
+    ):
+        merged = merge_history(frame(spark, stored, HISTORY), staged(spark, late), BIKES)
+    assert bag(merged) == Counter(brute_force.merge(stored, late))
+    joins = lookup.call_args_list + summary.call_args_list
+    assert sum(join.args[0].count() for join in joins) < len(stored) / 5
+
+
 def test_unusable_events_say_why(spark):
     events = staged(
         spark,
