@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from spanledger.operators.ingest import accepted, conform_files, rejected
 from spanledger.operators.notifications import manifest_entries
 from spanledger.operators.skew import join_lookup, keep_first
 from spanledger.schemas import EVENT, EVENT_COLUMNS, REJECT_REASON
-from spanledger.session import materialize, materialize_observed
+from spanledger.session import materialize, materialize_observed, scratch_table
 from spanledger.sources.landing import LandingArea
 from spanledger.sources.quarantine import Quarantine
 from spanledger.sources.tables import SnapshotTable
@@ -60,8 +61,8 @@ def load_manifests(
         label: Names this load. Under a label that staging already has, nothing is loaded.
     """
     if not warehouse.staging.has(label):
-        events = fetch_manifests(manifests, landing, warehouse, label)
-        stage_events(events, warehouse, label, loaded_at or datetime.now(UTC))
+        with fetch_manifests(manifests, landing, warehouse, label) as events:
+            stage_events(events, warehouse, label, loaded_at or datetime.now(UTC))
 
 
 def reload_manifests(
@@ -80,13 +81,14 @@ def reload_manifests(
         load_manifests(due, landing, warehouse, f"reload-{len(warehouse.staging.log.commits())}")
 
 
+@contextmanager
 def fetch_manifests(
     manifests: DataFrame, landing: LandingArea, warehouse: Warehouse, labels: str | Mapping[str, str]
-) -> DataFrame:
-    """The valid events of the manifests that can be loaded. All else is reported or quarantined.
+) -> Iterator[DataFrame]:
+    """Yield the valid events of the manifests that can be loaded; report or quarantine all else.
 
     Files are first only looked up. Those of complete manifests are then fetched, split and parsed
-    in one stage, whose typed result is all that is stored.
+    in one stage, whose typed result is all that is stored. It can be read until the block ends.
 
     Args:
         labels: The staging label that the events will get, or that of each ``manifest_key``.
@@ -99,20 +101,18 @@ def fetch_manifests(
     if files.missing:
         complete = files.narrowed(lambda rows: _without(rows.where(present("size")), failures))
     is_bad_file = F.col("object_no").isNull()
-    checked, seen = materialize_observed(
-        conform_files(landing.objects(complete)).withColumn(
-            "object_text", F.when(present(REJECT_REASON), F.col("object_text"))
-        ),
-        bad_files=F.count_if(is_bad_file),
-        rejects=F.count(REJECT_REASON),
+    parsed = conform_files(landing.objects(complete)).withColumn(
+        "object_text", F.when(present(REJECT_REASON), F.col("object_text"))
     )
-    if seen["bad_files"]:
-        bad_files = checked.where(is_bad_file).select("manifest_key", "url", REJECT_REASON)
-        checked, failures = _without(checked, bad_files), failures.union(bad_files)
-    _report(manifests, files.rows, failures, warehouse, labels)
-    if seen["rejects"]:
-        warehouse.quarantine.sift(rejected(checked), *_PLACE)
-    return accepted(checked)
+    counts = {"bad_files": F.count_if(is_bad_file), "rejects": F.count(REJECT_REASON)}
+    with scratch_table(parsed, **counts) as (checked, seen):
+        if seen["bad_files"]:
+            bad_files = checked.where(is_bad_file).select("manifest_key", "url", REJECT_REASON)
+            checked, failures = _without(checked, bad_files), failures.union(bad_files)
+        _report(manifests, files.rows, failures, warehouse, labels)
+        if seen["rejects"]:
+            warehouse.quarantine.sift(rejected(checked), *_PLACE)
+        yield accepted(checked)
 
 
 def stage_events(events: DataFrame, warehouse: Warehouse, label: str, loaded_at: datetime) -> None:

@@ -8,6 +8,7 @@ step is named after its run, so a retry skips the steps already done.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 from functools import reduce
 from itertools import batched
@@ -112,14 +113,16 @@ def load_and_merge(
     def run_group(runs: Sequence[WindowRun]) -> None:
         _store_manifests(runs, manifests, decode_keys)
         names = [name for name in map(_name, runs) if manifests.has(name)]
+        fetching = nullcontext()
         if due := [name for name in names if not staging.has(name)]:
             labels = {manifests.key(name): name for name in names}
-            events = fetch_manifests(manifests.read_stored(*names), landing, warehouse, labels)
-        for run in runs:
-            if (name := _name(run)) in due:
-                own = events.where(F.col("manifest_key") == manifests.key(name))
-                stage_events(own, warehouse, name, run.start)
-            merge_staging(staging, history, warehouse.quarantine, keep_staged)
+            fetching = fetch_manifests(manifests.read_stored(*names), landing, warehouse, labels)
+        with fetching as events:
+            for run in runs:
+                if (name := _name(run)) in due:
+                    own = events.where(F.col("manifest_key") == manifests.key(name))
+                    stage_events(own, warehouse, name, run.start)
+                merge_staging(staging, history, warehouse.quarantine, keep_staged)
 
     def run_all(runs: Sequence[WindowRun]) -> None:
         with history.backlog():

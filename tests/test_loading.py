@@ -5,6 +5,8 @@ import time
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -15,11 +17,13 @@ from spanledger.plans.loading import (
     manifest_report,
     reload_manifests,
     scan_manifests,
+    stage_events,
 )
 from spanledger.plans.merging import merge_staging
 from spanledger.queries.ingest import build_manifest
 from spanledger.queries.ingest_sql import MANIFEST_CONTENTS
 from spanledger.schemas import EVENT_COLUMNS, HISTORY, QUEUE_MESSAGE
+from spanledger.session import settings
 from spanledger.sources.landing import LandingArea
 from spanledger.sources.manifests import ManifestFolder
 from spanledger.sources.warehouse import Warehouse
@@ -28,7 +32,7 @@ from spanledger.streaming.scheduled import drain_queue, load_and_merge
 from tests import brute_force
 from tests.odd_tables import notification
 from tests.scenes import LOADED_AT, event, land, run_with_crashes, staged, version
-from tests.support import assert_same_rows, bag, connect, frame, rows_of, write_rows
+from tests.support import assert_same_rows, bag, connect, frame, plan_of, rows_of, write_rows
 
 STORED = [version("07:00", "open", "stop", 5)]
 RIDE = event("08:00", "start", None)
@@ -286,3 +290,21 @@ def test_compacting_twice_gives_each_distinct_event_once(landing, warehouse):
         [Path(file).parent.name for file in table.read().inputFiles()] == ["event_date=2024-01-01"]
     )
     assert warehouse.quarantine.read().count() == 2
+
+
+def test_each_run_of_a_backlog_scans_for_its_own_events(spark, landing, warehouse, queue):
+    send(queue, (0, notification("1.gz")), (5, notification("day/3.gz")))
+    scans = []
+
+    def recording(events, *others):
+        with settings(events.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+            scans.append((plan_of(events), events.inputFiles()))
+        stage_events(events, *others)
+
+    with patch("spanledger.streaming.scheduled.stage_events", recording):
+        load_and_merge(messages_in(spark, queue), landing, warehouse, keep_staged=True, flush=True)
+    assert bag(warehouse.staging.read().select(*EVENT_COLUMNS)) == Counter([RIDE, STOP, LATE])
+    assert len(scans) == 2
+    for plan, files in scans:
+        assert "EqualTo(manifest_key," in plan
+        assert not any(Path(urlsplit(file).path).exists() for file in files)
