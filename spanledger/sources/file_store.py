@@ -38,6 +38,8 @@ _S3_OPTIONS = {
 
 # Opening a file takes about as long as reading this much of one.
 _OPENING_BYTES = 64 << 10
+# So many tasks even out that time among the cores. Further ones would only add their own start-up.
+_OPENING_TASKS_PER_CORE = 3
 
 Expander = Callable[[dict], Iterable[dict]]
 
@@ -79,10 +81,12 @@ class Files:
 
         Tasks are sized by the files' bytes and number. A compressed file is read by one task, so
         what comes from files too large for one is dealt out anew, by the first of those columns.
+        A task takes its files in order, which keeps the rows of one manifest together.
         """
 
         def rows_from(files: DataFrame, tasks: int) -> DataFrame:
-            return _expand(files.repartition(tasks, *files.columns), reader, columns)
+            dealt = files.repartition(tasks, *files.columns).sortWithinPartitions(*files.columns)
+            return _expand(dealt, reader, columns)
 
         is_large = (F.col("size") > self.task_bytes).eqNullSafe(True)
         rows = rows_from(self.rows.where(~is_large), self.tasks)
@@ -126,9 +130,12 @@ class FileStore:
             missing=F.count_if(size.isNull()),
             large=F.count_if(size > self.task_bytes),
             small=F.count_if(size <= self.task_bytes),
-            work=F.sum(F.when(size <= self.task_bytes, size + _OPENING_BYTES)),
+            small_bytes=F.sum(F.when(size <= self.task_bytes, size)),
         )
-        tasks = min(max((seen["work"] or 0) // self.task_bytes, cores), seen["small"]) or 1
+        reading = (seen["small_bytes"] or 0) / self.task_bytes
+        opening = seen["small"] * _OPENING_BYTES / self.task_bytes
+        wanted = max(reading, min(reading + opening, _OPENING_TASKS_PER_CORE * cores), cores)
+        tasks = min(int(wanted), seen["small"]) or 1
         return Files(rows, seen["missing"], tasks, seen["large"], self.task_bytes)
 
     def _walk(self) -> DataFrame:

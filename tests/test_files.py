@@ -102,3 +102,14 @@ def test_the_sessions_storage_settings_reach_the_tasks(spark):
     with settings(spark, values):
         options = storage_options(spark, "s3://fleet/landing")
     assert options == {"endpoint_override": "store.example.org", "access_key": "special"}
+
+
+def test_many_small_files_share_few_tasks_and_many_bytes_do_not(spark, tmp_path):
+    landing, cores = LandingArea(spark, str(tmp_path)), spark.sparkContext.defaultParallelism
+
+    def tasks(count, size):
+        listing = spark.range(count).selectExpr("string(id) AS path", f"bigint({size}) AS size")
+        return landing.files(listing).tasks
+
+    assert cores <= tasks(10_000 * cores, 1_000) <= 3 * cores
+    assert tasks(1_000 * cores, landing.task_bytes // 4) == 250 * cores
